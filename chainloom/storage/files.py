@@ -1,0 +1,63 @@
+"""Listing and marking folders on any file system that Spark can read."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class MissingInputError(FileNotFoundError):
+    """An input that a job can't do without isn't there."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(f"the required input {path} can't be read")
+
+
+class Files:
+    """The Hadoop file system that holds `root`."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._jvm = spark.sparkContext._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if the folder doesn't exist."""
+        if not self.exists(folder):
+            return []
+        entries = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Joined in the JVM, because fetching the entries one by one takes several calls each.
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def touch(self, path: str) -> None:
+        """Create an empty marker file, which either exists or doesn't, on any file system."""
+        self._system.create(self._path(path)).close()
+
+    def remove(self, path: str) -> None:
+        """Remove a temporary file or folder that the caller itself has made."""
+        self._system.delete(self._path(path), True)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows of the given schema, in a form that the optimizer drops from joins and unions."""
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) WHERE false")
+
+
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns that a table declares, in its order and types."""
+    return rows.to(StructType.fromDDL(schema))
+
+
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The files in the given folders, of which there may be none, with a declared schema."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
