@@ -48,9 +48,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block; lost parts are recomputed."""
+    """Keep `rows` on the executors for the length of a block; lost parts are recomputed.
+
+    They are computed at once, or else each of several simultaneous readers would compute them.
+    """
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

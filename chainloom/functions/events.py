@@ -29,7 +29,7 @@ def address_at_end(topic: str) -> str:
 def call_path(trace_address: str) -> str:
     """A trace's place in its call tree as an array; null unless it is a JSON array of integers."""
     path = strict_json(trace_address, "ARRAY<BIGINT>")
-    return f"get(array({path}), IF(contains({trace_address}, 'null'), NULL, 0))"
+    return f"IF(contains({trace_address}, 'null'), NULL, {path})"
 
 
 def has_failed(error: str) -> str:

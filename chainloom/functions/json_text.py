@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from chainloom.functions.sql import let
+
+_END = "end of text"
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _ELEMENT_BEFORE_COMMA = r"""r'\G(\[?+(?:"(?:[^"\\]++|\\.)*+"|[^,"]++)),'"""
 
@@ -10,13 +13,12 @@ def strict_json(text: str, data_type: str) -> str:
     """`text` parsed as `data_type`; null unless all of it is exactly one JSON value.
 
     `from_json` stops after the first value and ignores what follows. So the text is wrapped in an
-    object whose last key is the text's own hash: the parser reaches that key, and no other, only
-    if the text was one complete value.
+    object with a second key, which the parser reaches next only after one complete value.
     """
-    seal = f"CAST(xxhash64({text}) AS STRING)"
-    wrapped = f"""concat('{{"value":', {text}, ',"', {seal}, '":null}}')"""
+    wrapped = f"""concat('{{"value":', {text}, ',"{_END}":null}}')"""
     parsed = f"from_json({wrapped}, 'MAP<STRING, {data_type}>', {_STANDARD_JSON})"
-    return f"get(map_values({parsed}), IF(map_keys({parsed}) = array('value', {seal}), 0, NULL))"
+    whole = f"map_keys(wrapper) = array('value', '{_END}')"
+    return let("wrapper", parsed, f"IF({whole}, wrapper['value'], NULL)")
 
 
 def json_array_text(array: str) -> str:

@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import string
 
-from chainloom.functions.words import first_word, word_to_decimal
+from chainloom.functions.words import first_word, hex_to_decimal
 
-_PLAIN = r"r'^\d{1,38}\z'"
 _HEX = r"r'^\s*+0x[0-9a-fA-F]++\s*+\z'"
+_HEX_WITHIN_128_BITS = r"r'^\s*+0x(?=\S)(?:0{32}[0-9a-fA-F]*+|0*+[0-9a-fA-F]{0,32}+)\s*+\z'"
 _DECIMAL = r"r'^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z'"
 _MISSING = r"r'^\s*+(?:0x)?\s*+\z'"
+# Nearly all quantities have one of these two forms, which need no trimming or padding.
+_PLAIN_DIGITS = r"r'^\d{1,38}\z'"
+_PLAIN_WORD = r"r'^0x0{32}[0-9a-fA-F]{32}\z'"
 
 
 def to_decimal(text: str) -> str:
     """The quantity as DECIMAL(38, 0), cut toward zero; null if unreadable or from 10^38."""
     word = first_word(f"substr(btrim({text}, '{string.whitespace}'), 3, 64)")
     return f"""CASE
-        WHEN {text} RLIKE {_PLAIN} THEN CAST({text} AS DECIMAL(38, 0))
-        WHEN {text} RLIKE {_HEX} THEN {word_to_decimal(word)}
+        WHEN {text} RLIKE {_PLAIN_DIGITS} THEN CAST({text} AS DECIMAL(38, 0))
+        WHEN {text} RLIKE {_PLAIN_WORD} THEN {hex_to_decimal(text, start=35)}
+        WHEN {text} RLIKE {_HEX_WITHIN_128_BITS} THEN {hex_to_decimal(word, start=33)}
         WHEN {text} RLIKE {_DECIMAL} THEN try_cast({_whole_part(text)} AS DECIMAL(38, 0))
     END"""
 

@@ -12,13 +12,13 @@ def first_word(digits: str) -> str:
     return f"lpad({digits}, 64, '0')"
 
 
-def word_to_decimal(word: str) -> str:
-    """The word as DECIMAL(38, 0), null from 10^38."""
+def hex_to_decimal(text: str, start: int) -> str:
+    """The 32 hex digits from place `start` on as DECIMAL(38, 0), null from 10^38."""
     high, low = (
-        f"CAST(conv(substr({word}, {start}, 16), 16, 10) AS DECIMAL(20, 0))" for start in (33, 49)
+        f"CAST(conv(substr({text}, {place}, 16), 16, 10) AS DECIMAL(20, 0))"
+        for place in (start, start + 16)
     )
-    number = f"try_add(try_multiply({high}, {2**64}BD), {low})"
-    return f"IF(startswith({word}, '{'0' * 32}'), {number}, NULL)"
+    return f"try_add(try_multiply({high}, {2**64}BD), {low})"
 
 
 def word_to_text(word: str) -> str:

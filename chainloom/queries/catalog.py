@@ -37,14 +37,15 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def sql_definitions() -> dict[str, str]:
-    """For each query with an exact result, one statement that computes it independently.
+def in_shared_terms(statement: str) -> str:
+    """Complete a statement that uses the shared terms. It expects the input tables as views."""
+    return f"{(_SQL / _TERMS).read_text(encoding='utf-8')}FROM (\n{statement})"
+
 
-    A statement expects each input table as a view of its name.
-    """
-    terms = (_SQL / _TERMS).read_text(encoding="utf-8")
+def sql_definitions() -> dict[str, str]:
+    """For each query with an exact result, one statement that computes it independently."""
     return {
-        file.name.removesuffix(".sql"): f"{terms}FROM (\n{file.read_text(encoding='utf-8')})"
+        file.name.removesuffix(".sql"): in_shared_terms(file.read_text(encoding="utf-8"))
         for file in sorted(_SQL.iterdir(), key=lambda file: file.name)
         if file.name != _TERMS
     }
