@@ -136,3 +136,31 @@ def transfer_log(log_id: int, token: int = 1, value: int = 1, **columns: object)
 def text_answer(text: bytes) -> str:
     """Text as a contract returns it: an offset word, a length word and the padded bytes."""
     return word(32) + word(len(text))[2:] + (text + bytes(-len(text) % 32)).hex()
+
+
+def block_message(number: int, **changes: object) -> dict:
+    """A block whose one transaction pays coin and a token; `changes` set its hash, data or token."""
+    values = {"hash": word(number), "data": word(5), "token": 1, **changes}
+    parties = {"callFrom": address(1), "callTo": address(2)}
+    return {
+        "header": {"number": number, "timestamp": 1_700_000_000 + number, "hash": word(number)},
+        "transactions": [
+            {"transactionIndex": 0, "hash": values["hash"], "from": address(1), "gas": "0x10"}
+        ],
+        "traces": [{"transactionIndex": 0, "callType": "call", "callValue": "0x7", **parties}],
+        "logs": [
+            {
+                "transactionIndex": 0,
+                "logIndex": 0,
+                "address": address(values["token"]),
+                "data": values["data"],
+                "topics": transfer_topics(1, 2),
+            }
+        ],
+    }
+
+
+def feed(spark: SparkSession, messages: Sequence[dict]) -> DataFrame:
+    """Feed lines of one message each."""
+    lines = [{"line_id": n, "line": json.dumps(message)} for n, message in enumerate(messages)]
+    return frame(spark, "block_feed", lines)
