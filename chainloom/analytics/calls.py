@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from chainloom.execution import checkpointed
 from chainloom.functions.events import call_path, has_failed, topic_list
-from chainloom.functions.sql import computed_once, exact_sum, named
+from chainloom.functions.sql import exact_sum, named
 from chainloom.operators.joins import lookup
 from chainloom.plans.ledger import MOVES_ASSET
 from chainloom.plans.transfers import IS_NATIVE_TRANSFER
@@ -19,9 +20,20 @@ def settled_native_transfers(traces: DataFrame) -> DataFrame:
     Each transfer looks up its own ancestors among the failed calls, so the work grows with the
     depth of a call and not with the size of its transaction.
     """
-    path = call_path("trace_address")
-    transfers = computed_once(traces.where(IS_NATIVE_TRANSFER), "path", path)
-    failures = traces.where(_FAILED).selectExpr("transaction_hash", f"{path} AS ancestor")
+    calls = checkpointed(
+        traces.where(f"{IS_NATIVE_TRANSFER} OR {_FAILED}").selectExpr(
+            "id",
+            "transaction_hash",
+            "block_number",
+            "lower(from_address) AS from_address",
+            "lower(to_address) AS to_address",
+            "value",
+            f"{call_path('trace_address')} AS path",
+            f"{_FAILED} AS failed",
+        )
+    )
+    transfers = calls.where("NOT failed")
+    failures = calls.where("failed").selectExpr("transaction_hash", "path AS ancestor")
     ancestors = (
         transfers.where("size(path) > 0")
         .selectExpr("id", "transaction_hash", "path", "explode(sequence(1, size(path))) AS level")
@@ -29,13 +41,7 @@ def settled_native_transfers(traces: DataFrame) -> DataFrame:
     )
     undone = lookup(ancestors, failures, ["transaction_hash", "ancestor"], "left_semi")
     return transfers.join(undone.select("id"), "id", "left_anti").selectExpr(
-        "id AS trace_id",
-        "transaction_hash",
-        "block_number",
-        "lower(from_address) AS from_address",
-        "lower(to_address) AS to_address",
-        "value",
-        "array_size(path) AS depth",
+        "id AS trace_id", "* EXCEPT (id, path, failed)", "array_size(path) AS depth"
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.chain import BlockRange
 from chainloom.jobs import extraction, metadata, models, scheduled, stages
+from chainloom.jobs.sql_access import expose_to_sql
 from chainloom.jobs.warehouse import WarehouseLoad
 from chainloom.plans.cleaning import decode_transfer_logs
 from chainloom.plans.models import MODELS
@@ -41,6 +42,7 @@ _OPTIONS = {
     "into": {"choices": ("landing", "facts", "network-mart", "token-mart")},
     "every": {"help": "keep running at this interval, such as '15 minutes'"},
     "name": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "statement": {"help": "Spark SQL, such as 'FROM facts.daily_token_activity'"},
     "data": {"help": "folder of input tables"},
     "output": {"help": "new folder for the whole result as Parquet"},
 }
@@ -177,6 +179,13 @@ def audit_schemas(spark: SparkSession, args: Args) -> DataFrame:
     return schema_audit(spark, {table.name: lake.raw(table).path for table in RAW_TABLES})
 
 
+@command("lake", "statement")
+def sql(spark: SparkSession, args: Args) -> DataFrame:
+    """Query the staging views and the tables in `landing`, `facts` and `warehouse`."""
+    expose_to_sql(Lake(spark, args.lake))
+    return spark.sql(args.statement)
+
+
 @command("name", "data", optional=["output"])
 def query(spark: SparkSession, args: Args) -> DataFrame:
     """Run any job or report over a folder of input tables."""

@@ -10,41 +10,57 @@ from pyspark.sql import DataFrame
 
 from chainloom.execution import side_by_side
 from chainloom.plans.models import MODELS
-from chainloom.storage.lake import Lake
+from chainloom.storage.lake import FACTS, Lake
+
+Source = Callable[[str], DataFrame]
 
 
 def build_models(
-    lake: Lake,
-    source: Callable[[str], DataFrame] | None = None,
-    select: Collection[str] | None = None,
+    lake: Lake, source: Source | None = None, select: Collection[str] | None = None
 ) -> dict[str, DataFrame]:
     """Build all models, or the selected ones, after what they read, and return them by name.
 
-    Each becomes a temporary view. A table is also stored below `models/`, replacing its last
+    Each becomes a temporary view. A table is also stored below `facts/`, replacing its last
     build, and later models read what was stored. Models that aren't selected are inlined.
     `source` resolves the names of sources, by default to the lake's landing tables.
     """
-    source = source or lake.landed
     selected = select or [name for name in MODELS if MODELS[name].materialized != "inline"]
-    built: dict[str, DataFrame] = {}
 
-    def build(name: str) -> DataFrame:
-        if name not in MODELS:
-            return source(name)
-        model = MODELS[name]
-        rows = model.define(*(built[needed] for needed in model.inputs))
+    def materialize(name: str, rows: DataFrame) -> DataFrame:
         if name in selected:
-            if model.materialized == "table":
-                rows = lake.replace_table(f"models/{name}", rows)
+            if MODELS[name].materialized == "table":
+                rows = lake.replace_table(f"{FACTS}/{MODELS[name].table}", rows)
             rows.createOrReplaceTempView(name)
         return rows
 
-    order = TopologicalSorter(_with_upstream(selected))
+    return _in_dependency_order(lake.spark, selected, source or lake.landed, materialize)
+
+
+def define_models(lake: Lake) -> dict[str, DataFrame]:
+    """Every model as a lazy plan over the landing tables; nothing is computed or stored."""
+    return _in_dependency_order(lake.spark, MODELS, lake.landed, lambda _, rows: rows)
+
+
+def _in_dependency_order(
+    spark: SparkSession,
+    names: Collection[str],
+    source: Source,
+    finish: Callable[[str, DataFrame], DataFrame],
+) -> dict[str, DataFrame]:
+    """Define and `finish` the named models and those above them, independent ones together."""
+    done: dict[str, DataFrame] = {}
+
+    def resolve(name: str) -> DataFrame:
+        if name not in MODELS:
+            return source(name)
+        return finish(name, MODELS[name].define(*(done[needed] for needed in MODELS[name].inputs)))
+
+    order = TopologicalSorter(_with_upstream(names))
     order.prepare()
     while ready := order.get_ready():
-        built.update(zip(ready, side_by_side(lake.spark, build, ready)))
+        done.update(zip(ready, side_by_side(spark, resolve, ready)))
         order.done(*ready)
-    return {name: built[name] for name in selected}
+    return {name: done[name] for name in names}
 
 
 def _with_upstream(names: Collection[str]) -> dict[str, list[str]]:

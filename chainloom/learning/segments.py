@@ -12,19 +12,29 @@ from chainloom.execution import checkpointed
 from chainloom.functions.sql import named
 from chainloom.plans.ledger import HAS_PARTIES, legs
 
+_ROWS_PER_POINT = 20
 
-def address_segments(transfers: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Each address's three traffic counts, and its k-means segment on their logarithms.
 
-    Most addresses share their counts with many others, so the model is fitted on the distinct
-    points, each weighted by its number of addresses.
-    """
+def address_segments(transfers: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
+    """Each address's three traffic counts, and its k-means segment on their logarithms."""
     addresses = checkpointed(
         legs(transfers.where(HAS_PARTIES)).groupBy("address").agg(*named(**TRAFFIC))
     )
     if addresses.isEmpty():
         return addresses.selectExpr("*", "0 AS segment")
     point = array_to_vector(F.array(*(F.log1p(count) for count in TRAFFIC)))
-    points = addresses.groupBy(*TRAFFIC).count().withColumn("features", point)
-    model = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(points)
+    kmeans = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment")
+    model = kmeans.fit(_weighted_points(addresses).withColumn("features", point))
     return model.transform(addresses.withColumn("features", point)).drop("features")
+
+
+def _weighted_points(addresses: DataFrame) -> DataFrame:
+    """The distinct counts weighted by their addresses: the same fit from far fewer rows.
+
+    Spark picks its first centres without regard to weights, so a common point's weight is
+    shared among several rows.
+    """
+    points = addresses.groupBy(*TRAFFIC).count()
+    per_row = max(1, points.selectExpr("avg(count)").first()[0] / _ROWS_PER_POINT)
+    rows = f"int(ceil(count / {per_row}D))"
+    return points.selectExpr(*TRAFFIC, f"explode(array_repeat(count / {rows}, {rows})) AS weight")

@@ -13,6 +13,7 @@ from chainloom.functions.sql import named
 from chainloom.operators.joins import lookup
 
 _ITERATIONS_PER_TABLE = 5
+_POOL = "-1L"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,8 +63,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each node's `score` after a fixed number of iterations; repeated edges add weight.
 
-    Nodes without outgoing edges share their score among all nodes. One iteration is one join and
-    one aggregation, and those between two written tables share a single shuffle of the edges.
+    Nodes without outgoing edges, the sinks, share their score among all nodes. One iteration is
+    one join and one aggregation over integer ids, and the iterations between two written tables
+    share a single shuffle of the edges.
     """
     with Scratch(edges.sparkSession) as scratch:
         weights = scratch.keep("weights", edges.groupBy("source", "target").count())
@@ -71,52 +73,51 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             "nodes",
             weights.selectExpr("stack(2, source, count, target, 0L) AS (node, sent)")
             .groupBy("node")
-            .agg(*named(sent="sum(sent)")),
+            .agg(*named(sent="sum(sent)"))
+            .selectExpr("*", "monotonically_increasing_id() AS id"),
         )
         total, sinks = nodes.selectExpr("greatest(count(*), 1)", "count_if(sent = 0)").first()
         flows = scratch.keep("flows", _score_flows(weights, nodes, total, sinks, damping))
 
         first_pool = (1 - damping + damping * sinks / total) / total
-        scores = nodes.selectExpr("node", "false AS is_pool", f"{1 / total}D AS score").union(
-            edges.sparkSession.sql(f"SELECT '', true, {first_pool}D")
+        scores = nodes.selectExpr("id", f"{1 / total}D AS score").union(
+            edges.sparkSession.sql(f"SELECT {_POOL}, {first_pool}D")
         )
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_TABLE == 0:
                 scores = scratch.keep("scores", scores)
             scores = (
-                lookup(flows, scores, ["node", "is_pool"], "inner")
-                .groupBy(*named(node="target", is_pool="to_pool"))
+                lookup(flows, scores, ["id"], "inner")
+                .groupBy(*named(id="to_id"))
                 .agg(*named(score="sum(score * factor)"))
             )
-        return checkpointed(scores.where("NOT is_pool").drop("is_pool"))
+        return checkpointed(nodes.join(scores, "id").selectExpr("node", "score"))
 
 
 def _score_flows(
     weights: DataFrame, nodes: DataFrame, total: int, sinks: int, damping: float
 ) -> DataFrame:
-    """One iteration as a sparse matrix: the `factor` of a node's score that a target gets.
+    """One iteration as a sparse matrix: the `factor` of the score of `id` that `to_id` gets.
 
     The even share that every node receives is the score of an extra node, the pool. Its next
     value depends on what the sinks will then hold, which is linear in the present scores too.
     So no iteration has to wait for a global sum.
     """
-    sink_targets = nodes.where("sent = 0").selectExpr("node AS target")
-    shares = lookup(weights.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
-        "node", "target", f"{damping}D * count / sent AS factor"
-    )
-    into_pool = (
-        lookup(shares, sink_targets, ["target"], "left_semi")
-        .selectExpr("node", f"factor * {damping / total}D AS factor")
-        .union(nodes.selectExpr("node", f"{(1 - damping) / total}D"))
-        .groupBy("node")
-        .agg(*named(factor="sum(factor)"))
-    )
-    return (
-        shares.selectExpr("node", "false AS is_pool", "target", "false AS to_pool", "factor")
-        .union(into_pool.selectExpr("node", "false", "''", "true", "factor"))
-        .union(nodes.selectExpr("''", "true", "node", "false", "1D"))
-        .union(nodes.sparkSession.sql(f"SELECT '', true, '', true, {damping * sinks / total}D"))
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = nodes.selectExpr("node AS target", "id AS to_id", "sent = 0 AS to_sink")
+    along_edges = (
+        lookup(lookup(weights, sources, ["source"]), targets, ["target"])
+        .selectExpr("id", "to_id", "to_sink", f"{damping}D * count / sent AS share")
+        .selectExpr(
+            f"stack(2, id, to_id, share, id, {_POOL}, IF(to_sink, share * {damping / total}D, 0)) "
+            "AS (id, to_id, factor)"
+        )
+        .where("factor > 0")
     )
+    jump = (1 - damping) / total
+    with_pool = nodes.selectExpr(f"stack(2, id, {_POOL}, {jump}D, {_POOL}, id, 1D)")
+    in_pool = nodes.sparkSession.sql(f"SELECT {_POOL}, {_POOL}, {damping * sinks / total}D")
+    return along_edges.union(with_pool).union(in_pool)
 
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame, max_hops: int) -> DataFrame:

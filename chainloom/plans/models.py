@@ -45,6 +45,7 @@ class Model:
 
     define: Definition
     materialized: Materialization
+    table: str | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -54,11 +55,13 @@ class Model:
 MODELS: dict[str, Model] = {}
 
 
-def model(materialized: Materialization) -> Callable[[Definition], Definition]:
-    """Register a function as the model of its name."""
+def model(
+    materialized: Materialization, table: str | None = None
+) -> Callable[[Definition], Definition]:
+    """Register a function as the model of its name; `table` is the name it is stored under."""
 
     def register(define: Definition) -> Definition:
-        MODELS[define.__name__] = Model(define, materialized)
+        MODELS[define.__name__] = Model(define, materialized, table)
         return define
 
     return register
@@ -156,13 +159,13 @@ def int_token_transfers(stg_logs: DataFrame, stg_token_metadata: DataFrame) -> D
     )
 
 
-@model("table")
+@model("table", "tokens")
 def dim_tokens(stg_token_metadata: DataFrame) -> DataFrame:
     """Every known token, transferred or not."""
     return stg_token_metadata
 
 
-@model("table")
+@model("table", "native_transfers")
 def fct_native_transfers(int_native_transfers: DataFrame, stg_blocks: DataFrame) -> DataFrame:
     """Coin-carrying traces with their block time."""
     return lookup(int_native_transfers, stg_blocks, ["block_number"]).selectExpr(
@@ -176,7 +179,7 @@ def fct_native_transfers(int_native_transfers: DataFrame, stg_blocks: DataFrame)
     )
 
 
-@model("table")
+@model("table", "token_transfers")
 def fct_token_transfers(int_token_transfers: DataFrame, stg_blocks: DataFrame) -> DataFrame:
     """Transfer logs with their block time."""
     return lookup(int_token_transfers, stg_blocks, ["block_number"]).selectExpr(
@@ -193,7 +196,7 @@ def fct_token_transfers(int_token_transfers: DataFrame, stg_blocks: DataFrame) -
     )
 
 
-@model("table")
+@model("table", "daily_network_activity")
 def mart_daily_network_activity(stg_blocks: DataFrame, stg_transactions: DataFrame) -> DataFrame:
     """Per day with a block: blocks, transactions, distinct senders and the gas they offered.
 
@@ -215,7 +218,7 @@ def mart_daily_network_activity(stg_blocks: DataFrame, stg_transactions: DataFra
     )
 
 
-@model("table")
+@model("table", "daily_token_activity")
 def mart_daily_token_activity(fct_token_transfers: DataFrame) -> DataFrame:
     """Per day and token: the distinct transactions, senders and receivers of its transfers."""
     return count_token_activity(fct_token_transfers.selectExpr("*", ACTIVITY_DATE))

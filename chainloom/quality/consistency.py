@@ -18,23 +18,22 @@ def orphan_rows(
     children = (
         traces.selectExpr("'raw_traces' AS table_name", *place)
         .union(logs.selectExpr("'raw_logs'", *place))
-        .selectExpr("*", "true AS needs_parent")
+        .groupBy("table_name", *place)
+        .agg(*named(siblings="count(*)"))
     )
     parents = transactions.selectExpr(
         "hash AS transaction_hash", "block_number AS parent_block", "true AS parent_found"
     )
     per_block = (
         lookup(children, parents, ["transaction_hash"])
-        .unionByName(
-            transactions.selectExpr("'raw_transactions' AS table_name", "block_number"),
-            allowMissingColumns=True,
-        )
+        .selectExpr("table_name", "block_number", "siblings", "parent_found", "parent_block")
+        .union(transactions.selectExpr("'raw_transactions'", "block_number", "1", "true", "NULL"))
         .groupBy("table_name", "block_number")
         .agg(
             *named(
-                row_count="count(*)",
-                without_transaction="count_if(needs_parent AND parent_found IS NULL)",
-                misplaced="count_if(parent_block != block_number)",
+                row_count="sum(siblings)",
+                without_transaction="sum(IF(parent_found, 0, siblings))",
+                misplaced="sum(IF(parent_block != block_number, siblings, 0))",
             )
         )
     )

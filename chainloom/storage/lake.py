@@ -23,6 +23,8 @@ from chainloom.storage.snapshots import TokenFile
 
 # Derived rows are far narrower than raw ones, so more blocks fit a folder of the same size.
 DERIVED_FOLDER_BLOCKS = 5_000
+# The folder of the models that are stored as tables.
+FACTS = "facts"
 
 _ORIGIN = "id BIGINT, run_id BIGINT"
 _PAYMENT = "from_address STRING, to_address STRING, value DECIMAL(38, 0)"

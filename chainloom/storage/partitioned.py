@@ -188,7 +188,13 @@ class RangeTable(PartitionedTable):
         outlives the loads exactly if no later run covers its block, so only such rows are written.
         """
         number = f"{self.block_column} AS block_number"
-        numbers = rows.selectExpr(number).union(self.read().selectExpr(number))
+        numbers = rows.selectExpr(number)
+        if self.folders():
+            span = runs.selectExpr("min(first_block)", "max(greatest(first_block, last_block))")
+            first, last = span.first()
+            if first is None:
+                return
+            numbers = numbers.union(self.read_range(BlockRange(first, last)).selectExpr(number))
         with Scratch(self.spark) as scratch:
             covered = scratch.keep("covered", last_covering_run(numbers, runs))
             listed = lookup(rows, runs.select("run_id"), ["run_id"], "left_semi")

@@ -43,6 +43,19 @@ def test_from_the_feed_to_a_model(run, lake, capsys):
     assert "|dim_tokens|table|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_sql_sees_each_table_as_it_is_now(run, lake, capsys):
+    tables = ("landing.logs", "stg_blocks", "facts.token_transfers", "warehouse.fact_transfers")
+    counts = ", ".join(f"(SELECT count(*) FROM {table})" for table in tables)
+    steps = {
+        f"extract-landing FEED --end-block {FIRST}": "|1|1|0|0|",
+        "scheduled-refresh FEED": "|2|2|2|0|",
+    }
+    for step, expected in steps.items():
+        assert run(step) == 0
+        assert main(["sql", "--lake", lake.root, "--statement", f"SELECT {counts}"]) == 0
+        assert expected in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_query_is_written_to_a_new_folder(spark, sample_dir, tmp_path):
     output = str(tmp_path / "marks")
     assert main(["query", "--name=watermark_upsert", "--data", sample_dir, "--output", output]) == 0

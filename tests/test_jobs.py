@@ -187,9 +187,10 @@ def test_the_scheduled_refresh_adds_only_what_is_new(spark, lake):
 
 def test_models_become_views_and_tables_as_declared(spark, lake, irregular_dir):
     built = build_models(lake, Inputs(spark, irregular_dir).landed)
-    stored = {file.partition("/")[0] for file in data_files(lake.path("models"))}
-    assert stored == {name for name in built if not name.startswith("stg_")}
-    assert len(stored) == 5 and len(built) == 10
+    stored = {file.partition("/")[0] for file in data_files(lake.path("facts"))}
+    marts = {"daily_network_activity", "daily_token_activity"}
+    assert stored == {"tokens", "native_transfers", "token_transfers", *marts}
+    assert len(built) == 10
     assert_same_rows(spark.sql("FROM stg_blocks"), built["stg_blocks"])
 
 
