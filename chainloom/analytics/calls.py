@@ -1,4 +1,4 @@
-"""What happens inside transactions: call trees, their failures, events and swaps."""
+"""What happens inside transactions: call trees, their failures and their events."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from chainloom.execution import checkpointed
 from chainloom.functions.events import call_path, has_failed, topic_list
-from chainloom.functions.sql import exact_sum, named
+from chainloom.functions.sql import named
 from chainloom.operators.joins import lookup
-from chainloom.plans.ledger import MOVES_ASSET
 from chainloom.plans.transfers import IS_NATIVE_TRANSFER
 
 _FAILED = has_failed("error")
@@ -83,40 +82,6 @@ def transaction_summary(
     )
 
 
-def token_swaps(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
-    """The transactions whose sender, on balance, gave exactly one asset and got exactly one."""
-    traders = transactions.selectExpr(
-        "hash AS transaction_hash", "block_number", "lower(from_address) AS trader"
-    )
-    moves = transfers.where(MOVES_ASSET).drop("block_number")
-    trade = ("transaction_hash", "block_number", "trader")
-    sold, bought = "FILTER (WHERE sent > received)", "FILTER (WHERE received > sent)"
-    return (
-        lookup(moves, traders, ["transaction_hash"], "inner")
-        .where("trader IN (from_address, to_address)")
-        .groupBy(*trade, "asset")
-        .agg(
-            *named(
-                received=exact_sum("value", "to_address = trader"),
-                sent=exact_sum("value", "from_address = trader"),
-            )
-        )
-        .groupBy(*trade)
-        .agg(
-            *named(
-                sold_asset=f"max(asset) {sold}",
-                sold_amount=f"max(sent - received) {sold}",
-                bought_asset=f"max(asset) {bought}",
-                bought_amount=f"max(received - sent) {bought}",
-                is_swap=f"count(*) {sold} = 1 AND count(*) {bought} = 1 "
-                "AND count(received, sent) = count(*)",
-            )
-        )
-        .where("is_swap")
-        .drop("is_swap")
-    )
-
-
 def event_signature_usage(logs: DataFrame) -> DataFrame:
     """Per event signature and number of topics: logs, emitting contracts and the busiest one."""
     named_contract = "FILTER (WHERE contract IS NOT NULL)"

@@ -1,7 +1,6 @@
 """Who holds what: balances, their history, top holders, supplies and collectibles.
 
-All take token transfers. Sums are exact, and null from 10^38. A balance can be negative where
-the landed history is incomplete.
+Sums are exact, and null from 10^38. A balance can be negative where the history is incomplete.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chainloom.chain import ZERO_ADDRESS
+from chainloom.chain import NATIVE_ASSET, ZERO_ADDRESS
 from chainloom.execution import checkpointed
 from chainloom.functions.quantities import whole_units
 from chainloom.functions.sql import exact_sum, named
@@ -52,6 +51,19 @@ def token_balances(transfers: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
+def native_net_flows(payments: DataFrame) -> DataFrame:
+    """What each address has received and sent in native payments; fees aren't among them."""
+    totals = holder_totals(payments.selectExpr("*", f"'{NATIVE_ASSET}' AS token_address"))
+    return totals.selectExpr(
+        "holder AS address",
+        "received",
+        "sent",
+        "received - sent AS net_flow",
+        "transfer_count",
+        "last_block",
+    )
+
+
 def daily_balance_history(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each holder's closing balance per day with a movement; it holds until next_date.
 
@@ -72,6 +84,22 @@ def daily_balance_history(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def daily_token_holders(history: DataFrame) -> DataFrame:
+    """From the balance history, each token's number of holders on the days when it was moved."""
+    held_before, holds = "closing_balance > net_change", "closing_balance > 0"
+    so_far = "OVER (PARTITION BY token_address ORDER BY activity_date)"
+    return (
+        history.groupBy("token_address", "activity_date")
+        .agg(
+            *named(
+                holders_gained=f"count_if({holds} AND NOT {held_before})",
+                holders_lost=f"count_if({held_before} AND NOT {holds})",
+            )
+        )
+        .selectExpr("*", f"sum(holders_gained - holders_lost) {so_far} AS holder_count")
+    )
+
+
 def top_token_holders(transfers: DataFrame, count: int = 10) -> DataFrame:
     """Each token's largest holders with their share of all positive balances.
 

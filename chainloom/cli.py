@@ -13,6 +13,7 @@ from chainloom.jobs import extraction, metadata, models, scheduled, stages
 from chainloom.jobs.sql_access import expose_to_sql
 from chainloom.jobs.warehouse import WarehouseLoad
 from chainloom.plans.cleaning import decode_transfer_logs
+from chainloom.plans.inventory import chunk_inventory
 from chainloom.plans.models import MODELS
 from chainloom.quality.audits import schema_audit
 from chainloom.quality.checks import ValidationError
@@ -36,7 +37,7 @@ _OPTIONS = {
     "calls": {"help": "Parquet table of the token contracts' answers"},
     "start-block": {"type": int, "help": "first block number"},
     "end-block": {"type": int, "help": "last block number, inclusive"},
-    "job": {"default": extraction.MAIN_JOB, "help": "name under which progress is marked"},
+    "job": {"help": "name of the mark; by default the target: raw, landing or warehouse"},
     "tokens": {"nargs": "+", "metavar": "ADDRESS", "help": "tokens to add, transferred or not"},
     "select": {"nargs": "+", "choices": MODELS, "metavar": "MODEL", "help": "build only these"},
     "into": {"choices": ("landing", "facts", "network-mart", "token-mart")},
@@ -63,23 +64,23 @@ def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command],
 @command("lake", "feed", optional=(*_RANGE, "job"))
 def extract_raw(spark: SparkSession, args: Args) -> DataFrame:
     """Store the feed as four raw tables, one folder per 500 blocks."""
-    lake = Lake(spark, args.lake)
-    extraction.extract_to_raw_files(lake, read_feed_files(spark, args.feed), args.blocks, args.job)
-    return extraction.chunk_inventory(lake.read_raw(args.blocks))
+    lake, lines = Lake(spark, args.lake), read_feed_files(spark, args.feed)
+    extraction.extract_to_raw_files(lake, lines, args.blocks, args.job or "raw")
+    return chunk_inventory(lake.read_raw(args.blocks))
 
 
 @command("lake", "feed", optional=(*_RANGE, "job"))
 def extract_landing(spark: SparkSession, args: Args) -> DataFrame:
     """Insert the feed's rows with new keys into the landing tables."""
-    lines = read_feed_files(spark, args.feed)
-    return extraction.extract_to_landing(Lake(spark, args.lake), lines, args.blocks, args.job)
+    lake, lines = Lake(spark, args.lake), read_feed_files(spark, args.feed)
+    return extraction.extract_to_landing(lake, lines, args.blocks, args.job or "landing")
 
 
 @command("lake", "feed", optional=["job"])
 def resume(spark: SparkSession, args: Args) -> DataFrame:
     """Land the blocks after the job's mark."""
     lake = Lake(spark, args.lake)
-    extraction.resume_extraction(lake, read_feed_files(spark, args.feed), args.job)
+    extraction.resume_extraction(lake, read_feed_files(spark, args.feed), args.job or "landing")
     return lake.marks.next_ranges()
 
 
@@ -146,7 +147,7 @@ def build_models(spark: SparkSession, args: Args) -> DataFrame:
 def scheduled_load(spark: SparkSession, args: Args) -> DataFrame:
     """Catch the warehouse up with the feed, 1,000 blocks per run."""
     lake, lines = Lake(spark, args.lake), read_feed_files(spark, args.feed)
-    scheduled.scheduled_range_load(lake, lines, _calls(spark, args), args.job)
+    scheduled.scheduled_range_load(lake, lines, _calls(spark, args), args.job or "warehouse")
     return lake.run_reports.read().orderBy("run_id", ascending=False)
 
 
@@ -154,7 +155,8 @@ def scheduled_load(spark: SparkSession, args: Args) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, args: Args) -> DataFrame:
     """Catch the landing tables up with the feed and rebuild all models."""
     lake, lines = Lake(spark, args.lake), read_feed_files(spark, args.feed)
-    built = scheduled.scheduled_model_refresh(lake, lines, _calls(spark, args), args.job)
+    calls = _calls(spark, args)
+    built = scheduled.scheduled_model_refresh(lake, lines, calls, args.job or "landing")
     return models.model_report(built)
 
 

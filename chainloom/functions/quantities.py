@@ -12,7 +12,6 @@ import string
 from chainloom.functions.words import first_word, hex_to_decimal
 
 _HEX = r"r'^\s*+0x[0-9a-fA-F]++\s*+\z'"
-_HEX_WITHIN_128_BITS = r"r'^\s*+0x(?=\S)(?:0{32}[0-9a-fA-F]*+|0*+[0-9a-fA-F]{0,32}+)\s*+\z'"
 _DECIMAL = r"r'^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z'"
 _MISSING = r"r'^\s*+(?:0x)?\s*+\z'"
 # Nearly all quantities have one of these two forms, which need no trimming or padding.
@@ -22,15 +21,35 @@ _PLAIN_WORD = r"r'^0x0{32}[0-9a-fA-F]{32}\z'"
 
 def to_decimal(text: str) -> str:
     """The quantity as DECIMAL(38, 0), cut toward zero; null if unreadable or from 10^38."""
-    word = first_word(f"substr(btrim({text}, '{string.whitespace}'), 3, 64)")
+    word = first_word(_hex_digits(text))
     return f"""CASE
         WHEN {text} RLIKE {_PLAIN_DIGITS} THEN CAST({text} AS DECIMAL(38, 0))
         WHEN {text} RLIKE {_PLAIN_WORD} THEN {hex_to_decimal(text, start=35)}
-        WHEN {text} RLIKE {_HEX_WITHIN_128_BITS} THEN {hex_to_decimal(word, start=33)}
+        WHEN {text} RLIKE {_hex_within(digits=32)} THEN {hex_to_decimal(word, start=33)}
         WHEN {text} RLIKE {_DECIMAL} THEN try_cast({_whole_part(text)} AS DECIMAL(38, 0))
     END"""
 
 
+def to_long(text: str) -> str:
+    """The quantity as BIGINT, cut toward zero; null if unreadable or beyond 64 bits."""
+    whole = f"""CASE
+        WHEN {text} RLIKE {_PLAIN_DIGITS} THEN {text}
+        WHEN {text} RLIKE {_hex_within(digits=16)} THEN conv({_hex_digits(text)}, 16, 10)
+        WHEN {text} RLIKE {_DECIMAL} THEN {_whole_part(text)}
+    END"""
+    return f"try_cast({whole} AS BIGINT)"
+
+
+def _hex_within(digits: int) -> str:
+    """The pattern of hex quantities with at most so many digits after their leading zeros."""
+    short, full_word = f"0*+[0-9a-fA-F]{{0,{digits}}}+", f"0{{{64 - digits}}}[0-9a-fA-F]*+"
+    return rf"r'^\s*+0x(?=\S)(?:{short}|{full_word})\s*+\z'"
+
+
+def _hex_digits(text: str) -> str:
+    return f"substr(btrim({text}, '{string.whitespace}'), 3, 64)"
+
+
 def _whole_part(text: str) -> str:
     """Sign and digits before the point, once the exponent has moved it. A cast wouldn't cut."""
     sign = rf"regexp_extract({text}, r'^\s*(-?)')"
@@ -41,11 +60,6 @@ def _whole_part(text: str) -> str:
     return f"concat({sign}, '0', rpad({significant}, CAST(greatest({width}, 0) AS INT), '0'))"
 
 
-def to_long(text: str) -> str:
-    """The quantity as BIGINT, cut toward zero; null if unreadable or beyond 64 bits."""
-    return f"try_cast({to_decimal(text)} AS BIGINT)"
-
-
 def quantity_form(text: str, number: str) -> str:
     """How `text` is written, or why `number`, its conversion, is null."""
     return f"""CASE

@@ -178,34 +178,3 @@ def resume_extraction(
 def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     """Store the lines of a feed that extraction skips, so that lost blocks can be traced."""
     return lake.replace_table("quarantine/feed_lines", rejected_lines(lines))
-
-
-def _block_numbers(raw: RawRows) -> DataFrame:
-    numbers = (
-        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.block_column} AS block_number")
-        for table, rows in raw.items()
-    )
-    return reduce(DataFrame.union, numbers)
-
-
-def chunk_inventory(raw: RawRows) -> DataFrame:
-    """Per table and chunk, the number of rows and the lowest and highest block among them."""
-    start = chunk_start("block_number")
-    return (
-        _block_numbers(raw)
-        .groupBy("table_name", *named(chunk_start=start, chunk_end=f"{start} + {CHUNK_BLOCKS - 1}"))
-        .agg(
-            *named(
-                row_count="count(*)", min_block="min(block_number)", max_block="max(block_number)"
-            )
-        )
-    )
-
-
-def row_counts(raw: RawRows, **groups: str) -> DataFrame:
-    """The rows of each table side by side, grouped by SQL expressions over block_number."""
-    counts = {
-        f"{table.name.removesuffix('s')}_rows": f"count_if(table_name = '{table.name}')"
-        for table in raw
-    }
-    return _block_numbers(raw).groupBy(*named(**groups)).agg(*named(**counts))

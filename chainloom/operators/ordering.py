@@ -54,7 +54,7 @@ def with_running_total(
 def exact_percentiles(
     rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, `value_count` and one nearest-rank percentile of `value` per entry of `percents`."""
+    """Per group, `value_count` and the nearest-rank percentiles of `value` named in `percents`."""
     counts = rows.groupBy(*group, value).agg(*named(_count="count(*)"))
     reached = {
         name: f"min({value}) FILTER (WHERE running_total * 100 >= group_total * {percent})"

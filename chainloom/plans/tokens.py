@@ -48,15 +48,20 @@ def missing_tokens(
     return unknown_tokens(tokens, metadata)
 
 
-def decode_token_metadata(calls: DataFrame, tokens: DataFrame | None = None) -> DataFrame:
+def decode_token_metadata(
+    calls: DataFrame,
+    tokens: DataFrame | None = None,
+    default_decimals: int | None = DEFAULT_DECIMALS,
+) -> DataFrame:
     """One metadata row per called token, or per one of `tokens`, from its latest answers.
 
-    A call that failed or was never made leaves its field null, or 18 in the case of decimals.
+    A call that failed or was never made leaves its field null, or gives `default_decimals`.
     """
     calls = calls.selectExpr("lower(token_address) AS token_address", "* EXCEPT (token_address)")
     if tokens is not None:
         calls = lookup(calls, tokens.select("token_address"), ["token_address"], "left_semi")
     latest = "max_by(IF(success, return_data, NULL), call_id)"
+    assumed = "NULL" if default_decimals is None else default_decimals
     return (
         calls.groupBy("token_address")
         .agg(*named(**{call: f"{latest} FILTER (WHERE call_name = '{call}')" for call in _CALLS}))
@@ -69,7 +74,7 @@ def decode_token_metadata(calls: DataFrame, tokens: DataFrame | None = None) ->
             "token_address",
             f"{answer_text('name')} AS token_name",
             f"{answer_text('symbol')} AS symbol",
-            f"IF(no_decimals, {DEFAULT_DECIMALS}, {answer_decimals('decimals')}) AS decimals",
+            f"IF(no_decimals, {assumed}, {answer_decimals('decimals')}) AS decimals",
             f"{answer_supply('totalSupply')} AS total_supply",
             "IF(totalSupply IS NULL, 'derived', 'onchain') AS supply_source",
         )

@@ -1,4 +1,4 @@
-"""Where the landed tables contradict each other: missing parents, rival blocks, native totals."""
+"""Where the stored tables contradict each other, or what the chain has said since."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from chainloom.functions.events import has_failed
 from chainloom.functions.sql import named
 from chainloom.operators.joins import lookup
+from chainloom.plans.inventory import row_origins
 from chainloom.plans.ledger import with_block
+from chainloom.plans.tokens import decode_token_metadata
+from chainloom.sources.schemas import RawRows
 
 
 def orphan_rows(
@@ -80,6 +83,71 @@ def competing_blocks(raw_blocks: DataFrame, raw_transactions: DataFrame) -> Data
     )
 
 
+def superseded_rows(raw_blocks: DataFrame, kept: RawRows) -> DataFrame:
+    """Per table and block, the `kept` rows that came with a version of the block since replaced.
+
+    The first write of a key wins, so these rows outlive a reorganization until their range is
+    loaded again. A row belongs to the last version of its block that its own run landed.
+    """
+    versions = (
+        raw_blocks.where("number IS NOT NULL AND hash IS NOT NULL")
+        .groupBy("run_id", *named(block_number="number"))
+        .agg(*named(hash="max_by(hash, id)", id="max(id)"))
+    )
+    latest = versions.groupBy("block_number").agg(*named(latest_hash="max_by(hash, id)"))
+    replaced = lookup(versions, latest, ["block_number"]).where("hash != latest_hash")
+    origins = row_origins(kept).groupBy("table_name", "run_id", "block_number").count()
+    return (
+        origins.join(replaced, ["run_id", "block_number"])
+        .groupBy("table_name", "block_number", "latest_hash")
+        .agg(*named(superseded_rows="sum(count)"))
+    )
+
+
+def top_call_mismatches(transactions: DataFrame, traces: DataFrame) -> DataFrame:
+    """The transactions whose top call is missing or tells another story.
+
+    Native transfers are taken from traces alone, so these are the payments that they get wrong.
+    Transactions that create a contract have no call and are left out.
+    """
+    top_calls = traces.where("trace_address = '[]'").selectExpr(
+        "transaction_hash AS hash", "struct(from_address, to_address, value) AS call"
+    )
+    problem = """CASE
+        WHEN call IS NULL THEN 'no top call'
+        WHEN coalesce(value, 0) != call.value THEN 'other value'
+        WHEN NOT lower(from_address) <=> lower(call.from_address) THEN 'other sender'
+        WHEN NOT lower(to_address) <=> lower(call.to_address) THEN 'other receiver'
+    END"""
+    return (
+        transactions.where("to_address IS NOT NULL")
+        .join(top_calls, "hash", "left")
+        .selectExpr(
+            "hash AS transaction_hash",
+            "block_number",
+            f"{problem} AS problem",
+            "value",
+            "call.value AS call_value",
+        )
+        .where("problem IS NOT NULL")
+    )
+
+
+def token_metadata_drift(metadata: DataFrame, calls: DataFrame) -> DataFrame:
+    """The stored fields of tokens whose contract now answers otherwise; loads never update them."""
+    fields = ("token_name", "symbol", "decimals", "total_supply")
+    answers = decode_token_metadata(calls, default_decimals=None).selectExpr(
+        "token_address", "struct(*) AS answer"
+    )
+    pairs = ", ".join(f"'{field}', string({field}), string(answer.{field})" for field in fields)
+    return (
+        metadata.selectExpr("lower(token_address) AS token_address", *fields)
+        .join(answers, "token_address")
+        .selectExpr("token_address", f"stack({len(fields)}, {pairs}) AS (field, stored, answered)")
+        .where("answered IS NOT NULL AND NOT stored <=> answered")
+    )
+
+
 def native_transfer_reconciliation(traces: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per day, the coin-carrying traces that count as transfers and why the others don't."""
     category = f"""CASE

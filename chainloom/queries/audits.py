@@ -1,13 +1,13 @@
-"""Audits of the raw tables."""
+"""Audits of the raw tables, the feed and the token metadata."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.plans.ledger import Ledger
-from chainloom.quality import audits, consistency
+from chainloom.quality import audits, completeness, consistency
 from chainloom.sources.inputs import Inputs
-from chainloom.sources.schemas import BLOCKS, RAW_TABLES, TRANSACTIONS
+from chainloom.sources.schemas import BLOCKS, LOGS, RAW_TABLES, TRACES, TRANSACTIONS
 
 
 def schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,39 @@ def native_transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     """Per day, why fct_native_transfers holds more than the native rows of fact_transfers."""
     ledger = Ledger.read(spark, data_dir)
     return consistency.native_transfer_reconciliation(ledger.traces, ledger.blocks)
+
+
+def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks whose kept rows stem from a version that a reorganization has replaced."""
+    inputs = Inputs(spark, data_dir)
+    kept = {table: inputs.landed(table.name) for table in (TRANSACTIONS, TRACES, LOGS)}
+    return consistency.superseded_rows(inputs.raw(BLOCKS), kept)
+
+
+def top_call_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions whose own payment the traces miss or contradict."""
+    ledger = Ledger.read(spark, data_dir)
+    return consistency.top_call_mismatches(ledger.transactions, ledger.traces)
+
+
+def token_metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored metadata fields that a token's latest answers contradict."""
+    inputs = Inputs(spark, data_dir)
+    metadata, calls = inputs.table("token_metadata"), inputs.table("metadata_calls")
+    return consistency.token_metadata_drift(metadata, calls)
+
+
+def extraction_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its block range each extraction run really landed."""
+    inputs = Inputs(spark, data_dir)
+    return completeness.extraction_run_coverage(inputs.table("extract_runs"), inputs.all_raw())
+
+
+def log_index_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks whose log indexes have holes."""
+    return completeness.log_index_gaps(Inputs(spark, data_dir).raw(LOGS))
+
+
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's new, rival, repeated and late block messages."""
+    return completeness.feed_delivery_health(Inputs(spark, data_dir).table("block_feed"))

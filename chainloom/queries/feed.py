@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainloom.chain import CHUNK_BLOCKS
 from chainloom.jobs import extraction
 from chainloom.operators.ranges import chunk_start
+from chainloom.plans.inventory import chunk_inventory, row_counts
 from chainloom.sources.feed import feed_rows, parse_messages
 from chainloom.sources.feed_files import read_feed_files, write_feed_files
 from chainloom.sources.inputs import Inputs
@@ -68,7 +69,7 @@ def extract_to_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed as four raw tables by chunk, and list what each chunk holds."""
     lake = Lake.fresh(spark)
     extraction.extract_to_raw_files(lake, _feed_files(lake, Inputs(spark, data_dir)))
-    return extraction.chunk_inventory(lake.read_raw())
+    return chunk_inventory(lake.read_raw())
 
 
 def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +86,4 @@ def resume_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = extraction.resume_extraction(lake, inputs.table("block_feed"))
     start = chunk_start("block_number", origin=landed.first)
     end = f"least({start} + {CHUNK_BLOCKS - 1}, {landed.last if landed.is_closed else 'NULL'})"
-    return extraction.row_counts(lake.read_landing(), chunk_start=start, chunk_end=end)
+    return row_counts(lake.read_landing(), chunk_start=start, chunk_end=end)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.analytics import activity, calls, holdings, network
+from chainloom.analytics import activity, calls, holdings, network, swaps
 from chainloom.plans.ledger import Ledger
 from chainloom.sources.inputs import Inputs
 
@@ -21,6 +21,16 @@ def daily_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.daily_balance_history(ledger.token_transfers, ledger.blocks)
 
 
+def daily_token_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses held each token at the close of each day on which it moved."""
+    return holdings.daily_token_holders(daily_balance_history(spark, data_dir))
+
+
+def native_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's native coin received and sent, from the payments that took effect."""
+    return holdings.native_net_flows(settled_native_transfers(spark, data_dir))
+
+
 def top_token_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest holders of each token."""
     return holdings.top_token_holders(Ledger.read(spark, data_dir).token_transfers)
@@ -83,7 +93,13 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions in which the sender traded one asset for another."""
     ledger = Ledger.read(spark, data_dir)
-    return calls.token_swaps(ledger.transactions, ledger.transfers)
+    return swaps.token_swaps(ledger.transactions, ledger.transfers)
+
+
+def daily_swap_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token's daily price in native coin, from the swaps between the two."""
+    ledger, metadata = Ledger.read(spark, data_dir), Inputs(spark, data_dir).table("token_metadata")
+    return swaps.daily_swap_prices(token_swaps(spark, data_dir), ledger.blocks, metadata)
 
 
 def event_signature_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,6 +190,31 @@ holdings AS (
     FROM constants, token_moves, unnest(list_distinct([from_address, to_address])) parties(holder)
     WHERE holder != zero_address GROUP BY ALL
 ),
+settled_payments AS (
+    SELECT id AS trace_id, transaction_hash, block_number, lower(from_address) AS from_address,
+        lower(to_address) AS to_address, value, len(path)::INT AS depth
+    FROM traces t
+    WHERE is_native AND NOT EXISTS (
+        FROM traces above
+        WHERE above.failed AND above.transaction_hash = t.transaction_hash
+            AND len(above.path) < len(t.path) AND above.path = t.path[:len(above.path)]
+    )
+),
+swaps AS (
+    WITH nets AS (
+        SELECT transaction_hash, t.block_number, lower(t.from_address) AS trader, asset,
+            try_cast(sum(if(m.to_address = lower(t.from_address), big, 0::BIGNUM))::VARCHAR
+                AS DECIMAL(38, 0))
+            - try_cast(sum(if(m.from_address = lower(t.from_address), big, 0::BIGNUM))::VARCHAR
+                AS DECIMAL(38, 0)) AS net
+        FROM transactions t JOIN transfers m ON transaction_hash = hash
+        WHERE m.value > 0 AND asset IS NOT NULL GROUP BY ALL
+    )
+    SELECT transaction_hash, block_number, trader, arg_min(asset, net) AS sold_asset,
+        -min(net) AS sold_amount, arg_max(asset, net) AS bought_asset, max(net) AS bought_amount
+    FROM nets GROUP BY ALL
+    HAVING count(net) = count(*) AND count_if(net < 0) = 1 AND count_if(net > 0) = 1
+),
 
 -- Traces and Transfer logs in the columns of a fact. A first copy is a fact if it `counts`.
 fact_candidates AS (
@@ -245,16 +270,17 @@ answer_texts AS (
             try(decode(unhex(digits[start + 1:start + size]))), NULL) AS prefixed,
         decode(unhex(regexp_extract(digits, '^([^0].|0[^0])*')), 'ignore') AS terminated,
         regexp_replace(coalesce(prefixed, terminated), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
-            AS label
+            AS label,
+        try_cast('0x' || if(digits LIKE repeat('0', 62) || '__%', digits[:64], digits) AS INT)
+            AS small_number
     FROM answers
 ),
 decoded_tokens AS (
     SELECT token AS token_address,
         max(label) FILTER (call_name = 'name') AS token_name,
         max(label) FILTER (call_name = 'symbol') AS symbol,
-        if(bool_or(success AND call_name = 'decimals'), max(try_cast(try_cast(
-            '0x' || if(digits LIKE repeat('0', 62) || '__%', digits[:64], digits) AS UBIGINT) AS INT)
-        ) FILTER (call_name = 'decimals'), 18) AS decimals,
+        if(bool_or(success AND call_name = 'decimals'),
+            max(small_number) FILTER (call_name = 'decimals'), 18) AS decimals,
         max(number) FILTER (call_name = 'totalSupply') AS total_supply,
         if(total_supply IS NULL, 'derived', 'onchain') AS supply_source
     FROM answer_texts LEFT JOIN hex_numbers ON text = '0x' || digits[:64] GROUP BY token

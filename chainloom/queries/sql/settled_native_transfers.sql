@@ -1,8 +1 @@
-SELECT id AS trace_id, transaction_hash, block_number, lower(from_address) AS from_address,
-    lower(to_address) AS to_address, value, len(path)::INT AS depth
-FROM traces t
-WHERE is_native AND NOT EXISTS (
-    FROM traces above
-    WHERE above.failed AND above.transaction_hash = t.transaction_hash
-        AND len(above.path) < len(t.path) AND above.path = t.path[:len(above.path)]
-)
+SELECT * FROM settled_payments

@@ -1,13 +1 @@
-WITH nets AS (
-    SELECT transaction_hash, t.block_number, lower(t.from_address) AS trader, asset,
-        try_cast(sum(if(m.to_address = lower(t.from_address), big, 0::BIGNUM))::VARCHAR
-            AS DECIMAL(38, 0))
-        - try_cast(sum(if(m.from_address = lower(t.from_address), big, 0::BIGNUM))::VARCHAR
-            AS DECIMAL(38, 0)) AS net
-    FROM transactions t JOIN transfers m ON transaction_hash = hash
-    WHERE m.value > 0 AND asset IS NOT NULL GROUP BY ALL
-)
-SELECT transaction_hash, block_number, trader, arg_min(asset, net) AS sold_asset,
-    -min(net) AS sold_amount, arg_max(asset, net) AS bought_asset, max(net) AS bought_amount
-FROM nets GROUP BY ALL
-HAVING count(net) = count(*) AND count_if(net < 0) = 1 AND count_if(net > 0) = 1
+SELECT * FROM swaps

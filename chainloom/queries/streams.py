@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.jobs.extraction import row_counts
+from chainloom.plans.inventory import row_counts
 from chainloom.sources.inputs import Inputs
 from chainloom.sources.schemas import BLOCKS, LOGS
 from chainloom.storage.lake import Lake

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chainloom.functions.json_text import json_array_text, strict_json
-from chainloom.functions.sql import computed_once
+from chainloom.functions.sql import computed_once, let
 from chainloom.functions.times import block_time
 from chainloom.functions.words import hex_amount_to_text
 from chainloom.sources.schemas import BLOCK_MESSAGE, BLOCKS, LOGS, TRACES, TRANSACTIONS, RawTable
@@ -57,50 +57,43 @@ _FIELDS = {
 _MESSAGES = f"ARRAY<{BLOCK_MESSAGE}>"
 
 
-def _with_elements(lines: DataFrame) -> DataFrame:
-    """Add `elements`, the line's JSON values as messages, null where a value is no object.
+def _messages_in(line: str) -> str:
+    """SQL for the array of a line's messages; null unless the line is one valid JSON value.
 
     One typed pass reads a regular line. Only if it fails is the line read as a variant, which
     tolerates stray values between the messages of an array.
     """
-    lenient = f"try_cast({strict_json('listed', 'VARIANT')} AS {_MESSAGES})"
-    return (
-        lines.selectExpr("line_id", "line", r"line RLIKE r'^\s*+\[' AS is_array")
-        .selectExpr("*", "IF(is_array, line, concat('[', line, ']')) AS listed")
-        .selectExpr("*", f"coalesce({strict_json('listed', _MESSAGES)}, {lenient}) AS parsed")
-        .selectExpr("line_id", "line", "IF(is_array OR size(parsed) = 1, parsed, NULL) AS elements")
-    )
+    is_array = rf"{line} RLIKE r'^\s*+\['"
+    listed = f"IF({is_array}, {line}, concat('[', {line}, ']'))"
+    lenient = f"try_cast({strict_json(listed, 'VARIANT')} AS {_MESSAGES})"
+    parsed = f"coalesce({strict_json(listed, _MESSAGES)}, {lenient})"
+    return let("found", parsed, f"IF({is_array} OR size(found) = 1, array_compact(found), NULL)")
 
 
-def parse_messages(lines: DataFrame) -> DataFrame:
+def parse_messages(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per JSON object that is a line, or an element of a line's outer array.
 
     Blank lines and lines that aren't wholly valid JSON give nothing; see `rejected_lines`.
     """
-    return (
-        _with_elements(lines)
-        .selectExpr("line_id", "posexplode(array_compact(elements)) AS (message_index, message)")
-        .selectExpr(
-            "line_id",
-            "message_index",
-            "message.header.number AS block_number",
-            f"{block_time('message.header.timestamp')} AS block_timestamp",
-            "message.*",
-        )
+    messages = f"posexplode({_messages_in('line')}) AS (message_index, message)"
+    return lines.selectExpr("line_id", *carry, messages).selectExpr(
+        "* EXCEPT (message)",
+        "message.header.number AS block_number",
+        f"{block_time('message.header.timestamp')} AS block_timestamp",
+        "message.*",
     )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines without a message, each with its reason: blank, malformed or no_message."""
-    reason = rf"""CASE
+    reason = r"""CASE
         WHEN line RLIKE r'^\s*+\z' THEN 'blank'
-        WHEN size({strict_json("concat('[', line, ']')", "ARRAY<STRING>")}) = 1 THEN 'no_message'
-        ELSE 'malformed'
+        WHEN message_count IS NULL THEN 'malformed'
+        ELSE 'no_message'
     END"""
-    holds_message = "coalesce(exists(elements, element -> element IS NOT NULL), false)"
     return (
-        computed_once(_with_elements(lines), "holds_message", holds_message)
-        .where("NOT holds_message")
+        computed_once(lines, "message_count", f"array_size({_messages_in('line')})")
+        .where("coalesce(message_count, 0) = 0")
         .selectExpr("line_id", f"{reason} AS reason", "line")
     )
 

@@ -139,7 +139,7 @@ def text_answer(text: bytes) -> str:
 
 
 def block_message(number: int, **changes: object) -> dict:
-    """A block whose one transaction pays coin and a token; `changes` set its hash, data or token."""
+    """A block whose one transaction pays coin and a token; `changes` set hash, data or token."""
     values = {"hash": word(number), "data": word(5), "token": 1, **changes}
     parties = {"callFrom": address(1), "callTo": address(2)}
     return {

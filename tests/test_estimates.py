@@ -35,7 +35,9 @@ def assert_counts_are_close(estimated, true, exact_columns):
             assert abs(estimate - count) <= max(2, 0.05 * count), (estimated_row, true_row)
 
 
-DISTINCT_COUNTS = "count(DISTINCT transaction_hash), count(DISTINCT sender), count(DISTINCT receiver)"
+DISTINCT_COUNTS = (
+    "count(DISTINCT transaction_hash), count(DISTINCT sender), count(DISTINCT receiver)"
+)
 WITH_SYMBOL = "LEFT JOIN token_metadata m ON m.token_address = address"
 
 
@@ -145,8 +147,9 @@ def test_spam_scores_separate_the_held_out_tokens(spark, large_sample_dir):
 @pytest.mark.parametrize("kept", ["true", "label = 'spam'"])
 def test_every_token_gets_a_spam_score_even_from_one_class(spark, irregular_dir, kept):
     inputs = Inputs(spark, irregular_dir)
-    transfers, labels = Ledger(inputs.raw).token_transfers, inputs.table("address_labels")
-    scored = rows_of(spam.spam_scores(transfers, inputs.table("token_metadata"), labels.where(kept)))
+    transfers, metadata = Ledger(inputs.raw).token_transfers, inputs.table("token_metadata")
+    labels = inputs.table("address_labels").where(kept)
+    scored = rows_of(spam.spam_scores(transfers, metadata, labels))
     tokens = "SELECT DISTINCT token_address FROM token_transfers WHERE token_address IS NOT NULL"
     assert [row[:1] for row in scored] == exact(irregular_dir, tokens)
     assert all(0 <= score <= 1 for *_, score in scored)
@@ -159,7 +162,8 @@ def test_segments_explain_most_of_the_spread(spark, data_dir):
     points = np.log1p([row[1:4] for row in found])
     segments = np.array([row[4] for row in found])
     assert set(segments) <= set(range(8))
-    within = sum(points[segments == s].var(axis=0).sum() * sum(segments == s) for s in set(segments))
+    groups = [points[segments == segment] for segment in set(segments)]
+    within = sum(group.var(axis=0).sum() * len(group) for group in groups)
     assert within <= 0.2 * points.var(axis=0).sum() * len(points)
 
 
@@ -202,12 +206,14 @@ def test_gas_forecast_sees_only_earlier_hours(spark):
 
 def test_an_amount_is_unusual_only_for_a_sender_with_other_habits(spark):
     amounts = {"small": [100, 110, 90, 105, 95] * 6 + [10**9], "large": [10**9] * 30, "once": [500]}
-    rows = [(sender, value) for sender, values in amounts.items() for value in values]
-    transfers = frame(spark, "from_address STRING, value DECIMAL(38)", rows).selectExpr(
-        "*", "0L AS id", "'' AS transaction_hash", "1L AS block_number", "'ETH' AS asset", "'' AS to_address"
+    rows = [("ETH", sender, value) for sender, values in amounts.items() for value in values]
+    schema = (
+        "asset STRING, from_address STRING, value DECIMAL(38), id BIGINT, "
+        "transaction_hash STRING, block_number BIGINT, to_address STRING"
     )
     blocks = spark.sql("SELECT 1L AS block_number, timestamp_seconds(0) AS block_timestamp")
-    scored = anomalies.transfer_anomaly_scores(transfers, blocks, frame(spark, "token_metadata", []))
+    metadata = frame(spark, "token_metadata", [])
+    scored = anomalies.transfer_anomaly_scores(frame(spark, schema, rows), blocks, metadata)
     assert scored.count() == len(rows)
     found = rows_of(scored.dropna(subset="finding"), "from_address", "value", "finding")
     assert found == [("small", 10**9, "unusually large")]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from chainloom.sources.feed import feed_rows, parse_messages, rejected_lines
 from chainloom.sources.feed_files import read_feed_files
 from chainloom.sources.schemas import LOGS
@@ -14,7 +12,10 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     lines = [f"line {n}" for n in range(900)]
     for name, part in {"a": lines[:10], "b": lines[10:800], "c": lines[800:]}.items():
         (tmp_path / f"{name}.ndjson").write_text("\n".join(part))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "999",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with settings(spark, small_splits):
         read = read_feed_files(spark, str(tmp_path)).orderBy("line_id").collect()
     assert [row.line for row in read] == lines
@@ -44,6 +45,7 @@ def test_a_log_gets_the_hash_of_the_last_transaction_with_its_index(spark):
         return {"transactions": transactions, "logs": logs}
 
     lines = feed(spark, [message(0, 1), message(1, None, 0, 1), message()])
-    found = rows_of(feed_rows(parse_messages(lines), LOGS), "id.*", "transaction_hash")
-    unmatched = [None] * 3
-    assert [row[-1] for row in found] == ["h1", "h0", *unmatched, "h3", "h2", *unmatched, *[None] * 5]
+    logs = feed_rows(parse_messages(lines), LOGS)
+    found = rows_of(logs, "id.line_id", "id.item_index", "transaction_hash")
+    matched = [(0, 0, "h1"), (0, 1, "h0"), (1, 0, "h3"), (1, 1, "h2")]
+    assert len(found) == 15 and [row for row in found if row[2]] == matched

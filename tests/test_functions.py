@@ -76,10 +76,14 @@ def test_to_decimal_keeps_every_digit(evaluate):
     assert evaluate(quantities.to_decimal("x"), expected) == expected
 
 
-def test_to_decimal_agrees_with_exact_arithmetic(evaluate):
+def test_quantities_agree_with_exact_arithmetic(evaluate):
     pieces = ["0x", "0x", "0", "0" * 31, "7", "19", "9" * 19, "f", *".eE-+ \n\v"]
-    texts = random_texts(pieces, 20_000) | {f(n) for n in random_numbers() for f in (hex, word, str)}
-    assert evaluate(quantities.to_decimal("x"), texts) == {text: quantity(text) for text in texts}
+    texts = random_texts(pieces, 20_000)
+    texts |= {form(n) for n in random_numbers() for form in (hex, word, str)}
+    expected = {text: quantity(text) for text in texts}
+    assert evaluate(quantities.to_decimal("x"), texts) == expected
+    too_long = {text: None for text, n in expected.items() if n and not -(2**63) <= n < 2**63}
+    assert evaluate(quantities.to_long("x"), texts) == expected | too_long
 
 
 def test_quantity_form_tells_why_a_value_is_lost(evaluate):

@@ -65,7 +65,8 @@ def test_raw_files_are_replaced_block_by_block(spark, lake):
     for _ in range(2):
         extraction.extract_to_raw_files(lake, lines)
     blocks = lake.raw(BLOCKS)
-    assert [number - FIRST for _, number in rows_of(blocks.read(), "id", "number")] == [1, 0, 0, 1200]
+    by_id = rows_of(blocks.read(), "id", "number")
+    assert [number - FIRST for _, number in by_id] == [1, 0, 0, 1200]
     assert blocks.folders().keys() == {str(FIRST), str(FIRST + 1000)}
     assert lake.marks.get("main").last_block == FIRST + 1200
 
@@ -113,7 +114,8 @@ def test_extraction_resumes_after_a_stop_before_the_mark(spark, lake):
 
 
 def test_single_stages_give_the_same_warehouse_as_one_run(spark, lake):
-    extraction.extract_to_raw_files(lake, feed(spark, [block_message(FIRST + n) for n in (0, 0, 9)]))
+    lines = feed(spark, [block_message(FIRST + n) for n in (0, 0, 9)])
+    extraction.extract_to_raw_files(lake, lines)
     blocks = BlockRange(FIRST, FIRST + 5)
     with pytest.raises(MissingInputError, match="cleaned/token_transfers"):
         stages.enrich_range(lake, blocks)
@@ -157,7 +159,8 @@ def test_cleaning_goes_on_without_an_absent_raw_table(spark, lake, tmp_path):
 
 def test_token_transfers_can_be_unified_without_metadata(spark):
     tokens = cleaning.token_transfers(frame(spark, "raw_logs", [transfer_log(1, value=9)]))
-    unified = transfers.unify_transfers(cleaning.clean_traces(frame(spark, "raw_traces", [])), tokens)
+    traces = cleaning.clean_traces(frame(spark, "raw_traces", []))
+    unified = transfers.unify_transfers(traces, tokens)
     columns = ("value", "transfer_type", "symbol", "decimals", "transfer_value_normalized")
     assert rows_of(unified, *columns) == [(9, "erc20", None, None, None)]
 
@@ -180,7 +183,8 @@ def test_the_scheduled_load_neither_skips_nor_doubles_a_range(spark, lake):
 def test_the_scheduled_refresh_adds_only_what_is_new(spark, lake):
     messages = [block_message(FIRST, hash=None), block_message(FIRST + 1)]
     for arrived in (messages[:1], messages, messages):
-        built = scheduled.scheduled_model_refresh(lake, feed(spark, arrived), symbol_calls(spark, 1))
+        lines = feed(spark, arrived)
+        built = scheduled.scheduled_model_refresh(lake, lines, symbol_calls(spark, 1))
     assert built["fct_token_transfers"].count() == 2
     assert rows_of(built["mart_daily_token_activity"], "symbol", "total_transfers") == [("T1", 1)]
 

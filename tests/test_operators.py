@@ -44,7 +44,8 @@ def test_history_is_narrowed_only_by_a_batch_within_the_limit(spark):
 
 def test_running_totals_continue_across_slices(spark, many_partitions):
     random = Random(3)
-    rows = [(random.choice(["hot", "hot", "cold", None]), n, random.randrange(9)) for n in range(500)]
+    groups = random.choices(["hot", "hot", "cold", None], k=500)
+    rows = [(group, n, random.randrange(9)) for n, group in enumerate(groups)]
     expected = []
     for group in ("hot", "cold", None):
         members = [row for row in reversed(rows) if row[0] == group]
@@ -56,7 +57,7 @@ def test_running_totals_continue_across_slices(spark, many_partitions):
 
 def test_percentiles_are_the_nearest_rank(spark, many_partitions):
     random = Random(4)
-    groups = {size: sorted(random.randrange(50) for _ in range(size)) for size in (1, 2, 10, 30, 333)}
+    groups = {size: sorted(random.choices(range(50), k=size)) for size in (1, 2, 10, 30, 333)}
     rows = frame(spark, "g INT, v INT", [(g, v) for g, values in groups.items() for v in values])
     result = ordering.exact_percentiles(rows, ["g"], "v", {"low": 10, "middle": 50})
     assert rows_of(result) == [
@@ -80,7 +81,7 @@ def test_chunks_cover_each_range_once(spark):
         (20_000_501, 20_001_000, 500),
         (20_001_001, 20_001_200, 200),
     ]
-    long = ranges.split_into_chunks(frame(spark, "a BIGINT, b BIGINT", [(7, 123_456_789)]), "a", "b")
+    long = ranges.split_into_chunks(spark.sql("SELECT 7L AS a, 123456789L AS b"), "a", "b")
     assert rows_of(long, "sum(block_count)", "count_if(block_count < 500)") == [(123_456_783, 1)]
 
 

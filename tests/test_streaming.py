@@ -62,8 +62,8 @@ def test_ingest(lake, lines):
     replay_feed_files(lake, lines, twice(ingest.stream_ingest, lake), batches=2)
     assert lake.landing(BLOCKS).read().count() == 5
     landed = lake.landing(LOGS).read()
-    tokens = {1: 1, 2: 1, 3: 1, 4: 2, NEXT_DAY: 2}
-    assert rows_of(landed, "block_number", "address") == [(n, address(t)) for n, t in tokens.items()]
+    tokens = dict.fromkeys([1, 2, 3], address(1)) | dict.fromkeys([4, NEXT_DAY], address(2))
+    assert rows_of(landed, "block_number", "address") == list(tokens.items())
     assert landed.select("id").distinct().count() == 5
 
 
@@ -75,7 +75,8 @@ def test_new_tokens(lake, lines, metadata):
 
 
 def test_enrich(lake, logs, metadata):
-    replay_table(lake, logs, "id", twice(transfers.stream_enrich, lake, metadata=metadata), batches=2)
+    job = twice(transfers.stream_enrich, lake, metadata=metadata)
+    replay_table(lake, logs, "id", job, batches=2)
     stored = rows_of(transfers.enriched_transfers(lake).read(), "log_id", "symbol")
     assert stored == [(1, "ONE"), (2, "ONE"), (4, "ONE"), (5, None)]
 
@@ -103,7 +104,8 @@ def test_facts_and_their_quarantine(lake, lines, metadata):
 
 
 def test_network_activity(lake, lines):
-    replay_table(lake, lines, "line_id", twice(marts.stream_daily_network_activity, lake), batches=2)
+    job = twice(marts.stream_daily_network_activity, lake)
+    replay_table(lake, lines, "line_id", job, batches=2)
     days = rows_of(marts.live_network_activity(lake))
     assert [day[1:] for day in days] == [(4, 3, 1, 48), (1, 1, 1, 16)]
 
