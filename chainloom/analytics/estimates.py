@@ -78,24 +78,21 @@ def approx_transfer_quantiles(transfers: DataFrame) -> DataFrame:
 def approx_heavy_receivers(transfers: DataFrame, share: float = 0.002) -> DataFrame:
     """Every address that receives `share` of all transfers, and none that gets under half of it.
 
-    Each task keeps one frequent-items summary, whose counts are off by under a fifth of `share`
-    of all transfers. The summaries are merged in two levels, so no task reads all of them.
+    Each task keeps one frequent-items summary. These are merged in groups, so that no task reads
+    all of them, and the groups' leading counts are added up. The sizes below keep a sum within a
+    fifth of `share` of all transfers from the true count.
     """
-    tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
-    receivers = transfers.selectExpr("to_address")
-    # Spark can't merge zero summaries; a null, which isn't counted, makes sure that there is one.
-    receivers = receivers.dropna().union(transfers.sparkSession.sql("SELECT string(NULL)"))
-    top = f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {reported})"
-    return (
-        receivers.selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+    tracked, leading = math.ceil(40 / share), math.ceil(8 / share)
+    groups = checkpointed(
+        transfers.where("to_address IS NOT NULL")
+        .selectExpr("to_address", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
-        .agg(
-            *named(
-                summary=f"approx_top_k_accumulate(to_address, {tracked})",
-                transfers="count(to_address)",
-            )
-        )
-        .selectExpr(f"{top} AS top", "sum(transfers) AS total_transfers")
-        .selectExpr("inline(top) AS (address, estimated_transfers)", "total_transfers")
-        .where(f"address IS NOT NULL AND estimated_transfers >= {0.75 * share}D * total_transfers")
+        .agg(*named(top=f"approx_top_k(to_address, {leading}, {tracked})", transfers="count(*)"))
+    )
+    return (
+        groups.selectExpr("inline(top) AS (address, received)")
+        .groupBy("address")
+        .agg(*named(estimated_transfers="sum(received)"))
+        .withColumn("total_transfers", groups.selectExpr("sum(transfers)").scalar())
+        .where(f"estimated_transfers >= {0.75 * share}D * total_transfers")
     )

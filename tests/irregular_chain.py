@@ -7,7 +7,7 @@ sums overflow, and any column that may be null sometimes is. Broken text is brok
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 from chainloom.chain import INITIAL_MARK, TRANSFER_SIGNATURE
@@ -44,7 +44,7 @@ def irregular_tables(seed: int) -> dict[str, list[dict]]:
         "raw_traces": draw.landed(500, draw.trace),
         "raw_logs": draw.landed(600, draw.log),
         "block_feed": [
-            {"line_id": line_id, "received_at": datetime(2024, 3, 4), "line": draw.line()}
+            {"line_id": line_id, "received_at": _received_at(line_id), "line": draw.line()}
             for line_id in draw.sample(range(-50, 1000), 90)
         ],
         "extract_runs": [draw.run(run_id) for run_id in (*_RUNS[1:], 20, 21)],
@@ -55,6 +55,10 @@ def irregular_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def _received_at(line_id: int) -> datetime:
+    return datetime(2024, 3, 4) + timedelta(seconds=1799.5 * line_id)
+
+
 class _Draw(Random):
     def mostly(self, usual: object, odd: list | None = None, rate: float = 0.08) -> object:
         return self.choice([None, *(odd or [])]) if self.random() < rate else usual

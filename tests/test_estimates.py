@@ -118,9 +118,11 @@ def test_heavy_receivers(spark, data_dir):
 
 def test_heavy_receivers_among_more_addresses_than_a_summary_holds(spark):
     receiver = "string(IF(id % 2 = 0, -id, int(sqrt(id)) DIV 2)) AS to_address"
-    found = reports.approx_heavy_receivers(spark.range(0, 400_000, 1, 5).selectExpr(receiver))
+    transfers = spark.range(0, 400_000, 1, 5).selectExpr(receiver)
     counts = Counter(str(math.isqrt(n) // 2 if n % 2 else -n) for n in range(400_000))
-    assert_heavy_receivers(rows_of(found), counts)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(reports.approx_heavy_receivers(transfers))
+    assert_heavy_receivers(found, counts)
 
 
 def test_spam_scores_separate_the_held_out_tokens(spark, large_sample_dir):
