@@ -16,7 +16,7 @@ from chainloom.plans.ledger import Ledger
 from chainloom.queries import estimates, streams
 from chainloom.queries.catalog import all_queries, in_shared_terms, sql_definitions
 from chainloom.sources.inputs import Inputs
-from tests.support import frame, rows_of, run_sql
+from tests.support import frame, rows_of, run_sql, settings
 
 
 @pytest.fixture(params=["large_sample_dir", "irregular_dir"])
