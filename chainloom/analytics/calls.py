@@ -8,7 +8,7 @@ from chainloom.execution import checkpointed
 from chainloom.functions.events import call_path, has_failed, topic_list
 from chainloom.functions.sql import named
 from chainloom.operators.joins import lookup
-from chainloom.plans.transfers import IS_NATIVE_TRANSFER
+from chainloom.plans.cleaning import IS_NATIVE_TRANSFER
 
 _FAILED = has_failed("error")
 

@@ -42,6 +42,7 @@ _OPTIONS = {
     "select": {"nargs": "+", "choices": MODELS, "metavar": "MODEL", "help": "build only these"},
     "into": {"choices": ("landing", "facts", "network-mart", "token-mart")},
     "every": {"help": "keep running at this interval, such as '15 minutes'"},
+    "batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
     "name": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "statement": {"help": "Spark SQL, such as 'FROM facts.daily_token_activity'"},
     "data": {"help": "folder of input tables"},
@@ -160,10 +161,10 @@ def scheduled_refresh(spark: SparkSession, args: Args) -> DataFrame:
     return models.model_report(built)
 
 
-@command("lake", "feed", "into", optional=["every"])
+@command("lake", "feed", "into", optional=("every", "batch-bytes"))
 def stream(spark: SparkSession, args: Args) -> None:
     """Process the feed's files as they arrive."""
-    lake, lines = Lake(spark, args.lake), stream_feed_files(spark, args.feed)
+    lake, lines = Lake(spark, args.lake), stream_feed_files(spark, args.feed, args.batch_bytes)
     tokens = lake.token_table.read()
     start = {
         "landing": lambda: ingest.stream_ingest(lake, lines, args.every),

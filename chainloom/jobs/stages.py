@@ -97,7 +97,7 @@ def run_stages(lake: Lake, raw: RawRows, runs: DataFrame, metadata: DataFrame) -
     `runs` is what `load_warehouse` takes.
     """
     enriched = enrich_transfers(cleaning.token_transfers(raw[LOGS], BY_RUN), metadata)
-    unified = unify_transfers(cleaning.clean_traces(raw[TRACES], BY_RUN), enriched, BY_RUN)
+    unified = unify_transfers(cleaning.paying_traces(raw[TRACES], BY_RUN), enriched, BY_RUN)
     transactions = cleaning.clean_transactions(raw[TRANSACTIONS], BY_RUN)
     return load_warehouse(lake, runs, raw[BLOCKS], transactions, unified)
 

@@ -46,3 +46,17 @@ def first_copies(
     else:
         rows = rows.where(key.complete)
     return top_rows(rows, group, order, count=1, rank="_copy").drop("_copy")
+
+
+def first_copies_where(
+    rows: DataFrame, key: Key, condition: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """The first copies by id that meet `condition`; a later copy never stands in for another.
+
+    So the other rows can't be dropped before the shuffle, but they take only their key along.
+    """
+    needed = {"id", *within, *key.columns}
+    slim = rows.selectExpr("*", f"{condition} AS _wanted").selectExpr(
+        *(c if c in needed else f"IF(_wanted, {c}, NULL) AS {c}" for c in rows.columns), "_wanted"
+    )
+    return first_copies(slim, key, within=within).where("_wanted").drop("_wanted")

@@ -73,7 +73,7 @@ def last_covering_run(blocks: DataFrame, runs: DataFrame) -> DataFrame:
     """For each block_number within some run's range, `covering_run`: the greatest such run_id.
 
     This range join runs as an equi-join on grid cells. A range takes the finest of eight grids on
-    which it spans at most 257 cells, and a block is looked up once in each grid that is in use.
+    which it spans at most 257 cells, and a block is looked up once in each grid.
     """
     step = _GRID_STEP_BITS
     length_bits = "length(bin(last_block - first_block))"
@@ -86,8 +86,7 @@ def last_covering_run(blocks: DataFrame, runs: DataFrame) -> DataFrame:
     probes = (
         blocks.select("block_number")
         .distinct()
-        .withColumn("grids", cells.selectExpr("collect_set(grid)").scalar())
-        .selectExpr("block_number", "explode(grids) AS grid")
+        .selectExpr("block_number", f"explode(sequence(0, 63, {step})) AS grid")
         .selectExpr("*", "block_number >> grid AS cell")
     )
     return (

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chainloom.chain import TRANSFER_SIGNATURE
-from chainloom.functions.events import address_in_word, topic_list
+from chainloom.functions.events import address_in_word, has_failed, topic_list
 from chainloom.functions.quantities import to_decimal, to_long
 from chainloom.functions.sql import computed_once, with_columns
-from chainloom.operators.dedup import Key, first_copies
+from chainloom.operators.dedup import Key, first_copies, first_copies_where
 from chainloom.sources.schemas import LOGS, TRACES, TRANSACTIONS
 
+IS_NATIVE_TRANSFER = f"(call_type = 'call' AND value > 0 AND NOT {has_failed('error')})"
+
 
 def clean_blocks(blocks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One typed row per block hash; rival blocks that share a number all stay."""
@@ -43,6 +45,11 @@ def clean_traces(traces: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return first_copies(type_traces(traces), TRACES.key, within=within)
 
 
+def paying_traces(traces: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The clean traces that are native transfers: successful calls with a value."""
+    return first_copies_where(type_traces(traces), TRACES.key, IS_NATIVE_TRANSFER, within)
+
+
 def decode_transfer_logs(logs: DataFrame) -> DataFrame:
     """The logs whose first topic is the Transfer signature, with token, parties and value.
 

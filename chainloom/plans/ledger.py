@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.chain import NATIVE_ASSET, NATIVE_DECIMALS
-from chainloom.operators.dedup import first_copies
+from chainloom.functions.events import has_transfer_prefix
+from chainloom.operators.dedup import first_copies, first_copies_where
 from chainloom.operators.joins import lookup
 from chainloom.plans import cleaning
 from chainloom.plans.models import ACTIVITY_DATE, stg_blocks
-from chainloom.plans.transfers import IS_NATIVE_TRANSFER
 from chainloom.sources.inputs import Inputs
 from chainloom.sources.schemas import BLOCKS, LOGS, TRACES, TRANSACTIONS, RawTable
 
@@ -45,10 +45,18 @@ class Ledger:
     def traces(self) -> DataFrame:
         return cleaning.clean_traces(self._raw(TRACES))
 
+    @cached_property
+    def paying_traces(self) -> DataFrame:
+        return cleaning.paying_traces(self._raw(TRACES))
+
     @cached_property
     def logs(self) -> DataFrame:
         return first_copies(self._raw(LOGS), LOGS.key)
 
+    @cached_property
+    def logs_with_transfer_prefix(self) -> DataFrame:
+        return first_copies_where(self._raw(LOGS), LOGS.key, has_transfer_prefix("topics"))
+
     @cached_property
     def token_transfers(self) -> DataFrame:
         return cleaning.token_transfers(self._raw(LOGS))
@@ -56,7 +64,7 @@ class Ledger:
     @cached_property
     def native_transfers(self) -> DataFrame:
         """Successful payments of the native coin, with lower-case parties."""
-        return self.traces.where(IS_NATIVE_TRANSFER).selectExpr(
+        return self.paying_traces.selectExpr(
             "id",
             "transaction_hash",
             "block_number",

@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chainloom.chain import NATIVE_ASSET, NATIVE_DECIMALS
-from chainloom.functions.events import has_failed
 from chainloom.functions.quantities import to_long, whole_units
 from chainloom.functions.times import block_time
 from chainloom.operators.dedup import first_copies
 from chainloom.operators.joins import lookup
+from chainloom.plans.cleaning import IS_NATIVE_TRANSFER
 from chainloom.sources.schemas import BLOCKS
 
-IS_NATIVE_TRANSFER = f"(call_type = 'call' AND value > 0 AND NOT {has_failed('error')})"
-
 _PAYMENT = ("transaction_hash", "block_number", "from_address", "to_address", "value")
 _FROM_METADATA = ("symbol", "decimals", "transfer_value_normalized")
 

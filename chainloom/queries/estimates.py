@@ -16,8 +16,8 @@ from chainloom.storage.lake import Lake
 def approx_daily_token_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily token mart with estimated distinct counts."""
     ledger, metadata = Ledger.read(spark, data_dir), Inputs(spark, data_dir).table("token_metadata")
-    transfers = with_block(with_parties(tokens_in_logs(ledger.logs)), ledger.blocks)
-    return estimates.approx_daily_token_activity(transfers, metadata)
+    transfers = with_parties(tokens_in_logs(ledger.logs_with_transfer_prefix))
+    return estimates.approx_daily_token_activity(with_block(transfers, ledger.blocks), metadata)
 
 
 def approx_active_address_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def enrich_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def internal_eth_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful calls that pay native coin."""
-    return transfers.internal_transfers(Ledger.read(spark, data_dir).traces)
+    return transfers.internal_transfers(Ledger.read(spark, data_dir).paying_traces)
 
 
 def _enriched(inputs: Inputs) -> DataFrame:
@@ -63,7 +63,7 @@ def _enriched(inputs: Inputs) -> DataFrame:
 
 
 def _unified(inputs: Inputs) -> DataFrame:
-    return transfers.unify_transfers(Ledger(inputs.raw).traces, _enriched(inputs))
+    return transfers.unify_transfers(Ledger(inputs.raw).paying_traces, _enriched(inputs))
 
 
 def erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store native and token transfers in one table."""
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
-    stages.unify_stage(lake, Ledger(inputs.raw).traces, _enriched(inputs))
+    stages.unify_stage(lake, Ledger(inputs.raw).paying_traces, _enriched(inputs))
     return lake.unified_transfers.read().drop("run_id")
 
 

@@ -48,7 +48,8 @@ def load_token_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the tokens that the logs name and the token table lacks, and return them."""
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
     lake.token_table.write("initial", inputs.table("token_metadata"))
-    return metadata.load_token_table(lake, inputs.table("metadata_calls"), inputs.landed("logs"))
+    logs = Ledger(inputs.raw).logs_with_transfer_prefix
+    return metadata.load_token_table(lake, inputs.table("metadata_calls"), logs)
 
 
 def late_metadata_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from chainloom.storage.lake import Lake
 StreamJob = Callable[[DataFrame], StreamingQuery]
 
 REPLAY_BATCHES = 3
+# Small row groups let many tasks share even a delivery of a few files.
+_DELIVERY_OPTIONS = {"parquet.block.size": 4 * 2**20}
 
 
 def for_each_batch(
@@ -54,7 +56,7 @@ def replay_table(
     """
     inbox = lake.path("inbox/rows")
     for part in slices(rows, order, batches):
-        rows.where(part).write.parquet(inbox, mode="append")
+        rows.where(part).write.options(**_DELIVERY_OPTIONS).parquet(inbox, mode="append")
         job(lake.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
 
 

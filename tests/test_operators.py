@@ -11,7 +11,7 @@ import pytest
 
 from chainloom.chain import BlockRange
 from chainloom.operators import graph, joins, ordering, ranges
-from chainloom.operators.dedup import Key, first_copies
+from chainloom.operators.dedup import Key, first_copies, first_copies_where
 from tests.support import frame, ordered, rows_of, settings
 
 
@@ -30,6 +30,12 @@ def test_first_copies_treat_null_keys_as_sql_constraints_do(spark):
     assert rows_of(first_copies(rows, Key(("k",)), within=["run"]), "id") == [(1,), (2,)]
 
 
+def test_a_later_copy_never_stands_in_for_an_unwanted_first_one(spark):
+    rows = [(1, "a", 0), (2, "a", 5), (3, "b", 7), (4, "b", 0), (5, "c", None), (6, "c", 1)]
+    rows = frame(spark, "id BIGINT, k STRING, v INT", rows)
+    assert rows_of(first_copies_where(rows, Key(("k",)), "v > 0")) == [(3, "b", 7)]
+
+
 def test_a_null_key_looks_up_nothing(spark):
     rows = frame(spark, "k STRING", [("a",), ("b",), (None,)])
     table = frame(spark, "k STRING, v INT", [("a", 1), (None, 2)])
