@@ -72,26 +72,35 @@ def gaps(rows: DataFrame, number: str) -> DataFrame:
 def last_covering_run(blocks: DataFrame, runs: DataFrame) -> DataFrame:
     """For each block_number within some run's range, `covering_run`: the greatest such run_id.
 
-    This range join runs as an equi-join on grid cells. A range takes the finest of eight grids on
-    which it spans at most 257 cells, and a block is looked up once in each grid.
+    This range join runs as an equi-join on eight grids, whose cells hold 1, 256, 65,536, ...
+    blocks. On each grid a range claims the cells that it fills at its two ends; the next grid
+    covers its middle. Each cell keeps its last run, so overlapping ranges multiply no rows.
     """
-    step = _GRID_STEP_BITS
-    length_bits = "length(bin(last_block - first_block))"
+    grids = f"explode(sequence(0, 63, {_GRID_STEP_BITS})) AS grid"
+    in_cell, reach = "((1L << grid) - 1)", f"least(high - low, {2**_GRID_STEP_BITS - 1})"
+    both_ends = f"array_union(sequence(low, low + {reach}), sequence(high - {reach}, high))"
     cells = (
-        runs.where("first_block <= last_block")
-        .groupBy("first_block", "last_block")
-        .agg(*named(run_id="max(run_id)", grid=f"int(({length_bits} - 1) DIV {step} * {step})"))
-        .selectExpr("*", "explode(sequence(first_block >> grid, last_block >> grid)) AS cell")
+        runs.selectExpr("*", grids)
+        .selectExpr(
+            "run_id",
+            "grid",
+            f"(first_block >> grid) + int((first_block & {in_cell}) != 0) AS low",
+            f"(last_block >> grid) - int((~last_block & {in_cell}) != 0) AS high",
+        )
+        .where("low <= high")
+        .selectExpr("run_id", "grid", f"explode({both_ends}) AS cell")
+        .groupBy("grid", "cell")
+        .agg(*named(run_id="max(run_id)"))
     )
     probes = (
         blocks.select("block_number")
         .distinct()
-        .selectExpr("block_number", f"explode(sequence(0, 63, {step})) AS grid")
+        .selectExpr("*", grids)
         .selectExpr("*", "block_number >> grid AS cell")
     )
+    # Spark's size estimates ignore what `explode` adds, so they mustn't lead to a broadcast.
     return (
-        lookup(probes, cells, ["grid", "cell"], "inner")
-        .where("block_number BETWEEN first_block AND last_block")
+        lookup(probes, cells.hint("merge"), ["grid", "cell"], "inner")
         .groupBy("block_number")
         .agg(*named(covering_run="max(run_id)"))
     )

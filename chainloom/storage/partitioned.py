@@ -66,14 +66,7 @@ class PartitionedTable:
         Spark clears a folder before it fills it, so this is for rows that a restart can derive
         again from other tables.
         """
-        stored = self._folders_in(self.path)
-        named = [stored[folder] for folder in also if folder in stored]
-        before = {path: self._files.names(path) for path in named}
-        self._write(rows, self.path, "overwrite")
-        # Dynamic overwrite passes over the folders that receive no row.
-        for path in named:
-            if self._files.names(path) == before[path]:
-                empty_table(self.spark, self.schema).write.parquet(path, mode="overwrite")
+        self._replace_folders(self._by_folder(rows), also)
 
     def merge(
         self, rows: DataFrame, also: Collection[Folder] = (), keep: RowFilter | None = None
@@ -88,15 +81,15 @@ class PartitionedTable:
             self._files.touch(f"{stage}/{_PUBLISHED}")
         stored = self._folders_in(self.path)
         if not stored:
-            self._write(rows, self.path, "append")
+            self._write(self._by_folder(rows), self.path, "append")
             return
 
         stage = f"{self.path}/{_STAGE}{uuid.uuid4().hex}"
         try:
-            self._write(rows, stage, "append")
+            self._write(self._by_folder(rows), stage, "append")
             replaced = stored.keys() & {*self._folders_in(stage), *also}
             if keep is not None and replaced:
-                self._write(keep(self.read(replaced)), stage, "append")
+                self._write(self._by_folder(keep(self.read(replaced))), stage, "append")
             for folder in replaced - self._folders_in(stage).keys():
                 self._files.make_folder(self._folder_path(stage, folder))
         except Exception:
@@ -109,17 +102,29 @@ class PartitionedTable:
 
     def _publish(self, stage: str) -> None:
         staged = self._folders_in(stage)
-        self.overwrite(read_parquet(self.spark, self.schema, list(staged.values())), staged)
+        rows = read_parquet(self.spark, self.schema, list(staged.values()))
+        self._replace_folders(self._with_folder(rows), staged)
 
-    def _write(self, rows: DataFrame, root: str, mode: str) -> None:
+    def _replace_folders(self, rows: DataFrame, also: Collection[Folder]) -> None:
+        stored = self._folders_in(self.path)
+        before = {path: self._files.names(path) for path in map(stored.get, also) if path}
+        self._write(rows, self.path, "overwrite")
+        # Dynamic overwrite passes over the folders that receive no row.
+        for path, old_files in before.items():
+            if self._files.names(path) == old_files:
+                empty_table(self.spark, self.schema).write.parquet(path, mode="overwrite")
+
+    def _with_folder(self, rows: DataFrame) -> DataFrame:
+        folder = f"{self._partition_by} AS {self._partition}"
+        return conformed(rows, self.schema).selectExpr("*", folder)
+
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small folder one file and shares a large one among many tasks."""
-        (
-            conformed(rows, self.schema)
-            .selectExpr("*", f"{self._partition_by} AS {self._partition}")
-            .hint("rebalance", self._partition)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(root, mode=mode, partitionBy=self._partition)
-        )
+        return self._with_folder(rows).hint("rebalance", self._partition)
+
+    def _write(self, rows: DataFrame, root: str, mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(root, mode=mode, partitionBy=self._partition)
 
     def _folder_path(self, root: str, folder: Folder) -> str:
         return f"{root}/{self._partition}={_NULL_FOLDER if folder is None else folder}"

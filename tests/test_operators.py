@@ -93,11 +93,12 @@ def test_chunks_cover_each_range_once(spark):
 
 def test_last_covering_run_handles_ranges_of_any_length(spark):
     random = Random(6)
-    runs = [(0, -(10**17), 10**17), (1, 50, 49)]
+    runs = [(-1, 7, 2**63 - 2), (0, -(10**17), 10**17), (1, 50, 49)]
     for run_id in range(2, 60):
         first = random.randrange(-3000, 200_000)
         runs.append((run_id, first, first + random.choice([0, 1, 255, 256, 1000, 70_000])))
     blocks = {n + step for _, *ends in runs for n in ends for step in (-1, 0, 1)}
+    blocks |= set(range(-4000, 280_000, 37))
     expected = {n: run_id for run_id, first, last in runs for n in blocks if first <= n <= last}
     covered = ranges.last_covering_run(
         frame(spark, "block_number BIGINT", [(n,) for n in [*blocks, None]]),

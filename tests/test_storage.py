@@ -47,6 +47,12 @@ def test_a_range_is_read_from_its_own_folders(table):
     assert table.read_range(BlockRange(100, 200)).isEmpty()
 
 
+def test_a_small_folder_gets_one_file_however_its_rows_are_spread(spark, table):
+    spread = spark.range(0, 400, 1, 8).selectExpr("id % 40 + 1 AS block_number", "'new' AS note")
+    table.replace_range(spread, BlockRange(1, 40))
+    assert len(data_files(table.path)) == len(table.folders())
+
+
 def test_replacing_a_range_keeps_all_other_rows_and_files(spark, table):
     before = data_files(table.path)
     table.replace_range(frame(spark, NOTES, [(6, "new"), (36, "stray")]), BlockRange(5, 20))
@@ -87,7 +93,7 @@ def test_a_stop_between_clearing_and_filling_a_folder_loses_nothing(spark, table
         raise SystemExit
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(table, "overwrite", clear_and_stop)
+        patch.setattr(table, "_replace_folders", clear_and_stop)
         table.replace_range(frame(spark, NOTES, [(6, "new")]), BlockRange(5, 20))
     expected = ordered([*OLD[:2], *OLD[4:], (6, "new")])
     assert rows_of(table.read()) == expected
