@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hashes and addresses are hex text, which only an entropy coder shrinks.
     "spark.sql.parquet.compression.codec": "zstd",
+    # One commit or micro-batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
