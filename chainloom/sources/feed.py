@@ -116,17 +116,24 @@ def feed_rows(messages: DataFrame, table: RawTable, carry: Sequence[str] = ()) -
 def _items_with_transaction_hash(messages: DataFrame, items: str) -> DataFrame:
     """Explode traces or logs, each with the hash of the last transaction that has its index.
 
-    Transactions normally stand at the place that their index names, which makes finding one a
-    single array access. Only irregular messages are searched.
+    The transactions are sorted once per message and searched by halving. A map wouldn't do:
+    Spark searches it key by key, which is quadratic in the size of a block.
     """
-    place = """IF(
-        in_place,
-        try_cast(item.transactionIndex AS INT),
-        size(hashes) - int(array_position(reversed_indexes, item.transactionIndex)))"""
-    located = f"struct(i AS item_index, item AS item, get(hashes, {place}) AS transaction_hash)"
+    by_index = """sort_array(transform(
+        filter(transactions, entry -> entry.transactionIndex IS NOT NULL),
+        (entry, place) -> struct(entry.transactionIndex, place, entry.hash)))"""
+    transaction_hash = """aggregate(
+        steps,
+        -1,
+        (found, step) -> found
+            + IF(get(by_index, found + step).transactionIndex <= item.transactionIndex, step, 0),
+        found -> IF(
+            get(by_index, found).transactionIndex = item.transactionIndex,
+            by_index[found].hash,
+            NULL))"""
+    located = f"struct(place AS item_index, item AS item, {transaction_hash} AS transaction_hash)"
     return messages.selectExpr(
         "*",
-        "transactions.hash AS hashes",
-        "reverse(transactions.transactionIndex) AS reversed_indexes",
-        "transactions.transactionIndex <=> sequence(0L, size(transactions) - 1L) AS in_place",
-    ).selectExpr("*", f"inline(transform({items}, (item, i) -> {located}))")
+        f"{by_index} AS by_index",
+        "transform(sequence(length(bin(size(transactions))) - 1, 0), bit -> 1 << bit) AS steps",
+    ).selectExpr("*", f"inline(transform({items}, (item, place) -> {located}))")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 from chainloom.sources.feed import feed_rows, parse_messages, rejected_lines
 from chainloom.sources.feed_files import read_feed_files
 from chainloom.sources.schemas import LOGS
@@ -49,3 +51,13 @@ def test_a_log_gets_the_hash_of_the_last_transaction_with_its_index(spark):
     found = rows_of(logs, "id.line_id", "id.item_index", "transaction_hash")
     matched = [(0, 0, "h1"), (0, 1, "h0"), (1, 0, "h3"), (1, 1, "h2")]
     assert len(found) == 15 and [row for row in found if row[2]] == matched
+
+
+def test_hashes_are_found_in_a_large_disordered_block(spark):
+    indexes = Random(1).choices(range(30_000), k=2**15)
+    transactions = [{"transactionIndex": i, "hash": str(n)} for n, i in enumerate(indexes)]
+    logs = [{"transactionIndex": i, "logIndex": i} for i in range(30_000)]
+    messages = parse_messages(feed(spark, [{"transactions": transactions, "logs": logs}]))
+    last = {entry["transactionIndex"]: entry["hash"] for entry in transactions}
+    found = rows_of(feed_rows(messages, LOGS), "log_index", "transaction_hash")
+    assert found == [(i, last.get(i)) for i in range(30_000)]
