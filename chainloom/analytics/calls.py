@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chainloom.execution import checkpointed
 from chainloom.functions.events import call_path, has_failed, topic_list
-from chainloom.functions.sql import named
-from chainloom.operators.joins import lookup
+from chainloom.functions.sql import computed_once, named
+from chainloom.operators.ordering import with_running_total
 from chainloom.plans.cleaning import IS_NATIVE_TRANSFER
 
 _FAILED = has_failed("error")
@@ -16,31 +15,36 @@ _FAILED = has_failed("error")
 def settled_native_transfers(traces: DataFrame) -> DataFrame:
     """The native transfers that no failed call above them has undone.
 
-    Each transfer looks up its own ancestors among the failed calls, so the work grows with the
-    depth of a call and not with the size of its transaction.
+    With paths written like `.1.0.`, the calls below a call sort next to each other, between its
+    path plus `!` and its path plus `~`. A failed call counts 1 at the first of these places and
+    -1 at the second, so a running total gives each call its number of failed ancestors. No call
+    is paired with another, however large or deep a transaction is.
     """
-    calls = checkpointed(
-        traces.where(f"{IS_NATIVE_TRANSFER} OR {_FAILED}").selectExpr(
-            "id",
+    relevant = traces.where(f"{IS_NATIVE_TRANSFER} OR ({_FAILED} AND transaction_hash IS NOT NULL)")
+    marks = f"""IF(
+        {_FAILED},
+        array(struct('!' AS suffix, 1 AS step), struct('~' AS suffix, -1 AS step)),
+        array(struct('' AS suffix, 0 AS step)))"""
+    calls = (
+        computed_once(relevant, "path", call_path("trace_address"))
+        .selectExpr("*", f"inline({marks})")
+        .where("step = 0 OR path IS NOT NULL")
+        .selectExpr(
+            "id AS trace_id",
             "transaction_hash",
             "block_number",
             "lower(from_address) AS from_address",
             "lower(to_address) AS to_address",
             "value",
-            f"{call_path('trace_address')} AS path",
-            f"{_FAILED} AS failed",
+            "array_size(path) AS depth",
+            "concat_ws('.', '', CAST(path AS ARRAY<STRING>), suffix) AS place",
+            "step",
         )
     )
-    transfers = calls.where("NOT failed")
-    failures = calls.where("failed").selectExpr("transaction_hash", "path AS ancestor")
-    ancestors = (
-        transfers.where("size(path) > 0")
-        .selectExpr("id", "transaction_hash", "path", "explode(sequence(1, size(path))) AS level")
-        .selectExpr("id", "transaction_hash", "slice(path, 1, level - 1) AS ancestor")
-    )
-    undone = lookup(ancestors, failures, ["transaction_hash", "ancestor"], "left_semi")
-    return transfers.join(undone.select("id"), "id", "left_anti").selectExpr(
-        "id AS trace_id", "* EXCEPT (id, path, failed)", "array_size(path) AS depth"
+    return (
+        with_running_total(calls, [], ["transaction_hash", "place", "trace_id"], "step")
+        .where("step = 0 AND running_total = 0")
+        .drop("place", "step", "running_total", "group_total")
     )
 
 
