@@ -20,16 +20,19 @@ def build_models(
 ) -> dict[str, DataFrame]:
     """Build all models, or the selected ones, after what they read, and return them by name.
 
-    Each becomes a temporary view. A table is also stored below `facts/`, replacing its last
-    build, and later models read what was stored. Models that aren't selected are inlined.
+    Each becomes a temporary view, as do the staging views above it. A table is also stored below
+    `facts/`, replacing its last build, and later models read what was stored. Tables that aren't
+    selected are inlined.
+
     `source` resolves the names of sources, by default to the lake's landing tables.
     """
     selected = select or [name for name in MODELS if MODELS[name].materialized != "inline"]
 
     def materialize(name: str, rows: DataFrame) -> DataFrame:
-        if name in selected:
-            if MODELS[name].materialized == "table":
-                rows = lake.replace_table(f"{FACTS}/{MODELS[name].table}", rows)
+        model = MODELS[name]
+        if name in selected and model.materialized == "table":
+            rows = lake.replace_table(f"{FACTS}/{model.table}", rows)
+        if name in selected or model.materialized == "view":
             rows.createOrReplaceTempView(name)
         return rows
 

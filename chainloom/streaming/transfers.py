@@ -101,6 +101,17 @@ def _latest(updates: DataFrame) -> DataFrame:
     return top_rows(updates, _HOLDING, "transfer_count DESC", count=1, rank="recency")
 
 
+def _on_top_of(moves: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The moved holdings' new totals. A sum that has overflowed to null stays null."""
+    sums = ("received", "sent", "transfer_count")
+    old = earlier.selectExpr(*_HOLDING, "struct(*) AS old")
+    return moves.join(old, _HOLDING, "left").selectExpr(
+        *_HOLDING,
+        *(f"try_add({name}, IF(old IS NULL, 0, old.{name})) AS {name}" for name in sums),
+        "greatest(last_block, old.last_block) AS last_block",
+    )
+
+
 def live_balances(lake: Lake) -> DataFrame:
     """The balances that `stream_token_balances` has stored so far."""
     return _latest(_balance_updates(lake).read()).selectExpr(
@@ -120,17 +131,8 @@ def stream_token_balances(lake: Lake, logs: DataFrame, every: str | None = None)
         with cached(batch):
             transfers = KeyedTable(lake.spark, path, _TOKEN_TRANSFER, LOGS.key).insert(load, batch)
         updates = _balance_updates(lake)
-        moves = holder_totals(transfers).where(IS_HOLDER)
-        earlier = _latest(narrowed_to(updates.read(without=load), moves, _HOLDING))
-        totals = moves.join(earlier.selectExpr(*_HOLDING, "struct(*) AS old"), _HOLDING, "left")
-        sums = ("received", "sent", "transfer_count")
-        updates.write(
-            load,
-            totals.selectExpr(
-                *_HOLDING,
-                *(f"try_add({name}, IF(old IS NULL, 0, old.{name})) AS {name}" for name in sums),
-                "greatest(last_block, old.last_block) AS last_block",
-            ),
-        )
+        with cached(holder_totals(transfers).where(IS_HOLDER)) as moves:
+            earlier = _latest(narrowed_to(updates.read(without=load), moves, _HOLDING))
+            updates.write(load, _on_top_of(moves, earlier))
 
     return for_each_batch(lake, "balances", decode_transfer_logs(logs), update, every)

@@ -198,6 +198,13 @@ def test_models_become_views_and_tables_as_declared(spark, lake, irregular_dir):
     assert_same_rows(spark.sql("FROM stg_blocks"), built["stg_blocks"])
 
 
+def test_a_selected_model_is_stored_alone_and_exposes_its_views(spark, lake, irregular_dir):
+    spark.catalog.dropTempView("stg_token_metadata")
+    build_models(lake, Inputs(spark, irregular_dir).landed, ["mart_daily_token_activity"])
+    assert all(file.startswith("facts/daily_token_activity/") for file in data_files(lake.root))
+    assert spark.catalog.tableExists("stg_token_metadata")
+
+
 @pytest.mark.parametrize(
     ("requested", "blocks", "expected"),
     [

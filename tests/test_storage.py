@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import shutil
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -148,6 +149,13 @@ def test_each_job_has_one_mark(lake):
     assert ranges == [("it's odd", 8, 507), ("main", 6, 505)]
 
 
+def test_recording_runs_again_or_late_moves_no_mark_back(spark, lake):
+    runs = [(1, "main", 1, 90, datetime(2024, 1, 1)), (2, "main", 1, 50, datetime(2024, 1, 2))]
+    for recorded in (runs, runs, runs[:1], [(3, "main", 51, 99, None)]):
+        lake.marks.record_runs(frame(spark, "extract_runs", recorded))
+        assert rows_of(lake.marks.read(), "job_name", "last_block") == [("main", 50)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     with Scratch(spark) as scratch:
         kept = scratch.keep("rows", spark.range(3))

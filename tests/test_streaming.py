@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from chainloom.sources.feed_files import stream_feed_files
 from chainloom.sources.schemas import BLOCKS, LOGS
 from chainloom.streaming import ingest, marts, transfers
 from chainloom.streaming.batches import replay_feed_files, replay_table, slices
@@ -67,6 +69,24 @@ def test_ingest(lake, lines):
     assert landed.select("id").distinct().count() == 5
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, lake, tmp_path):
+    def deliver(name, *numbers):
+        (tmp_path / name).write_text("\n".join(json.dumps(block_message(n)) for n in numbers))
+        (tmp_path / name).rename(inbox / name)
+
+    inbox = tmp_path / "feed"
+    inbox.mkdir()
+    query = ingest.stream_ingest(lake, stream_feed_files(spark, str(inbox)), every="1 second")
+    try:
+        for name, numbers in {"a": (1, 2), "b": (2, 19_000_007)}.items():
+            deliver(name, *numbers)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(lake.landing(BLOCKS).read(), "number") == [(1,), (2,), (19_000_007,)]
+    assert lake.marks.get(ingest.STREAM_JOB).last_block == 19_000_007
+
+
 def test_new_tokens(lake, lines, metadata):
     job = twice(ingest.stream_new_tokens, lake, metadata=metadata)
     replay_table(lake, lines, "line_id", job, batches=2)
