@@ -10,8 +10,10 @@ from chainloom.functions.sql import named
 from chainloom.operators.joins import lookup
 from chainloom.plans.ledger import MOVES_ASSET, with_asset_units, with_block
 
-# The asset's habits count for this many transfers of the sender's own.
-_ASSET_WEIGHT = 2
+# What is assumed in advance counts for this many observed transfers.
+_PRIOR_WEIGHT = 2
+# Until an asset shows otherwise, its amounts vary this much on the log scale: a factor of 20.
+_PRIOR_SPREAD = 3
 # Amounts are expected to vary by at least this much on the log scale, about 28%.
 _LEAST_SPREAD = 0.25
 
@@ -23,7 +25,9 @@ def transfer_anomaly_scores(
 
     The score is the distance, in standard deviations of the log amount, from the sender's other
     transfers of the asset. The transfer itself is left out, so an outlier can't mask itself.
-    Senders with little history are measured against the asset's other transfers instead.
+    Senders with little history are measured against the asset's other transfers instead, and
+    nothing stands out in an asset that has hardly been used.
+
     source_id is the id of the trace for the native coin, and of the log for a token.
     """
     moves = checkpointed(
@@ -38,13 +42,15 @@ def transfer_anomaly_scores(
         *named(**{f"asset_{part}": f"sum(sender_{part})" for part in ("n", "sum", "squares")})
     )
     habits = lookup(senders, assets, ["asset"])
+    asset_variance = _blended("asset", "variance", prior=str(_PRIOR_SPREAD**2))
+    variance = _blended("sender", "variance", prior=asset_variance)
     scored = (
         lookup(moves, habits, ["asset", "from_address"])
-        .selectExpr("*", "sender_n - 1 AS history", *_others("sender"), *_others("asset"))
+        .selectExpr("*", *_others("sender"), *_others("asset"))
         .selectExpr(
             "*",
-            f"{_blended('mean')} AS expected",
-            f"(size - expected) / sqrt({_blended('variance')} + {_LEAST_SPREAD**2}D) AS deviation",
+            f"{_blended('sender', 'mean', prior='asset_mean')} AS expected",
+            f"(size - expected) / sqrt({variance} + {_LEAST_SPREAD**2}D) AS deviation",
         )
     )
     return with_asset_units(with_block(scored, blocks), metadata).selectExpr(
@@ -59,7 +65,7 @@ def transfer_anomaly_scores(
         "value",
         f"{whole_units('value', 'decimals')} AS amount",
         f"{whole_units('exp(expected)', 'decimals')} AS typical_amount",
-        "history AS sender_history",
+        "sender_others AS sender_history",
         "abs(deviation) AS anomaly_score",
         f"CASE WHEN deviation >= {threshold} THEN 'unusually large' "
         f"WHEN deviation <= -{threshold} THEN 'unusually small' END AS finding",
@@ -67,16 +73,18 @@ def transfer_anomaly_scores(
 
 
 def _others(group: str) -> list[str]:
-    """Mean and variance of the group's other sizes; a lone transfer is its own mean."""
-    mean = f"coalesce(try_divide({group}_sum - size, {group}_n - 1), size)"
-    mean_square = f"try_divide({group}_squares - size * size, {group}_n - 1)"
+    """Number, mean and variance of the group's other sizes; a lone transfer is its own mean."""
+    others = f"({group}_n - 1)"
+    mean = f"coalesce(try_divide({group}_sum - size, {others}), size)"
+    mean_square = f"try_divide({group}_squares - size * size, {others})"
     return [
+        f"{others} AS {group}_others",
         f"{mean} AS {group}_mean",
         f"greatest({mean_square} - pow({mean}, 2), 0) AS {group}_variance",
     ]
 
 
-def _blended(measure: str) -> str:
-    """The sender's mean or variance, drawn toward the asset's the shorter their history is."""
-    weighted = f"history * sender_{measure} + {_ASSET_WEIGHT} * asset_{measure}"
-    return f"({weighted}) / (history + {_ASSET_WEIGHT})"
+def _blended(group: str, measure: str, prior: str) -> str:
+    """The group's mean or variance, drawn toward `prior` the fewer other transfers it has."""
+    weighted = f"{group}_others * {group}_{measure} + {_PRIOR_WEIGHT} * {prior}"
+    return f"(({weighted}) / ({group}_others + {_PRIOR_WEIGHT}))"

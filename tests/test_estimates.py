@@ -209,6 +209,7 @@ def test_gas_forecast_sees_only_earlier_hours(spark):
 def test_an_amount_is_unusual_only_for_a_sender_with_other_habits(spark):
     amounts = {"small": [100, 110, 90, 105, 95] * 6 + [10**9], "large": [10**9] * 30, "once": [500]}
     rows = [("ETH", sender, value) for sender, values in amounts.items() for value in values]
+    rows += [("barely used", "a", 1), ("barely used", "b", 10_000)]
     schema = (
         "asset STRING, from_address STRING, value DECIMAL(38), id BIGINT, "
         "transaction_hash STRING, block_number BIGINT, to_address STRING"
