@@ -15,7 +15,7 @@ from chainloom.chain import ALL_BLOCKS, CHUNK_BLOCKS, INITIAL_MARK, BlockRange
 from chainloom.execution import cached, checkpointed, side_by_side
 from chainloom.functions.sql import named, with_columns
 from chainloom.operators.ranges import chunk_start
-from chainloom.sources.feed import feed_rows, parse_messages, rejected_lines
+from chainloom.sources.feed import feed_rows, messages_in_range, rejected_lines
 from chainloom.sources.schemas import RAW_TABLES, RawRows, RawTable
 from chainloom.storage.lake import Lake
 from chainloom.storage.loads import with_new_ids
@@ -44,11 +44,6 @@ def commit_ranges(
         remaining = chunks.where(f"start >= {ahead[-1].start}")
 
 
-def messages_in_range(lines: DataFrame, blocks: BlockRange) -> DataFrame:
-    """The messages of a block range, in the order of `lines`."""
-    return parse_messages(lines).where(blocks.covers("block_number"))
-
-
 def store_raw(lake: Lake, messages: DataFrame, run_id: int) -> None:
     """Replace the raw rows of the blocks that the messages carry, with ids in their order.
 

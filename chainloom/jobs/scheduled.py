@@ -8,18 +8,13 @@ from pyspark.sql import DataFrame
 
 from chainloom.chain import SCHEDULED_RUN_BLOCKS, BlockRange
 from chainloom.execution import cached
-from chainloom.jobs.extraction import (
-    MAIN_JOB,
-    commit_ranges,
-    land_messages,
-    messages_in_range,
-    store_raw,
-)
+from chainloom.jobs.extraction import MAIN_JOB, commit_ranges, land_messages, store_raw
 from chainloom.jobs.metadata import load_token_table, refresh_token_file
 from chainloom.jobs.models import build_models
 from chainloom.jobs.stages import assign_runs, run_stages
 from chainloom.operators.ranges import chunk_start
 from chainloom.plans.cleaning import decode_transfer_logs
+from chainloom.sources.feed import messages_in_range
 from chainloom.sources.schemas import BLOCKS, LOGS
 from chainloom.storage.lake import Lake
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from chainloom.chain import BlockRange
 from chainloom.functions.json_text import json_array_text, strict_json
 from chainloom.functions.sql import computed_once, let
 from chainloom.functions.times import block_time
@@ -84,6 +85,19 @@ def parse_messages(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def messages_in_range(lines: DataFrame, blocks: BlockRange) -> DataFrame:
+    """The messages of a block range, in the order of `lines`.
+
+    A line that names no number in the range is dropped before it is sorted or parsed, unless it
+    has an escape that might spell the field's name.
+    """
+    if not blocks.is_everything:
+        numbers = r"""regexp_extract_all(line, r'"number"\s*+:\s*+(-?\d++)')"""
+        in_range = f"exists({numbers}, number -> {blocks.covers('try_cast(number AS BIGINT)')})"
+        lines = lines.where(rf"{in_range} OR contains(line, r'\u')")
+    return parse_messages(lines).where(blocks.covers("block_number"))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines without a message, each with its reason: blank, malformed or no_message."""
     reason = r"""CASE

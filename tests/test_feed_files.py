@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
-from chainloom.sources.feed import feed_rows, parse_messages, rejected_lines
+from chainloom.chain import BlockRange
+from chainloom.sources.feed import feed_rows, messages_in_range, parse_messages, rejected_lines
 from chainloom.sources.feed_files import read_feed_files
 from chainloom.sources.schemas import LOGS
 from tests.support import feed, frame, rows_of, settings
@@ -40,6 +41,18 @@ def test_a_line_holds_messages_or_is_rejected_but_never_both(spark):
     assert {texts[line_id]: outcome for line_id, outcome in counted + rejected} == expected
 
 
+def test_a_range_finds_its_messages_however_they_are_written(spark):
+    texts = [
+        '{"header": {"number"\t: 5}}',
+        r'{"header": {"number": 6}}',
+        '[{"header": {"number": 1}}, {"header": {"number": 7}}]',
+        '{"header": {"number": 9}, "number": 5}',
+        "{}",
+    ]
+    lines = frame(spark, "line_id BIGINT, line STRING", list(enumerate(texts)))
+    assert rows_of(messages_in_range(lines, BlockRange(5, 8)), "block_number") == [(5,), (6,), (7,)]
+
+
 def test_a_log_gets_the_hash_of_the_last_transaction_with_its_index(spark):
     def message(*indexes):
         transactions = [{"transactionIndex": i, "hash": f"h{n}"} for n, i in enumerate(indexes)]

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from chainloom.chain import BlockRange
 from chainloom.operators.joins import lookup
 from chainloom.queries.catalog import all_queries
+from chainloom.sources.feed import messages_in_range
+from chainloom.sources.inputs import Inputs
 from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -51,6 +54,12 @@ def test_flattening_shuffles_nothing(plan):
     assert "Exchange" not in plan("flatten_logs")
 
 
+def test_lines_below_the_mark_are_dropped_before_the_sort(spark, sample_dir):
+    lines = Inputs(spark, sample_dir).table("block_feed").orderBy("line_id")
+    planned = plan_of(messages_in_range(lines, BlockRange(first=5)))
+    assert re.search(r"Exchange rangepartitioning.*\n.*Filter .*regexp_extract_all", planned)
+
+
 def test_json_is_parsed_once_per_row(plan):
     assert plan("token_balances").count("from_json(") == 1
 
