@@ -29,7 +29,7 @@ _PATHS = ["[]", "[]", "[0]", "[1]", "[10]", "[1, 0]", "[1,0]", "[ 1 ]", "[0, 1,
 _ODD_PATHS = ["", "[1", "[1]]", "[null]", '["1"]', "[1.5]", "7", "[[1]]"]
 _ANSWERS = [
     *(text_answer(text) for text in (b"Coin", b"", b' a,"b"\r\n\\c ', b"x" * 70, b"bad\xff")),
-    *(text_answer(" Ż \U0001f7e3 ".encode()), text_answer(b"cut off")[:-8]),
+    *(text_answer("\u2003Ż \U0001f7e3\u00a0".encode()), text_answer(b"cut off")[:-8]),
     *("0x" + b"MKR".ljust(32, b"\0").hex(), "0x41ff42c3", "0x", "0x4", "4d", "0xzz", "0x06"),
     *(word(6), word(300), word(2**31), word(2**256 - 1), word(8) + "f" * 64),
 ]

@@ -44,7 +44,7 @@ def test_a_line_holds_messages_or_is_rejected_but_never_both(spark):
 def test_a_range_finds_its_messages_however_they_are_written(spark):
     texts = [
         '{"header": {"number"\t: 5}}',
-        r'{"header": {"number": 6}}',
+        r'{"header": {"\u006eumber": 6}}',
         '[{"header": {"number": 1}}, {"header": {"number": 7}}]',
         '{"header": {"number": 9}, "number": 5}',
         "{}",

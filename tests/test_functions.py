@@ -186,7 +186,7 @@ def test_answer_text_reads_both_layouts(evaluate):
     expected = {
         text_answer(b"USDC"): "USDC",
         text_answer(b"x" * 32): "x" * 32,
-        text_answer("  a\0b\n　".encode()): "a\0b",
+        text_answer("\u00a0 a\0b\n\u3000".encode()): "a\0b",
         word(64) + word(9)[2:] + text_answer(b"far")[66:]: "far",
         text_answer(b""): "",
         text_answer(b"bad\xff"): "",
