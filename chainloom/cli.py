@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.chain import BlockRange
+from chainloom.files import MissingInputError
 from chainloom.jobs import extraction, metadata, models, scheduled, stages
 from chainloom.jobs.sql_access import expose_to_sql
 from chainloom.jobs.warehouse import WarehouseLoad
@@ -22,7 +23,6 @@ from chainloom.session import build_session
 from chainloom.sources.feed_files import read_feed_files, stream_feed_files
 from chainloom.sources.inputs import read_input
 from chainloom.sources.schemas import LOGS, RAW_TABLES
-from chainloom.storage.files import MissingInputError
 from chainloom.storage.lake import Lake
 from chainloom.streaming import ingest, marts, transfers
 
@@ -149,7 +149,7 @@ def scheduled_load(spark: SparkSession, args: Args) -> DataFrame:
     """Catch the warehouse up with the feed, 1,000 blocks per run."""
     lake, lines = Lake(spark, args.lake), read_feed_files(spark, args.feed)
     scheduled.scheduled_range_load(lake, lines, _calls(spark, args), args.job or "warehouse")
-    return lake.run_reports.read().orderBy("run_id", ascending=False)
+    return lake.run_reports.read().orderBy("checked_at", "run_id", ascending=False)
 
 
 @command("lake", "feed", optional=("calls", "job"))

@@ -12,7 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.storage.files import Files
+from chainloom.files import Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -10,11 +10,12 @@ from chainloom.functions.times import block_time, utc_day
 from chainloom.operators.dedup import first_copies
 from chainloom.operators.joins import lookup, narrowed_to
 from chainloom.plans.ledger import with_block
-from chainloom.plans.models import DAILY_TOKEN_ACTIVITY, count_token_activity, with_parties
+from chainloom.plans.models import count_token_activity, with_parties
 from chainloom.sources.schemas import BLOCKS, LOGS
 from chainloom.storage.lake import Lake
 from chainloom.storage.loads import LoadTable, unique_load
 from chainloom.storage.partitioned import DayTable, Folder
+from chainloom.storage.schemas import DAILY_TOKEN_ACTIVITY
 
 _BLOCK_DAYS = "id BIGINT, number BIGINT, activity_date DATE"
 _DATED_LOGS = (

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from chainloom.files import Files
 from chainloom.functions.catalog import register_sql_functions
 from chainloom.functions.sql import text_literal
 from chainloom.jobs.models import define_models
 from chainloom.plans.models import MODELS
 from chainloom.sources.schemas import RAW_TABLES
-from chainloom.storage.files import Files
 from chainloom.storage.lake import FACTS, Lake
 
 

@@ -91,6 +91,7 @@ def _run_outcomes(runs: DataFrame, transactions: DataFrame, facts: DataFrame) ->
             *(f"IF(complete, coalesce({counter}, 0), 0) AS {counter}" for counter in counters),
             "IF(status = 'loaded', coalesce(checked_rows, 0), 0) AS fact_rows",
             "IF(status = 'loaded', coalesce(count, 0), 0) AS transaction_rows",
+            "current_timestamp() AS checked_at",
         )
     )
 

@@ -39,26 +39,32 @@ class Ledger:
 
     @cached_property
     def transactions(self) -> DataFrame:
+        """One typed row per transaction hash."""
         return cleaning.clean_transactions(self._raw(TRANSACTIONS))
 
     @cached_property
     def traces(self) -> DataFrame:
+        """One typed row per call, failed or not."""
         return cleaning.clean_traces(self._raw(TRACES))
 
     @cached_property
     def paying_traces(self) -> DataFrame:
+        """The traces that are native transfers, with their addresses as landed."""
         return cleaning.paying_traces(self._raw(TRACES))
 
     @cached_property
     def logs(self) -> DataFrame:
+        """One row per log of any event, as landed."""
         return first_copies(self._raw(LOGS), LOGS.key)
 
     @cached_property
     def logs_with_transfer_prefix(self) -> DataFrame:
+        """The logs whose topics text opens with the Transfer signature."""
         return first_copies_where(self._raw(LOGS), LOGS.key, has_transfer_prefix("topics"))
 
     @cached_property
     def token_transfers(self) -> DataFrame:
+        """The decoded Transfer logs, with lower-case addresses."""
         return cleaning.token_transfers(self._raw(LOGS))
 
     @cached_property

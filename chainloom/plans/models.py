@@ -29,14 +29,6 @@ TOKEN_ACTIVITY_COUNTS = {
     "unique_senders": "from_address",
     "unique_receivers": "to_address",
 }
-DAILY_TOKEN_ACTIVITY = (
-    "activity_date DATE, token_address STRING, symbol STRING, total_transfers BIGINT, "
-    "unique_senders BIGINT, unique_receivers BIGINT"
-)
-DAILY_NETWORK_ACTIVITY = (
-    "activity_date DATE, total_blocks BIGINT, total_transactions BIGINT, "
-    "unique_active_users BIGINT, total_gas_provided DECIMAL(38, 0)"
-)
 
 
 @dataclass(frozen=True)

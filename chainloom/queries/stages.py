@@ -101,7 +101,7 @@ def materialize_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.all_raw()
     runs = with_completeness(inputs.table("extract_runs"), raw)
     load = stages.run_stages(Lake.fresh(spark), raw, runs, inputs.table("token_metadata"))
-    return load.report.drop("first_block", "last_block")
+    return load.report.drop("first_block", "last_block", "checked_at")
 
 
 def run_stages(spark: SparkSession, data_dir: str) -> DataFrame:

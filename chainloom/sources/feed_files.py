@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from chainloom.storage.files import MissingInputError
+from chainloom.files import MissingInputError
 
 _FILE_SPLIT = "struct(_metadata.file_path AS file, _metadata.file_block_start AS offset)"
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from chainloom.files import MissingInputError, empty_table
 from chainloom.operators.dedup import first_copies
 from chainloom.sources.schemas import (
     INPUT_SCHEMAS,
@@ -16,7 +17,6 @@ from chainloom.sources.schemas import (
     RawRows,
     RawTable,
 )
-from chainloom.storage.files import MissingInputError, empty_table
 
 log = logging.getLogger(__name__)
 

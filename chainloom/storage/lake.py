@@ -1,4 +1,4 @@
-"""Where each stored table lies below one root folder, and what it holds."""
+"""Where the batch jobs' tables lie below one root folder."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from chainloom.sources.schemas import (
     RawRows,
     RawTable,
 )
+from chainloom.storage import schemas
 from chainloom.storage.loads import KeyedTable, LoadTable
 from chainloom.storage.marks import Marks
 from chainloom.storage.partitioned import RangeTable
@@ -26,41 +27,6 @@ DERIVED_FOLDER_BLOCKS = 5_000
 # The folder of the models that are stored as tables.
 FACTS = "facts"
 
-_ORIGIN = "id BIGINT, run_id BIGINT"
-_PAYMENT = "from_address STRING, to_address STRING, value DECIMAL(38, 0)"
-_TRANSACTION = (
-    f"hash STRING, block_number BIGINT, transaction_index BIGINT, {_PAYMENT}, "
-    "gas BIGINT, gas_price BIGINT"
-)
-_TOKEN_TRANSFER = (
-    f"{_ORIGIN}, transaction_hash STRING, block_number BIGINT, log_index BIGINT, "
-    f"token_address STRING, {_PAYMENT}"
-)
-_TRANSFER = (
-    f"transaction_hash STRING, block_number BIGINT, {_PAYMENT}, token_address STRING, "
-    "symbol STRING, decimals INT, transfer_type STRING, transfer_value_normalized DOUBLE"
-)
-CLEANED_SCHEMAS = {
-    "blocks": f"{_ORIGIN}, number BIGINT, timestamp BIGINT, hash STRING, gas_used BIGINT, "
-    "gas_limit BIGINT",
-    "transactions": f"{_ORIGIN}, {_TRANSACTION}",
-    "traces": f"{_ORIGIN}, transaction_hash STRING, block_number BIGINT, trace_address STRING, "
-    f"call_type STRING, error STRING, {_PAYMENT}, value_missing BOOLEAN",
-    "token_transfers": _TOKEN_TRANSFER,
-}
-ENRICHED_TRANSFERS = (
-    f"{_TOKEN_TRANSFER}, token_name STRING, symbol STRING, decimals INT, total_supply STRING, "
-    "supply_source STRING, transfer_value_normalized DOUBLE"
-)
-DIM_TRANSACTIONS = (
-    f"{_TRANSACTION}, gas_used BIGINT, block_timestamp TIMESTAMP, gas_efficiency DOUBLE"
-)
-FACT_TRANSFERS = f"{_TRANSFER}, block_timestamp TIMESTAMP"
-RUN_REPORTS = (
-    "run_id BIGINT, first_block BIGINT, last_block BIGINT, status STRING, negative_values BIGINT, "
-    "null_hashes BIGINT, fact_rows BIGINT, transaction_rows BIGINT"
-)
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -92,23 +58,23 @@ class Lake:
 
     def cleaned(self, name: str) -> RangeTable:
         block_column = "number" if name == "blocks" else "block_number"
-        return self._derived(f"cleaned/{name}", CLEANED_SCHEMAS[name], block_column)
+        return self._derived(f"cleaned/{name}", schemas.CLEANED[name], block_column)
 
     @property
     def enriched_transfers(self) -> RangeTable:
-        return self._derived("enriched/token_transfers", ENRICHED_TRANSFERS)
+        return self._derived("enriched/token_transfers", schemas.ENRICHED_TRANSFERS)
 
     @property
     def unified_transfers(self) -> RangeTable:
-        return self._derived("unified/transfers", f"{_TRANSFER}, run_id BIGINT")
+        return self._by_run("unified/transfers", schemas.UNIFIED_TRANSFERS)
 
     @property
     def dim_transactions(self) -> RangeTable:
-        return self._derived("warehouse/dim_transactions", f"{DIM_TRANSACTIONS}, run_id BIGINT")
+        return self._by_run("warehouse/dim_transactions", schemas.DIM_TRANSACTIONS)
 
     @property
     def fact_transfers(self) -> RangeTable:
-        return self._derived("warehouse/fact_transfers", f"{FACT_TRANSFERS}, run_id BIGINT")
+        return self._by_run("warehouse/fact_transfers", schemas.FACT_TRANSFERS)
 
     def landing(self, table: RawTable) -> KeyedTable:
         """The first copy of every extracted row."""
@@ -138,7 +104,11 @@ class Lake:
 
     @property
     def run_reports(self) -> LoadTable:
-        return LoadTable(self.spark, self.path("control/run_reports"), RUN_REPORTS)
+        """One row for each time that a run was checked for the warehouse."""
+        return LoadTable(self.spark, self.path("control/run_reports"), schemas.RUN_REPORTS)
+
+    def _by_run(self, name: str, schema: str) -> RangeTable:
+        return self._derived(name, f"{schema}, run_id BIGINT")
 
     def _derived(self, name: str, schema: str, block_column: str = "block_number") -> RangeTable:
         return RangeTable(self.spark, self.path(name), schema, DERIVED_FOLDER_BLOCKS, block_column)

@@ -8,9 +8,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.files import Files, conformed, read_parquet
 from chainloom.operators.dedup import Key, first_copies
 from chainloom.operators.joins import lookup, narrowed_to
-from chainloom.storage.files import Files, conformed, read_parquet
 
 
 def unique_load(purpose: str) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.chain import ALL_BLOCKS, BlockRange
 from chainloom.execution import Scratch
+from chainloom.files import Files, MissingInputError, conformed, empty_table, read_parquet
 from chainloom.operators.joins import lookup
 from chainloom.operators.ranges import chunk_start, last_covering_run
-from chainloom.storage.files import Files, MissingInputError, conformed, empty_table, read_parquet
 
 Folder = str | None
 RowFilter = Callable[[DataFrame], DataFrame]

@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainloom.files import Files, MissingInputError, conformed, empty_table
 from chainloom.sources.schemas import TOKEN_METADATA
-from chainloom.storage.files import Files, MissingInputError, conformed, empty_table
 
 _VERSION = "_VERSION_"
 _CSV_DIALECT = {

@@ -18,6 +18,7 @@ from chainloom.sources.schemas import BLOCKS, LOGS, TRANSACTIONS, RawTable
 from chainloom.storage.lake import Lake
 from chainloom.storage.loads import KeyedTable
 from chainloom.storage.partitioned import DayTable
+from chainloom.storage.schemas import DAILY_NETWORK_ACTIVITY, DAILY_TOKEN_ACTIVITY
 from chainloom.streaming.batches import for_each_batch
 
 _SUMMARIES = {count: f"{count}_summary" for count in models.TOKEN_ACTIVITY_COUNTS}
@@ -25,7 +26,7 @@ _SUMMARIES = {count: f"{count}_summary" for count in models.TOKEN_ACTIVITY_COUNT
 
 def _network_mart(lake: Lake) -> DayTable:
     path = lake.path("streams/network_activity/mart")
-    return DayTable(lake.spark, path, models.DAILY_NETWORK_ACTIVITY)
+    return DayTable(lake.spark, path, DAILY_NETWORK_ACTIVITY)
 
 
 def live_network_activity(lake: Lake) -> DataFrame:
@@ -79,7 +80,7 @@ def _token_summaries(lake: Lake) -> DayTable:
     """The token mart, with the summary behind each estimate in a column beside it."""
     summaries = ", ".join(f"{summary} BINARY" for summary in _SUMMARIES.values())
     path = lake.path("streams/token_activity/mart")
-    return DayTable(lake.spark, path, f"{models.DAILY_TOKEN_ACTIVITY}, {summaries}")
+    return DayTable(lake.spark, path, f"{DAILY_TOKEN_ACTIVITY}, {summaries}")
 
 
 def live_token_activity(lake: Lake) -> DataFrame:

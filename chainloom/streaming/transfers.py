@@ -15,26 +15,18 @@ from chainloom.quality.checks import FACT_CHECKS, split_by_checks
 from chainloom.sources.feed import feed_rows, parse_messages
 from chainloom.sources.feed_files import number_lines
 from chainloom.sources.schemas import LOGS, TRACES, RawTable
-from chainloom.storage.lake import FACT_TRANSFERS, Lake
+from chainloom.storage.lake import Lake
 from chainloom.storage.loads import KeyedTable, LoadTable
+from chainloom.storage.schemas import FACT_TRANSFERS, TOKEN_TRANSFER, TRACE
 from chainloom.streaming.batches import for_each_batch
 
-_PAYMENT = "from_address STRING, to_address STRING, value DECIMAL(38, 0)"
-_TOKEN_TRANSFER = (
-    "transaction_hash STRING, block_number BIGINT, log_index BIGINT, token_address STRING, "
-    f"{_PAYMENT}"
-)
-_TRACE = (
-    "transaction_hash STRING, block_number BIGINT, trace_address STRING, call_type STRING, "
-    f"error STRING, {_PAYMENT}"
-)
 _HOLDING = ["token_address", "holder"]
 
 
 def enriched_transfers(lake: Lake) -> KeyedTable:
     """The table that `stream_enrich` appends to."""
     schema = (
-        f"log_id BIGINT, {_TOKEN_TRANSFER}, symbol STRING, decimals INT, "
+        f"log_id BIGINT, {TOKEN_TRANSFER}, symbol STRING, decimals INT, "
         "transfer_value_normalized DOUBLE"
     )
     return KeyedTable(lake.spark, lake.path("streams/enrich/transfers"), schema, LOGS.key)
@@ -69,7 +61,7 @@ def stream_fact_transfers(
     lake: Lake, lines: DataFrame, metadata: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Turn feed lines into transfer facts, timed by the message that carried them."""
-    decoded = {TRACES: (type_traces, _TRACE), LOGS: (decode_transfer_logs, _TOKEN_TRANSFER)}
+    decoded = {TRACES: (type_traces, TRACE), LOGS: (decode_transfer_logs, TOKEN_TRANSFER)}
 
     def append(batch: DataFrame, load: str) -> None:
         def unseen(table: RawTable) -> DataFrame:
@@ -129,7 +121,7 @@ def stream_token_balances(lake: Lake, logs: DataFrame, every: str | None = None)
     def update(batch: DataFrame, load: str) -> None:
         path = lake.path("streams/balances/transfers")
         with cached(batch):
-            transfers = KeyedTable(lake.spark, path, _TOKEN_TRANSFER, LOGS.key).insert(load, batch)
+            transfers = KeyedTable(lake.spark, path, TOKEN_TRANSFER, LOGS.key).insert(load, batch)
         updates = _balance_updates(lake)
         with cached(holder_totals(transfers).where(IS_HOLDER)) as moves:
             earlier = _latest(narrowed_to(updates.read(without=load), moves, _HOLDING))

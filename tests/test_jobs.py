@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 
 from chainloom.chain import INITIAL_MARK, BlockRange
+from chainloom.files import MissingInputError
 from chainloom.jobs import extraction, metadata, scheduled, stages
 from chainloom.jobs.incremental import IncrementalTokenActivity
 from chainloom.jobs.models import build_models
@@ -16,7 +17,6 @@ from chainloom.plans import cleaning, transfers
 from chainloom.quality.checks import ValidationError
 from chainloom.sources.inputs import Inputs
 from chainloom.sources.schemas import BLOCKS, LOGS, TRACES
-from chainloom.storage.files import MissingInputError
 from chainloom.storage.marks import Marks
 from chainloom.storage.partitioned import DayTable
 from tests.support import (

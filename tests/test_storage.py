@@ -12,8 +12,8 @@ import pytest
 
 from chainloom.chain import INITIAL_MARK, BlockRange
 from chainloom.execution import Scratch, shared_folder
+from chainloom.files import MissingInputError
 from chainloom.operators.dedup import Key
-from chainloom.storage.files import MissingInputError
 from chainloom.storage.loads import KeyedTable
 from chainloom.storage.marks import Mark
 from chainloom.storage.partitioned import RangeTable
