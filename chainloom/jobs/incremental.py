@@ -95,8 +95,9 @@ class IncrementalTokenActivity:
         """The days that gain or lose a log, be it a new one or one whose block has just landed."""
         numbers = new_blocks.selectExpr("number AS block_number").distinct()
         landed = days.join(numbers, "block_number").withColumnRenamed("activity_date", "new_day")
+        stored = narrowed_to(self._logs.read(), numbers, ["block_number"])
         moves = (
-            lookup(self._logs.read(), landed, ["block_number"], "inner")
+            lookup(stored, landed, ["block_number"], "inner")
             .where("NOT activity_date <=> new_day")
             .selectExpr("array(activity_date, new_day) AS days")
             .union(winners.selectExpr("array(activity_date, displaced_day)"))

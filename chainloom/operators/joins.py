@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that a batch's keys may measure to be broadcast, and a history too small to be worth it.
 BROADCAST_KEY_BYTES = 128 * 2**20
+SMALL_HISTORY_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 64
 
 
@@ -24,16 +26,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
-def narrowed_to(
-    stored: DataFrame, batch: DataFrame, on: Sequence[str], limit: int = BROADCAST_KEY_BYTES
-) -> DataFrame:
+def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of `stored` that a join with `batch` needs, and perhaps more.
 
-    The batch's keys are measured. If they fit in `limit` bytes they are broadcast, so that a small
-    load filters the history while scanning it and shuffles only the matches. A larger batch gets
-    all of `stored`.
+    The batch's keys are measured and, if they are within the limit, broadcast. A small load then
+    filters a long history while scanning it, and shuffles only the matches. A large batch, or a
+    short history, gets all of `stored`.
     """
+    stored_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(stored_bytes)) < SMALL_HISTORY_BYTES:
+        return stored
     keys = batch.selectExpr(*on)
     row_bytes = f"octet_length(concat_ws('', {', '.join(on)})) + {_BYTES_PER_HASHED_ROW}"
-    size = keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return stored.join(F.broadcast(keys), list(on), "left_semi") if size <= limit else stored
+    if keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] > BROADCAST_KEY_BYTES:
+        return stored
+    return stored.join(F.broadcast(keys), list(on), "left_semi")

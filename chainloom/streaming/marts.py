@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.analytics.estimates import with_symbol
 from chainloom.chain import BlockRange
-from chainloom.execution import cached, checkpointed, side_by_side
+from chainloom.execution import Scratch, cached, side_by_side
 from chainloom.functions.sketches import distinct_summary, estimate, merged_summary
 from chainloom.functions.sql import named, with_columns
+from chainloom.operators.joins import narrowed_to
 from chainloom.plans import models
 from chainloom.plans.tokens import tokens_in_logs
 from chainloom.sources.feed import feed_rows, parse_messages
@@ -70,10 +71,11 @@ def _recount_days(lake: Lake, changed_blocks: DataFrame) -> None:
         .first()
     )
     if days:
+        recounted = blocks.where(blocks.day.isin(days))
         span = BlockRange(first, last).covers("block_number")
-        transactions = models.stg_transactions(_seen(lake, TRANSACTIONS).read().where(span))
-        mart = models.mart_daily_network_activity(blocks.where(blocks.day.isin(days)), transactions)
-        _network_mart(lake).overwrite(mart)
+        stored = models.stg_transactions(_seen(lake, TRANSACTIONS).read().where(span))
+        transactions = narrowed_to(stored, recounted, ["block_number"])
+        _network_mart(lake).overwrite(models.mart_daily_network_activity(recounted, transactions))
 
 
 def _token_summaries(lake: Lake) -> DayTable:
@@ -107,10 +109,11 @@ def stream_daily_token_activity(
 
     def update(batch: DataFrame, _load: str) -> None:
         table = _token_summaries(lake)
-        new = checkpointed(batch.groupBy(*key).agg(*named(**summarize)))
-        both = new.union(table.read(table.folders_of(new)).selectExpr(*new.columns))
-        merged = with_columns(both.groupBy(*key).agg(*named(**merge)), **estimates)
-        table.merge(with_symbol(merged, metadata))
+        with Scratch(lake.spark) as scratch:
+            new = scratch.keep("summaries", batch.groupBy(*key).agg(*named(**summarize)))
+            both = new.union(table.read(table.folders_of(new)).selectExpr(*new.columns))
+            merged = with_columns(both.groupBy(*key).agg(*named(**merge)), **estimates)
+            table.merge(with_symbol(merged, metadata))
 
     counted_values = transfers.selectExpr(*key, *counted.values())
     return for_each_batch(lake, "token_activity", counted_values, update, every)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from chainloom.operators import joins
 from chainloom.session import build_session
 from chainloom.storage.lake import Lake
 from tests.irregular_chain import irregular_tables
@@ -37,6 +38,12 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def long_history(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes the jobs treat their small stored tables as they would treat large ones."""
+    monkeypatch.setattr(joins, "SMALL_HISTORY_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

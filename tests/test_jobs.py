@@ -32,6 +32,8 @@ from tests.support import (
     word,
 )
 
+pytestmark = pytest.mark.usefixtures("long_history")
+
 FIRST = INITIAL_MARK + 1
 
 

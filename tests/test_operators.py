@@ -42,10 +42,12 @@ def test_a_null_key_looks_up_nothing(spark):
     assert rows_of(joins.lookup(rows, table, ["k"])) == [(None, None), ("a", 1), ("b", None)]
 
 
-def test_history_is_narrowed_only_by_a_batch_within_the_limit(spark):
-    stored, batch = spark.range(100), spark.range(3)
-    assert joins.narrowed_to(stored, batch, ["id"]).count() == 3
-    assert joins.narrowed_to(stored, batch, ["id"], limit=100) is stored
+def test_only_a_long_history_is_narrowed_and_only_by_a_small_batch(spark, monkeypatch):
+    short, long, batch = spark.range(100), spark.range(10_000_000), spark.range(3)
+    assert joins.narrowed_to(short, batch, ["id"]) is short
+    assert joins.narrowed_to(long, batch, ["id"]).count() == 3
+    monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", 100)
+    assert joins.narrowed_to(long, batch, ["id"]) is long
 
 
 def test_running_totals_continue_across_slices(spark, many_partitions):

@@ -14,6 +14,8 @@ from chainloom.streaming import ingest, marts, transfers
 from chainloom.streaming.batches import replay_feed_files, replay_table, slices
 from tests.support import address, block_message, feed, frame, rows_of, transfer_log, word
 
+pytestmark = pytest.mark.usefixtures("long_history")
+
 NEXT_DAY = 100_000
 
 
