@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -88,10 +88,17 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A `submit` for Spark actions that keep the caller's job group; the block waits for them."""
+    with ThreadPoolExecutor() as pool:
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run a Spark action for each of a few items at once, so that small ones leave no core idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
+    with in_background(spark) as submit:
+        running = [submit(action, item) for item in items]
+    return [job.result() for job in running]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 from functools import reduce
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.execution import side_by_side
+from chainloom.execution import in_background
 from chainloom.plans.models import MODELS
 from chainloom.storage.lake import FACTS, Lake
 
@@ -50,20 +51,19 @@ def _in_dependency_order(
     source: Source,
     finish: Callable[[str, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
-    """Define and `finish` the named models and those above them, independent ones together."""
-    done: dict[str, DataFrame] = {}
+    """Define and `finish` the named models and those above them, each once its inputs are done."""
+    started: dict[str, Future] = {}
 
     def resolve(name: str) -> DataFrame:
         if name not in MODELS:
             return source(name)
-        return finish(name, MODELS[name].define(*(done[needed] for needed in MODELS[name].inputs)))
-
-    order = TopologicalSorter(_with_upstream(names))
-    order.prepare()
-    while ready := order.get_ready():
-        done.update(zip(ready, side_by_side(spark, resolve, ready)))
-        order.done(*ready)
-    return {name: done[name] for name in names}
+        inputs = [started[needed].result() for needed in MODELS[name].inputs]
+        return finish(name, MODELS[name].define(*inputs))
+
+    with in_background(spark) as submit:
+        for name in TopologicalSorter(_with_upstream(names)).static_order():
+            started[name] = submit(resolve, name)
+    return {name: started[name].result() for name in names}
 
 
 def _with_upstream(names: Collection[str]) -> dict[str, list[str]]:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from chainloom.chain import INITIAL_MARK, BlockRange
 from chainloom.files import MissingInputError
@@ -191,6 +192,19 @@ def test_the_scheduled_refresh_adds_only_what_is_new(spark, lake):
     assert rows_of(built["mart_daily_token_activity"], "symbol", "total_transfers") == [("T1", 1)]
 
 
+def test_the_scheduled_refresh_stops_at_a_failed_step(spark, lake):
+    unusable_calls = symbol_calls(spark, 1).drop("success")
+    with pytest.raises(AnalysisException, match="success"):
+        scheduled.scheduled_model_refresh(lake, feed(spark, [block_message(FIRST)]), unusable_calls)
+    assert lake.marks.get("main").last_block == FIRST
+    assert not data_files(lake.path("facts"))
+
+
+def test_a_missing_source_fails_the_build(spark, lake, tmp_path):
+    with pytest.raises(MissingInputError, match="raw_blocks"):
+        build_models(lake, Inputs(spark, str(tmp_path)).landed)
+
+
 def test_models_become_views_and_tables_as_declared(spark, lake, irregular_dir):
     built = build_models(lake, Inputs(spark, irregular_dir).landed)
     stored = {file.partition("/")[0] for file in data_files(lake.path("facts"))}
