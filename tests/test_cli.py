@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from chainloom.cli import main
 from chainloom.sources.schemas import LOGS
+from chainloom.streaming.marts import live_network_activity
+from chainloom.streaming.transfers import live_facts
 from tests.support import address, block_message, frame, rows_of, text_answer
 
 FIRST = 19_000_001
@@ -35,6 +38,38 @@ def test_from_the_feed_to_the_warehouse(run, lake):
     assert rows_of(lake.fact_transfers.read(), "symbol") == [("ETH",), ("T1",)]
 
 
+def test_stage_by_stage(run, lake):
+    assert run("extract-raw FEED") == run("refresh-token-file CALLS") == 0
+    for stage in ("clean", "enrich", "unify", "materialize"):
+        assert run(f"{stage} --start-block {FIRST} --end-block {FIRST}") == 0
+    assert rows_of(lake.fact_transfers.read(), "symbol") == [("ETH",), ("T1",)]
+
+
+def test_each_target_keeps_its_own_mark(run, lake):
+    assert run("extract-raw FEED") == run("resume FEED") == 0
+    assert lake.landing(LOGS).read().count() == 2
+    assert rows_of(lake.marks.read(), "job_name") == [("landing",), ("raw",)]
+
+
+def test_a_quarantined_line_names_its_file(run, spark, lake, tmp_path):
+    # Made up for the test: error text in place of a block message.
+    (tmp_path / "feed" / "0002.ndjson").write_text("upstream timed out")
+    assert run("quarantine FEED") == 0
+    stored = spark.read.parquet(lake.path("quarantine/feed_lines"))
+    assert rows_of(stored, "right(line_id.source.file, 11)", "reason") == [
+        ("0002.ndjson", "malformed")
+    ]
+
+
+def test_a_backlog_is_streamed_in_batches(run, lake, tmp_path):
+    (tmp_path / "feed" / "0002.ndjson").write_text(json.dumps(block_message(FIRST + 2)))
+    assert run("stream FEED --into facts --batch-bytes 1") == 0
+    assert run("stream FEED --into network-mart") == 0
+    facts = live_facts(lake)
+    assert facts.read().count() == 4 and len(list(Path(facts.path).iterdir())) == 2
+    assert rows_of(live_network_activity(lake), "total_blocks") == [(3,)]
+
+
 def test_from_the_feed_to_a_model(run, lake, capsys):
     assert run("stream FEED --into landing") == 0
     assert lake.landing(LOGS).read().count() == 2
