@@ -97,16 +97,16 @@ def land(
     return dict(zip(RAW_TABLES, side_by_side(lake.spark, insert, RAW_TABLES)))
 
 
-def _load_name(mark: Mark, blocks: BlockRange) -> str:
+def _load_name(lake: Lake, mark: Mark, blocks: BlockRange) -> str:
     """Until `mark` is stored, a restart finds the same name and so takes the load's place."""
-    return f"{mark.job_name}-{mark.run_id}-from-{blocks.first or 0}"
+    return f"{lake.marks.stamp(mark.job_name)}-from-{blocks.first or 0}"
 
 
 def land_messages(lake: Lake, messages: DataFrame, mark: Mark, blocks: BlockRange) -> RawRows:
     """Land the messages of a block range as the run after `mark`, and store its new mark."""
     highest = messages.selectExpr(f"coalesce(max(block_number), {mark.last_block})").first()[0]
     mark = mark.advanced_to(highest)
-    inserted = land(lake, messages, _load_name(mark, blocks), mark.run_id)
+    inserted = land(lake, messages, _load_name(lake, mark, blocks), mark.run_id)
     lake.marks.set(mark)
     return inserted
 
@@ -165,7 +165,7 @@ def resume_extraction(
             blocks = BlockRange(mark.last_block + 1, commit.last)
             batch = messages.where(blocks.covers("block_number"))
             mark = mark.advanced_to(blocks.last)
-            land(lake, batch, _load_name(mark, blocks), mark.run_id, ahead_by=["chunk"])
+            land(lake, batch, _load_name(lake, mark, blocks), mark.run_id, ahead_by=["chunk"])
             lake.marks.set(mark)
     return BlockRange(origin, mark.last_block if mark.last_block >= origin else None)
 

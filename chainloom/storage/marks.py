@@ -39,6 +39,20 @@ class Marks(SnapshotTable):
 
     def set(self, mark: Mark) -> None:
         """Insert or update a job's row. Call this only once the rows up to the mark are stored."""
+        self._store(mark)
+
+    def stamp(self, job_name: str) -> str:
+        """Text that stays the same until the job's mark is next set, and never comes back.
+
+        It is the time of the mark, so a job without one first gets a mark where it stands.
+        """
+        row = self.read().where(F.col("job_name") == job_name).first()
+        if row is None or row.updated_at is None:
+            self._store(self.get(job_name))
+            return self.stamp(job_name)
+        return f"{job_name}-{row.updated_at:%Y%m%dT%H%M%S%f}"
+
+    def _store(self, mark: Mark) -> None:
         row = self.spark.sql(
             "SELECT :job_name, :last_block, convert_timezone('UTC', localtimestamp()), :run_id",
             args=vars(mark),

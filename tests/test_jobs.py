@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from contextlib import contextmanager
 from datetime import date
 
@@ -92,6 +93,18 @@ def test_offering_the_feed_again_inserts_only_rows_without_a_key(spark, lake):
     assert lake.landing(TRACES).read().select("id").distinct().count() == 3
 
 
+def test_only_an_unfinished_load_is_replaced_even_if_the_marks_are_lost(spark, lake):
+    first = feed(spark, [block_message(FIRST, hash=None)])
+    with stopping_at(Marks, "set"):
+        extraction.extract_to_landing(lake, first)
+    assert lake.marks.get("main").last_block == INITIAL_MARK
+    extraction.extract_to_landing(lake, first)
+
+    shutil.rmtree(lake.marks.path)
+    extraction.extract_to_landing(lake, feed(spark, [block_message(FIRST + 1)]))
+    assert rows_of(lake.landing(LOGS).read(), "block_number") == [(FIRST,), (FIRST + 1,)]
+
+
 def test_extraction_resumes_after_a_stop_before_the_mark(spark, lake):
     moved = word(1)
     messages = [
