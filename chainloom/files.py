@@ -47,6 +47,14 @@ class Files:
         """Create an empty marker file, which either exists or doesn't, on any file system."""
         self._system.create(self._path(path)).close()
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file."""
+        stream = self._system.create(self._path(path))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def remove(self, path: str) -> None:
         """Remove a temporary file or folder that the caller itself has made."""
         self._system.delete(self._path(path), True)
