@@ -40,6 +40,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of non-negative integers, sorted, and each column's place among them."""
+    keys = np.zeros(matrix.shape[1], np.int64)
+    for row in matrix:
+        base = int(row.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * base + row.astype(np.int64)
+    distinct, places = np.unique(keys, return_inverse=True)
+    examples = np.empty(len(distinct), np.int64)
+    examples[places] = np.arange(len(places))
+    return matrix.take(examples, axis=1), places
+
+
 def places_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted array, or -1."""
     if not len(ascending):
@@ -55,10 +69,16 @@ def mixed(state: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Non-negative integers as compressed bytes, one plane for each byte of their width."""
+    """A vector or matrix of non-negative integers as bytes, compressed by row and byte plane."""
     width = np.min_scalar_type(values.max(initial=0)).itemsize
-    planes = values.astype(f"<u{width}").reshape(-1, 1).view(np.uint8).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    rows = np.atleast_2d(values).astype(f"<u{width}", order="C")
+    stream = zstandard.ZstdCompressor(1).compressobj(rows.nbytes)
+    parts = [bytes([width])]
+    for byte in range(width):
+        for row in rows:
+            parts.append(stream.compress(row.view(np.uint8)[byte::width].tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
 
 
 def unpacked(content: bytes) -> np.ndarray:

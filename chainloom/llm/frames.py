@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.execution import Scratch, new_folder
@@ -31,6 +32,19 @@ def kept(rows: DataFrame, purpose: str) -> DataFrame:
     return written(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files as soon as the action ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(setting, before)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table of narrow rows, broadcast if counting shows it small and else shuffled."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

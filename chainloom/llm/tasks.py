@@ -67,6 +67,19 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(each_group, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    task: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run `task` on the rows of both sides that share a key. The caller keeps those bounded."""
+    ship_library(left.sparkSession)
+    both = left.groupBy(key).cogroup(right.groupBy(key))
+    return both.applyInArrow(lambda own, other: task(own, other), schema)
+
+
 def text_function(
     spark: SparkSession, prepare: Callable[[], Callable[[pa.Array], np.ndarray]], result_type: str
 ) -> Callable[[Column], Column]:
