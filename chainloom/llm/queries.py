@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.execution import new_folder
-from chainloom.llm import packing, secret_scan, sharding, simhash, warc
+from chainloom.llm import decontamination, packing, secret_scan, sharding, simhash, toxicity, warc
+from chainloom.llm.language_model import LanguageModel
+from chainloom.llm.subwords import SubwordModel
 from chainloom.llm.token_counts import UnigramVocabulary, count_tokens
 from chainloom.llm.vector_search import VectorIndex
 
@@ -28,6 +30,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(folds: int) -> Column:
+    """Whether a hash of `doc_id` puts the row in the fold that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the five others with the highest inner product, in steps of 1/256."""
     fixed_point = "IF(abs(double(x)) < double('Infinity'), floor(256 * double(x)), NULL)"
@@ -57,6 +64,26 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordModel:
+    """A model of the folder's labelled documents, without the held-out quarter."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(4))
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity.toxicity_score(docs, toxicity_model(spark, data_dir))
+    scored = docs.select("doc_id", held_out(4).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (scored["score"] >= toxicity.THRESHOLD).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a copy or paraphrase of a benchmark item, with that item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is read back from WARC archives that store every payload once."""
     folder = new_folder(spark, "archives")
@@ -66,6 +93,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "language-model")
+    _, scores = LanguageModel.train_and_score(docs, ~held_out(7), folder)
+    return scores.selectExpr("doc_id", "NOT training AS held_out", "* EXCEPT (doc_id, training)")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, with counts and a digest of those that the generic rules find."""
     generic = secret_scan.GENERIC_RULES
