@@ -96,7 +96,7 @@ class TokenCounter:
             nonlocal last_unknown
             for start in range(settled, upto):
                 if (score := best[start] + self._unknown_score) > best[start + 1]:
-                    size = len(chunk[start].encode())
+                    size = len(chunk[start].replace(" ", SPACE_MARK).encode())
                     added = size if self._byte_fallback else int(last_unknown != start)
                     best[start + 1], pieces[start + 1] = score, pieces[start] + added
                     last_unknown = start + 1
