@@ -30,6 +30,7 @@ from chainloom.llm.words import letters_and_digits, numbered_words, split_at_spa
 _PAIRS_AT_ONCE = 2**20
 _CHECKS_AT_ONCE = 2**12
 _MARGIN_HALVES = 2
+_GAP_COST = 0.05
 
 
 @dataclass(frozen=True)
@@ -197,14 +198,24 @@ def _candidates(
             yield start + own[portion], theirs[portion], cosines[portion]
 
 
-def subsequence_shares(wanted: np.ndarray, texts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For pairs of rows of terms, the weight of their longest common subsequence as a share of
-    the weight of the row of `wanted`."""
+def subsequence_shares(
+    wanted: np.ndarray, texts: np.ndarray, weights: np.ndarray, gap_cost: float = _GAP_COST
+) -> np.ndarray:
+    """For pairs of rows of terms, the share of the weight of `wanted` that is in their longest
+    common subsequence.
+
+    Each word of the text that the subsequence jumps costs `gap_cost` of an average wanted word.
+    Otherwise a short item of common words would be found scattered in any long text.
+    """
+    totals = weights[wanted].sum(axis=1, dtype=np.float64)
+    per_word = gap_cost * totals / np.maximum((wanted > 0).sum(axis=1), 1)
+    slope = per_word[:, None] * np.arange(texts.shape[1])
     best = np.zeros((len(texts), texts.shape[1] + 1))
     for terms in wanted.T:
-        extended = best[:, :-1] + (texts == terms[:, None]) * weights[terms, None]
-        np.maximum.accumulate(np.maximum(extended, best[:, 1:]), axis=1, out=best[:, 1:])
-    return best[:, -1] / np.maximum(weights[wanted].sum(axis=1, dtype=np.float64), 1e-9)
+        extended = best[:, :-1] + weights[terms, None]
+        ending_here = np.maximum(extended * ((texts == terms[:, None]) & (texts > 0)), best[:, 1:])
+        best[:, 1:] = np.maximum.accumulate(ending_here + slope, axis=1) - slope
+    return best.max(axis=1) / np.maximum(totals, 1e-9)
 
 
 def _has_answer(passages: Passages, items: _Items, half: int, item: int) -> bool:
