@@ -19,13 +19,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Nothing is hinted: Spark broadcasts `table` while it is under the session's threshold and
     shuffles otherwise. Adaptive execution then splits oversized partitions, but only where the
     join has shuffles of its own, shared with no step before or after it. Joining on a hash of the
-    key as well as on the key guarantees that.
+    key as well as on the key guarantees that. Keys of different types are hashed as a common one.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
+    keys, types = list(on), [side.selectExpr(*on) for side in (rows, table)]
+    if types[0].dtypes != types[1].dtypes:
+        keys = [f"CAST({key} AS {kind})" for key, kind in DataFrame.union(*types).dtypes]
+    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     left, right = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a plain scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_short(history: DataFrame) -> bool:
+    return estimated_bytes(history) <= SMALL_HISTORY_BYTES
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of `stored` that a join with `batch` needs, and perhaps more.
 
@@ -33,8 +45,7 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataF
     filters a long history while scanning it, and shuffles only the matches. A large batch, or a
     short history, gets all of `stored`.
     """
-    stored_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(stored_bytes)) < SMALL_HISTORY_BYTES:
+    if is_short(stored):
         return stored
     keys = batch.selectExpr(*on)
     row_bytes = f"octet_length(concat_ws('', {', '.join(on)})) + {_BYTES_PER_HASHED_ROW}"

@@ -42,6 +42,11 @@ def test_a_null_key_looks_up_nothing(spark):
     assert rows_of(joins.lookup(rows, table, ["k"])) == [(None, None), ("a", 1), ("b", None)]
 
 
+def test_keys_of_different_types_match_as_in_a_plain_join(spark):
+    rows, table = frame(spark, "k INT", [(5,)]), frame(spark, "k BIGINT, v INT", [(5, 1)])
+    assert rows_of(joins.lookup(rows, table, ["k"])) == [(5, 1)]
+
+
 def test_only_a_long_history_is_narrowed_and_only_by_a_small_batch(spark, monkeypatch):
     short, long, batch = spark.range(100), spark.range(10_000_000), spark.range(3)
     assert joins.narrowed_to(short, batch, ["id"]) is short
