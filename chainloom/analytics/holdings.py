@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chainloom.chain import NATIVE_ASSET, ZERO_ADDRESS
+from chainloom.chain import ZERO_ADDRESS
 from chainloom.execution import checkpointed
 from chainloom.functions.quantities import whole_units
 from chainloom.functions.sql import exact_sum, named
@@ -19,23 +19,20 @@ from chainloom.plans.ledger import HAS_PARTIES, dated, legs
 
 IS_HOLDER = f"holder != '{ZERO_ADDRESS}'"
 _VOLUME_OVERFLOWS = "count(received) < count(*) OR try_sum(received) IS NULL"
+# Aggregates over the legs of an address; a transfer to itself counts once.
+_TOTALS = {
+    "received": exact_sum("value", "NOT outgoing"),
+    "sent": exact_sum("value", "outgoing"),
+    "transfer_count": "count_if(outgoing OR NOT address <=> counterparty)",
+    "last_block": "max(block_number)",
+}
 
 
 def holder_totals(transfers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """What each address, the zero address too, has received and sent of each token."""
     moved = transfers.where(f"value > 0 AND token_address IS NOT NULL AND {HAS_PARTIES}")
-    return (
-        legs(moved)
-        .groupBy("token_address", *named(holder="address"), *per)
-        .agg(
-            *named(
-                received=exact_sum("value", "NOT outgoing"),
-                sent=exact_sum("value", "outgoing"),
-                transfer_count="count_if(outgoing OR address != counterparty)",
-                last_block="max(block_number)",
-            )
-        )
-    )
+    holdings = legs(moved).groupBy("token_address", *named(holder="address"), *per)
+    return holdings.agg(*named(**_TOTALS))
 
 
 def token_balances(transfers: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -52,10 +49,13 @@ def token_balances(transfers: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def native_net_flows(payments: DataFrame) -> DataFrame:
-    """What each address has received and sent in native payments; fees aren't among them."""
-    totals = holder_totals(payments.selectExpr("*", f"'{NATIVE_ASSET}' AS token_address"))
+    """What each address has received and sent in native payments; fees aren't among them.
+
+    A payment with only one known party counts for that party.
+    """
+    totals = legs(payments).where("address IS NOT NULL").groupBy("address").agg(*named(**_TOTALS))
     return totals.selectExpr(
-        "holder AS address",
+        "address",
         "received",
         "sent",
         "received - sent AS net_flow",

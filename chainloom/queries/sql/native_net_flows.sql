@@ -5,4 +5,4 @@ SELECT address,
         AS sent,
     received - sent AS net_flow, count(*) AS transfer_count, max(block_number) AS last_block
 FROM settled_payments, unnest(list_distinct([from_address, to_address])) parties(address)
-WHERE from_address IS NOT NULL AND to_address IS NOT NULL GROUP BY address
+WHERE address IS NOT NULL GROUP BY address
