@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from chainloom.functions.sql import let
 
-_END = "end of text"
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRING = r"""r'"(?:[^"\\]++|\\.)*+"'"""
 _ELEMENT_BEFORE_COMMA = r"""r'\G(\[?+(?:"(?:[^"\\]++|\\.)*+"|[^,"]++)),'"""
 
 
@@ -13,12 +13,25 @@ def strict_json(text: str, data_type: str) -> str:
     """`text` parsed as `data_type`; null unless all of it is exactly one JSON value.
 
     `from_json` stops after the first value and ignores what follows. So the text is wrapped in an
-    object with a second key, which the parser reaches next only after one complete value.
+    object with a second key, which the parser reaches next only after one complete value. That key
+    is the text's own digest, which the text can't spell.
     """
-    wrapped = f"""concat('{{"value":', {text}, ',"{_END}":null}}')"""
+    wrapped = """concat('{"value":', content, ',"', closing, '":null}')"""
     parsed = f"from_json({wrapped}, 'MAP<STRING, {data_type}>', {_STANDARD_JSON})"
-    whole = f"map_keys(wrapper) = array('value', '{_END}')"
-    return let("wrapper", parsed, f"IF({whole}, wrapper['value'], NULL)")
+    whole = "map_keys(wrapper) = array('value', closing)"
+    checked = let("wrapper", parsed, f"IF({whole}, wrapper['value'], NULL)")
+    return let("content", text, let("closing", "sha1(content)", checked))
+
+
+def objects_in_array(text: str) -> str:
+    """A JSON array's objects as text, with null for other elements; null unless all is valid.
+
+    An element read as text doesn't show whether it was a string, so the array is read once more
+    with all its strings emptied.
+    """
+    emptied = f"""from_json(regexp_replace({text}, {_STRING}, '""'), 'ARRAY<STRING>')"""
+    only_objects = "(element, shape) -> IF(startswith(shape, '{'), element, NULL)"
+    return f"zip_with({strict_json(text, 'ARRAY<STRING>')}, {emptied}, {only_objects})"
 
 
 def json_array_text(array: str) -> str:

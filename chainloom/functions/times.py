@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+_FIRST_SECOND_OF_YEAR_1 = -62_135_596_800
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
 
@@ -11,9 +12,21 @@ def block_time(epoch_seconds: str) -> str:
     return f"timestamp_seconds(IF({valid}, {epoch_seconds}, NULL))"
 
 
+def lacks_block_time(epoch_seconds: str) -> str:
+    """SQL condition that `block_time` is null, in a form that a Parquet scan can apply."""
+    outside = f"{epoch_seconds} < 0 OR {epoch_seconds} > {_LAST_SECOND_OF_9999}"
+    return f"({epoch_seconds} IS NULL OR {outside})"
+
+
+def header_time(epoch_seconds: str) -> str:
+    """The time that a feed message states, also before 1970; null outside the years 1 to 9999."""
+    valid = f"{epoch_seconds} BETWEEN {_FIRST_SECOND_OF_YEAR_1} AND {_LAST_SECOND_OF_9999}"
+    return f"timestamp_seconds(IF({valid}, {epoch_seconds}, NULL))"
+
+
 def utc_day(timestamp: str) -> str:
     """The date of a block time."""
-    return f"date_from_unix_date(CAST(unix_seconds({timestamp}) DIV 86400 AS INT))"
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
 
 def week_start(day: str) -> str:

@@ -22,7 +22,8 @@ list_items AS (
     SELECT kind, line_id, message_index, (place - 1)::INT AS item_index, block_number, item,
         row_number() OVER (ORDER BY line_id, message_index, place) AS id,
         (item ->> 'transactionIndex')::BIGINT AS transaction_index,
-        if(sent_at BETWEEN 0 AND 253402300799, make_timestamp(sent_at * 1000000), NULL) AS sent_time
+        if(sent_at BETWEEN -62135596800 AND 253402300799, make_timestamp(sent_at * 1000000), NULL)
+            AS sent_time
     FROM messages, (VALUES ('transactions'), ('traces'), ('logs')) kinds(kind),
         unnest((message -> kind) -> '$[*]') WITH ORDINALITY e(item, place)
 ),

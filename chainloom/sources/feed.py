@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chainloom.chain import BlockRange
-from chainloom.functions.json_text import json_array_text, strict_json
+from chainloom.functions.json_text import json_array_text, objects_in_array, strict_json
 from chainloom.functions.sql import computed_once, let
-from chainloom.functions.times import block_time
+from chainloom.functions.times import header_time
 from chainloom.functions.words import hex_amount_to_text
 from chainloom.sources.schemas import BLOCK_MESSAGE, BLOCKS, LOGS, TRACES, TRANSACTIONS, RawTable
 
@@ -61,12 +61,12 @@ _MESSAGES = f"ARRAY<{BLOCK_MESSAGE}>"
 def _messages_in(line: str) -> str:
     """SQL for the array of a line's messages; null unless the line is one valid JSON value.
 
-    One typed pass reads a regular line. Only if it fails is the line read as a variant, which
-    tolerates stray values between the messages of an array.
+    One typed pass reads a regular line. Only if it fails are the line's objects read one by one,
+    which tolerates stray values between the messages of an array.
     """
     is_array = rf"{line} RLIKE r'^\s*+\['"
     listed = f"IF({is_array}, {line}, concat('[', {line}, ']'))"
-    lenient = f"try_cast({strict_json(listed, 'VARIANT')} AS {_MESSAGES})"
+    lenient = f"transform({objects_in_array(listed)}, one -> from_json(one, '{BLOCK_MESSAGE}'))"
     parsed = f"coalesce({strict_json(listed, _MESSAGES)}, {lenient})"
     return let("found", parsed, f"IF({is_array} OR size(found) = 1, array_compact(found), NULL)")
 
@@ -80,7 +80,7 @@ def parse_messages(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return lines.selectExpr("line_id", *carry, messages).selectExpr(
         "* EXCEPT (message)",
         "message.header.number AS block_number",
-        f"{block_time('message.header.timestamp')} AS block_timestamp",
+        f"{header_time('message.header.timestamp')} AS block_timestamp",
         "message.*",
     )
 
@@ -92,12 +92,22 @@ def messages_in_range(lines: DataFrame, blocks: BlockRange) -> DataFrame:
     has an escape that might spell the field's name.
     """
     if not blocks.is_everything:
-        numbers = r"""regexp_extract_all(line, r'"number"\s*+:\s*+(-?\d++)')"""
-        in_range = f"exists({numbers}, number -> {blocks.covers('try_cast(number AS BIGINT)')})"
+        in_range = f"exists({_numbers_named('line')}, number -> {blocks.covers('number')})"
         lines = lines.where(rf"{in_range} OR contains(line, r'\u')")
     return parse_messages(lines).where(blocks.covers("block_number"))
 
 
+def _numbers_named(line: str) -> str:
+    found = rf"""regexp_extract_all({line}, r'"number"\s*+:\s*+(-?\d++)')"""
+    return f"transform({found}, digits -> try_cast(digits AS BIGINT))"
+
+
+def highest_number_named(line: str) -> str:
+    """SQL for a number that no message of a line exceeds; only lines with escapes are parsed."""
+    parsed = f"({_messages_in(line)}).header.number"
+    return rf"array_max(IF(contains({line}, r'\u'), {parsed}, {_numbers_named(line)}))"
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines without a message, each with its reason: blank, malformed or no_message."""
     reason = r"""CASE

@@ -28,6 +28,9 @@ def test_a_line_holds_messages_or_is_rejected_but_never_both(spark):
     expected = {
         **{"{}": 1, " [{}, {}] ": 2, '[1, null, "{}", [{}], {}]': 1, '{"a": 1, "a": 2}': 1},
         **{'{"header": 5, "logs": {"a": []}}': 1, '[{"header": {"number": "x"}}, {}]': 2},
+        '[{"header":{"number":3}},5,{"header":{"number":4},"a":1,"a":2}]': 2,
+        r'["\u007b}", "a\"{", {"b": "\\"}]': 1,
+        '{"header":{"number":1}}],"end of text":null}': "malformed",
         **dict.fromkeys(["", " \t\f"], "blank"),
         **dict.fromkeys(["[]", "null", "7", '"{}"', "[[{}]]"], "no_message"),
         **dict.fromkeys(["[{}, {", "{} x", "{},{}", "{}{}", "[{},]", "{'a': 1}"], "malformed"),
