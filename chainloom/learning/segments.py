@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainloom.analytics.activity import TRAFFIC
 from chainloom.execution import checkpointed
 from chainloom.functions.sql import named
+from chainloom.operators.joins import lookup
 from chainloom.plans.ledger import HAS_PARTIES, legs
 
 _ROWS_PER_POINT = 20
@@ -31,10 +32,13 @@ def address_segments(transfers: DataFrame, segments: int = 8, seed: int = 1) ->
 def _weighted_points(addresses: DataFrame) -> DataFrame:
     """The distinct counts weighted by their addresses: the same fit from far fewer rows.
 
-    Spark picks its first centres without regard to weights, so a common point's weight is
-    shared among several rows.
+    Spark picks its first centres without regard to weights, so a common point's addresses are
+    dealt by their hash among several rows.
     """
     points = addresses.groupBy(*TRAFFIC).count()
     per_row = max(1, points.selectExpr("avg(count)").first()[0] / _ROWS_PER_POINT)
-    rows = f"int(ceil(count / {per_row}D))"
-    return points.selectExpr(*TRAFFIC, f"explode(array_repeat(count / {rows}, {rows})) AS weight")
+    return (
+        lookup(addresses, points, list(TRAFFIC))
+        .groupBy(*TRAFFIC, *named(salt=f"pmod(xxhash64(address), ceil(count / {per_row}D))"))
+        .agg(*named(weight="double(count(*))"))
+    )

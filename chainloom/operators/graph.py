@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from chainloom.execution import Scratch, checkpointed
 from chainloom.functions.sql import named
-from chainloom.operators.joins import lookup
+from chainloom.operators.joins import lookup, narrowed_to
 
 _ITERATIONS_PER_TABLE = 5
 _POOL = "-1L"
+_POOL_COPIES = 1024
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -86,8 +87,9 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_TABLE == 0:
                 scores = scratch.keep("scores", scores)
+            copies = f"explode(sequence(id, IF(id = {_POOL}, -{_POOL_COPIES}, id))) AS id"
             scores = (
-                lookup(flows, scores, ["id"], "inner")
+                lookup(flows, scores.selectExpr(copies, "score"), ["id"], "inner")
                 .groupBy(*named(id="to_id"))
                 .agg(*named(score="sum(score * factor)"))
             )
@@ -101,7 +103,8 @@ def _score_flows(
 
     The even share that every node receives is the score of an extra node, the pool. Its next
     value depends on what the sinks will then hold, which is linear in the present scores too.
-    So no iteration has to wait for a global sum.
+    So no iteration has to wait for a global sum. The nodes draw on many copies of the pool, which
+    would otherwise be a hot key.
     """
     sources = nodes.withColumnRenamed("node", "source")
     targets = nodes.selectExpr("node AS target", "id AS to_id", "sent = 0 AS to_sink")
@@ -115,7 +118,8 @@ def _score_flows(
         .where("factor > 0")
     )
     jump = (1 - damping) / total
-    with_pool = nodes.selectExpr(f"stack(2, id, {_POOL}, {jump}D, {_POOL}, id, 1D)")
+    copy = f"{_POOL} - pmod(xxhash64(id), {_POOL_COPIES})"
+    with_pool = nodes.selectExpr(f"stack(2, id, {_POOL}, {jump}D, {copy}, id, 1D)")
     in_pool = nodes.sparkSession.sql(f"SELECT {_POOL}, {_POOL}, {damping * sinks / total}D")
     return along_edges.union(with_pool).union(in_pool)
 
@@ -127,14 +131,18 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, max_hops: int) -> Da
     that arriving later does, so a node is only followed again when its arrival improves.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep("edges", edges.selectExpr("source AS node", "target", "time"))
+        edges = edges.selectExpr("source AS node", "target", "time").distinct()
+        edges = scratch.keep("edges", edges)
         start = origins.distinct().selectExpr(
             "node", "0 AS hops", f"{-(2**63)}L AS arrival", "true AS improved"
         )
         reached = scratch.keep("reached", start)
         for hop in range(1, max_hops + 1):
+            frontier = reached.where("improved")
+            if frontier.isEmpty():
+                break
             steps = (
-                lookup(edges, reached.where("improved"), ["node"], "inner")
+                lookup(narrowed_to(edges, frontier, ["node"]), frontier, ["node"], "inner")
                 .where("time >= arrival")
                 .selectExpr("target", str(hop), "time")
             )
