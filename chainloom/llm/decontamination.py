@@ -32,6 +32,9 @@ _CHECKS_AT_ONCE = 2**12
 _MARGIN_HALVES = 2
 _GAP_COST = 0.05
 
+# Passages of documents, passages of items, and the cosine of each pair.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -159,29 +162,32 @@ def _encode(vocabulary: pa.Array, batches: Batches) -> Batches:
 
 def _search(items: _Items, space: LatentSpace, matching: Matching, batches: Batches) -> Batches:
     targets = items.passages.sums(space.vectors)
+
+    def checked(keys: pa.Array, passages: Passages, pairs: _Pairs) -> pa.RecordBatch:
+        own, theirs, cosines = pairs
+        around = passages.terms(own, _MARGIN_HALVES)
+        shares = subsequence_shares(items.passages.terms(theirs), around, space.idf)
+        alike = shares >= min(matching.paraphrase_share, matching.copy_share)
+        half, item_half = passages.firsts[own[alike]], items.passages.firsts[theirs[alike]]
+        text, item = passages.text_of_half[half], items.passages.text_of_half[item_half]
+        answered = np.fromiter(map(partial(_has_answer, passages, items), half, item), bool)
+        found = {
+            "key": keys.take(text),
+            "item_id": items.ids.take(item),
+            "cosine": cosines[alike].astype(np.float64),
+            "lcs_share": shares[alike],
+            "answer_found": answered,
+            "first_word": (half - passages.half_offsets[text]) * STRIDE,
+        }
+        return pa.record_batch(found).filter(answered | (shares[alike] >= matching.copy_share))
+
     for batch in batches:
         for keys, passages in zip(batch["keys"], stored_passages(batch)):
-            for own, theirs, cosines in _candidates(passages.sums(space.vectors), targets, matching):
-                around = passages.terms(own, _MARGIN_HALVES)
-                shares = subsequence_shares(items.passages.terms(theirs), around, space.idf)
-                alike = shares >= min(matching.paraphrase_share, matching.copy_share)
-                half, item_half = passages.firsts[own[alike]], items.passages.firsts[theirs[alike]]
-                text, item = passages.text_of_half[half], items.passages.text_of_half[item_half]
-                answered = np.fromiter(map(partial(_has_answer, passages, items), half, item), bool)
-                pairs = {
-                    "key": keys.values.take(text),
-                    "item_id": items.ids.take(item),
-                    "cosine": cosines[alike].astype(np.float64),
-                    "lcs_share": shares[alike],
-                    "answer_found": answered,
-                    "first_word": (half - passages.half_offsets[text]) * STRIDE,
-                }
-                yield pa.record_batch(pairs).filter(answered | (shares[alike] >= matching.copy_share))
-
-
-def _candidates(
-    vectors: np.ndarray, targets: np.ndarray, matching: Matching
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for pairs in _candidates(passages.sums(space.vectors), targets, matching):
+                yield checked(keys.values, passages, pairs)
+
+
+def _candidates(vectors: np.ndarray, targets: np.ndarray, matching: Matching) -> Iterator[_Pairs]:
     """The rows of `vectors` and of `targets` that are close, with their cosines, in portions."""
     lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-6)
     measures = np.ascontiguousarray(targets.T / lengths**2)

@@ -174,7 +174,8 @@ class _Header:
         return replace(self, heavy_codes=codes)
 
     def save(self, folder: str) -> str:
-        return blobs.put_arrays(folder, {name: np.array(part) for name, part in asdict(self).items()})
+        arrays = {name: np.array(part) for name, part in asdict(self).items()}
+        return blobs.put_arrays(folder, arrays)
 
     @classmethod
     def load(cls, location: str) -> _Header:

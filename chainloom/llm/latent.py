@@ -133,7 +133,8 @@ class LatentSpace:
             return corpus_weight * product + queries.gram_product(idf, thin)
 
         width = min(rank + _OVERSAMPLING, len(idf))
-        basis = np.linalg.qr(gram_product(np.random.default_rng(0).normal(size=(len(idf), width)))).Q
+        random = np.random.default_rng(0).normal(size=(len(idf), width))
+        basis = np.linalg.qr(gram_product(random)).Q
         right_vectors = np.linalg.svd(gram_product(basis), full_matrices=False).U[:, :rank]
         return cls(idf, np.ascontiguousarray(idf[:, None] * right_vectors))
 

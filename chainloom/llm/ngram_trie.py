@@ -7,7 +7,7 @@ top of the last value of the context before, which makes the `words` monotone to
 Smoothing is interpolated absolute discounting: P(word | context) = share + backoff * P(word |
 context without its first word). Each node holds its own share and its backoff, in one byte each.
 
-N-grams are given as windows: the columns of a matrix of word ids, with `NO_WORD` after a text's end.
+N-grams come as windows: the columns of a matrix of word ids, with `NO_WORD` after a text's end.
 """
 
 from __future__ import annotations

@@ -88,8 +88,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
     first_key = "min(struct(key.doc_id IS NULL, key)).key"
     distinct = kept(prints.groupBy("fingerprint").agg(*named(key=first_key)), "distinct-prints")
-    components = connected_components(anchor_links(distinct, max_distance))
-    members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = connected_components(anchor_links(distinct, max_distance))
+    members = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = members.groupBy("component").agg(*named(leader=first_key))
     led = lookup(members, leaders, ["component"]).select("fingerprint", "leader")
