@@ -146,13 +146,18 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[i
 
     With N(g) open bins that have a gap of g left, a length goes where the sum of N(g)^2 becomes
     smallest. Of equally good places it takes the tightest, and a new bin last.
+
+    The rule keeps a stock of gaps for lengths yet to come, which at the end would be waste. So once
+    the bins could hold all the lengths, another is opened only for a length that fits nowhere.
     """
     open_bins: dict[int, list[int]] = defaultdict(list)
     # How the sum changes when a bin gets or loses each gap; full and new bins aren't in the sum.
     getting, losing = np.ones(capacity + 1), np.full(capacity + 1, np.inf)
     getting[0] = losing[capacity] = 0
-    bins, offsets, opened = [], [], 0
+    bins, offsets, opened, total = [], [], 0, sum(lengths)
     for length in lengths:
+        if opened * capacity >= total:
+            losing[capacity] = 2 * len(lengths) + 1
         rest = int((getting[: capacity - length + 1] + losing[length:]).argmin())
         gap = rest + length
         bins.append(opened if gap == capacity else open_bins[gap].pop())

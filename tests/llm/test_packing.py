@@ -41,7 +41,7 @@ def test_the_query_has_the_tokenizers_ids_and_wastes_little(spark, sample_dir, t
     expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     assert rows_of(packed.drop("sequence_id", "offset")) == ordered(expected)
     sizes = sequence_sizes(packed)
-    assert max(sizes) == 2048 and sum(sizes) > 0.98 * 2048 * len(sizes)
+    assert max(sizes) == 2048 and sum(sizes) > 0.99 * 2048 * len(sizes)
 
 
 def test_sequences_hold_the_pieces_of_a_tokenizer_that_keeps_white_space(spark):
@@ -65,6 +65,8 @@ def test_each_length_goes_where_the_sum_of_squares_is_least(seed):
 
     for length, chosen, offset in zip(lengths, *packing.sum_of_squares(lengths, capacity)):
         fitting = [place for place, gap in enumerate([*gaps, capacity]) if gap >= length]
+        if len(gaps) * capacity >= sum(lengths):
+            fitting = fitting[:-1] or fitting
         assert sum_after(chosen, length) == min(sum_after(place, length) for place in fitting)
         gaps += [capacity] * (chosen == len(gaps))
         assert offset == capacity - gaps[chosen]
