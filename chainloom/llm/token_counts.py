@@ -16,8 +16,8 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 
 from chainloom.llm.arrays import list_sums
 from chainloom.llm.tasks import text_function, valid_text
@@ -29,24 +29,28 @@ _UNKNOWN_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
-    """Pieces with their scores, for texts that start with a space and aren't normalised otherwise.
+    """Pieces with their scores.
 
     With `byte_fallback`, a character that no piece covers counts one token per UTF-8 byte.
     Without it, a whole run of such characters counts one.
+
+    Texts are normalised as the SentencePiece `model` prescribes. Without one, they only get a
+    leading space.
     """
 
     scores: Mapping[str, float]
     byte_fallback: bool = False
+    model: bytes | None = None
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> UnigramVocabulary:
         """The ordinary pieces and the scores of a SentencePiece model file."""
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        model = SentencePieceProcessor(model_file=path)
         reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ids = range(model.get_piece_size())
         ordinary = [n for n in ids if not any(test(n) for test in reserved)]
         scores = {model.id_to_piece(n): model.get_score(n) for n in ordinary}
-        return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
+        return cls(scores, any(map(model.is_byte, ids)), model.serialized_model_proto())
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -68,6 +72,7 @@ class TokenCounter:
     def __init__(self, vocabulary: UnigramVocabulary) -> None:
         pieces = {key.replace(SPACE_MARK, " "): score for key, score in vocabulary.scores.items()}
         self._byte_fallback = vocabulary.byte_fallback
+        self._model = vocabulary.model and SentencePieceProcessor(model_proto=vocabulary.model)
         self._unknown_score = min(pieces.values()) - _UNKNOWN_PENALTY
         self._automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
@@ -77,8 +82,7 @@ class TokenCounter:
         self._counts = WordMemo(lambda chunks: list(map(self._search, chunks)))
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
-        content, offsets = bytes_of(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        content, offsets = bytes_of(pc.replace_substring(self._normalised(texts), SPACE_MARK, " "))
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
         is_cut[offsets] = True
@@ -87,6 +91,11 @@ class TokenCounter:
         counts = np.array(self._counts(chunks.distinct), np.int64)
         return list_sums(counts[chunks.ids], chunks.offsets)
 
+    def _normalised(self, texts: pa.Array) -> pa.Array:
+        if self._model:
+            return pa.array(self._model.normalize(texts.to_pylist()), pa.string())
+        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+
     def _search(self, chunk: str) -> int:
         best = [0.0] + [-math.inf] * len(chunk)
         pieces = [0] * (len(chunk) + 1)
