@@ -21,6 +21,23 @@ from chainloom.llm.vector_search import VectorIndex
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
 
+# What `top_inner_products` returns, in DuckDB's SQL.
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS steps
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.steps, v.steps)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON len(q.steps) = len(v.steps) AND q.vec_id != v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

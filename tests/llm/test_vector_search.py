@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -40,6 +41,13 @@ def test_the_query_equals_brute_force_with_ties_and_odd_rows(spark, sample_dir,
     assert rows_of(queries.top_inner_products(spark, folder)) == expected
 
 
+def test_the_query_equals_its_definition_in_sql(spark, large_sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{large_sample_dir}/embeddings.parquet").to_view("embeddings")
+        expected = connection.sql(queries.TOP_INNER_PRODUCTS_SQL).fetchall()
+    assert rows_of(queries.top_inner_products(spark, large_sample_dir)) == sorted(expected)
+
+
 def test_no_vectors_give_no_rows(spark, tmp_path):
     folder = write_table(tmp_path, "embeddings", COLUMNS, [])
     assert queries.top_inner_products(spark, folder).isEmpty()
