@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.chain import BlockRange
 from chainloom.files import MissingInputError
-from chainloom.jobs import extraction, metadata, models, scheduled, stages
+from chainloom.jobs import compaction, extraction, metadata, models, scheduled, stages
+from chainloom.jobs.feed_index import lines_after_mark
+from chainloom.jobs.run_ledger import run_range_with_ledger
 from chainloom.jobs.sql_access import expose_to_sql
 from chainloom.jobs.warehouse import WarehouseLoad
 from chainloom.plans.cleaning import decode_transfer_logs
@@ -24,13 +26,21 @@ from chainloom.sources.feed_files import read_feed_files, stream_feed_files
 from chainloom.sources.inputs import read_input
 from chainloom.sources.schemas import LOGS, RAW_TABLES
 from chainloom.storage.lake import Lake
-from chainloom.streaming import ingest, marts, transfers
+from chainloom.streaming import ingest, marts, reorgs, transfers
 
 log = logging.getLogger(__name__)
 
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], DataFrame | None]
 
+_STREAMS = {
+    "landing": ingest.stream_ingest,
+    "token-queue": ingest.stream_new_tokens,
+    "facts": transfers.stream_fact_transfers,
+    "current-chain": reorgs.stream_reorg_rollback,
+    "network-mart": marts.stream_daily_network_activity,
+    "token-mart": marts.stream_daily_token_activity,
+}
 _OPTIONS = {
     "lake": {"help": "root folder of the stored tables"},
     "feed": {"help": "folder of newline-delimited JSON files of block messages"},
@@ -40,7 +50,7 @@ _OPTIONS = {
     "job": {"help": "name of the mark; by default the target: raw, landing or warehouse"},
     "tokens": {"nargs": "+", "metavar": "ADDRESS", "help": "tokens to add, transferred or not"},
     "select": {"nargs": "+", "choices": MODELS, "metavar": "MODEL", "help": "build only these"},
-    "into": {"choices": ("landing", "facts", "network-mart", "token-mart")},
+    "into": {"choices": _STREAMS},
     "every": {"help": "keep running at this interval, such as '15 minutes'"},
     "batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
     "name": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -64,10 +74,13 @@ def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command],
 
 @command("lake", "feed", optional=(*_RANGE, "job"))
 def extract_raw(spark: SparkSession, args: Args) -> DataFrame:
-    """Store the feed as four raw tables, one folder per 500 blocks."""
-    lake, lines = Lake(spark, args.lake), read_feed_files(spark, args.feed)
-    extraction.extract_to_raw_files(lake, lines, args.blocks, args.job or "raw")
-    return chunk_inventory(lake.read_raw(args.blocks))
+    """Store a range of the feed, or all after the job's mark, as four raw tables."""
+    lake, job = Lake(spark, args.lake), args.job or "raw"
+    if args.blocks.is_everything:
+        lines, blocks = lines_after_mark(lake, args.feed, job), None
+    else:
+        lines, blocks = read_feed_files(spark, args.feed), args.blocks
+    return chunk_inventory(lake.read_raw(extraction.extract_to_raw_files(lake, lines, blocks, job)))
 
 
 @command("lake", "feed", optional=(*_RANGE, "job"))
@@ -80,11 +93,20 @@ def extract_landing(spark: SparkSession, args: Args) -> DataFrame:
 @command("lake", "feed", optional=["job"])
 def resume(spark: SparkSession, args: Args) -> DataFrame:
     """Land the blocks after the job's mark."""
-    lake = Lake(spark, args.lake)
-    extraction.resume_extraction(lake, read_feed_files(spark, args.feed), args.job or "landing")
+    lake, job = Lake(spark, args.lake), args.job or "landing"
+    extraction.resume_extraction(lake, lines_after_mark(lake, args.feed, job), job)
     return lake.marks.next_ranges()
 
 
+@command("lake")
+def compact(spark: SparkSession, args: Args) -> DataFrame:
+    """Merge the small files that loads have left in the landing and control tables."""
+    lake = Lake(spark, args.lake)
+    compaction.compact_control_tables(lake)
+    inventory = compaction.compact_landing(lake)
+    return inventory.select("table_name", "files_before", "files_after").distinct()
+
+
 @command("lake", "feed")
 def quarantine(spark: SparkSession, args: Args) -> DataFrame:
     """Store the feed lines that extraction skips."""
@@ -116,10 +138,11 @@ def materialize(spark: SparkSession, args: Args) -> DataFrame:
     return _valid_report(stages.materialize_range(Lake(spark, args.lake), args.blocks))
 
 
-@command("lake", *_RANGE)
+@command("lake", *_RANGE, optional=["calls"])
 def run_stages(spark: SparkSession, args: Args) -> DataFrame:
-    """Clean, enrich, unify, validate and load a range in one go."""
-    return _valid_report(stages.run_range(Lake(spark, args.lake), args.blocks))
+    """Clean, add missing tokens, enrich, unify, validate and load a range in one go."""
+    lake = Lake(spark, args.lake)
+    return _valid_report(run_range_with_ledger(lake, args.blocks, _calls(spark, args)))
 
 
 @command("lake", "calls", optional=("tokens", *_RANGE))
@@ -138,6 +161,12 @@ def load_token_table(spark: SparkSession, args: Args) -> DataFrame:
     return metadata.load_token_table(lake, _calls(spark, args), logs, *_token_scope(spark, args))
 
 
+@command("lake", "calls")
+def apply_queued_tokens(spark: SparkSession, args: Args) -> DataFrame:
+    """Add the queued tokens that have answered to the metadata and to the stored transfers."""
+    return metadata.apply_queued_tokens(Lake(spark, args.lake), _calls(spark, args))
+
+
 @command("lake", optional=["select"])
 def build_models(spark: SparkSession, args: Args) -> DataFrame:
     """Build the views, facts and marts over the landing tables."""
@@ -147,17 +176,19 @@ def build_models(spark: SparkSession, args: Args) -> DataFrame:
 @command("lake", "feed", optional=("calls", "job"))
 def scheduled_load(spark: SparkSession, args: Args) -> DataFrame:
     """Catch the warehouse up with the feed, 1,000 blocks per run."""
-    lake, lines = Lake(spark, args.lake), read_feed_files(spark, args.feed)
-    scheduled.scheduled_range_load(lake, lines, _calls(spark, args), args.job or "warehouse")
-    return lake.run_reports.read().orderBy("checked_at", "run_id", ascending=False)
+    lake, job = Lake(spark, args.lake), args.job or "warehouse"
+    lines = lines_after_mark(lake, args.feed, job)
+    if failures := scheduled.scheduled_range_load(lake, lines, _calls(spark, args), job):
+        raise ValidationError("A range of fact_transfers", failures)
+    return lake.run_ledger.read().orderBy("checked_at", "run_id", ascending=False)
 
 
 @command("lake", "feed", optional=("calls", "job"))
 def scheduled_refresh(spark: SparkSession, args: Args) -> DataFrame:
     """Catch the landing tables up with the feed and rebuild all models."""
-    lake, lines = Lake(spark, args.lake), read_feed_files(spark, args.feed)
-    calls = _calls(spark, args)
-    built = scheduled.scheduled_model_refresh(lake, lines, calls, args.job or "landing")
+    lake, job = Lake(spark, args.lake), args.job or "landing"
+    lines = lines_after_mark(lake, args.feed, job)
+    built = scheduled.scheduled_model_refresh(lake, lines, _calls(spark, args), job)
     return models.model_report(built)
 
 
@@ -165,14 +196,7 @@ def scheduled_refresh(spark: SparkSession, args: Args) -> DataFrame:
 def stream(spark: SparkSession, args: Args) -> None:
     """Process the feed's files as they arrive."""
     lake, lines = Lake(spark, args.lake), stream_feed_files(spark, args.feed, args.batch_bytes)
-    tokens = lake.token_table.read()
-    start = {
-        "landing": lambda: ingest.stream_ingest(lake, lines, args.every),
-        "facts": lambda: transfers.stream_fact_transfers(lake, lines, tokens, args.every),
-        "network-mart": lambda: marts.stream_daily_network_activity(lake, lines, args.every),
-        "token-mart": lambda: marts.stream_daily_token_activity(lake, lines, tokens, args.every),
-    }
-    start[args.into]().awaitTermination()
+    _STREAMS[args.into](lake, lines, every=args.every).awaitTermination()
 
 
 @command("lake")
@@ -182,21 +206,24 @@ def audit_schemas(spark: SparkSession, args: Args) -> DataFrame:
     return schema_audit(spark, {table.name: lake.raw(table).path for table in RAW_TABLES})
 
 
-@command("lake", "statement")
+@command("lake", "statement", optional=["output"])
 def sql(spark: SparkSession, args: Args) -> DataFrame:
     """Query the staging views and the tables in `landing`, `facts` and `warehouse`."""
     expose_to_sql(Lake(spark, args.lake))
-    return spark.sql(args.statement)
+    return _saved(spark.sql(args.statement), args.output)
 
 
 @command("name", "data", optional=["output"])
 def query(spark: SparkSession, args: Args) -> DataFrame:
     """Run any job or report over a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output is None:
+    return _saved(all_queries()[args.name](spark, args.data), args.output)
+
+
+def _saved(result: DataFrame, folder: str | None) -> DataFrame:
+    if folder is None:
         return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)
 
 
 def _calls(spark: SparkSession, args: Args) -> DataFrame | None:

@@ -78,10 +78,10 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._files.remove(self._folder)
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+    def keep(self, name: str, rows: DataFrame, folder_by: str | None = None) -> DataFrame:
         """Write `rows` and read them back, then drop the table kept under `name` before."""
         path = f"{self._folder}/{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=folder_by)
         if name in self._tables:
             self._files.remove(self._tables[name])
         self._tables[name] = path

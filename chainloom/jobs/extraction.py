@@ -7,71 +7,130 @@ Many chunks are stored per commit, so that a long backfill keeps a whole cluster
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from contextlib import contextmanager
+from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainloom.chain import ALL_BLOCKS, CHUNK_BLOCKS, INITIAL_MARK, BlockRange
-from chainloom.execution import cached, checkpointed, side_by_side
+from chainloom.execution import Scratch, checkpointed, side_by_side
+from chainloom.files import empty_table
 from chainloom.functions.sql import named, with_columns
 from chainloom.operators.ranges import chunk_start
+from chainloom.plans.inventory import row_origins, rows_per_table
 from chainloom.sources.feed import feed_rows, messages_in_range, rejected_lines
-from chainloom.sources.schemas import RAW_TABLES, RawRows, RawTable
+from chainloom.sources.schemas import BLOCKS, RAW_TABLES, RawRows, RawTable
 from chainloom.storage.lake import Lake
-from chainloom.storage.loads import with_new_ids
-from chainloom.storage.marks import Mark
+from chainloom.storage.marks import Mark, Marks
 
 MAIN_JOB = "main"
 CHUNKS_PER_COMMIT = 2_000
 
+_MESSAGE = ["line_id", "message_index"]
 
-def commit_ranges(
-    messages: DataFrame, origin: int, size: int, chunks_per_commit: int
-) -> Iterator[BlockRange]:
-    """Consecutive ranges of whole chunks, each with at most `chunks_per_commit` that hold messages.
 
-    Chunks of `size` blocks are aligned to `origin`. The last range ends at the highest block.
+@contextmanager
+def staged_commits(
+    messages: DataFrame, origin: int, span: int
+) -> Iterator[list[tuple[BlockRange, DataFrame]]]:
+    """Consecutive block ranges with their messages, of which each range has some.
+
+    The messages are parsed once, into one scratch folder per `span` blocks from `origin`, and a
+    range reads only its own. The last range ends at the highest block.
     """
-    chunks = messages.groupBy(*named(start=chunk_start("block_number", size, origin))).agg(
-        *named(highest="max(block_number)")
-    )
-    remaining = chunks.where("start IS NOT NULL")
-    while ahead := remaining.orderBy("start").take(chunks_per_commit + 1):
-        if len(ahead) <= chunks_per_commit:
-            yield BlockRange(ahead[0].start, ahead[-1].highest)
-            return
-        yield BlockRange(ahead[0].start, ahead[-1].start - 1)
-        remaining = chunks.where(f"start >= {ahead[-1].start}")
+    spanned = with_columns(messages, span=chunk_start("block_number", span, origin))
+    with Scratch(messages.sparkSession) as scratch:
+        staged = scratch.keep("messages", spanned.where("span IS NOT NULL"), folder_by="span")
+        highest = dict(staged.groupBy("span").max("block_number").collect())
+        starts = sorted(highest)
+        ends = [start - 1 for start in starts[1:]] + [max(highest.values(), default=None)]
+        yield [
+            (BlockRange(start, end), staged.where(f"span = {start}"))
+            for start, end in zip(starts, ends)
+        ]
 
 
 def store_raw(lake: Lake, messages: DataFrame, run_id: int) -> None:
-    """Replace the raw rows of the blocks that the messages carry, with ids in their order.
+    """Replace the raw rows of the blocks that the messages carry, with ids in feed order.
 
     Other blocks of the same chunk stay, so a late line doesn't wipe out its neighbours.
     """
+    with Scratch(lake.spark) as scratch:
+        offsets = scratch.keep("offsets", _id_offsets(messages))
+        first_id = lake.reserve_raw_ids(offsets.selectExpr("max(offset + ids)").first()[0])
+        placed = messages.join(offsets, _MESSAGE)
+
+        def store(table: RawTable) -> None:
+            item = "0" if table is BLOCKS else "id.item_index"
+            rows = feed_rows(placed, table, ["offset"])
+            rows = with_columns(rows, id=f"{first_id} + offset + {item}", run_id=f"{run_id}L")
+            lake.raw(table).replace_blocks(rows, messages)
+
+        side_by_side(lake.spark, store, RAW_TABLES)
+
 
-    def store(table: RawTable) -> None:
-        target = lake.raw(table)
-        rows = with_columns(feed_rows(messages, table), run_id=f"{run_id}L")
-        target.replace_blocks(with_new_ids(rows, target.read()), messages)
+def _id_offsets(messages: DataFrame) -> DataFrame:
+    """For each message an `offset` that rises in feed order and leaves room for its `ids`.
 
-    side_by_side(lake.spark, store, RAW_TABLES)
+    Only the messages' places and sizes are sorted, never their content.
+    """
+    longest = "greatest(1, array_size(transactions), array_size(traces), array_size(logs))"
+    return (
+        messages.selectExpr(*_MESSAGE, f"{longest} AS ids")
+        .orderBy(*_MESSAGE)
+        .selectExpr("*", "explode(sequence(1, ids)) AS item")
+        .selectExpr("*", "monotonically_increasing_id() AS offset")
+        .where("item = 1")
+        .drop("item")
+    )
 
 
 def extract_to_raw_files(
     lake: Lake,
     lines: DataFrame,
-    blocks: BlockRange = ALL_BLOCKS,
+    blocks: BlockRange | None = ALL_BLOCKS,
     job_name: str = MAIN_JOB,
     chunks_per_commit: int = CHUNKS_PER_COMMIT,
-) -> None:
-    """Store the feed rows of a block range, repeats included, in one folder per chunk."""
-    mark = lake.marks.get(job_name)
-    with cached(messages_in_range(lines.orderBy("line_id"), blocks)) as messages:
-        for commit in commit_ranges(messages, INITIAL_MARK + 1, CHUNK_BLOCKS, chunks_per_commit):
+    marks: Marks | None = None,
+) -> BlockRange:
+    """Store the feed rows of a block range, repeats included, in one folder per chunk.
+
+    With None for `blocks`, the range is all after the job's mark; it is returned. The mark is kept
+    in `marks`, by default the lake's.
+    """
+    marks = marks or lake.marks
+    mark = marks.get(job_name)
+    blocks = blocks or BlockRange(mark.last_block + 1)
+    span = CHUNK_BLOCKS * chunks_per_commit
+    with staged_commits(messages_in_range(lines, blocks), INITIAL_MARK + 1, span) as commits:
+        for commit, messages in commits:
             mark = mark.advanced_to(commit.last)
-            store_raw(lake, messages.where(commit.covers("block_number")), mark.run_id)
-            lake.marks.set(mark)
+            store_raw(lake, messages, mark.run_id)
+            marks.set(mark)
+    return blocks
+
+
+def catch_up_jobs(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Let every job with a mark extract all after it, at once and each into raw files of its own.
+
+    Returns per job its marks, the ranges of 500 blocks that had a message, and its stored rows.
+    """
+
+    def catch_up(job_name: str) -> DataFrame:
+        own = Lake(lake.spark, lake.path(f"jobs/job-{quote(job_name, safe='')}"))
+        blocks = extract_to_raw_files(own, lines, None, job_name, marks=lake.marks)
+        start = F.expr(chunk_start("block_number", origin=blocks.first))
+        return row_origins(own.read_raw(blocks)).select(F.lit(job_name), "table_name", start)
+
+    before = checkpointed(lake.marks.read().selectExpr("job_name", "last_block AS mark_before"))
+    stored = side_by_side(lake.spark, catch_up, [row.job_name for row in before.collect()])
+    nothing = empty_table(lake.spark, "job_name STRING, table_name STRING, range_start BIGINT")
+    counts = reduce(DataFrame.union, stored, nothing).groupBy("job_name")
+    counts = counts.agg(*named(filled_ranges="count(DISTINCT range_start)", **rows_per_table()))
+    after = lake.marks.read().selectExpr("job_name", "last_block AS mark_after")
+    return before.join(after, "job_name").join(counts, "job_name", "left").fillna(0)
 
 
 def start_landing(lake: Lake, raw: RawRows) -> None:
@@ -90,15 +149,15 @@ def land(
 
     def insert(table: RawTable) -> DataFrame:
         target = lake.landing(table)
-        rows = target.absent(load, feed_rows(messages, table, ahead_by), order)
-        rows = with_columns(rows, run_id=f"{run_id}L")
-        return target.write(load, with_new_ids(rows, target.read(without=load)))
+        ids = f"{target.next_id()} + monotonically_increasing_id()"
+        numbered = partial(with_columns, id=ids, run_id=f"{run_id}L")
+        return target.insert(load, feed_rows(messages, table, ahead_by), order, numbered)
 
     return dict(zip(RAW_TABLES, side_by_side(lake.spark, insert, RAW_TABLES)))
 
 
 def _load_name(lake: Lake, mark: Mark, blocks: BlockRange) -> str:
-    """Until `mark` is stored, a restart finds the same name and so takes the load's place."""
+    """Until `mark` is stored, a restart finds the same name and so continues the load."""
     return f"{lake.marks.stamp(mark.job_name)}-from-{blocks.first or 0}"
 
 
@@ -118,7 +177,8 @@ def extract_to_landing(
 
     Returns one row per table that accounts for every row: inserted, skipped or rejected.
     """
-    with cached(messages_in_range(lines, blocks)) as messages:
+    with Scratch(lake.spark) as scratch:
+        messages = scratch.keep("messages", messages_in_range(lines, blocks))
         inserted = land_messages(lake, messages, lake.marks.get(job_name), blocks)
         reports = (
             _account(table, feed_rows(messages, table), inserted[table], stored)
@@ -160,10 +220,10 @@ def resume_extraction(
     mark = lake.marks.get(job_name)
     origin = mark.last_block + 1
     ahead = messages_in_range(lines, BlockRange(origin))
-    with cached(with_columns(ahead, chunk=chunk_start("block_number", origin=origin))) as messages:
-        for commit in commit_ranges(messages, origin, CHUNK_BLOCKS, chunks_per_commit):
+    ahead = with_columns(ahead, chunk=chunk_start("block_number", origin=origin))
+    with staged_commits(ahead, origin, CHUNK_BLOCKS * chunks_per_commit) as commits:
+        for commit, batch in commits:
             blocks = BlockRange(mark.last_block + 1, commit.last)
-            batch = messages.where(blocks.covers("block_number"))
             mark = mark.advanced_to(blocks.last)
             land(lake, batch, _load_name(lake, mark, blocks), mark.run_id, ahead_by=["chunk"])
             lake.marks.set(mark)
@@ -172,4 +232,7 @@ def resume_extraction(
 
 def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     """Store the lines of a feed that extraction skips, so that lost blocks can be traced."""
-    return lake.replace_table("quarantine/feed_lines", rejected_lines(lines))
+    rejected = rejected_lines(lines)
+    table = lake.built_table("quarantine/feed_lines", rejected)
+    table.write(rejected)
+    return table.read()

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chainloom.execution import Scratch
 from chainloom.functions.events import has_transfer_prefix
+from chainloom.functions.sql import named
 from chainloom.functions.times import block_time, utc_day
+from chainloom.jobs.metadata import refresh_symbols
 from chainloom.operators.dedup import first_copies
-from chainloom.operators.joins import lookup, narrowed_to
+from chainloom.operators.joins import lookup
 from chainloom.plans.ledger import with_block
 from chainloom.plans.models import count_token_activity, with_parties
 from chainloom.sources.schemas import BLOCKS, LOGS
+from chainloom.storage.keys import KEY_HASH, sharing_keys, with_key_hash
 from chainloom.storage.lake import Lake
-from chainloom.storage.loads import LoadTable, unique_load
-from chainloom.storage.partitioned import DayTable, Folder
+from chainloom.storage.partitioned import DayTable, Folder, RangeTable
 from chainloom.storage.schemas import DAILY_TOKEN_ACTIVITY
 
-_BLOCK_DAYS = "id BIGINT, number BIGINT, activity_date DATE"
+_BLOCKS_PER_FOLDER = 100_000
+_BLOCK_DAYS = "id BIGINT, block_number BIGINT, activity_date DATE"
 _DATED_LOGS = (
     "id BIGINT, transaction_hash STRING, log_index BIGINT, block_number BIGINT, "
     "is_transfer BOOLEAN, token_address STRING, from_address STRING, to_address STRING, "
-    "activity_date DATE"
+    f"activity_date DATE, {KEY_HASH}"
 )
 
 
@@ -38,7 +43,7 @@ class IncrementalTokenActivity:
         folder = lake.path("incremental")
         self.mart = DayTable(lake.spark, f"{folder}/daily_token_activity", DAILY_TOKEN_ACTIVITY)
         self._logs = DayTable(lake.spark, f"{folder}/logs", _DATED_LOGS)
-        self._blocks = LoadTable(lake.spark, f"{folder}/blocks", _BLOCK_DAYS)
+        self._blocks = RangeTable(lake.spark, f"{folder}/blocks", _BLOCK_DAYS, _BLOCKS_PER_FOLDER)
 
     def update(self, blocks: DataFrame, logs: DataFrame, metadata: DataFrame) -> list[Folder]:
         """Take in a load of raw blocks and logs, and return the days that were rewritten.
@@ -46,61 +51,66 @@ class IncrementalTokenActivity:
         Loads may come in any order, or again. The mart is written before the logs, and these
         before the blocks, so a load that stops halfway finds its remaining changes next time.
         """
-        new_blocks = blocks.selectExpr(
-            "id", "number", f"{utc_day(block_time('timestamp'))} AS activity_date"
-        )
-        with Scratch(self._spark) as scratch:
-            all_blocks = first_copies(self._blocks.read().union(new_blocks), BLOCKS.key)
-            days = scratch.keep(
-                "days", all_blocks.selectExpr("number AS block_number", "activity_date")
-            )
-            winners = scratch.keep("winners", self._winners(logs, days))
-            touched = self._touched_days(winners, days, new_blocks)
-            if touched:
-                candidates = self._logs.read(touched).unionByName(winners.drop("displaced_day"))
-                current = with_block(first_copies(candidates, LOGS.key).drop("activity_date"), days)
-                current = scratch.keep("current", current)
-                transfers = lookup(current.where("is_transfer"), metadata, ["token_address"])
-                self.mart.overwrite(count_token_activity(transfers), touched)
-                self._logs.merge(current, touched)
-        self._blocks.write(unique_load("blocks"), new_blocks)
-        return touched
-
-    def _winners(self, logs: DataFrame, days: DataFrame) -> DataFrame:
-        """The load's logs that are now first copies, with the day of any copy they displace."""
-        key = LOGS.key.columns
         arrived = logs.selectExpr(
             "id",
-            *key,
+            *LOGS.key.columns,
             "block_number",
             f"{has_transfer_prefix('topics')} AS is_transfer",
             "IF(is_transfer, address, NULL) AS token_address",
             "IF(is_transfer, topics, NULL) AS topics",
         )
-        arrived = with_block(first_copies(with_parties(arrived), LOGS.key), days)
-        stored = self._logs.read().where(LOGS.key.complete)
-        stored = stored.selectExpr(*key, "id AS stored_id", "activity_date AS stored_day")
-        return (
-            lookup(arrived, narrowed_to(stored, logs, key), key)
-            .where("stored_id IS NULL OR id < stored_id")
-            .selectExpr(
-                *arrived.columns,
-                "IF(stored_id IS NULL, activity_date, stored_day) AS displaced_day",
-            )
+        with Scratch(self._spark) as scratch:
+            landed = scratch.keep("blocks", self._winning_blocks(blocks))
+            winners = scratch.keep("logs", self._winning_logs(with_parties(arrived)))
+            touched = self._touched_days(self._dated(winners, landed), landed)
+            if touched:
+                candidates = self._logs.read(touched).unionByName(winners, allowMissingColumns=True)
+                current = self._dated(candidates.drop("activity_date"), landed)
+                current = scratch.keep("current", first_copies(current, LOGS.key))
+                activity = count_token_activity(current.where("is_transfer"), metadata)
+                self.mart.overwrite(activity, touched)
+                self._logs.merge(with_key_hash(current, LOGS.key), touched)
+            self._blocks.replace_blocks(landed, landed)
+        refresh_symbols(self.mart, metadata)
+        return touched
+
+    def _stored_blocks(self, rows: DataFrame) -> DataFrame:
+        """The stored blocks in the folders that the block numbers of `rows` fall into."""
+        return self._blocks.read(self._blocks.folders_of(rows))
+
+    def _winning_blocks(self, blocks: DataFrame) -> DataFrame:
+        """The load's blocks that are now first copies, with the day that their number had."""
+        arrived = first_copies(blocks, BLOCKS.key).selectExpr(
+            "id", "number AS block_number", f"{utc_day(block_time('timestamp'))} AS activity_date"
         )
+        stored = self._stored_blocks(blocks.withColumnRenamed("number", "block_number"))
+        return _displacing(arrived, stored, ["block_number"])
+
+    def _winning_logs(self, logs: DataFrame) -> DataFrame:
+        """The load's logs that are now first copies, with the day of any copy they displace."""
+        stored = sharing_keys(self._logs.read(), logs, LOGS.key).where(LOGS.key.complete)
+        return _displacing(first_copies(logs, LOGS.key), stored, LOGS.key.columns)
+
+    def _dated(self, logs: DataFrame, landed: DataFrame) -> DataFrame:
+        blocks = self._stored_blocks(logs).unionByName(landed.drop("stored_id", "stored_day"))
+        days = blocks.groupBy("block_number").agg(*named(activity_date="min_by(activity_date, id)"))
+        return with_block(logs, days)
 
-    def _touched_days(
-        self, winners: DataFrame, days: DataFrame, new_blocks: DataFrame
-    ) -> list[Folder]:
+    def _touched_days(self, winners: DataFrame, landed: DataFrame) -> list[Folder]:
         """The days that gain or lose a log, be it a new one or one whose block has just landed."""
-        numbers = new_blocks.selectExpr("number AS block_number").distinct()
-        landed = days.join(numbers, "block_number").withColumnRenamed("activity_date", "new_day")
-        stored = narrowed_to(self._logs.read(), numbers, ["block_number"])
+        moved = landed.where("NOT activity_date <=> stored_day")
+        left = self._logs.folders_of(moved.selectExpr("stored_day AS activity_date"))
+        with_logs = self._logs.read(left).select("block_number").distinct()
+        displaced_day = "IF(stored_id IS NULL, activity_date, stored_day)"
         moves = (
-            lookup(stored, landed, ["block_number"], "inner")
-            .where("NOT activity_date <=> new_day")
-            .selectExpr("array(activity_date, new_day) AS days")
-            .union(winners.selectExpr("array(activity_date, displaced_day)"))
+            moved.join(with_logs, "block_number")
+            .selectExpr("array(activity_date, stored_day) AS days")
+            .union(winners.selectExpr(f"array(activity_date, {displaced_day})"))
         )
         touched = moves.selectExpr("explode(CAST(days AS ARRAY<STRING>))").distinct()
         return [row[0] for row in touched.collect()]
+
+
+def _displacing(arrived: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    earlier = stored.selectExpr(*key, "id AS stored_id", "activity_date AS stored_day")
+    return lookup(arrived, earlier, key).where("stored_id IS NULL OR id < stored_id")

@@ -6,10 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from chainloom.execution import side_by_side
 from chainloom.functions.sql import digest, named
 from chainloom.operators.joins import lookup
 from chainloom.operators.ordering import with_running_total
-from chainloom.sources.schemas import RawTable
+from chainloom.plans.inventory import row_origins
+from chainloom.sources.schemas import RawRows, RawTable
 from chainloom.storage.lake import Lake
 from chainloom.storage.partitioned import RangeTable
 
@@ -23,7 +25,6 @@ def insert_runs(lake: Lake, table: RawTable, rows: DataFrame, load: str) -> Data
     stored row, and the table's total after the run.
     """
     target = lake.landing(table)
-    rows_before = target.read(without=load).count()
     inserted = target.insert(load, rows, "struct(run_id, id)").groupBy("run_id").count()
 
     key, content = table.key.columns, digest(table.columns)
@@ -41,10 +42,24 @@ def insert_runs(lake: Lake, table: RawTable, rows: DataFrame, load: str) -> Data
         "rows_inserted",
         "rows_offered - rows_inserted AS rows_skipped",
         "rows_conflicting",
-        f"{rows_before} + running_total AS rows_after",
+        f"{target.read().count()} - group_total + running_total AS rows_after",
     )
 
 
+def land_in_loads(lake: Lake, raw: RawRows, loads: int) -> None:
+    """Offer raw rows to the landing tables in `loads` loads of whole runs, or one per run."""
+    runs = with_running_total(row_origins(raw).select("run_id").distinct(), [], ["run_id"], "1")
+    spans = runs.groupBy(*named(load=f"(running_total - 1) * {loads} DIV group_total"))
+    spans = sorted(spans.agg(*named(low="min(run_id)", high="max(run_id)")).collect())
+
+    def land(table: RawTable) -> None:
+        for _, low, high in spans:
+            rows = raw[table].where(f"run_id BETWEEN {low} AND {high}")
+            lake.landing(table).insert(f"runs-{low}-to-{high}", rows)
+
+    side_by_side(lake.spark, land, raw)
+
+
 def replace_run_ranges(table: RangeTable, rows: DataFrame, runs: DataFrame) -> int:
     """Let each run that has rows replace its block range; returns the table's new total."""
     table.replace_runs(rows, runs.join(rows.select("run_id").distinct(), "run_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from chainloom.chain import ALL_BLOCKS, BlockRange
 from chainloom.execution import checkpointed
+from chainloom.files import Files
 from chainloom.operators.joins import lookup
 from chainloom.plans.tokens import (
     decode_token_metadata,
@@ -18,6 +19,7 @@ from chainloom.plans.tokens import (
 from chainloom.plans.transfers import enrich_transfers
 from chainloom.storage.lake import Lake
 from chainloom.storage.loads import unique_load
+from chainloom.storage.partitioned import DayTable, RangeTable
 
 log = logging.getLogger(__name__)
 
@@ -77,13 +79,60 @@ def backfill_late_metadata(lake: Lake, calls: DataFrame, known: DataFrame) -> Da
 
     Only folders that hold such a transfer are rewritten. Returns the repaired rows as stored.
     """
-    table = lake.enriched_transfers
     fetched = checkpointed(unknown_tokens(decode_token_metadata(calls), known))
-    tokens = fetched.select("token_address")
-    stale = lookup(table.read(), tokens, ["token_address"], "left_semi")
+    _enrich_again(lake.enriched_transfers, fetched)
+    return lookup(lake.enriched_transfers.read(), fetched, ["token_address"], "left_semi")
+
+
+def _enrich_again(table: RangeTable, fetched: DataFrame, only: str = "true") -> None:
+    tokens = fetched.selectExpr("token_address", "true AS _eligible")
+
+    def of_tokens(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows.selectExpr("*", f"{only} AS _eligible"), tokens, tokens.columns, how)
+
+    stale = of_tokens(table.read(), "left_semi")
     bare = stale.drop(*fetched.drop("token_address").columns, "transfer_value_normalized")
-    table.merge(
-        enrich_transfers(bare, fetched),
-        keep=lambda stored: lookup(stored, tokens, ["token_address"], "left_anti"),
-    )
-    return lookup(table.read(), tokens, ["token_address"], "left_semi")
+    table.merge(enrich_transfers(bare, fetched), keep=lambda stored: of_tokens(stored, "left_anti"))
+
+
+def queue_tokens(lake: Lake, transfers: DataFrame, known: DataFrame) -> None:
+    """Add the tokens of decoded raw `transfers` that aren't `known` to the lake's queue."""
+    unknown = unknown_tokens(transfers.where("token_address != ''"), known)
+    sightings = unknown.selectExpr("*", "bigint(NULL) AS line_id", "'raw/logs' AS source")
+    lake.token_queue.insert(unique_load("transfers"), sightings)
+
+
+def apply_queued_tokens(lake: Lake, calls: DataFrame) -> DataFrame:
+    """Carry the queued tokens that have answered by now into all that users read; returns them.
+
+    The stored transfers and the token table come first and the token file last, so a restart
+    finds the same tokens. A negative value stays without metadata, as it would fail its check.
+    """
+    known = lake.token_file.read()
+    waiting = unknown_tokens(lake.token_queue.read(), known)
+    fetched = checkpointed(decode_token_metadata(calls, waiting))
+    if not fetched.isEmpty():
+        for table in (lake.enriched_transfers, lake.unified_transfers):
+            if table.folders():
+                _enrich_again(table, fetched)
+        _enrich_again(lake.fact_transfers, fetched, only="(value < 0) IS NOT TRUE")
+        lake.token_table.insert(unique_load("queued"), fetched, "token_address")
+        lake.token_file.write(known.unionByName(fetched))
+    return fetched
+
+
+def refresh_symbols(mart: DayTable, metadata: DataFrame) -> None:
+    """Rewrite the days of a token mart on which a token's symbol isn't that of `metadata`.
+
+    A marker notes which metadata the mart was last checked against, to spare most loads the scan.
+    """
+    state = metadata.selectExpr("hex(coalesce(bit_xor(xxhash64(token_address, symbol)), 0))")
+    files, marker = Files(mart.spark, mart.path), f"{mart.path}/_symbols/{state.first()[0]}"
+    if files.exists(marker):
+        return
+    symbols = metadata.selectExpr("token_address", "symbol AS current")
+    stale = lookup(mart.read(), symbols, ["token_address"]).where("NOT symbol <=> current")
+    if days := mart.folders_of(stale):
+        rows = lookup(mart.read(days).drop("symbol"), symbols, ["token_address"])
+        mart.merge(rows.withColumnRenamed("current", "symbol"))
+    files.touch(marker)

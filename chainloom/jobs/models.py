@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainloom.execution import in_background
 from chainloom.plans.models import MODELS
 from chainloom.storage.lake import FACTS, Lake
+from chainloom.storage.snapshots import SnapshotTable
 
 Source = Callable[[str], DataFrame]
 
@@ -22,22 +23,30 @@ def build_models(
     """Build all models, or the selected ones, after what they read, and return them by name.
 
     Each becomes a temporary view, as do the staging views above it. A table is also stored below
-    `facts/`, replacing its last build, and later models read what was stored. Tables that aren't
-    selected are inlined.
+    `facts/`, and later models read what was stored. Tables that aren't selected are inlined.
+    Readers get the last good build of every table until all the new ones are complete.
 
     `source` resolves the names of sources, by default to the lake's landing tables.
     """
     selected = select or [name for name in MODELS if MODELS[name].materialized != "inline"]
+    staged: list[SnapshotTable] = []
+    views: dict[str, DataFrame] = {}
 
     def materialize(name: str, rows: DataFrame) -> DataFrame:
         model = MODELS[name]
         if name in selected and model.materialized == "table":
-            rows = lake.replace_table(f"{FACTS}/{model.table}", rows)
+            staged.append(table := lake.built_table(f"{FACTS}/{model.table}", rows))
+            rows = table.stage(rows)
         if name in selected or model.materialized == "view":
-            rows.createOrReplaceTempView(name)
+            views[name] = rows
         return rows
 
-    return _in_dependency_order(lake.spark, selected, source or lake.landed, materialize)
+    built = _in_dependency_order(lake.spark, selected, source or lake.landed, materialize)
+    for table in staged:
+        table.publish()
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return built
 
 
 def define_models(lake: Lake) -> dict[str, DataFrame]:

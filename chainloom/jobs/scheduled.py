@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from chainloom.chain import SCHEDULED_RUN_BLOCKS, BlockRange
-from chainloom.execution import cached
-from chainloom.jobs.extraction import MAIN_JOB, commit_ranges, land_messages, store_raw
-from chainloom.jobs.metadata import load_token_table, refresh_token_file
+from chainloom.execution import Scratch
+from chainloom.jobs.extraction import MAIN_JOB, land_messages, staged_commits, store_raw
+from chainloom.jobs.metadata import apply_queued_tokens, load_token_table, queue_tokens
 from chainloom.jobs.models import build_models
-from chainloom.jobs.stages import assign_runs, run_stages
+from chainloom.jobs.run_ledger import run_with_ledger
+from chainloom.jobs.stages import assign_runs
 from chainloom.operators.ranges import chunk_start
 from chainloom.plans.cleaning import decode_transfer_logs
 from chainloom.sources.feed import messages_in_range
@@ -28,31 +30,35 @@ def scheduled_range_load(
     job_name: str = MAIN_JOB,
     run_blocks: int = SCHEDULED_RUN_BLOCKS,
     runs_per_commit: int = RUNS_PER_COMMIT,
-) -> None:
+) -> dict[str, int]:
     """Extract, enrich, validate and load the blocks after the mark, in runs of `run_blocks`.
 
     A run's id is its first block. The mark moves last, so a stop repeats ranges and skips none.
-    A range that fails its checks stays in the raw files and the run reports, for `run_range`.
-    Without `calls`, no metadata is added.
+    A range that fails its checks stays in the raw files and the ledger, for `run_range`, and the
+    failing rows of each check are returned. A token without an answer in `calls` is queued, and
+    its stored facts are completed by the first later call that has one.
     """
-    mark = lake.marks.get(job_name)
+    if calls is not None:
+        apply_queued_tokens(lake, calls)
+    mark, failures = lake.marks.get(job_name), Counter()
     origin = mark.last_block + 1
     run_of_block = partial(chunk_start, size=run_blocks, origin=origin)
-    with cached(messages_in_range(lines.orderBy("line_id"), BlockRange(origin))) as messages:
-        for blocks in commit_ranges(messages, origin, run_blocks, runs_per_commit):
+    ahead = messages_in_range(lines, BlockRange(origin))
+    with staged_commits(ahead, origin, run_blocks * runs_per_commit) as commits:
+        for blocks, messages in commits:
             mark = mark.advanced_to(blocks.last)
-            store_raw(lake, messages.where(blocks.covers("block_number")), mark.run_id)
+            store_raw(lake, messages, mark.run_id)
             raw = assign_runs(lake.read_raw(blocks), run_of_block)
-            if calls is not None:
-                refresh_token_file(lake, calls, decode_transfer_logs(raw[LOGS]))
             runs = raw[BLOCKS].selectExpr(
                 "run_id",
                 "run_id AS first_block",
                 f"least(run_id + {run_blocks - 1}, {blocks.last}) AS last_block",
                 "true AS complete",
             )
-            run_stages(lake, raw, runs.distinct(), lake.token_file.read())
+            failures.update(run_with_ledger(lake, raw, runs.distinct(), calls).failures)
+            queue_tokens(lake, decode_transfer_logs(raw[LOGS]), lake.token_file.read())
             lake.marks.set(mark)
+    return dict(failures)
 
 
 def scheduled_model_refresh(
@@ -61,7 +67,8 @@ def scheduled_model_refresh(
     """Land the blocks after the mark, add missing tokens, then rebuild and return all models."""
     mark = lake.marks.get(job_name)
     blocks = BlockRange(mark.last_block + 1)
-    with cached(messages_in_range(lines, blocks)) as messages:
+    with Scratch(lake.spark) as scratch:
+        messages = scratch.keep("messages", messages_in_range(lines, blocks))
         land_messages(lake, messages, mark, blocks)
     if calls is not None:
         load_token_table(lake, calls, lake.landing(LOGS).read())

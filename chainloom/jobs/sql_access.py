@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 from chainloom.files import Files
 from chainloom.functions.catalog import register_sql_functions
-from chainloom.functions.sql import text_literal
+from chainloom.functions.sql import quoted
 from chainloom.jobs.models import define_models
 from chainloom.plans.models import MODELS
 from chainloom.sources.schemas import RAW_TABLES
@@ -12,29 +14,30 @@ from chainloom.storage.lake import FACTS, Lake
 
 
 def expose_to_sql(lake: Lake) -> None:
-    """Declare the staging views, the SQL functions and the stored tables, unless they exist.
+    """Declare the staging views, the SQL functions and the stored tables as they are now.
 
-    The folder `facts/tokens` becomes the external table `facts.tokens`, and likewise for
-    `landing` and `warehouse`. A table that no job has written yet is empty.
+    The folder `facts/tokens` becomes `facts.tokens`, and likewise for `landing` and `warehouse`.
+    Unfinished loads and builds are no part of them, and a table that no job has written is empty.
     """
-    stored = [lake.token_table, lake.dim_transactions, lake.fact_transfers]
-    for table in [*map(lake.landing, RAW_TABLES), *stored]:
-        _declare(lake, table.path, table.schema)
+    stored = [*map(lake.landing, RAW_TABLES), lake.token_table]
+    stored += [lake.dim_transactions, lake.fact_transfers]
     for name, rows in define_models(lake).items():
         if MODELS[name].materialized == "view":
             rows.createOrReplaceTempView(name)
         elif MODELS[name].materialized == "table":
-            _declare(lake, lake.path(f"{FACTS}/{MODELS[name].table}"), rows.schema.toDDL())
+            stored.append(lake.built_table(f"{FACTS}/{MODELS[name].table}", rows))
+    for table in stored:
+        _declare(lake, table.path, table.schema, table.current_paths())
     register_sql_functions(lake.spark)
 
 
-def _declare(lake: Lake, path: str, schema: str) -> None:
+def _declare(lake: Lake, path: str, schema: str, folders: list[str]) -> None:
     *_, database, name = path.split("/")
-    files = Files(lake.spark, path)
-    files.make_folder(path)
+    rows = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))"
+    if folders:
+        listed = ",".join(folder.removeprefix(f"{path}/") for folder in folders)
+        pattern = f"{Files(lake.spark, path).qualified(path)}/{{{listed}}}"
+        columns = ", ".join(StructType.fromDDL(schema).names)
+        rows = f"SELECT {columns} FROM parquet.{quoted(pattern)}"
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    lake.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {database}.{name} ({schema}) USING parquet "
-        f"OPTIONS (recursiveFileLookup true) LOCATION {text_literal(files.qualified(path))}"
-    )
-    lake.spark.catalog.refreshTable(f"{database}.{name}")
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")

@@ -110,7 +110,7 @@ def assign_runs(raw: RawRows, run_of_block: Callable[[str], str]) -> RawRows:
     }
 
 
-def _as_one_run(lake: Lake, blocks: BlockRange) -> tuple[RawRows, DataFrame]:
+def as_one_run(lake: Lake, blocks: BlockRange) -> tuple[RawRows, DataFrame]:
     """The stored raw rows of a range as one run, named after its first block, and that run."""
     if not blocks.is_closed:
         raise ValueError("a run needs both a start and an end block")
@@ -128,12 +128,12 @@ def _required(table: RangeTable, blocks: BlockRange) -> DataFrame:
 
 def run_range(lake: Lake, blocks: BlockRange) -> WarehouseLoad:
     """All stages for one range of the lake's raw files."""
-    return run_stages(lake, *_as_one_run(lake, blocks), lake.token_file.read(required=True))
+    return run_stages(lake, *as_one_run(lake, blocks), lake.token_file.read(required=True))
 
 
 def clean_range(lake: Lake, blocks: BlockRange) -> DataFrame:
     """The first stage for one range of the lake's raw files."""
-    raw, _ = _as_one_run(lake, blocks)
+    raw, _ = as_one_run(lake, blocks)
     return clean_stage(lake, raw, blocks)
 
 
@@ -150,7 +150,7 @@ def unify_range(lake: Lake, blocks: BlockRange) -> int:
 
 def materialize_range(lake: Lake, blocks: BlockRange) -> WarehouseLoad:
     """The last stage for one range that has been unified."""
-    raw, run = _as_one_run(lake, blocks)
+    raw, run = as_one_run(lake, blocks)
     transactions, unified = (
         with_columns(_required(table, blocks), run_id=f"{blocks.first}L")
         for table in (lake.cleaned("transactions"), lake.unified_transfers)

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from chainloom.execution import Scratch, side_by_side
+from chainloom.execution import checkpointed, in_background, side_by_side
 from chainloom.functions.sql import named
 from chainloom.plans.transfers import dim_transactions, fact_transfers
 from chainloom.quality.checks import FACT_CHECKS, ValidationError, count_failures
@@ -23,11 +23,15 @@ BY_RUN = ("run_id",)
 
 @dataclass(frozen=True)
 class WarehouseLoad:
-    """One report row per run, the failing rows per failed check, and each table's new total."""
+    """One report row per run, the failing rows per failed check, and each table's new total.
+
+    `tallies` has the facts of each run and block as checked_rows.
+    """
 
     report: DataFrame
     failures: dict[str, int]
     total_rows: dict[str, int]
+    tallies: DataFrame
 
     def require_valid(self) -> None:
         """Raise if a run was held back by its checks."""
@@ -52,47 +56,54 @@ def load_warehouse(
     `runs` has run_id, first_block, last_block and `complete`; an incomplete run is skipped. The
     raw `blocks`, clean `transactions` and unified `transfers` carry their run_id. A failed or
     skipped run changes neither table and doesn't hold up the others. The report is also stored.
+
+    The checks read only the columns that they need. Rows are built only for the runs that pass.
     """
-    tables = {"dim_transactions": lake.dim_transactions, "fact_transfers": lake.fact_transfers}
-    plans = {
-        "dim_transactions": dim_transactions(transactions, blocks, BY_RUN),
-        "fact_transfers": fact_transfers(transfers, blocks, BY_RUN),
+    tallies = checkpointed(_tallies(transactions, transfers))
+    report = lake.run_reports.write(unique_load("runs"), _run_outcomes(runs, tallies))
+    passed = report.where("status = 'loaded'")
+    loads = {
+        "dim_transactions": (lake.dim_transactions, dim_transactions, transactions),
+        "fact_transfers": (lake.fact_transfers, fact_transfers, transfers),
     }
-    with Scratch(lake.spark) as scratch:
-        kept = side_by_side(lake.spark, lambda name: scratch.keep(name, plans[name]), plans)
-        rows = dict(zip(plans, kept))
-        report = lake.run_reports.write(unique_load("runs"), _run_outcomes(runs, *kept))
-        passed = report.where("status = 'loaded'")
 
-        def load(name: str) -> int:
-            tables[name].replace_runs(rows[name], passed)
-            return tables[name].read().count()
+    def load(name: str) -> int:
+        table, with_block_time, rows = loads[name]
+        table.replace_runs(with_block_time(rows, blocks, BY_RUN), passed, tallies)
+        return table.read().count()
 
-        total_rows = dict(zip(tables, side_by_side(lake.spark, load, tables)))
+    with in_background(lake.spark) as submit:
+        failures = submit(_log_outcome, report)
+        total_rows = dict(zip(loads, side_by_side(lake.spark, load, loads)))
     log.info("The warehouse now holds %s rows", total_rows)
-    return WarehouseLoad(report, _log_outcome(report), total_rows)
+    return WarehouseLoad(report, failures.result(), total_rows, tallies)
+
+
+def _tallies(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per run and block, a row that counts and checks its facts and one for its transactions."""
+    per_block = [*BY_RUN, "block_number"]
+    counted = transactions.groupBy(*per_block).agg(*named(transactions="count(*)"))
+    checked = count_failures(transfers, FACT_CHECKS, per_block)
+    return checked.unionByName(counted, allowMissingColumns=True)
 
 
-def _run_outcomes(runs: DataFrame, transactions: DataFrame, facts: DataFrame) -> DataFrame:
+def _run_outcomes(runs: DataFrame, tallies: DataFrame) -> DataFrame:
     counters = [check.counter for check in FACT_CHECKS]
+    sums = {name: f"sum({name})" for name in ("checked_rows", "transactions", *counters)}
     status = f"""CASE
         WHEN NOT complete THEN 'skipped'
         WHEN {" + ".join(counters)} > 0 THEN 'failed'
         ELSE 'loaded'
     END"""
-    return (
-        runs.join(count_failures(facts, FACT_CHECKS, BY_RUN), "run_id", "left")
-        .join(transactions.groupBy("run_id").count(), "run_id", "left")
-        .selectExpr(
-            "run_id",
-            "first_block",
-            "last_block",
-            f"{status} AS status",
-            *(f"IF(complete, coalesce({counter}, 0), 0) AS {counter}" for counter in counters),
-            "IF(status = 'loaded', coalesce(checked_rows, 0), 0) AS fact_rows",
-            "IF(status = 'loaded', coalesce(count, 0), 0) AS transaction_rows",
-            "current_timestamp() AS checked_at",
-        )
+    return runs.join(tallies.groupBy("run_id").agg(*named(**sums)), "run_id", "left").selectExpr(
+        "run_id",
+        "first_block",
+        "last_block",
+        f"{status} AS status",
+        *(f"IF(complete, coalesce({counter}, 0), 0) AS {counter}" for counter in counters),
+        "IF(status = 'loaded', coalesce(checked_rows, 0), 0) AS fact_rows",
+        "IF(status = 'loaded', coalesce(transactions, 0), 0) AS transaction_rows",
+        "current_timestamp() AS checked_at",
     )
 
 

@@ -11,6 +11,7 @@ from chainloom.operators.ordering import with_running_total
 
 _CHUNKS_PER_SPAN = 100_000
 _GRID_STEP_BITS = 8
+_GRIDS = f"explode(sequence(0, 63, {_GRID_STEP_BITS})) AS grid"
 
 
 def chunk_start(block: str, size: int = CHUNK_BLOCKS, origin: int = INITIAL_MARK + 1) -> str:
@@ -76,11 +77,30 @@ def last_covering_run(blocks: DataFrame, runs: DataFrame) -> DataFrame:
     blocks. On each grid a range claims the cells that it fills at its two ends; the next grid
     covers its middle. Each cell keeps its last run, so overlapping ranges multiply no rows.
     """
-    grids = f"explode(sequence(0, 63, {_GRID_STEP_BITS})) AS grid"
+    cells = _claimed_cells(runs).groupBy("grid", "cell").agg(*named(run_id="max(run_id)"))
+    return (
+        _in_cells(blocks.select("block_number").distinct(), cells)
+        .groupBy("block_number")
+        .agg(*named(covering_run="max(run_id)"))
+    )
+
+
+def next_covering_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Distinct rows with `covering_run`: the first run above `after_run`, or the very first if
+    that is null, whose range holds their block_number. Rows without such a run are left out."""
+    return (
+        _in_cells(rows, _claimed_cells(runs))
+        .where("after_run IS NULL OR run_id > after_run")
+        .groupBy(*rows.columns)
+        .agg(*named(covering_run="min(run_id)"))
+    )
+
+
+def _claimed_cells(runs: DataFrame) -> DataFrame:
     in_cell, reach = "((1L << grid) - 1)", f"least(high - low, {2**_GRID_STEP_BITS - 1})"
     both_ends = f"array_union(sequence(low, low + {reach}), sequence(high - {reach}, high))"
-    cells = (
-        runs.selectExpr("*", grids)
+    return (
+        runs.selectExpr("*", _GRIDS)
         .selectExpr(
             "run_id",
             "grid",
@@ -89,18 +109,10 @@ def last_covering_run(blocks: DataFrame, runs: DataFrame) -> DataFrame:
         )
         .where("low <= high")
         .selectExpr("run_id", "grid", f"explode({both_ends}) AS cell")
-        .groupBy("grid", "cell")
-        .agg(*named(run_id="max(run_id)"))
-    )
-    probes = (
-        blocks.select("block_number")
-        .distinct()
-        .selectExpr("*", grids)
-        .selectExpr("*", "block_number >> grid AS cell")
     )
+
+
+def _in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    probes = rows.selectExpr("*", _GRIDS).selectExpr("*", "block_number >> grid AS cell")
     # Spark's size estimates ignore what `explode` adds, so they mustn't lead to a broadcast.
-    return (
-        lookup(probes, cells.hint("merge"), ["grid", "cell"], "inner")
-        .groupBy("block_number")
-        .agg(*named(covering_run="max(run_id)"))
-    )
+    return lookup(probes, cells.hint("merge"), ["grid", "cell"], "inner")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from chainloom.chain import CHUNK_BLOCKS
 from chainloom.functions.sql import named
 from chainloom.operators.ranges import chunk_start
-from chainloom.sources.schemas import RawRows
+from chainloom.sources.schemas import RAW_TABLES, RawRows
 
 
 def row_origins(raw: RawRows) -> DataFrame:
@@ -37,10 +37,14 @@ def chunk_inventory(raw: RawRows) -> DataFrame:
     )
 
 
-def row_counts(raw: RawRows, **groups: str) -> DataFrame:
-    """The rows of each table side by side, grouped by SQL expressions over block_number."""
-    counts = {
+def rows_per_table() -> dict[str, str]:
+    """Aggregates over `row_origins` that count each table's rows."""
+    return {
         f"{table.name.removesuffix('s')}_rows": f"count_if(table_name = '{table.name}')"
-        for table in raw
+        for table in RAW_TABLES
     }
-    return row_origins(raw).groupBy(*named(**groups)).agg(*named(**counts))
+
+
+def row_counts(raw: RawRows, **groups: str) -> DataFrame:
+    """The rows of each table side by side, grouped by SQL expressions over block_number."""
+    return row_origins(raw).groupBy(*named(**groups)).agg(*named(**rows_per_table()))

@@ -2,6 +2,7 @@
 
 A model is a function whose parameters are named after the sources and models that it reads.
 The sources are blocks, transactions, traces, logs and token_metadata, each without repeated keys.
+The source transfer_logs is the logs that open with the Transfer signature.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from chainloom.functions.events import address_at_end, has_transfer_prefix, topic_list
+from chainloom.functions.events import address_at_end, topic_list
 from chainloom.functions.quantities import to_decimal, to_long
 from chainloom.functions.sql import named
 from chainloom.functions.times import block_time, utc_day
@@ -38,6 +39,7 @@ class Model:
     define: Definition
     materialized: Materialization
     table: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def inputs(self) -> list[str]:
@@ -48,12 +50,12 @@ MODELS: dict[str, Model] = {}
 
 
 def model(
-    materialized: Materialization, table: str | None = None
+    materialized: Materialization, table: str | None = None, key: tuple[str, ...] = ()
 ) -> Callable[[Definition], Definition]:
-    """Register a function as the model of its name; `table` is the name it is stored under."""
+    """Register a function as the model of its name; a stored one has a `table` and a `key`."""
 
     def register(define: Definition) -> Definition:
-        MODELS[define.__name__] = Model(define, materialized, table)
+        MODELS[define.__name__] = Model(define, materialized, table, key)
         return define
 
     return register
@@ -133,31 +135,34 @@ def int_native_transfers(stg_traces: DataFrame) -> DataFrame:
 
 
 @model("inline")
-def int_token_transfers(stg_logs: DataFrame, stg_token_metadata: DataFrame) -> DataFrame:
+def int_transfer_logs(transfer_logs: DataFrame) -> DataFrame:
     """The logs that open with the Transfer signature, with case and raw amount as landed."""
-    transfers = with_parties(stg_logs.where(has_transfer_prefix("topics")))
-    transfers = transfers.withColumnRenamed("contract_address", "token_address")
-    return lookup(transfers, stg_token_metadata, ["token_address"]).selectExpr(
+    return with_parties(stg_logs(transfer_logs)).selectExpr(
         "log_id",
         "transaction_hash",
         "block_number",
         "log_index",
-        "token_address",
+        "contract_address AS token_address",
         "from_address",
         "to_address",
         "data AS raw_amount",
-        "symbol",
-        "decimals",
     )
 
 
-@model("table", "tokens")
+@model("inline")
+def int_token_transfers(int_transfer_logs: DataFrame, stg_token_metadata: DataFrame) -> DataFrame:
+    """Transfer logs with their token's symbol and decimals."""
+    joined = lookup(int_transfer_logs, stg_token_metadata, ["token_address"])
+    return joined.selectExpr(*int_transfer_logs.columns, "symbol", "decimals")
+
+
+@model("table", "tokens", key=("token_address",))
 def dim_tokens(stg_token_metadata: DataFrame) -> DataFrame:
     """Every known token, transferred or not."""
     return stg_token_metadata
 
 
-@model("table", "native_transfers")
+@model("table", "native_transfers", key=("trace_id",))
 def fct_native_transfers(int_native_transfers: DataFrame, stg_blocks: DataFrame) -> DataFrame:
     """Coin-carrying traces with their block time."""
     return lookup(int_native_transfers, stg_blocks, ["block_number"]).selectExpr(
@@ -171,10 +176,16 @@ def fct_native_transfers(int_native_transfers: DataFrame, stg_blocks: DataFrame)
     )
 
 
-@model("table", "token_transfers")
-def fct_token_transfers(int_token_transfers: DataFrame, stg_blocks: DataFrame) -> DataFrame:
-    """Transfer logs with their block time."""
-    return lookup(int_token_transfers, stg_blocks, ["block_number"]).selectExpr(
+@model("table", "token_transfers", key=("log_id",))
+def fct_token_transfers(
+    int_transfer_logs: DataFrame, stg_blocks: DataFrame, stg_token_metadata: DataFrame
+) -> DataFrame:
+    """Transfer logs with their block time and token metadata.
+
+    The metadata is joined last, so that Spark drops that join for a mart that inlines this model.
+    """
+    timed = lookup(int_transfer_logs, stg_blocks, ["block_number"])
+    return int_token_transfers(timed, stg_token_metadata).selectExpr(
         "log_id",
         "transaction_hash",
         "block_number",
@@ -188,7 +199,7 @@ def fct_token_transfers(int_token_transfers: DataFrame, stg_blocks: DataFrame) -
     )
 
 
-@model("table", "daily_network_activity")
+@model("table", "daily_network_activity", key=("activity_date",))
 def mart_daily_network_activity(stg_blocks: DataFrame, stg_transactions: DataFrame) -> DataFrame:
     """Per day with a block: blocks, transactions, distinct senders and the gas they offered.
 
@@ -210,16 +221,22 @@ def mart_daily_network_activity(stg_blocks: DataFrame, stg_transactions: DataFra
     )
 
 
-@model("table", "daily_token_activity")
-def mart_daily_token_activity(fct_token_transfers: DataFrame) -> DataFrame:
+@model("table", "daily_token_activity", key=("activity_date", "token_address"))
+def mart_daily_token_activity(
+    fct_token_transfers: DataFrame, stg_token_metadata: DataFrame
+) -> DataFrame:
     """Per day and token: the distinct transactions, senders and receivers of its transfers."""
-    return count_token_activity(fct_token_transfers.selectExpr("*", ACTIVITY_DATE))
+    dated = fct_token_transfers.selectExpr("*", ACTIVITY_DATE)
+    return count_token_activity(dated, stg_token_metadata)
 
 
-def count_token_activity(transfers: DataFrame) -> DataFrame:
+def count_token_activity(transfers: DataFrame, metadata: DataFrame) -> DataFrame:
     """The token mart's rows. Spark shuffles by counted value first, which splits a busy token."""
     counts = {name: f"count(DISTINCT {column})" for name, column in TOKEN_ACTIVITY_COUNTS.items()}
-    return transfers.groupBy("activity_date", "token_address", "symbol").agg(*named(**counts))
+    activity = transfers.groupBy("activity_date", "token_address").agg(*named(**counts))
+    return lookup(activity, metadata, ["token_address"]).selectExpr(
+        "activity_date", "token_address", "symbol", *counts
+    )
 
 
 def with_parties(logs: DataFrame) -> DataFrame:

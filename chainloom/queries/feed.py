@@ -59,19 +59,27 @@ def flatten_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flatten(spark, data_dir, LOGS)
 
 
-def _feed_files(lake: Lake, inputs: Inputs) -> DataFrame:
+def _feed_files(lake: Lake, inputs: Inputs, in_order: bool = True) -> DataFrame:
     """The stored feed's lines, read from newline-delimited JSON files as the feed delivers them."""
-    write_feed_files(inputs.table("block_feed"), lake.path("inbox/feed"))
+    write_feed_files(inputs.table("block_feed"), lake.path("inbox/feed"), in_order)
     return read_feed_files(lake.spark, lake.path("inbox/feed"))
 
 
 def extract_to_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed as four raw tables by chunk, and list what each chunk holds."""
     lake = Lake.fresh(spark)
-    extraction.extract_to_raw_files(lake, _feed_files(lake, Inputs(spark, data_dir)))
+    lines = _feed_files(lake, Inputs(spark, data_dir), in_order=False)
+    extraction.extract_to_raw_files(lake, lines)
     return chunk_inventory(lake.read_raw())
 
 
+def catch_up_extraction_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all jobs at once, each from its own mark to the feed's head, and count their rows."""
+    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    lake.marks.record_runs(inputs.table("extract_runs"))
+    return extraction.catch_up_jobs(lake, inputs.table("block_feed"))
+
+
 def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the feed to landing tables that hold the raw tables, and account for its rows."""
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.chain import SCHEDULED_RUN_BLOCKS, BlockRange
-from chainloom.jobs.loading import insert_runs, replace_run_ranges
+from chainloom.execution import Scratch, side_by_side
+from chainloom.jobs.compaction import compact_landing
+from chainloom.jobs.loading import insert_runs, land_in_loads, replace_run_ranges
 from chainloom.jobs.warehouse import BY_RUN
 from chainloom.operators.ranges import gaps, split_into_chunks
 from chainloom.plans.cleaning import clean_transactions
 from chainloom.sources.inputs import Inputs
-from chainloom.sources.schemas import BLOCKS, LOGS, TRACES, TRANSACTIONS
+from chainloom.sources.schemas import BLOCKS, LOGS, RAW_TABLES, TRACES, TRANSACTIONS
 from chainloom.storage.lake import Lake
 
 
@@ -28,6 +30,16 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_runs(Lake.fresh(spark), TRACES, traces, load="initial")
 
 
+def compact_landing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the first copies in ten loads, merge their files, and list what the tables then hold."""
+    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    with Scratch(spark) as scratch:
+        names = [table.name for table in RAW_TABLES]
+        firsts = side_by_side(spark, lambda name: scratch.keep(name, inputs.landed(name)), names)
+        land_in_loads(lake, dict(zip(RAW_TABLES, firsts)), loads=10)
+    return compact_landing(lake)
+
+
 def replace_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each run's transactions replace its block range, and return the final table."""
     inputs, table = Inputs(spark, data_dir), Lake.fresh(spark).cleaned("transactions")

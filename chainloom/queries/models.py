@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.jobs import extraction, scheduled
 from chainloom.jobs.incremental import IncrementalTokenActivity
+from chainloom.jobs.metadata import load_token_table
 from chainloom.jobs.models import build_models, model_report
+from chainloom.quality.comparisons import model_changes
 from chainloom.sources.inputs import Inputs
 from chainloom.sources.schemas import BLOCKS, LOGS
 from chainloom.storage.lake import Lake
-from chainloom.streaming.batches import REPLAY_BATCHES, slices
+from chainloom.streaming.batches import replay_batches, slices
 
 
 def _build(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,11 +84,27 @@ def run_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_report(build_models(Lake.fresh(spark), Inputs(spark, data_dir).landed))
 
 
-def scheduled_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the new blocks, fetch missing tokens, rebuild all models and return the token mart."""
-    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+def _landed_lake(inputs: Inputs) -> Lake:
+    lake = Lake.fresh(inputs.spark)
     extraction.start_landing(lake, inputs.all_raw())
     lake.token_table.write("initial", inputs.table("token_metadata"))
+    return lake
+
+
+def publish_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models before and after landing the feed, and count each day's changes."""
+    inputs = Inputs(spark, data_dir)
+    lake = _landed_lake(inputs)
+    first = build_models(lake)
+    extraction.extract_to_landing(lake, inputs.table("block_feed"))
+    load_token_table(lake, inputs.table("metadata_calls"), lake.landing(LOGS).read())
+    return model_changes(first, build_models(lake))
+
+
+def scheduled_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the new blocks, fetch missing tokens, rebuild all models and return the token mart."""
+    inputs = Inputs(spark, data_dir)
+    lake = _landed_lake(inputs)
     lake.marks.record_runs(inputs.table("extract_runs"))
     built = scheduled.scheduled_model_refresh(
         lake, inputs.table("block_feed"), inputs.table("metadata_calls")
@@ -98,6 +116,6 @@ def incremental_daily_token_activity(spark: SparkSession, data_dir: str) -> Data
     """Land the runs in several loads, updating the token mart's touched days after each."""
     inputs, activity = Inputs(spark, data_dir), IncrementalTokenActivity(Lake.fresh(spark))
     blocks, logs, metadata = inputs.raw(BLOCKS), inputs.raw(LOGS), inputs.table("token_metadata")
-    for runs in slices(logs, "run_id", REPLAY_BATCHES):
+    for runs in slices(logs, "run_id", replay_batches(logs)):
         activity.update(blocks.where(runs), logs.where(runs), metadata)
     return activity.mart.read()

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.jobs import scheduled, stages
+from chainloom.jobs.models import build_models
+from chainloom.jobs.run_ledger import run_with_ledger
 from chainloom.jobs.warehouse import with_completeness
 from chainloom.plans import cleaning, transfers
 from chainloom.plans.ledger import Ledger
 from chainloom.quality.checks import FACT_CHECKS, check_report
+from chainloom.quality.comparisons import reconcile_token_facts
 from chainloom.sources.inputs import Inputs
 from chainloom.sources.schemas import BLOCKS, TRACES, TRANSACTIONS
 from chainloom.storage.lake import Lake
@@ -113,6 +116,25 @@ def run_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.fact_transfers.read()
 
 
+def warehouse_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every extraction run with its missing tokens, and return what each did to the facts."""
+    inputs = Inputs(spark, data_dir)
+    lake, raw = _lake_with_token_file(inputs), inputs.all_raw()
+    runs = with_completeness(inputs.table("extract_runs"), raw)
+    load = run_with_ledger(lake, raw, runs, inputs.table("metadata_calls"))
+    return load.report.drop("checked_at")
+
+
+def reconcile_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks whose token facts differ between the staged warehouse and the landing models."""
+    inputs = Inputs(spark, data_dir)
+    lake, raw = Lake.fresh(spark), inputs.all_raw()
+    runs = with_completeness(inputs.table("extract_runs"), raw)
+    report = stages.run_stages(lake, raw, runs, inputs.table("token_metadata")).report
+    (modelled,) = build_models(lake, inputs.landed, ["fct_token_transfers"]).values()
+    return reconcile_token_facts(lake.fact_transfers.read(), modelled, report)
+
+
 def scheduled_range_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the warehouse up with the feed from the main job's mark, and return its facts."""
     inputs = Inputs(spark, data_dir)

@@ -10,7 +10,7 @@ from chainloom.plans.inventory import row_counts
 from chainloom.sources.inputs import Inputs
 from chainloom.sources.schemas import BLOCKS, LOGS
 from chainloom.storage.lake import Lake
-from chainloom.streaming import ingest, marts, transfers
+from chainloom.streaming import ingest, marts, reorgs, transfers
 from chainloom.streaming.batches import replay_feed_files, replay_table
 
 
@@ -29,7 +29,7 @@ def stream_new_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
     job = partial(ingest.stream_new_tokens, lake, metadata=inputs.table("token_metadata"))
     replay_table(lake, inputs.table("block_feed"), "line_id", job)
-    return ingest.token_queue(lake).read()
+    return lake.token_queue.read().drop("source")
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,10 @@ def stream_daily_token_activity(spark: SparkSession, data_dir: str) -> DataFrame
     job = partial(marts.stream_daily_token_activity, lake, metadata=inputs.table("token_metadata"))
     replay_table(lake, inputs.table("block_feed"), "line_id", job)
     return marts.live_token_activity(lake)
+
+
+def stream_reorg_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed through its reorganizations, and return the newest versions' transfers."""
+    lake, lines = Lake.fresh(spark), Inputs(spark, data_dir).table("block_feed")
+    replay_table(lake, lines, "line_id", partial(reorgs.stream_reorg_rollback, lake))
+    return reorgs.current_transfers(lake)

@@ -11,7 +11,16 @@ from chainloom.files import MissingInputError
 _FILE_SPLIT = "struct(_metadata.file_path AS file, _metadata.file_block_start AS offset)"
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+def list_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each `file` at `path`, named as its lines name it, with its `size`; none is opened."""
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        raise MissingInputError(path) from error
+    return files.selectExpr("_metadata.file_path AS file", "length AS size")
+
+
+def read_feed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of the files at `path`, ordered by `line_id` without any shuffle."""
     return number_lines(_text_lines(spark.read, path))
 
@@ -26,7 +35,7 @@ def stream_feed_files(
     return _text_lines(reader, path)
 
 
-def _text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def _text_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     try:
         text = reader.text(path)
     except AnalysisException as error:
@@ -41,10 +50,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_feed_files(lines: DataFrame, path: str) -> None:
-    """Add stored lines to the folder `path` as files, in order.
+def write_feed_files(lines: DataFrame, path: str, in_order: bool = True) -> None:
+    """Add stored lines to the folder `path` as files, sorted unless their order is no matter.
 
     A line break within a line becomes a tab, which means the same wherever it stands in JSON.
     """
     one_line = r"regexp_replace(line, r'[\r\n]', chr(9))"
-    lines.orderBy("line_id").selectExpr(one_line).write.mode("append").text(path)
+    ordered = lines.orderBy("line_id") if in_order else lines
+    ordered.selectExpr(one_line).write.mode("append").text(path)

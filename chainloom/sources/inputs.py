@@ -9,9 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.files import MissingInputError, empty_table
-from chainloom.operators.dedup import first_copies
+from chainloom.functions.events import has_transfer_prefix
+from chainloom.operators.dedup import first_copies, first_copies_where
 from chainloom.sources.schemas import (
     INPUT_SCHEMAS,
+    LOGS,
     RAW_TABLES,
     RAW_TABLES_BY_NAME,
     RawRows,
@@ -60,5 +62,7 @@ class Inputs:
         """A source of the models by name: token_metadata, or the first copies of a raw table."""
         if name == "token_metadata":
             return self.table(name)
+        if name == "transfer_logs":
+            return first_copies_where(self.raw(LOGS), LOGS.key, has_transfer_prefix("topics"))
         table = RAW_TABLES_BY_NAME[name]
         return first_copies(self.raw(table), table.key)

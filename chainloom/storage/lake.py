@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.chain import ALL_BLOCKS, CHUNK_BLOCKS, BlockRange
 from chainloom.execution import new_folder
+from chainloom.functions.events import has_transfer_prefix
 from chainloom.sources.schemas import (
     RAW_TABLES,
     RAW_TABLES_BY_NAME,
@@ -20,7 +21,7 @@ from chainloom.storage import schemas
 from chainloom.storage.loads import KeyedTable, LoadTable
 from chainloom.storage.marks import Marks
 from chainloom.storage.partitioned import RangeTable
-from chainloom.storage.snapshots import TokenFile
+from chainloom.storage.snapshots import SnapshotTable, TokenFile
 
 # Derived rows are far narrower than raw ones, so more blocks fit a folder of the same size.
 DERIVED_FOLDER_BLOCKS = 5_000
@@ -43,10 +44,9 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table that derives from others in place of its last build, and read it back."""
-        rows.write.parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+    def built_table(self, name: str, like: DataFrame) -> SnapshotTable:
+        """A table that is built whole from others. A failed build leaves the last good one."""
+        return SnapshotTable(self.spark, self.path(name), like.schema.toNullable().toDDL())
 
     def raw(self, table: RawTable) -> RangeTable:
         """Rows as extracted, repeats included, in one folder per chunk."""
@@ -56,6 +56,13 @@ class Lake:
     def read_raw(self, blocks: BlockRange = ALL_BLOCKS) -> RawRows:
         return {table: self.raw(table).read_range(blocks) for table in RAW_TABLES}
 
+    def reserve_raw_ids(self, count: int) -> int:
+        """The first of `count` consecutive ids that no raw row has been given."""
+        counter = SnapshotTable(self.spark, self.path("control/raw_ids"), "next_id BIGINT")
+        first = counter.read().first().next_id if counter.version() else 1
+        counter.write(self.spark.sql(f"SELECT {first + count}L AS next_id"))
+        return first
+
     def cleaned(self, name: str) -> RangeTable:
         block_column = "number" if name == "blocks" else "block_number"
         return self._derived(f"cleaned/{name}", schemas.CLEANED[name], block_column)
@@ -87,6 +94,8 @@ class Lake:
         """The rows of a landing table by name; these are the sources of the models."""
         if name == "token_metadata":
             return self.token_table.read()
+        if name == "transfer_logs":
+            return self.landed("logs").where(has_transfer_prefix("topics"))
         return self.landing(RAW_TABLES_BY_NAME[name]).read()
 
     @property
@@ -98,6 +107,18 @@ class Lake:
     def token_file(self) -> TokenFile:
         return TokenFile(self.spark, self.path("token_metadata"))
 
+    @property
+    def token_queue(self) -> KeyedTable:
+        """The tokens that had no metadata when first seen, each with the log that showed it."""
+        path = self.path("control/token_queue")
+        return KeyedTable(self.spark, path, schemas.TOKEN_QUEUE, TOKEN_KEY)
+
+    @property
+    def feed_files(self) -> LoadTable:
+        """The highest block number that each feed file names."""
+        schema = "file STRING, size BIGINT, highest BIGINT"
+        return LoadTable(self.spark, self.path("control/feed_files"), schema)
+
     @property
     def marks(self) -> Marks:
         return Marks(self.spark, self.path("control/marks"))
@@ -107,6 +128,11 @@ class Lake:
         """One row for each time that a run was checked for the warehouse."""
         return LoadTable(self.spark, self.path("control/run_reports"), schemas.RUN_REPORTS)
 
+    @property
+    def run_ledger(self) -> LoadTable:
+        """What each run of the whole staged job did to the token file and the facts."""
+        return LoadTable(self.spark, self.path("control/run_ledger"), schemas.RUN_LEDGER)
+
     def _by_run(self, name: str, schema: str) -> RangeTable:
         return self._derived(name, f"{schema}, run_id BIGINT")
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainloom.files import Files, conformed, read_parquet
+from chainloom.functions.sql import digest, named
 from chainloom.operators.dedup import Key, first_copies
-from chainloom.operators.joins import lookup, narrowed_to
+from chainloom.operators.joins import estimated_bytes, lookup
+from chainloom.operators.ordering import with_running_total
+from chainloom.storage.keys import KEY_HASH, sharing_keys, with_key_hash
+
+COMPACTED_FILE_BYTES = 128 * 2**20
 
 
 def unique_load(purpose: str) -> str:
@@ -18,17 +25,20 @@ def unique_load(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex}"
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Set `id` to unique numbers that rise with the order of `rows`, above all ids of `stored`."""
-    first_free = stored.selectExpr("coalesce(max(id), 0) + 1").first()[0]
-    return rows.withColumn("id", F.expr(f"{first_free} + monotonically_increasing_id()"))
+class _Commit(NamedTuple):
+    """The name of the empty file that makes a complete folder visible."""
+
+    number: int
+    next_id: int
+    folder: str
 
 
 class LoadTable:
     """A table in which each load writes a folder of its own and touches no other.
 
-    A load that runs again under its name replaces what it wrote before, so a job that stopped
-    halfway, or just before it recorded its progress, doubles no row.
+    A load is visible only once it is complete, and is never changed after that. Writing it again
+    under its name adds nothing, so a job that stopped before it recorded its progress doubles no
+    row. Loads run one at a time, but `compact` may run beside them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -37,22 +47,81 @@ class LoadTable:
         self.schema = schema
         self._files = Files(spark, path)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows of all loads, or of all but one; an absent table is empty."""
-        return read_parquet(self.spark, self.schema, self._load_paths(without))
+    def read(self) -> DataFrame:
+        """The rows of all complete loads; an absent table is empty."""
+        return read_parquet(self.spark, self.schema, self.current_paths())
 
     def write(self, load: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the named load, creating the table if need be, and read them back."""
-        conformed(rows, self.schema).write.parquet(self._load_path(load), mode="overwrite")
-        return read_parquet(self.spark, self.schema, [self._load_path(load)])
-
-    def _load_path(self, load: str) -> str:
-        return f"{self.path}/load={quote(load, safe='')}"
-
-    def _load_paths(self, without: str | None) -> list[str]:
-        names = self._files.names(self.path)
-        paths = [f"{self.path}/{name}" for name in names if name.startswith("load=")]
-        return [path for path in paths if without is None or path != self._load_path(without)]
+        """Store `rows` as the named load unless that is stored already, and read the load back."""
+        if not self._parts(load):
+            self._add(load, rows)
+        return self._read(self._parts(load))
+
+    def next_id(self) -> int:
+        """A number above every stored `id`."""
+        return max((commit.next_id for commit in self._commits()), default=1)
+
+    def current_paths(self) -> list[str]:
+        """The folders that hold the table. No reader needs the others, which a user may delete."""
+        compacted, loads = self._visible()
+        return [f"{self.path}/{commit.folder}" for commit in [*compacted, *loads]]
+
+    def compact(self, order: Sequence[str], file_bytes: int = COMPACTED_FILE_BYTES) -> None:
+        """Merge the loads since the last compaction into few files, sorted by the `order` columns.
+
+        Readers get those loads until the merged folder is complete, and that folder afterwards.
+        """
+        _, loads = self._visible()
+        if len(loads) < 2:
+            return
+        rows = self._read(loads)
+        count = min(math.ceil(estimated_bytes(rows) / file_bytes), len(rows.inputFiles()))
+        folder = f"compacted={loads[0].number}-{uuid.uuid4().hex}"
+        self._save(rows.repartitionByRange(count, *order).sortWithinPartitions(*order), folder)
+        self._publish(loads[-1]._replace(folder=folder))
+
+    def _add(self, load: str, rows: DataFrame) -> None:
+        last = max(self._commits(), default=_Commit(0, 1, ""))
+        commit = _Commit(last.number + 1, last.next_id, f"{_folder(load)}.{last.number + 1}")
+        self._save(rows, commit.folder)
+        if self.schema.startswith("id "):
+            above = f"greatest(max(id) + 1, {last.next_id})"
+            commit = commit._replace(next_id=self._read([commit]).selectExpr(above).first()[0])
+        self._publish(commit)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        self._as_stored(rows).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return conformed(rows, self.schema)
+
+    def _publish(self, commit: _Commit) -> None:
+        self._files.touch(f"{self.path}/_commits/{','.join(map(str, commit))}")
+
+    def _commits(self) -> list[_Commit]:
+        names = (name.split(",") for name in self._files.names(f"{self.path}/_commits"))
+        return sorted(_Commit(*map(int, numbers), folder) for *numbers, folder in names)
+
+    def _visible(self) -> tuple[list[_Commit], list[_Commit]]:
+        """The compactions, each of which starts where the one before ends, and the later loads."""
+        commits, compacted, reached = self._commits(), [], 0
+        for commit in commits:
+            if commit.folder.startswith(f"compacted={reached + 1}-"):
+                compacted.append(commit)
+                reached = commit.number
+        loads = (commit for commit in commits if commit.folder.startswith("load="))
+        return compacted, [commit for commit in loads if commit.number > reached]
+
+    def _parts(self, load: str) -> list[_Commit]:
+        return [c for c in self._commits() if c.folder == f"{_folder(load)}.{c.number}"]
+
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
+        paths = [f"{self.path}/{commit.folder}" for commit in commits]
+        return read_parquet(self.spark, self.schema, paths)
+
+
+def _folder(load: str) -> str:
+    return f"load={quote(load, safe='')}"
 
 
 class KeyedTable(LoadTable):
@@ -62,15 +131,40 @@ class KeyedTable(LoadTable):
         super().__init__(spark, path, schema)
         self.key = key
 
-    def absent(self, load: str, rows: DataFrame, order: str = "id") -> DataFrame:
-        """The first copies among `rows`, by `order`, whose key no other load has stored."""
+    def insert(
+        self,
+        load: str,
+        rows: DataFrame,
+        order: str = "id",
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Store the first copies among `rows`, by `order`, whose key is new; return the load.
+
+        `finish` may add columns to the new rows. A load that runs again, perhaps with other rows,
+        keeps what it has stored and adds the rest; it knows its rows without a key by content.
+        """
         fresh = first_copies(rows, self.key, order)
-        if not self._load_paths(without=load):
-            return fresh
-        stored_keys = self.read(without=load).selectExpr(*self.key.columns)
-        taken = narrowed_to(stored_keys, rows, self.key.columns)
-        return lookup(fresh, taken, self.key.columns, "left_anti")
-
-    def insert(self, load: str, rows: DataFrame, order: str = "id") -> DataFrame:
-        """Store the rows that are `absent` as the named load, and read them back."""
-        return self.write(load, self.absent(load, rows, order))
+        if paths := self.current_paths():
+            stored = read_parquet(self.spark, f"{self.schema}, {KEY_HASH}", paths)
+            taken = sharing_keys(stored, rows, self.key).selectExpr(*self.key.columns)
+            fresh = lookup(fresh, taken, self.key.columns, "left_anti")
+        if self.key.nullable and (earlier := self._parts(load)):
+            keyless = f"NOT {self.key.complete}"
+            beyond = _beyond(rows.where(keyless), self._read(earlier).where(keyless), order)
+            fresh = fresh.where(self.key.complete).unionByName(beyond)
+        self._add(load, finish(fresh))
+        return self._read(self._parts(load))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return with_key_hash(super()._as_stored(rows), self.key)
+
+
+def _beyond(rows: DataFrame, stored: DataFrame, order: str) -> DataFrame:
+    """The rows that remain when each stored row cancels the first one with the same content."""
+    shared = [name for name in rows.columns if name in stored.columns]
+    content = digest(name for name in shared if name not in ("id", "run_id"))
+    counts = stored.groupBy(*named(_content=content)).agg(*named(_stored="count(*)"))
+    rows_by_content = rows.selectExpr("*", f"{content} AS _content")
+    counted = with_running_total(rows_by_content, ["_content"], [order], "1")
+    remaining = lookup(counted, counts, ["_content"]).where("running_total > coalesce(_stored, 0)")
+    return remaining.select(*rows.columns)

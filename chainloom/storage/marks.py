@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from chainloom.chain import CHUNK_BLOCKS, INITIAL_MARK
+from chainloom.execution import side_by_side
+from chainloom.files import Files, read_parquet
 from chainloom.operators.ordering import top_rows
 from chainloom.storage.snapshots import SnapshotTable
 
@@ -27,14 +29,20 @@ class Mark:
         return Mark(self.job_name, last_block, self.run_id + 1)
 
 
-class Marks(SnapshotTable):
-    """One stored mark per job."""
+@dataclass(frozen=True)
+class Marks:
+    """One stored mark per job, each in a folder of its own, so that jobs can run at once."""
+
+    spark: SparkSession
+    path: str
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, _SCHEMA)
+    def read(self) -> DataFrame:
+        folders = Files(self.spark, self.path).names(self.path)
+        paths = [path for name in folders for path in self._in_folder(name).current_paths()]
+        return read_parquet(self.spark, _SCHEMA, paths)
 
     def get(self, job_name: str) -> Mark:
-        row = self.read().where(F.col("job_name") == job_name).first()
+        row = self._row(job_name)
         return Mark(job_name, row.last_block, row.run_id) if row else Mark(job_name)
 
     def set(self, mark: Mark) -> None:
@@ -46,19 +54,12 @@ class Marks(SnapshotTable):
 
         It is the time of the mark, so a job without one first gets a mark where it stands.
         """
-        row = self.read().where(F.col("job_name") == job_name).first()
+        row = self._row(job_name)
         if row is None or row.updated_at is None:
             self._store(self.get(job_name))
             return self.stamp(job_name)
         return f"{job_name}-{row.updated_at:%Y%m%dT%H%M%S%f}"
 
-    def _store(self, mark: Mark) -> None:
-        row = self.spark.sql(
-            "SELECT :job_name, :last_block, convert_timezone('UTC', localtimestamp()), :run_id",
-            args=vars(mark),
-        )
-        self.write(self.read().where(F.col("job_name") != mark.job_name).union(row).coalesce(1))
-
     def record_runs(self, runs: DataFrame) -> None:
         """Fold a log of runs into the table: a job's latest report wins, even if it is lower.
 
@@ -71,7 +72,14 @@ class Marks(SnapshotTable):
             "run_id",
         ).unionByName(self.read())
         latest_first = "updated_at DESC NULLS LAST, run_id DESC"
-        self.write(top_rows(reports, ["job_name"], latest_first, count=1, rank="recency"))
+        latest = top_rows(reports, ["job_name"], latest_first, count=1, rank="recency")
+
+        def store(report: Row) -> None:
+            row = self.spark.sql("SELECT ?, ?, CAST(? AS TIMESTAMP_NTZ), ?", args=list(report))
+            self._of_job(report.job_name).write(row.toDF(*reports.columns))
+
+        as_text = latest.selectExpr("job_name", "last_block", "string(updated_at)", "run_id")
+        side_by_side(self.spark, store, as_text.collect())
 
     def next_ranges(self, size: int = CHUNK_BLOCKS) -> DataFrame:
         """Every job's mark, with the block range that its next run takes."""
@@ -82,3 +90,22 @@ class Marks(SnapshotTable):
             "last_block + 1 AS next_start",
             f"last_block + {size} AS next_end",
         )
+
+    def _store(self, mark: Mark) -> None:
+        row = self.spark.sql(
+            "SELECT :job_name AS job_name, :last_block AS last_block, :run_id AS run_id, "
+            "convert_timezone('UTC', localtimestamp()) AS updated_at",
+            args=vars(mark),
+        )
+        self._of_job(mark.job_name).write(row)
+
+    def _row(self, job_name: str) -> Row | None:
+        table = self._of_job(job_name)
+        return table.read().first() if table.version() else None
+
+    def _of_job(self, job_name: str) -> SnapshotTable:
+        """A digest names the folder, as job names may differ only in case or hold any character."""
+        return self._in_folder(f"job-{hashlib.sha256(job_name.encode()).hexdigest()[:32]}")
+
+    def _in_folder(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/{name}", _SCHEMA)

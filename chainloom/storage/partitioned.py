@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.chain import ALL_BLOCKS, BlockRange
-from chainloom.execution import Scratch
+from chainloom.execution import Scratch, side_by_side
 from chainloom.files import Files, MissingInputError, conformed, empty_table, read_parquet
 from chainloom.operators.joins import lookup
 from chainloom.operators.ranges import chunk_start, last_covering_run
@@ -47,6 +47,9 @@ class PartitionedTable:
             found.update(self._folders_in(stage))
         return found
 
+    def current_paths(self) -> list[str]:
+        return sorted(self.folders().values())
+
     def read(self, folders: Collection[Folder] | None = None) -> DataFrame:
         """All rows, or those of some folders; an absent table or folder is empty."""
         stored = self.folders()
@@ -66,6 +69,7 @@ class PartitionedTable:
         Spark clears a folder before it fills it, so this is for rows that a restart can derive
         again from other tables.
         """
+        self._finish_stages()
         self._replace_folders(self._by_folder(rows), also)
 
     def merge(
@@ -76,9 +80,7 @@ class PartitionedTable:
         Their new contents are first staged in full. If the job stops while it publishes them,
         reads use the staged folders and the next merge publishes them again.
         """
-        for stage in self._unpublished_stages():
-            self._publish(stage)
-            self._files.touch(f"{stage}/{_PUBLISHED}")
+        self._finish_stages()
         stored = self._folders_in(self.path)
         if not stored:
             self._write(self._by_folder(rows), self.path, "append")
@@ -100,6 +102,11 @@ class PartitionedTable:
         self._files.remove(f"{stage}/{_READY}")
         self._files.remove(stage)
 
+    def _finish_stages(self) -> None:
+        for stage in self._unpublished_stages():
+            self._publish(stage)
+            self._files.touch(f"{stage}/{_PUBLISHED}")
+
     def _publish(self, stage: str) -> None:
         staged = self._folders_in(stage)
         rows = read_parquet(self.spark, self.schema, list(staged.values()))
@@ -107,13 +114,17 @@ class PartitionedTable:
 
     def _replace_folders(self, rows: DataFrame, also: Collection[Folder]) -> None:
         stored = self._folders_in(self.path)
-        before = {path: self._files.names(path) for path in map(stored.get, also) if path}
+        paths = [stored[folder] for folder in also if folder in stored]
+        before = dict(zip(paths, side_by_side(self.spark, self._files.names, paths)))
         self._write(rows, self.path, "overwrite")
+
         # Dynamic overwrite passes over the folders that receive no row.
-        for path, old_files in before.items():
-            if self._files.names(path) == old_files:
+        def empty_if_unchanged(path: str) -> None:
+            if self._files.names(path) == before[path]:
                 empty_table(self.spark, self.schema).write.parquet(path, mode="overwrite")
 
+        side_by_side(self.spark, empty_if_unchanged, paths)
+
     def _with_folder(self, rows: DataFrame) -> DataFrame:
         folder = f"{self._partition_by} AS {self._partition}"
         return conformed(rows, self.schema).selectExpr("*", folder)
@@ -186,20 +197,25 @@ class RangeTable(PartitionedTable):
             lambda stored: lookup(stored, numbers, [column], "left_anti"),
         )
 
-    def replace_runs(self, rows: DataFrame, runs: DataFrame) -> None:
+    def read_span(self, runs: DataFrame) -> DataFrame:
+        """The rows from the lowest first_block to the highest last_block of some runs."""
+        if not self.folders():
+            return self.read()
+        ends = runs.selectExpr("min(first_block)", "max(greatest(first_block, last_block))").first()
+        return self.read([]) if ends[0] is None else self.read_range(BlockRange(*ends))
+
+    def replace_runs(
+        self, rows: DataFrame, runs: DataFrame, numbers: DataFrame | None = None
+    ) -> None:
         """Apply many loads at once, as if each run in run_id order had called `replace_range`.
 
         `runs` has run_id, first_block and last_block; `rows` of other runs are ignored. A row
         outlives the loads exactly if no later run covers its block, so only such rows are written.
+        `numbers` may list the block numbers of `rows`, to spare computing those twice.
         """
         number = f"{self.block_column} AS block_number"
-        numbers = rows.selectExpr(number)
-        if self.folders():
-            span = runs.selectExpr("min(first_block)", "max(greatest(first_block, last_block))")
-            first, last = span.first()
-            if first is None:
-                return
-            numbers = numbers.union(self.read_range(BlockRange(first, last)).selectExpr(number))
+        numbers = (rows if numbers is None else numbers).selectExpr(number)
+        numbers = numbers.union(self.read_span(runs).selectExpr(number))
         with Scratch(self.spark) as scratch:
             covered = scratch.keep("covered", last_covering_run(numbers, runs))
             listed = lookup(rows, runs.select("run_id"), ["run_id"], "left_semi")

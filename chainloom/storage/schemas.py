@@ -39,6 +39,14 @@ RUN_REPORTS = (
     "run_id BIGINT, first_block BIGINT, last_block BIGINT, status STRING, negative_values BIGINT, "
     "null_hashes BIGINT, fact_rows BIGINT, transaction_rows BIGINT, checked_at TIMESTAMP"
 )
+RUN_LEDGER = (
+    "run_id BIGINT, tokens_added BIGINT, status STRING, failed_check STRING, failing_rows BIGINT, "
+    "facts_deleted BIGINT, facts_added BIGINT, facts_after BIGINT, checked_at TIMESTAMP"
+)
+TOKEN_QUEUE = (
+    "token_address STRING, line_id BIGINT, block_number BIGINT, transaction_hash STRING, "
+    "source STRING"
+)
 
 DAILY_TOKEN_ACTIVITY = (
     "activity_date DATE, token_address STRING, symbol STRING, total_transfers BIGINT, "

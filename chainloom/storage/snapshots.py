@@ -1,4 +1,4 @@
-"""Tables that are rewritten whole from their own contents: the token file and the job marks."""
+"""Tables that are rewritten whole: the models, the token file and the job marks."""
 
 from __future__ import annotations
 
@@ -40,24 +40,33 @@ class SnapshotTable:
 
     def read(self, required: bool = False) -> DataFrame:
         """The current contents. An absent table is empty, unless it is `required`."""
-        if paths := self._current_paths():
+        if paths := self.current_paths():
             return self._load(paths)
         if required:
             raise MissingInputError(self.path)
         return empty_table(self.spark, self.schema)
 
     def write(self, rows: DataFrame) -> None:
+        self._save(conformed(rows, self.schema), self._folder(self.version() + 1))
+        self.publish()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store the next version and read it back; other readers get it only after `publish`."""
+        folder = self._folder(self.version() + 1)
+        self._save(conformed(rows, self.schema), folder)
+        return self._load([folder])
+
+    def publish(self) -> None:
         version = self.version() + 1
-        self._save(conformed(rows, self.schema), self._folder(version))
         self._files.touch(f"{self._folder(version)}/{_VERSION}{version}")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/copy-{version % 2}"
-
-    def _current_paths(self) -> list[str]:
+    def current_paths(self) -> list[str]:
         version = self.version()
         return [self._folder(version)] if version else []
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/copy-{version % 2}"
+
     def _load(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
@@ -74,8 +83,8 @@ class TokenFile(SnapshotTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, TOKEN_METADATA)
 
-    def _current_paths(self) -> list[str]:
-        return super()._current_paths() or [
+    def current_paths(self) -> list[str]:
+        return super().current_paths() or [
             f"{self.path}/{name}" for name in self._files.names(self.path) if name.endswith(".csv")
         ]
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chainloom.operators.joins import estimated_bytes
 from chainloom.sources.feed_files import stream_feed_files, write_feed_files
 from chainloom.storage.lake import Lake
+from chainloom.storage.loads import LoadTable
 
 StreamJob = Callable[[DataFrame], StreamingQuery]
 
-REPLAY_BATCHES = 3
+FEWEST_REPLAY_BATCHES = 3
+REPLAY_BATCH_BYTES = 16 * 2**30
+BATCHES_PER_COMPACTION = 100
 # Small row groups let many tasks share even a delivery of a few files.
 _DELIVERY_OPTIONS = {"parquet.block.size": 4 * 2**20}
 
@@ -24,21 +29,36 @@ def for_each_batch(
     rows: DataFrame,
     process: Callable[[DataFrame, str], None],
     every: str | None,
+    appends_to: Sequence[LoadTable] = (),
 ) -> StreamingQuery:
     """Start a query that calls `process` with each batch and a name for its load.
 
-    A batch that Spark replays after a stop gets the same name, and so replaces its own output.
+    A batch that Spark replays after a stop gets the same name, and so finds its own output. The
+    tables that the query `appends_to` are compacted every so many batches.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         process(batch, f"stream-{query_id}-{batch_id:09d}")
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in appends_to:
+                table.compact([name for name in table.read().columns if name.endswith("number")])
 
     writer = rows.writeStream.foreachBatch(run)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", lake.path(f"streams/{name}/checkpoint")).start()
 
 
+def current_metadata(lake: Lake, fixed: DataFrame | None) -> DataFrame:
+    """The token metadata for a batch: unless it is fixed, the lake's token table as it is now."""
+    return lake.token_table.read() if fixed is None else fixed
+
+
+def replay_batches(rows: DataFrame) -> int:
+    """Enough batches for a stored table that none is much larger than `REPLAY_BATCH_BYTES`."""
+    return max(math.ceil(estimated_bytes(rows) / REPLAY_BATCH_BYTES), FEWEST_REPLAY_BATCHES)
+
+
 def slices(rows: DataFrame, order: str, count: int) -> list[str]:
     """SQL conditions that cut `rows` into `count` parts of similar size by a non-null integer."""
     shares = ", ".join(f"{part / count}D" for part in range(count))
@@ -48,23 +68,23 @@ def slices(rows: DataFrame, order: str, count: int) -> list[str]:
 
 
 def replay_table(
-    lake: Lake, rows: DataFrame, order: str, job: StreamJob, batches: int = REPLAY_BATCHES
+    lake: Lake, rows: DataFrame, order: str, job: StreamJob, batches: int | None = None
 ) -> None:
     """Backfill a streaming job from a stored table, delivered as Parquet files in `order`.
 
     The job restarts from its checkpoint for each batch, so it never sees half a delivery.
     """
     inbox = lake.path("inbox/rows")
-    for part in slices(rows, order, batches):
+    for part in slices(rows, order, batches or replay_batches(rows)):
         rows.where(part).write.options(**_DELIVERY_OPTIONS).parquet(inbox, mode="append")
         job(lake.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
 
 
 def replay_feed_files(
-    lake: Lake, lines: DataFrame, job: StreamJob, batches: int = REPLAY_BATCHES
+    lake: Lake, lines: DataFrame, job: StreamJob, batches: int | None = None
 ) -> None:
     """Like `replay_table` for stored feed lines, delivered as newline-delimited JSON files."""
     inbox = lake.path("inbox/feed")
-    for part in slices(lines, "line_id", batches):
+    for part in slices(lines, "line_id", batches or replay_batches(lines)):
         write_feed_files(lines.where(part), inbox)
         job(stream_feed_files(lake.spark, inbox)).awaitTermination()

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.execution import cached
 from chainloom.jobs.extraction import land
+from chainloom.operators.dedup import first_copies
 from chainloom.plans.tokens import tokens_in_logs, unknown_tokens
 from chainloom.sources.feed import feed_rows, parse_messages
 from chainloom.sources.feed_files import number_lines
-from chainloom.sources.schemas import LOGS, TOKEN_KEY
+from chainloom.sources.schemas import LOGS, RAW_TABLES, TOKEN_KEY
 from chainloom.storage.lake import Lake
-from chainloom.storage.loads import KeyedTable
-from chainloom.streaming.batches import for_each_batch
+from chainloom.streaming.batches import current_metadata, for_each_batch
 
 STREAM_JOB = "stream"
 
@@ -32,36 +32,32 @@ def stream_ingest(lake: Lake, lines: DataFrame, every: str | None = None) -> Str
             land(lake, messages, load, mark.run_id)
         lake.marks.set(mark)
 
-    return for_each_batch(lake, "ingest", lines, ingest, every)
-
-
-def token_queue(lake: Lake) -> KeyedTable:
-    """The tokens that wait for metadata, each with the log that first showed it."""
-    schema = "token_address STRING, line_id BIGINT, block_number BIGINT, transaction_hash STRING"
-    return KeyedTable(lake.spark, lake.path("streams/new_tokens/queue"), schema, TOKEN_KEY)
+    return for_each_batch(lake, "ingest", lines, ingest, every, list(map(lake.landing, RAW_TABLES)))
 
 
 def stream_new_tokens(
-    lake: Lake, lines: DataFrame, metadata: DataFrame, every: str | None = None
+    lake: Lake, lines: DataFrame, metadata: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Append each transferred token without metadata to `token_queue`, once.
+    """Append each transferred token without metadata to the lake's token queue, once.
 
-    The queue records line_id, so `lines` must be numbered feed lines.
+    The queue's `source` says where the line came from. Only a numbered line has a `line_id`.
     """
-    sightings = (
-        tokens_in_logs(feed_rows(parse_messages(lines), LOGS))
-        .where("token_address != ''")
-        .selectExpr(
-            "id",
-            "lower(token_address) AS token_address",
-            "id.line_id",
-            "block_number",
-            "transaction_hash",
-        )
-    )
 
     def enqueue(batch: DataFrame, load: str) -> None:
-        with cached(unknown_tokens(batch, metadata)) as unknown:
-            token_queue(lake).insert(load, unknown)
+        sightings = (
+            tokens_in_logs(feed_rows(parse_messages(number_lines(batch)), LOGS))
+            .where("token_address != ''")
+            .selectExpr(
+                "id",
+                "lower(token_address) AS token_address",
+                "string(id.line_id.source) AS source",
+                "try_cast(source AS BIGINT) AS line_id",
+                "block_number",
+                "transaction_hash",
+            )
+        )
+        firsts = first_copies(sightings, TOKEN_KEY)
+        with cached(unknown_tokens(firsts, current_metadata(lake, metadata))) as unknown:
+            lake.token_queue.insert(load, unknown)
 
-    return for_each_batch(lake, "new_tokens", sightings, enqueue, every)
+    return for_each_batch(lake, "new_tokens", lines, enqueue, every, [lake.token_queue])

@@ -10,6 +10,8 @@ from chainloom.chain import BlockRange
 from chainloom.execution import Scratch, cached, side_by_side
 from chainloom.functions.sketches import distinct_summary, estimate, merged_summary
 from chainloom.functions.sql import named, with_columns
+from chainloom.functions.times import lacks_block_time
+from chainloom.jobs.metadata import refresh_symbols
 from chainloom.operators.joins import narrowed_to
 from chainloom.plans import models
 from chainloom.plans.tokens import tokens_in_logs
@@ -20,7 +22,7 @@ from chainloom.storage.lake import Lake
 from chainloom.storage.loads import KeyedTable
 from chainloom.storage.partitioned import DayTable
 from chainloom.storage.schemas import DAILY_NETWORK_ACTIVITY, DAILY_TOKEN_ACTIVITY
-from chainloom.streaming.batches import for_each_batch
+from chainloom.streaming.batches import current_metadata, for_each_batch
 
 _SUMMARIES = {count: f"{count}_summary" for count in models.TOKEN_ACTIVITY_COUNTS}
 
@@ -48,34 +50,39 @@ def stream_daily_network_activity(
     def update(batch: DataFrame, load: str) -> None:
         def insert(table: RawTable) -> DataFrame:
             rows = _seen(lake, table).insert(load, feed_rows(messages, table))
-            return rows.selectExpr(f"{table.block_column} AS block_number", "true AS changed")
+            return rows.selectExpr(f"{table.block_column} AS block_number")
 
         with cached(parse_messages(number_lines(batch)).drop("traces", "logs")) as messages:
             blocks, transactions = side_by_side(lake.spark, insert, (BLOCKS, TRANSACTIONS))
         _recount_days(lake, blocks.union(transactions).distinct())
 
-    return for_each_batch(lake, "network_activity", lines, update, every)
-
-
-def _recount_days(lake: Lake, changed_blocks: DataFrame) -> None:
-    """Rebuild the days of the changed blocks, reading only transactions in those days' span."""
-    blocks = models.stg_blocks(_seen(lake, BLOCKS).read()).selectExpr(
-        "*", models.ACTIVITY_DATE, "coalesce(unix_date(activity_date), -1) AS day"
-    )
-    days, first, last = (
-        blocks.join(changed_blocks, "block_number", "left")
-        .groupBy("day")
-        .agg(*named(low="min(block_number)", high="max(block_number)", changed="bool_or(changed)"))
-        .where("changed")
-        .selectExpr("collect_list(day)", "min(low)", "max(high)")
-        .first()
-    )
-    if days:
-        recounted = blocks.where(blocks.day.isin(days))
-        span = BlockRange(first, last).covers("block_number")
-        stored = models.stg_transactions(_seen(lake, TRANSACTIONS).read().where(span))
-        transactions = narrowed_to(stored, recounted, ["block_number"])
-        _network_mart(lake).overwrite(models.mart_daily_network_activity(recounted, transactions))
+    seen = [_seen(lake, BLOCKS), _seen(lake, TRANSACTIONS)]
+    return for_each_batch(lake, "network_activity", lines, update, every, seen)
+
+
+def _recount_days(lake: Lake, changed: DataFrame) -> None:
+    """Rebuild the days of the changed blocks. Each scan is held to a span of numbers or times."""
+    stored = _seen(lake, BLOCKS).read()
+    near = models.stg_blocks(stored.where(_span(changed, "number"))).join(changed, "block_number")
+    seconds = near.selectExpr("unix_seconds(block_timestamp) DIV 86400 * 86400").distinct()
+    if starts := {start for (start,) in seconds.collect()}:
+        dated = sorted(starts - {None})
+        conditions = [lacks_block_time("timestamp")] if None in starts else []
+        if dated:
+            conditions.append(
+                f"timestamp BETWEEN {dated[0]} AND {dated[-1] + 86399} "
+                f"AND timestamp DIV 86400 * 86400 IN ({', '.join(map(str, dated))})"
+            )
+        blocks = models.stg_blocks(stored.where(" OR ".join(conditions)))
+        in_span = _seen(lake, TRANSACTIONS).read().where(_span(blocks, "block_number"))
+        transactions = narrowed_to(models.stg_transactions(in_span), blocks, ["block_number"])
+        _network_mart(lake).overwrite(models.mart_daily_network_activity(blocks, transactions))
+
+
+def _span(rows: DataFrame, column: str) -> str:
+    """SQL condition that `column` lies between the lowest and highest block_number of `rows`."""
+    first, last = rows.selectExpr("min(block_number)", "max(block_number)").first()
+    return "false" if first is None else BlockRange(first, last).covers(column)
 
 
 def _token_summaries(lake: Lake) -> DayTable:
@@ -91,7 +98,7 @@ def live_token_activity(lake: Lake) -> DataFrame:
 
 
 def stream_daily_token_activity(
-    lake: Lake, lines: DataFrame, metadata: DataFrame, every: str | None = None
+    lake: Lake, lines: DataFrame, metadata: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Estimate the token mart from three small summaries per token and day.
 
@@ -108,12 +115,13 @@ def stream_daily_token_activity(
     estimates = {count: estimate(summary) for count, summary in _SUMMARIES.items()}
 
     def update(batch: DataFrame, _load: str) -> None:
-        table = _token_summaries(lake)
+        table, tokens = _token_summaries(lake), current_metadata(lake, metadata)
         with Scratch(lake.spark) as scratch:
             new = scratch.keep("summaries", batch.groupBy(*key).agg(*named(**summarize)))
             both = new.union(table.read(table.folders_of(new)).selectExpr(*new.columns))
             merged = with_columns(both.groupBy(*key).agg(*named(**merge)), **estimates)
-            table.merge(with_symbol(merged, metadata))
+            table.merge(with_symbol(merged, tokens))
+        refresh_symbols(table, tokens)
 
     counted_values = transfers.selectExpr(*key, *counted.values())
     return for_each_batch(lake, "token_activity", counted_values, update, every)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.analytics.holdings import IS_HOLDER, holder_totals
 from chainloom.execution import cached, side_by_side
-from chainloom.operators.joins import narrowed_to
-from chainloom.operators.ordering import top_rows
-from chainloom.plans.cleaning import decode_transfer_logs, type_traces
+from chainloom.functions.sql import text_literal, with_columns
+from chainloom.plans.cleaning import IS_NATIVE_TRANSFER, decode_transfer_logs, type_traces
 from chainloom.plans.transfers import enrich_transfers, unify_transfers
 from chainloom.quality.checks import FACT_CHECKS, split_by_checks
 from chainloom.sources.feed import feed_rows, parse_messages
@@ -17,8 +18,11 @@ from chainloom.sources.feed_files import number_lines
 from chainloom.sources.schemas import LOGS, TRACES, RawTable
 from chainloom.storage.lake import Lake
 from chainloom.storage.loads import KeyedTable, LoadTable
+from chainloom.storage.partitioned import PartitionedTable
 from chainloom.storage.schemas import FACT_TRANSFERS, TOKEN_TRANSFER, TRACE
-from chainloom.streaming.batches import for_each_batch
+from chainloom.streaming.batches import current_metadata, for_each_batch
+
+BALANCE_BUCKETS = 32
 
 _HOLDING = ["token_address", "holder"]
 
@@ -33,17 +37,17 @@ def enriched_transfers(lake: Lake) -> KeyedTable:
 
 
 def stream_enrich(
-    lake: Lake, logs: DataFrame, metadata: DataFrame, every: str | None = None
+    lake: Lake, logs: DataFrame, metadata: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Append the first copy of each Transfer log among raw `logs`, with its token's metadata."""
+    table = enriched_transfers(lake)
 
     def append(batch: DataFrame, load: str) -> None:
-        table = enriched_transfers(lake)
-        with cached(batch):
-            transfers = table.absent(load, batch).withColumnRenamed("id", "log_id")
-            table.write(load, enrich_transfers(transfers, metadata))
+        enrich = partial(enrich_transfers, metadata=current_metadata(lake, metadata))
+        with cached(batch.withColumnRenamed("id", "log_id")) as transfers:
+            table.insert(load, transfers, "log_id", enrich)
 
-    return for_each_batch(lake, "enrich", decode_transfer_logs(logs), append, every)
+    return for_each_batch(lake, "enrich", decode_transfer_logs(logs), append, every, [table])
 
 
 def live_facts(lake: Lake) -> LoadTable:
@@ -58,73 +62,88 @@ def quarantined_facts(lake: Lake) -> LoadTable:
 
 
 def stream_fact_transfers(
-    lake: Lake, lines: DataFrame, metadata: DataFrame, every: str | None = None
+    lake: Lake, lines: DataFrame, metadata: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Turn feed lines into transfer facts, timed by the message that carried them."""
-    decoded = {TRACES: (type_traces, TRACE), LOGS: (decode_transfer_logs, TOKEN_TRANSFER)}
+    decoders = {TRACES: _payment_or_key, LOGS: decode_transfer_logs}
+    seen = {TRACES: _seen(lake, TRACES, TRACE), LOGS: _seen(lake, LOGS, TOKEN_TRANSFER)}
+    outputs = [live_facts(lake), quarantined_facts(lake)]
 
     def append(batch: DataFrame, load: str) -> None:
         def unseen(table: RawTable) -> DataFrame:
-            decode, schema = decoded[table]
-            path = lake.path(f"streams/facts/seen_{table.name}")
-            seen = KeyedTable(lake.spark, path, f"{schema}, block_timestamp TIMESTAMP", table.key)
-            return seen.insert(load, decode(feed_rows(messages, table, ["block_timestamp"])))
+            rows = feed_rows(messages, table, ["block_timestamp"])
+            return seen[table].insert(load, decoders[table](rows))
 
         with cached(parse_messages(number_lines(batch))) as messages:
-            traces, transfers = side_by_side(lake.spark, unseen, decoded)
-        facts = unify_transfers(traces, enrich_transfers(transfers, metadata), ["block_timestamp"])
-        passing, failing = split_by_checks(facts, FACT_CHECKS)
-        outputs = {live_facts(lake): passing, quarantined_facts(lake): failing}
-        side_by_side(lake.spark, lambda table: table.write(load, outputs[table]), outputs)
+            traces, transfers = side_by_side(lake.spark, unseen, seen)
+        enriched = enrich_transfers(transfers, current_metadata(lake, metadata))
+        parts = split_by_checks(unify_transfers(traces, enriched, ["block_timestamp"]), FACT_CHECKS)
+        side_by_side(lake.spark, lambda pair: pair[0].write(load, pair[1]), zip(outputs, parts))
 
-    return for_each_batch(lake, "facts", lines, append, every)
+    return for_each_batch(lake, "facts", lines, append, every, [*seen.values(), *outputs])
 
 
-def _balance_updates(lake: Lake) -> LoadTable:
-    schema = (
-        "token_address STRING, holder STRING, received DECIMAL(38, 0), sent DECIMAL(38, 0), "
-        "transfer_count BIGINT, last_block BIGINT"
-    )
-    return LoadTable(lake.spark, lake.path("streams/balances/updates"), schema)
+def _seen(lake: Lake, table: RawTable, schema: str) -> KeyedTable:
+    path = lake.path(f"streams/facts/seen_{table.name}")
+    return KeyedTable(lake.spark, path, f"{schema}, block_timestamp TIMESTAMP", table.key)
 
 
-def _latest(updates: DataFrame) -> DataFrame:
-    """Each holding's newest totals, which are those that count the most transfers."""
-    return top_rows(updates, _HOLDING, "transfer_count DESC", count=1, rank="recency")
+def _payment_or_key(traces: DataFrame) -> DataFrame:
+    """Typed traces. One that pays nothing only has to be recognized again, so it keeps no more."""
+    content = ("call_type", "error", "from_address", "to_address", "value", "block_timestamp")
+    slim = {name: f"IF({IS_NATIVE_TRANSFER}, {name}, NULL)" for name in content}
+    return with_columns(type_traces(traces), **slim)
 
 
-def _on_top_of(moves: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The moved holdings' new totals. A sum that has overflowed to null stays null."""
-    sums = ("received", "sent", "transfer_count")
-    old = earlier.selectExpr(*_HOLDING, "struct(*) AS old")
-    return moves.join(old, _HOLDING, "left").selectExpr(
+def _holdings(lake: Lake) -> PartitionedTable:
+    """One row per holding, in folders by its hash, with the `load` that last moved it."""
+    schema = (
+        "token_address STRING, holder STRING, received DECIMAL(38, 0), sent DECIMAL(38, 0), "
+        "transfer_count BIGINT, last_block BIGINT, load STRING"
+    )
+    bucket = f"pmod(xxhash64({', '.join(_HOLDING)}), {BALANCE_BUCKETS})"
+    path = lake.path("streams/balances/holdings")
+    return PartitionedTable(lake.spark, path, schema, "bucket", bucket)
+
+
+def _on_top_of(moves: DataFrame, stored: DataFrame, load: str) -> DataFrame:
+    """The holdings after a load's moves, unless they have them. An overflowed sum stays null."""
+    old = stored.selectExpr(*_HOLDING, "struct(*) AS old")
+    new = moves.selectExpr(*_HOLDING, f"struct(*, {text_literal(load)} AS load) AS move")
+    totals = (
+        f"""CASE
+            WHEN old IS NULL THEN move.{name}
+            WHEN move.load != old.load THEN try_add(old.{name}, move.{name})
+            ELSE old.{name}
+        END AS {name}"""
+        for name in ("received", "sent", "transfer_count")
+    )
+    return old.join(new, _HOLDING, "full").selectExpr(
         *_HOLDING,
-        *(f"try_add({name}, IF(old IS NULL, 0, old.{name})) AS {name}" for name in sums),
-        "greatest(last_block, old.last_block) AS last_block",
+        *totals,
+        "greatest(old.last_block, move.last_block) AS last_block",
+        "coalesce(move.load, old.load) AS load",
     )
 
 
 def live_balances(lake: Lake) -> DataFrame:
     """The balances that `stream_token_balances` has stored so far."""
-    return _latest(_balance_updates(lake).read()).selectExpr(
-        *_HOLDING, "received - sent AS balance", "transfer_count", "last_block"
-    )
+    totals = ("received - sent AS balance", "transfer_count", "last_block")
+    return _holdings(lake).read().selectExpr(*_HOLDING, *totals)
 
 
 def stream_token_balances(lake: Lake, logs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every holder's token balance current from raw `logs`.
 
-    A batch stores new totals for just the holdings that it moves, on top of those of the earlier
-    batches. So it writes in proportion to its own size, and a replay arrives at the same totals.
+    A batch rewrites the buckets of the holdings that it moves, all or none, so its cost depends on
+    the number of holdings and not on the length of their history.
     """
+    seen = KeyedTable(lake.spark, lake.path("streams/balances/transfers"), TOKEN_TRANSFER, LOGS.key)
+    table = _holdings(lake)
 
     def update(batch: DataFrame, load: str) -> None:
-        path = lake.path("streams/balances/transfers")
         with cached(batch):
-            transfers = KeyedTable(lake.spark, path, TOKEN_TRANSFER, LOGS.key).insert(load, batch)
-        updates = _balance_updates(lake)
-        with cached(holder_totals(transfers).where(IS_HOLDER)) as moves:
-            earlier = _latest(narrowed_to(updates.read(without=load), moves, _HOLDING))
-            updates.write(load, _on_top_of(moves, earlier))
+            moves = holder_totals(seen.insert(load, batch)).where(IS_HOLDER)
+        table.merge(_on_top_of(moves, table.read(table.folders_of(moves)), load))
 
-    return for_each_batch(lake, "balances", decode_transfer_logs(logs), update, every)
+    return for_each_batch(lake, "balances", decode_transfer_logs(logs), update, every, [seen])
