@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 
 from chainloom.cli import main
+from chainloom.jobs.feed_index import lines_after_mark
 from chainloom.sources.schemas import LOGS
 from chainloom.streaming.marts import live_network_activity
 from chainloom.streaming.transfers import live_facts
-from tests.support import address, block_message, frame, rows_of, text_answer
+from tests.support import address, block_message, data_files, frame, rows_of, text_answer
 
 FIRST = 19_000_001
 
@@ -38,6 +39,47 @@ def test_from_the_feed_to_the_warehouse(run, lake):
     assert rows_of(lake.fact_transfers.read(), "symbol") == [("ETH",), ("T1",)]
 
 
+def test_one_range_can_fetch_its_own_tokens(run, lake):
+    assert run("extract-raw FEED") == 0
+    assert run(f"run-stages CALLS --start-block {FIRST} --end-block {FIRST}") == 0
+    assert rows_of(lake.fact_transfers.read(), "symbol") == [("ETH",), ("T1",)]
+
+
+def test_the_scheduled_load_fails_after_loading_the_good_ranges(run, lake, tmp_path):
+    (tmp_path / "feed" / "0002.ndjson").write_text(json.dumps(block_message(FIRST + 1000)))
+    assert run("scheduled-load FEED CALLS") == 1
+    ledger = rows_of(lake.run_ledger.read(), "status", "facts_added")
+    assert ledger == [("failed", 0), ("loaded", 2)]
+    assert run("scheduled-load FEED CALLS") == 0
+
+
+def test_extraction_starts_at_its_mark_and_opens_no_file_below_it(run, lake, tmp_path):
+    assert run("extract-raw FEED") == 0
+    before = data_files(lake.path("raw"))
+    (tmp_path / "feed" / "0002 late.ndjson").write_text(json.dumps(block_message(FIRST + 600)))
+    (ahead,) = lines_after_mark(lake, str(tmp_path / "feed"), "raw").inputFiles()
+    assert ahead.endswith("late.ndjson")
+    assert run("extract-raw FEED") == run("extract-raw FEED") == 0
+    assert before < data_files(lake.path("raw")) and lake.raw(LOGS).read().count() == 3
+
+
+def test_a_token_from_a_feed_file_is_queued_and_then_applied(run, lake):
+    assert run("stream FEED --into token-queue") == 0
+    queued = rows_of(lake.token_queue.read(), "token_address", "contains(source, '0001.ndjson')")
+    assert queued == [(address(1), True)]
+    assert run("apply-queued-tokens CALLS") == 0
+    assert rows_of(lake.token_file.read(), "symbol") == [("T1",)]
+    assert rows_of(lake.token_table.read(), "symbol") == [("T1",)]
+
+
+def test_sql_writes_its_whole_result_and_sees_compacted_rows_once(run, spark, lake, tmp_path):
+    assert run(f"extract-landing FEED --end-block {FIRST}") == run("resume FEED") == 0
+    assert run("compact") == 0
+    statement, output = "SELECT explode(sequence(1, 50)) FROM landing.logs", str(tmp_path / "all")
+    assert main(["sql", "--lake", lake.root, "--statement", statement, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 100
+
+
 def test_stage_by_stage(run, lake):
     assert run("extract-raw FEED") == run("refresh-token-file CALLS") == 0
     for stage in ("clean", "enrich", "unify", "materialize"):
@@ -55,7 +97,7 @@ def test_a_quarantined_line_names_its_file(run, spark, lake, tmp_path):
     # Made up for the test: error text in place of a block message.
     (tmp_path / "feed" / "0002.ndjson").write_text("upstream timed out")
     assert run("quarantine FEED") == 0
-    stored = spark.read.parquet(lake.path("quarantine/feed_lines"))
+    stored = spark.read.parquet(lake.path("quarantine/feed_lines/copy-1"))
     assert rows_of(stored, "right(line_id.source.file, 11)", "reason") == [
         ("0002.ndjson", "malformed")
     ]
@@ -66,7 +108,7 @@ def test_a_backlog_is_streamed_in_batches(run, lake, tmp_path):
     assert run("stream FEED --into facts --batch-bytes 1") == 0
     assert run("stream FEED --into network-mart") == 0
     facts = live_facts(lake)
-    assert facts.read().count() == 4 and len(list(Path(facts.path).iterdir())) == 2
+    assert facts.read().count() == 4 and len(list(Path(facts.path).glob("load=*"))) == 2
     assert rows_of(live_network_activity(lake), "total_blocks") == [(3,)]
 
 

@@ -15,11 +15,12 @@ from chainloom.files import MissingInputError
 from chainloom.jobs import extraction, metadata, scheduled, stages
 from chainloom.jobs.incremental import IncrementalTokenActivity
 from chainloom.jobs.models import build_models
+from chainloom.jobs.run_ledger import run_range_with_ledger
 from chainloom.plans import cleaning, transfers
 from chainloom.quality.checks import ValidationError
 from chainloom.sources.inputs import Inputs
 from chainloom.sources.schemas import BLOCKS, LOGS, TRACES
-from chainloom.storage.marks import Marks
+from chainloom.storage.marks import Mark, Marks
 from chainloom.storage.partitioned import DayTable
 from tests.support import (
     address,
@@ -93,7 +94,7 @@ def test_offering_the_feed_again_inserts_only_rows_without_a_key(spark, lake):
     assert lake.landing(TRACES).read().select("id").distinct().count() == 3
 
 
-def test_only_an_unfinished_load_is_replaced_even_if_the_marks_are_lost(spark, lake):
+def test_a_restart_doubles_no_row_and_lost_marks_replace_none(spark, lake):
     first = feed(spark, [block_message(FIRST, hash=None)])
     with stopping_at(Marks, "set"):
         extraction.extract_to_landing(lake, first)
@@ -105,6 +106,40 @@ def test_only_an_unfinished_load_is_replaced_even_if_the_marks_are_lost(spark, l
     assert rows_of(lake.landing(LOGS).read(), "block_number") == [(FIRST,), (FIRST + 1,)]
 
 
+def test_rows_that_another_job_has_skipped_outlive_a_restart(spark, lake):
+    first, second = (feed(spark, [block_message(FIRST + n)]) for n in (0, 1))
+    with stopping_at(Marks, "set"):
+        extraction.extract_to_landing(lake, first)
+    extraction.extract_to_landing(lake, first, job_name="repair")
+    extraction.extract_to_landing(lake, second)
+    assert rows_of(lake.landing(BLOCKS).read(), "number") == [(FIRST,), (FIRST + 1,)]
+
+
+def test_raw_ids_follow_the_feed_across_tasks_items_and_runs(spark, lake):
+    def message(number, *indexes):
+        return {"header": {"number": FIRST + number}, "logs": [{"logIndex": n} for n in indexes]}
+
+    lines = feed(spark, [message(900, 0, 1, 2), message(5), message(7, 3), message(1, 4, 5)])
+    extraction.extract_to_raw_files(lake, lines.orderBy(-lines.line_id))
+    extraction.extract_to_raw_files(lake, feed(spark, [message(0, 6, 7)]))
+    by_id = rows_of(lake.raw(LOGS).read(), "id", "log_index")
+    assert [index for _, index in by_id] == list(range(8)) and len(dict(by_id)) == 8
+
+
+def test_jobs_catch_up_from_their_own_marks_and_then_write_nothing(spark, lake):
+    for job, mark in {"behind": INITIAL_MARK, "near": FIRST + 499, "ahead": FIRST + 900}.items():
+        lake.marks.set(Mark(job, mark))
+    lines = feed(spark, [block_message(FIRST + n) for n in (0, 500, 500)])
+    with stopping_at(Marks, "set"):
+        extraction.catch_up_jobs(lake, lines)
+    columns = ("job_name", f"mark_after - {FIRST}", "filled_ranges", "log_rows")
+    report = rows_of(extraction.catch_up_jobs(lake, lines), *columns)
+    assert report == [("ahead", 900, 0, 0), ("behind", 500, 2, 3), ("near", 500, 1, 2)]
+    before = data_files(lake.root)
+    extraction.catch_up_jobs(lake, lines)
+    assert data_files(lake.root) == before
+
+
 def test_extraction_resumes_after_a_stop_before_the_mark(spark, lake):
     moved = word(1)
     messages = [
@@ -196,6 +231,40 @@ def test_the_scheduled_load_neither_skips_nor_doubles_a_range(spark, lake):
     assert lake.marks.get("main").last_block == FIRST + 3500
 
 
+def test_a_late_answer_reaches_the_facts_that_were_loaded_without_it(spark, lake):
+    lines = feed(spark, [block_message(FIRST), block_message(FIRST + 1, data="-5")])
+    for calls, symbol in ((symbol_calls(spark), None), (symbol_calls(spark, 1), "T1")):
+        assert scheduled.scheduled_range_load(lake, lines, calls) == {}
+        facts = rows_of(lake.fact_transfers.read(), "value", "symbol")
+        assert facts == [(-5, None), (5, symbol), (7, "ETH"), (7, "ETH")]
+
+
+def test_the_ledger_counts_the_stored_facts_that_a_run_deletes(spark, lake):
+    extraction.extract_to_raw_files(lake, feed(spark, [block_message(FIRST + n) for n in (0, 1)]))
+    for first, expected in ((FIRST, (1, 0, 4, 4)), (FIRST + 1, (0, 2, 2, 4))):
+        load = run_range_with_ledger(lake, BlockRange(first, FIRST + 1), symbol_calls(spark, 1))
+        columns = ("tokens_added", "facts_deleted", "facts_added", "facts_after")
+        assert rows_of(load.report, *columns) == [expected]
+    assert lake.run_ledger.read().count() == 2
+
+
+def test_a_failed_rebuild_leaves_all_the_last_good_tables(spark, lake):
+    def failing_source(name):
+        rows = lake.landed(name)
+        return rows.where("boolean(raise_error('stopped'))") if name == "traces" else rows
+
+    good = scheduled.scheduled_model_refresh(lake, feed(spark, [block_message(FIRST)]))
+    mart = lake.built_table("facts/daily_token_activity", good["mart_daily_token_activity"])
+    extraction.extract_to_landing(lake, feed(spark, [block_message(FIRST + 1)]))
+    with pytest.raises(Exception, match="stopped"):
+        build_models(lake, failing_source)
+    for reader in (mart.read(), spark.table("mart_daily_token_activity")):
+        assert rows_of(reader, "total_transfers") == [(1,)]
+    assert good["fct_native_transfers"].count() == 1
+    build_models(lake)
+    assert rows_of(mart.read(), "total_transfers") == [(2,)]
+
+
 def test_the_scheduled_refresh_adds_only_what_is_new(spark, lake):
     messages = [block_message(FIRST, hash=None), block_message(FIRST + 1)]
     for arrived in (messages[:1], messages, messages):
@@ -300,3 +369,11 @@ def test_the_incremental_mart_rewrites_only_touched_days(spark, lake):
     assert update([1, 2], first_load) == set()
     assert transfers_by_day() == {date(1970, 1, day): 1 for day in (1, 3)}
     assert untouched <= data_files(lake.root)
+
+
+def test_a_late_symbol_reaches_every_day_of_the_incremental_mart(spark, lake):
+    activity = IncrementalTokenActivity(lake)
+    for n, tokens in enumerate([known_tokens(spark), known_tokens(spark, 1)]):
+        blocks = frame(spark, "raw_blocks", [{"id": n, "number": n, "timestamp": 86_400 * n}])
+        activity.update(blocks, frame(spark, "raw_logs", [transfer_log(n, block_number=n)]), tokens)
+    assert rows_of(activity.mart.read(), "symbol") == [("OLD",), ("OLD",)]

@@ -7,10 +7,13 @@ import re
 import pytest
 
 from chainloom.chain import BlockRange
+from chainloom.jobs import extraction
+from chainloom.jobs.models import define_models
 from chainloom.operators.joins import lookup
 from chainloom.queries.catalog import all_queries
 from chainloom.sources.feed import messages_in_range
 from chainloom.sources.inputs import Inputs
+from chainloom.storage.lake import Lake
 from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -54,10 +57,34 @@ def test_flattening_shuffles_nothing(plan):
     assert "Exchange" not in plan("flatten_logs")
 
 
-def test_lines_below_the_mark_are_dropped_before_the_sort(spark, sample_dir):
-    lines = Inputs(spark, sample_dir).table("block_feed").orderBy("line_id")
-    planned = plan_of(messages_in_range(lines, BlockRange(first=5)))
-    assert re.search(r"Exchange rangepartitioning.*\n.*Filter .*regexp_extract_all", planned)
+def test_raw_ids_are_put_in_feed_order_without_sorting_the_lines(spark, sample_dir):
+    lines = Inputs(spark, sample_dir).table("block_feed")
+    planned = plan_of(extraction._id_offsets(messages_in_range(lines, BlockRange(first=5))))
+    sorted_columns = r"Project \[line_id#\w+, message_index#\w+, greatest\(.*\) AS ids#\w+\]"
+    assert re.search(rf"Exchange rangepartitioning.*\n.*{sorted_columns}", planned)
+    assert re.search(r"Generate posexplode.*\n.*Filter .*regexp_extract_all", planned)
+
+
+@pytest.fixture
+def model_plan(spark, lake, sample_dir, monkeypatch):
+    """A model's plan when it is built alone from raw tables that are too large to broadcast."""
+    monkeypatch.setattr(Lake, "landed", lambda _, name: Inputs(spark, sample_dir).landed(name))
+    with settings(spark, NO_BROADCASTS):
+        yield lambda name: plan_of(define_models(lake)[name])
+
+
+def test_the_payloads_of_other_events_enter_no_shuffle(model_plan):
+    planned = model_plan("fct_token_transfers")
+    _, _, below = planned.partition("Exchange hashpartitioning(transaction_hash")
+    for payload in ("data", "topics"):
+        assert re.search(rf"if \(_wanted#\d+\) {payload}#\d+ else null AS {payload}", below)
+
+
+def test_the_token_mart_joins_metadata_only_after_counting(model_plan):
+    planned = model_plan("mart_daily_token_activity")
+    join_keys = re.findall(r"SortMergeJoin \[\w+#\w+, (\w+)", planned)
+    assert join_keys == ["token_address", "block_number"]
+    assert planned.index("SortMergeJoin") < planned.index("HashAggregate")
 
 
 def test_json_is_parsed_once_per_row(plan):

@@ -11,10 +11,11 @@ from types import SimpleNamespace
 import pytest
 
 from chainloom.chain import INITIAL_MARK, BlockRange
-from chainloom.execution import Scratch, shared_folder
+from chainloom.execution import Scratch, shared_folder, side_by_side
 from chainloom.files import MissingInputError
 from chainloom.operators.dedup import Key
-from chainloom.storage.loads import KeyedTable
+from chainloom.storage.keys import sharing_keys
+from chainloom.storage.loads import KeyedTable, LoadTable
 from chainloom.storage.marks import Mark
 from chainloom.storage.partitioned import RangeTable
 from tests.support import assert_same_rows, data_files, frame, ordered, rows_of
@@ -117,6 +118,68 @@ def test_the_first_write_of_a_key_wins_and_a_load_can_run_again(spark, tmp_path)
     assert before <= data_files(table.path)
 
 
+@pytest.fixture
+def keyed(spark, tmp_path):
+    """Three loads of two rows each, with the ids and keys 0 to 5."""
+    table = KeyedTable(spark, str(tmp_path / "a table"), "id BIGINT, k STRING", Key(("k",), True))
+    for load in range(3):
+        table.insert(f"{load}/3", keys(spark, 2 * load, 2 * load + 2))
+    return table
+
+
+def keys(spark, start, end):
+    return spark.range(start, end).selectExpr("id", "string(id) AS k")
+
+
+def test_an_unfinished_load_is_invisible_and_a_finished_one_is_never_replaced(
+    spark, keyed, monkeypatch
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(LoadTable, "_publish", lambda *_: None)
+        keyed.insert("stopped", keys(spark, 6, 9))
+    assert keyed.read().count() == keyed.next_id() == 6
+    before = {file for file in data_files(keyed.path) if "stopped" not in file}
+    assert keyed.insert("stopped", keys(spark, 6, 8)).count() == 2
+    assert rows_of(keyed.insert("0/3", keys(spark, 8, 9)), "id") == [(0,), (1,), (8,)]
+    assert keyed.read().count() == keyed.next_id() == 9 and before <= data_files(keyed.path)
+
+
+def test_a_load_that_runs_again_adds_only_further_rows_without_a_key(spark, keyed):
+    for count in (2, 1, 3):
+        keyed.insert("again", spark.range(count).selectExpr("id", "string(NULL) AS k"))
+    assert keyed.read().where("k IS NULL").count() == 3
+
+
+def test_a_batch_opens_only_the_files_that_hold_one_of_its_keys(spark, keyed, long_history):
+    stored = spark.read.parquet(*keyed.current_paths())
+    assert sharing_keys(stored, keys(spark, 50, 60), keyed.key).inputFiles() == []
+    found = sharing_keys(stored, keys(spark, 5, 60), keyed.key)
+    assert len(found.inputFiles()) == 1 and rows_of(found, "id") == [(5,)]
+
+
+def test_compaction_changes_no_row_when_it_stops_or_a_load_lands_meanwhile(
+    spark, keyed, monkeypatch, long_history
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed, "_publish", lambda _: None)
+        keyed.compact(["id"])
+    assert len(keyed.read().inputFiles()) == 3
+
+    def land_and_publish(commit):
+        other = KeyedTable(spark, keyed.path, keyed.schema, keyed.key)
+        other.insert("meanwhile", keys(spark, 5, 7))
+        other._publish(commit)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed, "_publish", land_and_publish)
+        keyed.compact(["id"])
+    assert len(keyed.read().inputFiles()) == 2
+    assert rows_of(keyed.insert("later", keys(spark, 0, 8)), "id") == [(7,)]
+    keyed.compact(["id"])
+    assert_same_rows(keyed.read(), keys(spark, 0, 8))
+    assert len(keyed.read().inputFiles()) == 2
+
+
 def test_any_text_survives_the_token_file(spark, lake):
     names = [None, "", " a ", 'a,"b"', '""', "a\nb", "a\r\nb", "a\rb", "\\", "\\N", "#", "Ż 币 🟣"]
     rows = [(f"0x{n}", name, name, n or None, "9" * 78, name) for n, name in enumerate(names)]
@@ -149,6 +212,16 @@ def test_each_job_has_one_mark(lake):
     assert ranges == [("it's odd", 8, 507), ("main", 6, 505)]
 
 
+def test_jobs_set_their_marks_at_the_same_time(spark, lake):
+    def advance(job_name):
+        for block in range(3):
+            lake.marks.set(lake.marks.get(job_name).advanced_to(block))
+
+    jobs = ["", "../x", "Main", "main"]
+    side_by_side(spark, advance, jobs)
+    assert rows_of(lake.marks.read().drop("updated_at")) == [(job, 2, 3) for job in jobs]
+
+
 def test_recording_runs_again_or_late_moves_no_mark_back(spark, lake):
     runs = [(1, "main", 1, 90, datetime(2024, 1, 1)), (2, "main", 1, 50, datetime(2024, 1, 2))]
     for recorded in (runs, runs, runs[:1], [(3, "main", 51, 99, None)]):

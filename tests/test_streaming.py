@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 
 from chainloom.sources.feed_files import stream_feed_files
 from chainloom.sources.schemas import BLOCKS, LOGS
-from chainloom.streaming import ingest, marts, transfers
+from chainloom.streaming import batches, ingest, marts, reorgs, transfers
 from chainloom.streaming.batches import replay_feed_files, replay_table, slices
 from tests.support import address, block_message, feed, frame, rows_of, transfer_log, word
 
@@ -92,7 +93,7 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, lake, tmp_path):
 def test_new_tokens(lake, lines, metadata):
     job = twice(ingest.stream_new_tokens, lake, metadata=metadata)
     replay_table(lake, lines, "line_id", job, batches=2)
-    queued = rows_of(ingest.token_queue(lake).read(), "token_address", "line_id")
+    queued = rows_of(lake.token_queue.read(), "token_address", "line_id")
     assert queued == [(address(2), 2), (address(3), 4)]
 
 
@@ -103,8 +104,10 @@ def test_enrich(lake, logs, metadata):
     assert stored == [(1, "ONE"), (2, "ONE"), (4, "ONE"), (5, None)]
 
 
-def test_balances(lake, logs):
+def test_balances(spark, lake, logs, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     replay_table(lake, logs, "id", twice(transfers.stream_token_balances, lake), batches=2)
+    assert spark.read.parquet(*transfers.live_balances(lake).inputFiles()).count() == 4
     assert rows_of(transfers.live_balances(lake)) == [
         (address(1), address(1), -19, 3, 1),
         (address(1), address(2), 19, 3, 1),
@@ -141,3 +144,39 @@ def test_token_activity(lake, lines, metadata):
         (address(2), None, 1),
         (address(3), None, 1),
     ]
+
+
+def test_a_header_time_before_1970_counts_and_new_metadata_is_picked_up(spark, lake, metadata):
+    old = {**block_message(1), "header": {"number": 1, "timestamp": -1}}
+
+    def both_streams(stream):
+        transfers.stream_fact_transfers(lake, stream).awaitTermination()
+        (query := marts.stream_daily_token_activity(lake, stream)).awaitTermination()
+        lake.token_table.write("late", metadata)
+        return query
+
+    lines = feed(spark, [old, block_message(2), block_message(3)])
+    replay_table(lake, lines, "line_id", both_streams, batches=2)
+    days = rows_of(marts.live_token_activity(lake), "activity_date", "symbol")
+    assert days == [(date(1969, 12, 31), "ONE"), (date(2023, 11, 14), "ONE")]
+    earliest = rows_of(transfers.live_facts(lake).read(), "min(block_timestamp)")
+    assert earliest == [(datetime(1969, 12, 31, 23, 59, 59),)]
+
+
+def test_a_reorganization_withdraws_the_old_version_for_good(spark, lake):
+    def version(number, block_hash, **changes):
+        return block_message(number) | {"header": {"number": number, "hash": block_hash}} | changes
+
+    first = [version(1, "a"), version(2, "a"), version(3, "a")]
+    emptied = version(2, "b", transactions=[], traces=[], logs=[])
+    second = [version(1, "b", traces=[]), version(1, "a"), emptied, version(3, None)]
+    job = twice(reorgs.stream_reorg_rollback, lake)
+    replay_table(lake, feed(spark, first + second), "line_id", job, batches=2)
+    columns = ("block_number", "block_hash", "version_count", "transfer_type")
+    assert rows_of(reorgs.current_transfers(lake), *columns) == [
+        (1, "b", 2, "erc20"),
+        (3, "a", 1, "erc20"),
+        (3, "a", 1, "internal"),
+    ]
+    assert rows_of(reorgs.current_rows(lake, LOGS).read(), *columns[:2]) == [(1, "b"), (3, "a")]
+    assert rows_of(reorgs.current_rows(lake, BLOCKS).read(), "hash") == [("a",), ("b",), ("b",)]
