@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from chainloom.chain import TRANSFER_SIGNATURE
 from chainloom.functions.events import call_path, has_failed, topic_list
 from chainloom.functions.sql import computed_once, named
 from chainloom.operators.ordering import with_running_total
@@ -49,7 +50,7 @@ def settled_native_transfers(traces: DataFrame) -> DataFrame:
 
 
 def transaction_summary(
-    transactions: DataFrame, traces: DataFrame, logs: DataFrame, token_transfers: DataFrame
+    transactions: DataFrame, traces: DataFrame, raw_logs: DataFrame
 ) -> DataFrame:
     """Per transaction, its outcome and the number of its calls, logs and transfers.
 
@@ -63,15 +64,10 @@ def transaction_summary(
             native_transfer_count=f"count_if({IS_NATIVE_TRANSFER})",
         )
     )
-    events = logs.groupBy("transaction_hash").agg(*named(log_count="count(*)"))
-    tokens = token_transfers.groupBy("transaction_hash").agg(
-        *named(token_transfer_count="count(*)", token_count="count(DISTINCT token_address)")
-    )
     return (
         transactions.selectExpr("hash AS transaction_hash", "block_number")
         .join(calls, "transaction_hash", "left")
-        .join(events, "transaction_hash", "left")
-        .join(tokens, "transaction_hash", "left")
+        .join(_log_counts(raw_logs), "transaction_hash", "left")
         .selectExpr(
             "transaction_hash",
             "block_number",
@@ -86,6 +82,26 @@ def transaction_summary(
     )
 
 
+def _log_counts(raw_logs: DataFrame) -> DataFrame:
+    """Per transaction, in one pass: its logs, and the first Transfer copy of each."""
+    is_transfer = f"get({topic_list('topics')}, 0) <=> '{TRANSFER_SIGNATURE}'"
+    transfer = f"IF({is_transfer}, struct(id, lower(address) AS token), NULL)"
+    return (
+        raw_logs.where("transaction_hash IS NOT NULL")
+        .selectExpr("*", f"{transfer} AS transfer")
+        .groupBy("transaction_hash", "log_index", *named(own="IF(log_index IS NULL, id, NULL)"))
+        .agg(*named(transfer="min(transfer)"))
+        .groupBy("transaction_hash")
+        .agg(
+            *named(
+                log_count="count(*)",
+                token_transfer_count="count(transfer)",
+                token_count="count(DISTINCT transfer.token)",
+            )
+        )
+    )
+
+
 def event_signature_usage(logs: DataFrame) -> DataFrame:
     """Per event signature and number of topics: logs, emitting contracts and the busiest one."""
     named_contract = "FILTER (WHERE contract IS NOT NULL)"

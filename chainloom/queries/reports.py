@@ -84,10 +84,8 @@ def settled_native_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's outcome and the number of its calls, logs and transfers."""
-    ledger = Ledger.read(spark, data_dir)
-    return calls.transaction_summary(
-        ledger.transactions, ledger.traces, ledger.logs, ledger.token_transfers
-    )
+    ledger, logs = Ledger.read(spark, data_dir), Inputs(spark, data_dir).table("raw_logs")
+    return calls.transaction_summary(ledger.transactions, ledger.traces, logs)
 
 
 def token_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
