@@ -20,6 +20,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STAGE = "_staged-"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_FILES_PER_FOLDER = 16
 
 
 class PartitionedTable:
@@ -188,14 +189,21 @@ class RangeTable(PartitionedTable):
         self.merge(rows, self._overlapping(blocks), lambda stored: stored.where(outside))
 
     def replace_blocks(self, rows: DataFrame, blocks: DataFrame) -> None:
-        """Delete the stored rows with a `block_number` that `blocks` lists and add `rows`."""
+        """Delete the stored rows with a `block_number` that `blocks` lists and add `rows`.
+
+        If there is nothing to delete, as when the chain just grows, `rows` are written once, beside
+        the stored files. A folder that has gathered many files that way is rewritten.
+        """
         column = self.block_column
         numbers = blocks.selectExpr(f"block_number AS {column}").distinct()
-        self.merge(
-            rows,
-            self.folders_of(numbers),
-            lambda stored: lookup(stored, numbers, [column], "left_anti"),
-        )
+        touched = self.folders_of(numbers)
+        present = self.read(touched)
+        crowded = len(present.inputFiles()) > _FILES_PER_FOLDER * len(touched)
+        if touched and (crowded or not lookup(present, numbers, [column], "left_semi").isEmpty()):
+            self.merge(rows, touched, lambda stored: lookup(stored, numbers, [column], "left_anti"))
+        else:
+            self._finish_stages()
+            self._write(self._by_folder(rows), self.path, "append")
 
     def read_span(self, runs: DataFrame) -> DataFrame:
         """The rows from the lowest first_block to the highest last_block of some runs."""

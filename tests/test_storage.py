@@ -64,6 +64,14 @@ def test_replacing_a_range_keeps_all_other_rows_and_files(spark, table):
     assert not list(Path(table.path).glob("_staged*"))
 
 
+def test_new_blocks_are_added_without_rewriting_their_folder(spark, table):
+    before, new = data_files(table.path), frame(spark, NOTES, [(8, "new"), (50, "new")])
+    table.replace_blocks(new, new)
+    assert before < data_files(table.path)
+    table.replace_blocks(new, new)
+    assert rows_of(table.read()) == ordered([*OLD, (8, "new"), (50, "new")])
+
+
 def test_runs_at_once_equal_runs_one_by_one(spark, tmp_path):
     schema = "run_id BIGINT, block_number BIGINT"
     runs = [(1, 1, 20), (2, 12, 30), (3, 5, 6), (4, 31, 40)]
