@@ -149,9 +149,11 @@ def land(
 
     def insert(table: RawTable) -> DataFrame:
         target = lake.landing(table)
-        ids = f"{target.next_id()} + monotonically_increasing_id()"
+        first_id = target.next_id()
+        ids = f"{first_id} + monotonically_increasing_id()"
         numbered = partial(with_columns, id=ids, run_id=f"{run_id}L")
-        return target.insert(load, feed_rows(messages, table, ahead_by), order, numbered)
+        loaded = target.insert(load, feed_rows(messages, table, ahead_by), order, numbered)
+        return loaded.where(f"id >= {first_id}")
 
     return dict(zip(RAW_TABLES, side_by_side(lake.spark, insert, RAW_TABLES)))
 

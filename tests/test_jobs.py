@@ -111,7 +111,7 @@ def test_rows_that_another_job_has_skipped_outlive_a_restart(spark, lake):
     with stopping_at(Marks, "set"):
         extraction.extract_to_landing(lake, first)
     extraction.extract_to_landing(lake, first, job_name="repair")
-    extraction.extract_to_landing(lake, second)
+    assert ("blocks", 1, 1, 1, 0, 0, 2) in rows_of(extraction.extract_to_landing(lake, second))
     assert rows_of(lake.landing(BLOCKS).read(), "number") == [(FIRST,), (FIRST + 1,)]
 
 
