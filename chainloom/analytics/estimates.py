@@ -10,22 +10,13 @@ from chainloom.execution import checkpointed
 from chainloom.functions.sketches import distinct_summary, estimate, merged_summary
 from chainloom.functions.sql import named
 from chainloom.functions.times import week_start
-from chainloom.operators.joins import lookup
 from chainloom.plans.ledger import MOVES_ASSET, dated, legs
-from chainloom.plans.models import TOKEN_ACTIVITY_COUNTS
+from chainloom.plans.models import TOKEN_ACTIVITY_COUNTS, with_symbol
 
 _QUANTILE_ACCURACY = 2_000
 _MERGE_GROUPS = 512
 
 
-def with_symbol(activity: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Put each token's symbol after the day and address of a row of token activity."""
-    counts = activity.drop("activity_date", "token_address").columns
-    return lookup(activity, metadata, ["token_address"]).selectExpr(
-        "activity_date", "token_address", "symbol", *counts
-    )
-
-
 def approx_daily_token_activity(transfers: DataFrame, metadata: DataFrame) -> DataFrame:
     """The token mart of dated transfers, with their exact number and estimated distinct counts."""
     counts = {

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chainloom.analytics.estimates import with_symbol
 from chainloom.chain import BlockRange
 from chainloom.execution import Scratch, cached, side_by_side
 from chainloom.functions.sketches import distinct_summary, estimate, merged_summary
@@ -120,7 +119,7 @@ def stream_daily_token_activity(
             new = scratch.keep("summaries", batch.groupBy(*key).agg(*named(**summarize)))
             both = new.union(table.read(table.folders_of(new)).selectExpr(*new.columns))
             merged = with_columns(both.groupBy(*key).agg(*named(**merge)), **estimates)
-            table.merge(with_symbol(merged, tokens))
+            table.merge(models.with_symbol(merged, tokens))
         refresh_symbols(table, tokens)
 
     counted_values = transfers.selectExpr(*key, *counted.values())
