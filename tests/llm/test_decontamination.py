@@ -53,7 +53,7 @@ def test_copies_count_alone_and_paraphrases_only_with_their_answer(spark):
         documents(spark, rows + odd_documents()), frame(spark, ITEMS, items)
     )
     verdicts = {list(passages)[n]: verdict for n, verdict in rows_of(found, "doc_id", "verdict")}
-    assert verdicts == {"copied": "copy", "edited": "copy", "half": "copy", "answered": "paraphrase"}
+    assert verdicts == dict(copied="copy", edited="copy", half="copy", answered="paraphrase")
 
 
 def test_recall_holds_when_the_benchmark_has_far_more_passages_than_the_space_dimensions(spark):
