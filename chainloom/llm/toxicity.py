@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chainloom.execution import Scratch
 from chainloom.functions.sql import named
@@ -16,7 +17,6 @@ from chainloom.llm.arrays import offsets_of
 from chainloom.llm.frames import broadcast_if_small
 from chainloom.llm.subwords import BUCKETS, Bags, Shares, SubwordModel, rows_by_bucket
 from chainloom.llm.tasks import Batches, map_batches, sliced, text_function, valid_text
-from chainloom.operators.ordering import top_rows
 
 ROWS_PER_CLASS = 8000
 MAX_VECTORS = 2048
@@ -49,7 +49,7 @@ def train_toxicity(
             .agg(*named(label="max(int(boolean(toxic)))"))
             .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         )
-        chosen = top_rows(known, ["label"], "xxhash64(doc_id)", rows_per_class, "place")
+        chosen = _at_most_per_class(scratch.keep("known", known), rows_per_class)
         sample = scratch.keep(
             "sample",
             docs.select("doc_id", valid_text(docs["text"]).alias("text"))
@@ -73,6 +73,18 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOL
     return docs.where(toxicity_score(docs, model) < threshold)
 
 
+def _at_most_per_class(known: DataFrame, count: int) -> DataFrame:
+    """Each task keeps the ids whose hash is within their class's rate, so few meet for the cut."""
+    sizes = dict(known.groupBy("label").count().collect())
+    clean, toxic = (
+        known.where(f"label = {label} AND pmod(xxhash64(doc_id), {sizes.get(label, 1)}) < {count}")
+        .orderBy(F.hash("doc_id"), "doc_id")
+        .limit(count)
+        for label in (0, 1)
+    )
+    return clean.union(toxic)
+
+
 def _texts_per_bucket(sample: DataFrame) -> np.ndarray:
     """For each class and bucket, the number of texts that have such a subword."""
 
