@@ -162,12 +162,15 @@ def _encode(vocabulary: pa.Array, batches: Batches) -> Batches:
 
 def _search(items: _Items, space: LatentSpace, matching: Matching, batches: Batches) -> Batches:
     targets = items.passages.sums(space.vectors)
+    least_share = min(matching.paraphrase_share, matching.copy_share)
 
     def checked(keys: pa.Array, passages: Passages, pairs: _Pairs) -> pa.RecordBatch:
         own, theirs, cosines = pairs
-        around = passages.terms(own, _MARGIN_HALVES)
-        shares = subsequence_shares(items.passages.terms(theirs), around, space.idf)
-        alike = shares >= min(matching.paraphrase_share, matching.copy_share)
+        wanted, around = items.passages.terms(theirs), passages.terms(own, _MARGIN_HALVES)
+        shares = _shares_in_any_order(wanted, around, space.idf)
+        possible = shares >= least_share
+        shares[possible] = subsequence_shares(wanted[possible], around[possible], space.idf)
+        alike = shares >= least_share
         half, item_half = passages.firsts[own[alike]], items.passages.firsts[theirs[alike]]
         text, item = passages.text_of_half[half], items.passages.text_of_half[item_half]
         answered = np.fromiter(map(partial(_has_answer, passages, items), half, item), bool)
@@ -204,6 +207,12 @@ def _candidates(vectors: np.ndarray, targets: np.ndarray, matching: Matching) ->
             yield start + own[portion], theirs[portion], cosines[portion]
 
 
+def _shares_in_any_order(wanted: np.ndarray, texts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A cheap bound that `subsequence_shares` can't exceed."""
+    present, own = (wanted[:, :, None] == texts[:, None, :]).any(axis=2), weights[wanted]
+    return (own * present).sum(axis=1, dtype=np.float64) / np.maximum(own.sum(axis=1), 1e-9)
+
+
 def subsequence_shares(
     wanted: np.ndarray, texts: np.ndarray, weights: np.ndarray, gap_cost: float = _GAP_COST
 ) -> np.ndarray:

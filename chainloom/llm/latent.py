@@ -65,19 +65,28 @@ class Passages:
 
     def sums(self, table: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its terms' rows of `table`."""
+        return self._neighbour_sums(table)[self.firsts]
+
+    def _neighbour_sums(self, table: np.ndarray) -> np.ndarray:
+        """The sums for each half with the next, also across texts, which spares gathering rows."""
         known = self.halves > 0
-        by_half = _row_sums(table, self.halves[known], known.sum(axis=1))
-        sums = by_half[self.firsts]
-        sums += by_half[self.firsts + 1]
+        sums = _row_sums(table, self.halves[known], known.sum(axis=1))
+        for start in range(0, len(sums) - 1, _ROWS_IN_CACHE):
+            following = sums[start + 1 : start + 1 + _ROWS_IN_CACHE]
+            sums[start : start + len(following)] += following
         return sums
 
     def gram_product(self, idf: np.ndarray, thin: np.ndarray) -> np.ndarray:
         """A'A times `thin`, with each row of A scaled by the root of its words' squared weights."""
-        projected = self.sums(idf[:, None] * thin)
-        projected /= np.maximum((idf**2)[self.terms()].sum(axis=1, keepdims=True), 1)
-        by_half = np.zeros((len(self.halves), thin.shape[1]), thin.dtype)
-        by_half[self.firsts] = projected
-        by_half[self.firsts + 1] += projected
+        scales = np.zeros((len(self.halves), 1), thin.dtype)
+        scales[self.firsts, 0] = 1 / np.maximum((idf**2)[self.terms()].sum(axis=1), 1)
+        by_half = self._neighbour_sums(idf[:, None] * thin)
+        # A half is in the passage that it starts and in the one before.
+        for start in reversed(range(0, len(by_half), _ROWS_IN_CACHE)):
+            before, end = max(start - 1, 0), start + _ROWS_IN_CACHE
+            scaled = by_half[before:end] * scales[before:end]
+            by_half[start:end] = scaled[start - before :]
+            by_half[before + 1 : end] += scaled[:-1]
         places = np.flatnonzero(self.halves)
         terms = self.halves.ravel()[places]
         halves_by_term = places[np.argsort(terms, kind="stable")] // STRIDE
