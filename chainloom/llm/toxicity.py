@@ -1,7 +1,7 @@
 """Learning from labelled texts which documents are toxic, and scoring every document.
 
-Tasks turn the labelled texts into bags of subwords. Only bucket counts and the sparse shares of the
-chosen subwords reach the numpy trainer, so its memory doesn't depend on the texts' lengths.
+Tasks turn the labelled texts into bags of subwords. Only the buckets' scores and the sparse shares
+of the chosen ones reach the numpy trainer, so its memory doesn't depend on the texts' lengths.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.execution import Scratch
+from chainloom.execution import Scratch, release_finished_jobs
 from chainloom.functions.sql import named
 from chainloom.llm.arrays import offsets_of
 from chainloom.llm.frames import broadcast_if_small
@@ -57,9 +57,10 @@ def train_toxicity(
             .groupBy("doc_id", "label")
             .agg(*named(text="max(text)")),
         )
-        evidence, purity = _evidence(_texts_per_bucket(sample))
-        buckets = _most_nominated(sample.where("label = 1"), evidence, max_vectors)
-        trust = np.minimum(evidence[buckets] / _FULL_EVIDENCE, 1) * purity[buckets]
+        release_finished_jobs(docs.sparkSession)
+        telling = _telling_subwords(scratch.keep("counts", _texts_per_bucket(sample)))
+        elected = telling.take(_most_nominated(sample, telling["bucket"].to_numpy(), max_vectors))
+        buckets, trust = (column.to_numpy() for column in elected.columns)
         return SubwordModel.fit(buckets, trust, *_labelled_shares(sample, buckets))
 
 
@@ -85,54 +86,50 @@ def _at_most_per_class(known: DataFrame, count: int) -> DataFrame:
     return clean.union(toxic)
 
 
-def _texts_per_bucket(sample: DataFrame) -> np.ndarray:
-    """For each class and bucket, the number of texts that have such a subword."""
+def _texts_per_bucket(sample: DataFrame) -> DataFrame:
+    """For each `bucket`, the numbers of `clean` and of `toxic` texts that have such a subword."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros((2, BUCKETS), np.int32)
         for batch in sliced(batches, "text"):
             for label, buckets in zip(batch["label"].to_numpy(), Bags.of(batch["text"]).sets()):
                 counts[label, buckets] += 1
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "texts": counts.ravel()[cells]})
+        seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
-    summed = map_batches(sample, count, "cell INT, texts INT").groupBy("cell")
-    summed = summed.agg(*named(texts="int(sum(texts))")).toArrow()
-    counts = np.zeros(2 * BUCKETS, np.int32)
-    counts[summed["cell"].to_numpy()] = summed["texts"].to_numpy()
-    return counts.reshape(2, BUCKETS)
+    counted = map_batches(sample, count, "bucket INT, clean INT, toxic INT")
+    return counted.groupBy("bucket").agg(*named(clean="sum(clean)", toxic="sum(toxic)"))
 
 
-def _evidence(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each bucket, the log-likelihood ratio of its leaning to class 1, and its share there."""
-    evidence, purity = np.zeros((2, BUCKETS), np.float32)
-    repeated = np.flatnonzero(counts[1] > 1)
-    seen = counts[:, repeated]
-    exposure = counts.sum(axis=1, keepdims=True) + 1
-    expected = exposure / exposure.sum() * seen.sum(axis=0)
-    ratio = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    evidence[repeated] = np.where(seen[1] > expected[1], ratio, 0)
-    purity[repeated] = seen[1] / (seen.sum(axis=0) + 2)
-    return evidence, purity
+def _telling_subwords(counts: DataFrame) -> pa.Table:
+    """Each `bucket` that leans to the toxic texts, with its `trust`, by falling evidence.
 
+    The evidence is the log-likelihood ratio against both classes having it at the same rate.
+    """
+    rate = counts.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0] or 0.5
+    toxic, clean = (f"({share}D * (toxic + clean))" for share in (rate, 1 - rate))
+    telling = counts.where(f"toxic > 1 AND toxic > {toxic}").selectExpr(
+        "bucket",
+        f"float(toxic * ln(toxic / {toxic}) + clean * nvl(ln(clean / {clean}), 0)) AS evidence",
+        f"float(least(evidence / {_FULL_EVIDENCE}, 1) * toxic / (toxic + clean + 2)) AS trust",
+    )
+    best_first = [("evidence", "descending"), ("bucket", "ascending")]
+    return telling.toArrow().sort_by(best_first).drop_columns("evidence")
 
-def _most_nominated(toxic: DataFrame, evidence: np.ndarray, count: int) -> np.ndarray:
-    shared = toxic.sparkSession.sparkContext.broadcast(evidence)
+
+def _most_nominated(sample: DataFrame, ranked: np.ndarray, count: int) -> np.ndarray:
+    """The places in `ranked` of the buckets that most toxic texts have among their best."""
 
     def nominate(batches: Batches) -> Batches:
+        places = rows_by_bucket(ranked)
         for batch in sliced(batches, "text"):
-            best = np.concatenate(
-                [
-                    buckets[np.argsort(-shared.value[buckets], kind="stable")[:_NOMINATIONS]]
-                    for buckets in Bags.of(batch["text"]).sets()
-                ]
-            )
-            yield pa.record_batch({"bucket": best[shared.value[best] > 0]})
-
-    votes = map_batches(toxic, nominate, "bucket INT").groupBy("bucket").count().where("count > 1")
-    elected = votes.orderBy(votes["count"].desc(), "bucket").limit(count).toArrow()
-    shared.unpersist()
-    return elected["bucket"].to_numpy()
+            found = (places[buckets] for buckets in Bags.of(batch["text"]).sets())
+            best = [np.sort(own[own >= 0])[:_NOMINATIONS] for own in found]
+            yield pa.record_batch({"place": np.concatenate(best)})
+
+    votes = map_batches(sample.where("label = 1"), nominate, "place INT").groupBy("place").count()
+    elected = votes.where("count > 1").orderBy(F.desc("count"), "place").limit(count)
+    return elected.toArrow()["place"].to_numpy()
 
 
 def _labelled_shares(sample: DataFrame, buckets: np.ndarray) -> tuple[Shares, np.ndarray]:
