@@ -168,7 +168,7 @@ def _summed(
     totals = map_batches(corpus.select("terms", "lengths"), measure_all, "total BINARY")
     totals = totals.selectExpr("total", "bigint(spark_partition_id()) AS branch")
     branches = corpus.rdd.getNumPartitions()
-    while branches > _FAN_IN // 2:
+    while branches > 1:
         totals = totals.selectExpr("total", f"branch div {_FAN_IN} AS branch")
         totals = map_groups(totals, "branch", add, "total BINARY, branch BIGINT")
         branches = -(-branches // _FAN_IN)
