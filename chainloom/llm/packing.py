@@ -26,7 +26,7 @@ from chainloom.llm.tasks import Batches, map_batches, map_groups, sliced, valid_
 from chainloom.llm.words import WordMemo, bytes_of, numbered_words, split_at_spaces, strings_of
 
 TOKEN_ID = np.dtype("<u4")
-GROUP_PIECES = 16_000
+GROUP_PIECES = 8_000
 
 _WORDS_PER_CALL = 200
 
