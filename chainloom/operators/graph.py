@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chainloom.execution import Scratch, checkpointed
+from chainloom.execution import Scratch, checkpointed, release_finished_jobs
 from chainloom.functions.sql import named
 from chainloom.operators.joins import lookup, narrowed_to
 
@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         pairs = scratch.keep("pairs", pairs.distinct())
         links = pairs.where("high != low").selectExpr("*", "true AS moved")
         while not links.where("moved").isEmpty():
+            release_finished_jobs(edges.sparkSession)
             links = scratch.keep("links", _small_star(_large_star(links)))
         labels = pairs.selectExpr("stack(2, high, high, low, low) AS (node, label)")
         labels = labels.union(links.selectExpr("high", "low"))
