@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.execution import Scratch, new_folder
+from chainloom.execution import Scratch, new_folder, release_finished_jobs
 from chainloom.functions.sql import named, quoted
 
 BROADCAST_ROWS = 1_000_000
@@ -29,7 +29,9 @@ def written(rows: DataFrame, path: str) -> DataFrame:
 
 def kept(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a new table in the shared folder."""
-    return written(rows, new_folder(rows.sparkSession, purpose))
+    table = written(rows, new_folder(rows.sparkSession, purpose))
+    release_finished_jobs(rows.sparkSession)
+    return table
 
 
 @contextmanager

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainloom.execution import release_finished_jobs
 from chainloom.functions.sql import named
 from chainloom.llm.anchors import anchor_links
 from chainloom.llm.frames import document_key, kept, thinned
@@ -89,6 +90,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     first_key = "min(struct(key.doc_id IS NULL, key)).key"
     distinct = kept(prints.groupBy("fingerprint").agg(*named(key=first_key)), "distinct-prints")
     linked = connected_components(anchor_links(distinct, max_distance))
+    release_finished_jobs(docs.sparkSession)
     members = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = members.groupBy("component").agg(*named(leader=first_key))
