@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
 from chainloom.execution import new_folder
+from chainloom.functions.sql import named
 from chainloom.llm import blobs
 from chainloom.llm.arrays import offsets_of, ranges, run_starts
 from chainloom.llm.frames import written
@@ -29,7 +30,8 @@ CELL_BITS = 6
 PAGE_COMPONENTS = 2**20
 
 _PAIRS_AT_ONCE = 2**21
-_PAGES_PER_TASK = 16
+_PAGES_PER_SECTION = 16
+_MOST_TASKS = 100_000
 _READS_PER_STEP = 8
 _LARGEST = np.iinfo(np.int64).max
 
@@ -73,42 +75,47 @@ class VectorIndex:
         answered each time. If rows and queries are integers, so are the scores: exact within 64
         bits, and the nearest such number beyond.
 
-        The queries are stored in blocks. A task takes one block through a few pages, so it returns
-        `k` rows per query, and neither rows nor queries are shuffled or broadcast.
+        The queries are stored in blocks. A task takes one block through a section of a few pages
+        and returns `k` rows per query, so no row of the index is shuffled and nothing is broadcast.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        folder, pages_folder = new_folder(self.spark, "queries"), f"{self.folder}/pages"
-
-        def write_blocks(batches: Batches) -> Batches:
-            for ids, vectors in _blocks(batches, PAGE_COMPONENTS):
-                name = blobs.put_arrays(folder, {"ids": ids, "vectors": vectors})
-                yield pa.record_batch({"block": [f"{folder}/{name}"]})
-
-        blocks = map_batches(_usable(queries).hint("rebalance"), write_blocks, "block STRING")
-        blocks = blocks.selectExpr("block", "monotonically_increasing_id() AS block_id")
-        blocks = written(blocks, f"{folder}/manifest")
-
         pages = self.spark.read.parquet(f"{self.folder}/manifest")
-        count, fractional = pages.selectExpr("count(*)", "count_if(NOT integral)").first()
-        integral = _is_integral(queries) and not fractional
-        cores = self.spark.sparkContext.defaultParallelism
-        sections = max(math.ceil(count / _PAGES_PER_TASK), min(count, cores), 1)
-        in_sections = pages.selectExpr("page", f"pmod(xxhash64(page), {sections}) AS section")
-        work = (
-            blocks.selectExpr("*", f"explode(sequence(0L, {sections - 1}L)) AS section")
-            .join(in_sections.groupBy("section").agg({"page": "collect_list"}), "section")
-            .toDF("section", "block", "block_id", "pages")
-            .repartition(max(sections, blocks.count()))
-        )
+        integral = _is_integral(queries) and pages.where("NOT integral").isEmpty()
         schema = "block_id BIGINT, place BIGINT, query_id BIGINT, vec_id BIGINT, score "
         schema += "BIGINT" if integral else "DOUBLE"
-        scan = partial(_search_sections, pages_folder, k, skip_own_id, integral)
-        found = map_batches(work, scan, schema)
+        scan = partial(_search_sections, f"{self.folder}/pages", k, skip_own_id, integral)
+        found = map_batches(_blocks_by_sections(_stored_blocks(queries), pages), scan, schema)
         ranked = top_rows(found, ["block_id", "place"], "score DESC, vec_id", k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _stored_blocks(queries: DataFrame) -> DataFrame:
+    """The queries as files in the shared folder: each `block` with its `block_id`."""
+    folder = new_folder(queries.sparkSession, "queries")
+
+    def write_blocks(batches: Batches) -> Batches:
+        for ids, vectors in _blocks(batches, PAGE_COMPONENTS):
+            name = blobs.put_arrays(folder, {"ids": ids, "vectors": vectors})
+            yield pa.record_batch({"block": [f"{folder}/{name}"]})
+
+    blocks = map_batches(_usable(queries).hint("rebalance"), write_blocks, "block STRING")
+    blocks = blocks.selectExpr("block", "monotonically_increasing_id() AS block_id")
+    return written(blocks, f"{folder}/manifest")
+
+
+def _blocks_by_sections(blocks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each block once for each section, with its `pages`, spread over the cluster."""
+    count, cores = pages.count(), pages.sparkSession.sparkContext.defaultParallelism
+    sections = max(math.ceil(count / _PAGES_PER_SECTION), min(count, cores), 1)
+    in_sections = pages.groupBy(*named(section=f"pmod(xxhash64(page), {sections})"))
+    return (
+        blocks.selectExpr("*", f"explode(sequence(0L, {sections - 1}L)) AS section")
+        .join(in_sections.agg(*named(pages="collect_list(page)")).hint("merge"), "section")
+        .repartition(min(sections * max(blocks.count(), 1), _MOST_TASKS))
+    )
+
+
 def _is_integral(rows: DataFrame) -> bool:
     return isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
 
@@ -203,7 +210,7 @@ class Leaders:
             self._read_in_order(page, asked, page.highest_scores(self._queries[asked]))
 
     def _read_in_order(self, page: Page, asked: np.ndarray, bounds: np.ndarray) -> None:
-        """Sort the best few bounds, read their rows, and go on for the queries still in doubt."""
+        """Sort the best few bounds, read their rows, and take twice as many where in doubt."""
         if self._own_ids is not None:
             bounds[self._own_ids[asked, None] == page.ids] = -np.inf
         width = min(max(8 * _READS_PER_STEP, self._k), len(page.ids))
@@ -216,6 +223,7 @@ class Leaders:
                 wanted = self._may_lead(asked, np.take_along_axis(bounds, next_rows, 1))
                 self._admit(page, asked[np.nonzero(wanted)[0]], next_rows[wanted])
             np.put_along_axis(bounds, rows, -np.inf, 1)
+            width = min(2 * width, len(page.ids))
 
     def _may_lead(self, asked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return (bounds > -np.inf) & ((bounds >= self.scores[asked, -1:]) | self._open(asked))
