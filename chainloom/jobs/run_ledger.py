@@ -58,7 +58,7 @@ def run_range_with_ledger(lake: Lake, blocks: BlockRange, calls: DataFrame | Non
 def _deletions(load: WarehouseLoad, stored: DataFrame) -> DataFrame:
     """Facts are deleted by the first loaded run after their own whose range holds their block."""
     loaded = load.report.where("status = 'loaded'")
-    added = load.tallies.where("checked_rows > 0").join(loaded, "run_id", "left_semi")
+    added = load.tallies.join(loaded, "run_id", "left_semi")
     facts = added.selectExpr("block_number", "checked_rows AS facts", "run_id AS after_run")
     facts = facts.unionByName(stored, allowMissingColumns=True)
     deleted = next_covering_run(facts, loaded)

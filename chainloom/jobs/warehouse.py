@@ -8,13 +8,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from chainloom.execution import checkpointed, in_background, side_by_side
+from chainloom.execution import Scratch, checkpointed, in_background
 from chainloom.functions.sql import named
 from chainloom.plans.transfers import dim_transactions, fact_transfers
 from chainloom.quality.checks import FACT_CHECKS, ValidationError, count_failures
 from chainloom.sources.schemas import RawRows
 from chainloom.storage.lake import Lake
 from chainloom.storage.loads import unique_load
+from chainloom.storage.partitioned import RangeTable
 
 log = logging.getLogger(__name__)
 
@@ -57,34 +58,29 @@ def load_warehouse(
     raw `blocks`, clean `transactions` and unified `transfers` carry their run_id. A failed or
     skipped run changes neither table and doesn't hold up the others. The report is also stored.
 
-    The checks read only the columns that they need. Rows are built only for the runs that pass.
+    The transfers are decoded once, into scratch, and checked there. The warehouse's rows are built
+    only then, and only for the runs that pass.
     """
-    tallies = checkpointed(_tallies(transactions, transfers))
-    report = lake.run_reports.write(unique_load("runs"), _run_outcomes(runs, tallies))
-    passed = report.where("status = 'loaded'")
-    loads = {
-        "dim_transactions": (lake.dim_transactions, dim_transactions, transactions),
-        "fact_transfers": (lake.fact_transfers, fact_transfers, transfers),
-    }
-
-    def load(name: str) -> int:
-        table, with_block_time, rows = loads[name]
-        table.replace_runs(with_block_time(rows, blocks, BY_RUN), passed, tallies)
-        return table.read().count()
-
-    with in_background(lake.spark) as submit:
-        failures = submit(_log_outcome, report)
-        total_rows = dict(zip(loads, side_by_side(lake.spark, load, loads)))
-    log.info("The warehouse now holds %s rows", total_rows)
-    return WarehouseLoad(report, failures.result(), total_rows, tallies)
-
-
-def _tallies(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Per run and block, a row that counts and checks its facts and one for its transactions."""
     per_block = [*BY_RUN, "block_number"]
     counted = transactions.groupBy(*per_block).agg(*named(transactions="count(*)"))
-    checked = count_failures(transfers, FACT_CHECKS, per_block)
-    return checked.unionByName(counted, allowMissingColumns=True)
+    with Scratch(lake.spark) as scratch, in_background(lake.spark) as submit:
+        small_tables = [submit(checkpointed, rows) for rows in (runs, counted)]
+        transfers = scratch.keep("transfers", transfers)
+        runs, counted = (table.result() for table in small_tables)
+        checked = checkpointed(count_failures(transfers, FACT_CHECKS, per_block))
+        tallies = checked.unionByName(counted, allowMissingColumns=True)
+        report = lake.run_reports.write(unique_load("runs"), _run_outcomes(runs, tallies))
+
+        def load(table: RangeTable, rows: DataFrame) -> int:
+            table.replace_runs(rows, report.where("status = 'loaded'"), tallies)
+            return table.read().count()
+
+        dims = submit(load, lake.dim_transactions, dim_transactions(transactions, blocks, BY_RUN))
+        facts = submit(load, lake.fact_transfers, fact_transfers(transfers, blocks, BY_RUN))
+        failures = _log_outcome(report)
+        total_rows = {"dim_transactions": dims.result(), "fact_transfers": facts.result()}
+    log.info("The warehouse now holds %s rows", total_rows)
+    return WarehouseLoad(report, failures, total_rows, checked)
 
 
 def _run_outcomes(runs: DataFrame, tallies: DataFrame) -> DataFrame:
