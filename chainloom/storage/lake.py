@@ -48,6 +48,12 @@ class Lake:
         """A table that is built whole from others. A failed build leaves the last good one."""
         return SnapshotTable(self.spark, self.path(name), like.schema.toNullable().toDDL())
 
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store `rows` as the next build of such a table, and read them back."""
+        table = self.built_table(name, rows)
+        table.write(rows)
+        return table.read()
+
     def raw(self, table: RawTable) -> RangeTable:
         """Rows as extracted, repeats included, in one folder per chunk."""
         path = self.path(f"raw/{table.name}")
