@@ -118,11 +118,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets, with counts and a digest of those that the generic rules find."""
+    """Each document's matches, with counts and a digest of those that the generic rules find.
+
+    `spans` lists the whole matches, and `secret_spans` the part of each that is the secret itself.
+    """
     generic = secret_scan.GENERIC_RULES
 
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    def listed(spans: str, start: str = "start") -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.{start}, s.end)), ',')"
 
     return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
@@ -132,6 +135,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         f"sha2({listed(f'filter(spans, s -> s.rule < {len(generic)})')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
+        f"{listed('spans', 'secret_start')} AS secret_spans",
     )
 
 

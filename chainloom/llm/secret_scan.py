@@ -72,9 +72,10 @@ RULES = GENERIC_RULES + FORMAT_RULES
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """Each row's `doc_id` and `spans`, an array of (start, rule, end, kind).
+    """Each row's `doc_id` and `spans`, an array of (start, rule, end, kind, secret_start).
 
-    Spans count code points from 0 and exclude their end. They are sorted by start, and ties by
+    A span is a whole match, with any name before the secret, which runs from `secret_start` to its
+    end. Spans count code points from 0 and exclude their end. They are sorted by start, and ties by
     `rule`, the place in `rules`; those of different rules may overlap. Null and empty texts have
     none. Every row gets its own spans, also where ids are null or rows repeat.
 
@@ -88,8 +89,9 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with one `MARKER` for each secret or run of overlapping secrets.
 
-    A row without secrets is unchanged, even if its text is null. In the others `n_chars`, if there
-    is such a column, becomes the new length.
+    What a match holds before its secret, such as `token = `, stays. A row without secrets is
+    unchanged, even if its text is null. In the others `n_chars`, if there is such a column, becomes
+    the new length.
     """
     covered = _running("transform(spans, span -> span.end)", "greatest({}, {})")
     since = "coalesce(get(covered, place - 1), 0)"
@@ -102,7 +104,9 @@ def redact_secrets(
         "|| CAST(substring(content, array_max(covered) + 1) AS STRING)"
     )
     text = let("content", "CAST(doc.text AS BINARY)", let("covered", covered, redacted))
+    secrets = "transform(spans, span -> struct(span.secret_start AS start, span.end AS end))"
     scanned = _with_spans(docs, rules, index, "octet_length")
+    scanned = scanned.selectExpr("doc", f"sort_array({secrets}) AS spans")
     scanned = scanned.selectExpr("doc", f"IF(size(spans) > 0, {text}, NULL) AS redacted")
     changed = {"text": scanned["redacted"], "n_chars": F.length(scanned["redacted"])}
     return scanned.select(
@@ -148,13 +152,14 @@ def _spans(rule: Rule, place: int, measure: str) -> str:
         f"transform(matches, (whole, n) -> {measure}(gaps[n]) + {measure}(whole))",
     )
     span = (
-        f"struct(stop - {measure}(secret) AS start, {place} AS rule, stop AS end, "
-        f"{text_literal(rule.kind)} AS kind)"
+        f"struct(stop - {measure}(hit.whole) AS start, {place} AS rule, stop AS end, "
+        f"{text_literal(rule.kind)} AS kind, stop - {measure}(hit.secret) AS secret_start)"
     )
+    secrets = f"regexp_extract_all(body, {pattern}, {rule.group})" if rule.group else "matches"
+    hits = f"zip_with(matches, {secrets}, (a, b) -> struct(a AS whole, b AS secret))"
     spans = (
-        f"zip_with(regexp_extract_all(body, {pattern}, {rule.group}), "
-        f"{_running(steps, '{} + {}')}, "
-        f"(secret, stop) -> IF(length(secret) >= {rule.min_length}, {span}, NULL))"
+        f"zip_with({hits}, {_running(steps, '{} + {}')}, "
+        f"(hit, stop) -> IF(length(hit.secret) >= {rule.min_length}, {span}, NULL))"
     )
     found = f"IF(size(matches) = 0, array(), filter({spans}, found -> found IS NOT NULL))"
     return let("matches", f"regexp_extract_all(body, {pattern}, 0)", found)

@@ -35,16 +35,23 @@ FORMATS = {
 def plain_row(doc_id, text):
     rules = GENERIC + [(f"(?a){rule.pattern}", rule.group, 1) for rule in secret_scan.FORMAT_RULES]
     spans = sorted(
-        (match.start(group), place, match.end(group))
+        (match.start(), place, match.end(), match.start(group))
         for place, (pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     )
-    named = [(place, f"{secret_scan.RULES[place].kind}:{a}:{b}") for a, place, b in spans]
+    named = [(place, f"{secret_scan.RULES[place].kind}:{a}:{b}") for a, place, b, _ in spans]
+    secrets = ",".join(f"{secret_scan.RULES[place].kind}:{a}:{b}" for _, place, b, a in spans)
     base = ",".join(span for place, span in named if place < 3)
     counts = [sum(place == kind for place, _ in named) for kind in range(3)]
     every = ",".join(span for _, span in named)
-    return doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), every
+    return doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), every, secrets
+
+
+def test_a_span_is_the_whole_match_and_tells_where_its_secret_starts(spark, tmp_path):
+    folder = write_documents(tmp_path, [(1, f'é token = "{"ab" * 16}"')])
+    found = rows_of(queries.secret_findings(spark, folder), "spans", "secret_spans")
+    assert found == [("assign:2:43,hex:11:43", "assign:11:43,hex:11:43")]
 
 
 def test_the_query_equals_scanning_every_text(spark, sample_dir, tmp_path):
