@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.execution import Scratch, new_folder, release_finished_jobs
+from chainloom.files import Files
 from chainloom.functions.sql import named, quoted
 
 BROADCAST_ROWS = 1_000_000
+MOST_TASKS = 100_000
 
+_FINISHED = "_FINISHED"
 # Some tables hold megabytes in one value, so the writer checks its buffers after every few rows.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -34,6 +38,27 @@ def kept(rows: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
+def kept_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier attempt finished below `folder`, or else a new one of `compute()`.
+
+    Every attempt has a subfolder of its own, so a stopped one is neither read nor touched.
+    """
+    files = Files(spark, folder)
+    for attempt in files.names(folder):
+        if files.exists(f"{folder}/{attempt}/{_FINISHED}"):
+            return spark.read.parquet(f"{folder}/{attempt}")
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    table = written(compute(), path)
+    files.touch(f"{path}/{_FINISHED}")
+    release_finished_jobs(spark)
+    return table
+
+
+def spread(work: DataFrame, units: int, *keys: str) -> DataFrame:
+    """One task per unit of work. Beyond `MOST_TASKS` units, a task takes several in turn."""
+    return work.repartition(min(max(units, 1), MOST_TASKS), *keys)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files as soon as the action ends."""

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from chainloom.functions.sql import named, quoted
 from chainloom.llm.arrays import offsets_of, owners, ranges
-from chainloom.llm.frames import kept
+from chainloom.llm.frames import kept, spread
 from chainloom.llm.tasks import Batches, map_batches, map_groups, sliced, valid_text
 from chainloom.llm.words import WordMemo, bytes_of, numbered_words, split_at_spaces, strings_of
 
@@ -136,7 +136,7 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
         "*", "CAST(row.length AS BIGINT) AS length", f"pmod(xxhash64(at), {groups}) AS group"
     )
     schema = f"{placed.select('row').schema.toDDL()}, sequence_id BIGINT, offset BIGINT"
-    return map_groups(dealt.repartition(groups, "group"), "group", pack_group, schema).selectExpr(
+    return map_groups(spread(dealt, groups, "group"), "group", pack_group, schema).selectExpr(
         *(f"row.{quoted(column)}" for column in pieces.columns), "sequence_id", "offset"
     )
 

@@ -22,7 +22,7 @@ from chainloom.execution import new_folder
 from chainloom.functions.sql import named
 from chainloom.llm import blobs
 from chainloom.llm.arrays import offsets_of, ranges, run_starts
-from chainloom.llm.frames import written
+from chainloom.llm.frames import spread, written
 from chainloom.llm.tasks import Batches, map_batches
 from chainloom.operators.ordering import top_rows
 
@@ -31,7 +31,6 @@ PAGE_COMPONENTS = 2**20
 
 _PAIRS_AT_ONCE = 2**21
 _PAGES_PER_SECTION = 16
-_MOST_TASKS = 100_000
 _READS_PER_STEP = 8
 _LARGEST = np.iinfo(np.int64).max
 
@@ -109,11 +108,9 @@ def _blocks_by_sections(blocks: DataFrame, pages: DataFrame) -> DataFrame:
     count, cores = pages.count(), pages.sparkSession.sparkContext.defaultParallelism
     sections = max(math.ceil(count / _PAGES_PER_SECTION), min(count, cores), 1)
     in_sections = pages.groupBy(*named(section=f"pmod(xxhash64(page), {sections})"))
-    return (
-        blocks.selectExpr("*", f"explode(sequence(0L, {sections - 1}L)) AS section")
-        .join(in_sections.agg(*named(pages="collect_list(page)")).hint("merge"), "section")
-        .repartition(min(sections * max(blocks.count(), 1), _MOST_TASKS))
-    )
+    copies = blocks.selectExpr("*", f"explode(sequence(0L, {sections - 1}L)) AS section")
+    work = copies.join(in_sections.agg(*named(pages="collect_list(page)")).hint("merge"), "section")
+    return spread(work, sections * blocks.count())
 
 
 def _is_integral(rows: DataFrame) -> bool:

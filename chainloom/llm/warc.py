@@ -21,7 +21,7 @@ from chainloom import __version__
 from chainloom.execution import Scratch
 from chainloom.functions.sql import named
 from chainloom.llm import blobs, warc_format
-from chainloom.llm.frames import thinned
+from chainloom.llm.frames import spread, thinned
 from chainloom.llm.tasks import Batches, map_batches, sliced
 from chainloom.operators.joins import lookup
 
@@ -201,7 +201,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     names = _manifest(spark, folder).select("name")
     schema = ", ".join(f"{field.name} {field.type}" for field in _RECORDS).replace("int64", "long")
-    return map_batches(names.repartition(max(names.count(), 1)), read, schema)
+    return map_batches(spread(names, names.count()), read, schema)
 
 
 def _archive_rows(folder: str, name: str) -> Iterator[dict]:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from chainloom.llm import packing, queries
+from chainloom.llm import frames, packing, queries
 from tests.llm.corpus import documents, odd_documents, read_rows, write_documents
 from tests.support import ordered, rows_of
 
@@ -81,6 +81,14 @@ def test_identical_rows_are_spread_over_groups_that_share_no_sequence(spark):
     assert max(rows_of(packed.groupBy(packed.sequence_id % 6).count(), "count")) < (600,)
 
 
+def test_groups_that_share_a_task_are_packed_as_they_are_alone(spark, monkeypatch):
+    pieces = spark.range(0, 3000, 1, 2).selectExpr("id", "pmod(hash(id), 9) + 1 AS length")
+    alone = rows_of(packing.pack(pieces, 9, group_pieces=300))
+    monkeypatch.setattr(frames, "MOST_TASKS", 2)
+    shared = packing.pack(pieces, 9, group_pieces=300)
+    assert shared.rdd.getNumPartitions() == 2 and rows_of(shared) == alone
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(Exception, match="length from 1 to 9"):
         packing.pack(spark.sql("SELECT 10 AS length"), 9).collect()
