@@ -7,10 +7,19 @@ returns the columns that it was given. A null text counts as empty, and no rows
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chainloom.execution import new_folder
 from chainloom.llm import decontamination, packing, queries, secret_scan, simhash, toxicity
-from chainloom.llm.frames import kept
+from chainloom.llm.frames import kept_once, written
+from chainloom.session import build_session
+
+log = logging.getLogger("chainloom.corpus")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +58,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`; each result is written to the shared folder and reread."""
+    return run_in(spark, sf_dir, new_folder(spark, "pipeline"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """As `run`, with the results in `work_dir`; stages that are finished there don't run again.
+
+    A work folder therefore belongs to one state of the input. Take a new one when that changes.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = kept(stage(spark, docs, sf_dir), name)
+        docs = kept_once(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d rows after %s", docs.count(), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into a table with one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    pieces = run_in(spark, args.data, args.work) if args.work else run(spark, args.data)
+    sequences = written(packing.assemble_sequences(pieces), args.output)
+    log.info("%d sequences in %s", sequences.count(), args.output)
+
+
+if __name__ == "__main__":
+    main()
