@@ -69,3 +69,23 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     write_table(tmp_path, "labels", {"doc_id": pa.int64(), "toxic": pa.int32()}, [])
     write_table(tmp_path, "benchmark", {"item_id": pa.int64(), "text": pa.string()}, [])
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    data_dir = write_documents(tmp_path, [(n, "text") for n in range(4)])
+    stages = [stage("first", "doc_id > 0"), stage("second", "assert_true(doc_id < 0) IS NULL")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_in(spark, data_dir, str(tmp_path / "work"))
+    stages[1] = stage("second", "doc_id < 3")
+    resumed = corpus_pipeline.run_in(spark, data_dir, str(tmp_path / "work"))
+    assert rows_of(resumed, "doc_id") == [(1,), (2,)] and started == ["first", "second", "second"]
