@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chainloom.chain import NATIVE_ASSET
+from chainloom.execution import Scratch, checkpointed
 from chainloom.functions.quantities import whole_units
 from chainloom.functions.sql import exact_sum, named
 from chainloom.functions.times import week_start
@@ -51,22 +52,58 @@ def daily_asset_volume(transfers: DataFrame, blocks: DataFrame, metadata: DataFr
 
 
 def address_activity_profile(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One row per address that sums up the transfers that it took part in."""
+    """One row per address that sums up the transfers that it took part in.
+
+    Three distinct counts in one aggregation would make eight full-width rows of each transfer.
+    So an address's days, tokens and counterparties are each listed apart, and then counted.
+    """
+    needed = ("from_address", "to_address", "asset", "value", "block_number", "activity_date")
+    # A day's amount is null once it overflows, and then so is the total.
+    amounts = {
+        name: f"IF(count({name}) = count(sent_count), try_sum({name}), NULL)"
+        for name in ("native_sent", "native_received")
+    }
+    totals = named(
+        sent_count="sum(sent_count)",
+        received_count="sum(received_count)",
+        counterparties="count(is_counterparty)",
+        token_count="count(is_token)",
+        **amounts,
+        first_block="min(first_block)",
+        last_block="max(last_block)",
+        active_days="count(activity_date)",
+    )
+    moves = with_block(transfers.where(HAS_PARTIES), blocks).select(*needed)
+    with Scratch(transfers.sparkSession) as scratch:
+        listed = _days_tokens_and_counterparties(scratch.keep("moves", moves))
+        return checkpointed(listed.groupBy("address").agg(*totals))
+
+
+def _days_tokens_and_counterparties(moves: DataFrame) -> DataFrame:
+    """For each address, a row per day with that day's totals, and a bare row per token and peer."""
     native = f"asset = '{NATIVE_ASSET}'"
+    daily = named(
+        sent_count=TRAFFIC["sent_count"],
+        received_count=TRAFFIC["received_count"],
+        native_sent=exact_sum("value", f"{native} AND outgoing"),
+        native_received=exact_sum("value", f"{native} AND NOT outgoing"),
+        first_block="min(block_number)",
+        last_block="max(block_number)",
+    )
+    tokens = legs(moves.where(f"NOT {native}")).select("address", "asset").distinct()
+    parties = "from_address, to_address"
+    pairs = (
+        moves.where("from_address != to_address")
+        .selectExpr(f"least({parties}) AS low", f"greatest({parties}) AS high")
+        .distinct()
+        .selectExpr("explode(array(low, high)) AS address", "true AS is_counterparty")
+    )
     return (
-        legs(with_block(transfers.where(HAS_PARTIES), blocks))
-        .groupBy("address")
-        .agg(
-            *named(
-                **TRAFFIC,
-                token_count=f"count(DISTINCT nullif(asset, '{NATIVE_ASSET}'))",
-                native_sent=exact_sum("value", f"{native} AND outgoing"),
-                native_received=exact_sum("value", f"{native} AND NOT outgoing"),
-                first_block="min(block_number)",
-                last_block="max(block_number)",
-                active_days="count(DISTINCT activity_date)",
-            )
-        )
+        legs(moves)
+        .groupBy("address", "activity_date")
+        .agg(*daily)
+        .unionByName(tokens.selectExpr("address", "true AS is_token"), allowMissingColumns=True)
+        .unionByName(pairs, allowMissingColumns=True)
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 from datetime import date
 
-from chainloom.analytics import calls, holdings
+from chainloom.analytics import activity, calls, holdings
+from chainloom.chain import NATIVE_ASSET
 from chainloom.plans import cleaning
 from tests.support import address, frame, rows_of, settings, transfer_log, transfer_topics
 
@@ -70,3 +71,20 @@ def test_holders_come_and_go_with_their_closing_balance(spark):
     assert rows_of(second, *columns) == [(4, 4, date(1970, 1, 4)), (6, 10, None)]
     counts = [row[2:] for row in rows_of(holdings.daily_token_holders(history))]
     assert counts == [(1, 0, 1), (1, 0, 2), (0, 1, 1)]
+
+
+def test_a_profile_has_no_total_once_a_single_day_overflows(spark):
+    transfers = spark.sql(
+        f"""SELECT from_address, to_address, '{NATIVE_ASSET}' AS asset,
+            CAST(value AS DECIMAL(38, 0)) AS value, block_number
+        FROM VALUES ('a', 'b', '9e37', 1L), ('a', 'b', '9e37', 1L), ('a', 'b', '5', 2L),
+            ('b', 'a', '7', 3L), ('c', 'c', '1', NULL)
+            AS t(from_address, to_address, value, block_number)"""
+    )
+    day = "make_date(2024, 1, int(id)) AS activity_date"
+    blocks = spark.range(1, 3).selectExpr("id AS block_number", day)
+    assert rows_of(activity.address_activity_profile(transfers, blocks)) == [
+        ("a", 3, 1, 1, 0, None, 7, 1, 3, 2),
+        ("b", 1, 3, 1, 0, 7, None, 1, 3, 2),
+        ("c", 1, 1, 0, 0, 1, 1, None, None, 0),
+    ]
