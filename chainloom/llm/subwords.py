@@ -7,7 +7,7 @@ in training, such as a misspelling, still gets the vectors of the n-grams that i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,19 +15,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chainloom.llm.arrays import list_sums, mixed, offsets_of, owners, ranges, run_starts
+from chainloom.llm.arrays import list_sums, mixed, offsets_of, packed, ranges, run_starts, unpacked
 from chainloom.llm.words import bytes_of, letters_and_digits, numbered_words, split_at_spaces
 
 BUCKETS = 2**22
 NGRAM_LENGTHS = range(3, 7)
 DIMENSIONS = 8
 
-_STEPS = 300
 _LEARNING_RATE = 0.05
 _RIDGE = 0.1
 _LASSO = 0.3
 # A telling subword is about a thousandth of its text, so vectors are learned in units of 1,000.
 _VECTOR_UNIT = 1000
+# With two classes only the difference of the logits matters, so one column is computed.
+_SIDES = np.array([-1, 1], np.float32)
 
 
 def subwords_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,18 +79,15 @@ class Bags:
             words = _distinct(self.word_ids[start:end])
             yield _distinct(self.buckets[ranges(self.word_offsets[words], lengths[words])])
 
-    def shares(self, row_of_bucket: np.ndarray) -> Shares:
-        """How much of each text's bag each row of a vector table makes up."""
-        rows = row_of_bucket[self.buckets]
-        per_word = list_sums(rows >= 0, self.word_offsets)
-        places = np.flatnonzero(per_word[self.word_ids])
-        words = self.word_ids[places]
-        texts = np.repeat(owners(self.text_offsets)[places], per_word[words])
-        rows = rows[rows >= 0][ranges(offsets_of(per_word)[words], per_word[words])]
-        pairs, counts = np.unique(texts * BUCKETS + rows, return_counts=True)
-        texts, rows = np.divmod(pairs, BUCKETS)
-        offsets = np.searchsorted(texts, np.arange(len(self.text_offsets)))
-        return Shares(offsets, rows, counts / self.sizes()[texts])
+    def means(self, values: np.ndarray) -> np.ndarray:
+        """Each text's mean of `values`, which has a number for each element of `buckets`."""
+        by_word = list_sums(values, self.word_offsets).astype(np.float64)
+        return list_sums(by_word[self.word_ids], self.text_offsets) / self.sizes()
+
+    def gradient(self, errors: np.ndarray) -> np.ndarray:
+        """The gradient of `errors @ means(values)` with respect to `values`."""
+        by_place = np.repeat(errors / self.sizes(), np.diff(self.text_offsets))
+        return np.repeat(np.bincount(self.word_ids, by_place), np.diff(self.word_offsets))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -97,84 +95,129 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ascending[run_starts(ascending)]
 
 
-def rows_by_bucket(buckets: np.ndarray) -> np.ndarray:
-    """For every bucket its place in `buckets`, or -1."""
-    rows = np.full(BUCKETS, -1, np.int32)
-    rows[buckets] = np.arange(len(buckets))
-    return rows
+@dataclass(frozen=True)
+class Vocabulary:
+    """All `buckets` of the training texts, with their `trust` and how many `texts` have them."""
+
+    buckets: np.ndarray
+    trust: np.ndarray
+    texts: np.ndarray
 
 
 @dataclass(frozen=True)
-class Shares:
-    """A sparse matrix of texts by table rows: each text's `rows` and their `shares`."""
+class Minibatch:
+    """Labelled texts and their distinct `buckets`; `bags.buckets` is `buckets[places]`."""
 
-    offsets: np.ndarray
-    rows: np.ndarray
-    shares: np.ndarray
+    bags: Bags
+    labels: np.ndarray
+    buckets: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, labels: np.ndarray) -> Minibatch:
+        bags = Bags.of(texts)
+        buckets = _distinct(bags.buckets)
+        places = _by_bucket(buckets, np.arange(len(buckets), dtype=np.int32))
+        return cls(bags, labels, buckets, places[bags.buckets])
 
-    def means(self, table: np.ndarray) -> np.ndarray:
-        return list_sums(table[self.rows] * self.shares[:, None], self.offsets)
+    def stored(self) -> list[bytes]:
+        words = self.bags.word_ids, self.bags.text_offsets, self.bags.word_offsets
+        return [packed(values) for values in (*words, self.labels, self.buckets, self.places)]
+
+    @classmethod
+    def restored(cls, parts: list[bytes]) -> Minibatch:
+        ids, texts, words, labels, buckets, places = (unpacked(p).astype(np.intp) for p in parts)
+        return cls(Bags(ids, texts, buckets[places], words), labels, buckets, places)
+
+
+def _by_bucket(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every bucket its value, or 0."""
+    table = np.zeros(BUCKETS, values.dtype)
+    table[buckets] = values
+    return table
 
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """A vector for each of some buckets, all others being zero, and a softmax of two classes."""
+    """A vector for each bucket seen in training, and a softmax of two classes."""
 
     buckets: np.ndarray
     vectors: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
+    def folded(self) -> SubwordModel:
+        """A model with the same scores and one number per bucket, which is less to send."""
+        margins = self.vectors @ (self.output @ _SIDES)
+        return SubwordModel(self.buckets, margins[:, None], np.float32([[0, 1]]), self.bias)
+
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         """A function that gives each text's probability of class 1."""
-        rows = rows_by_bucket(self.buckets)
+        margins = _by_bucket(self.buckets, self.vectors @ (self.output @ _SIDES))
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            means = Bags.of(texts).shares(rows).means(self.vectors)
-            return _softmax(means @ self.output + self.bias)[:, 1]
+            bags = Bags.of(texts)
+            return _logistic(bags.means(margins[bags.buckets]) + self.bias @ _SIDES)
 
         return probabilities
 
     @classmethod
     def fit(
-        cls, buckets: np.ndarray, trust: np.ndarray, texts: Shares, labels: np.ndarray
+        cls,
+        vocabulary: Vocabulary,
+        class_sizes: np.ndarray,
+        steps: Iterable[tuple[float, Minibatch]],
     ) -> SubwordModel:
-        """Learn the vectors and the softmax together, by Adam on the cross-entropy of all texts.
+        """Learn the vectors and the softmax together, by RMSProp on the cross-entropy.
 
-        A vector's penalty rises as its `trust`, from 0 to 1, falls. The classes are weighted
+        A step is the share of the training that is done, and a minibatch, all of whose vectors
+        move. A vector's penalty rises as its trust, from 0 to 1, falls. The classes are weighted
         halfway toward equal totals, and the bias starts at the odds of the labels.
         """
-        class_sizes = np.bincount(labels, minlength=2)
-        weights = np.sqrt(class_sizes.max() / np.maximum(class_sizes, 1))[labels]
-        scale = _VECTOR_UNIT * trust[:, None]
-        vectors = np.zeros((len(buckets), DIMENSIONS))
+        count = len(vocabulary.buckets)
+        row_of_bucket = _by_bucket(vocabulary.buckets, np.arange(count, dtype=np.int32))
+        weights = np.sqrt(class_sizes.max() / np.maximum(class_sizes, 1))
+        scales = (_VECTOR_UNIT * vocabulary.trust).astype(np.float32)
+        table, squares = np.zeros((count, DIMENSIONS), np.float32), np.zeros(count, np.float32)
+        visits = np.zeros(count, np.float32)
         output = np.random.default_rng(0).normal(0, DIMENSIONS**-0.5, (DIMENSIONS, 2))
-        bias = np.log(class_sizes + [0.9, 0.1])
-        parameters = (vectors, output, bias)
-        moments = [np.zeros((2, *values.shape)) for values in parameters]
-        text_of = owners(texts.offsets)
-        # With two classes only the difference of the logits matters, so one column is computed.
-        sides = np.array([-1.0, 1.0])
-
-        for step in range(1, _STEPS + 1):
-            margins = texts.means((scale * vectors) @ (output @ sides)[:, None])[:, 0]
-            errors = weights * (np.exp(-np.logaddexp(0, -margins - bias @ sides)) - labels)
-            by_row = np.bincount(texts.rows, errors[text_of] * texts.shares, len(buckets))
-            pull = scale * np.outer(by_row, sides)
-            norms = np.sqrt((vectors**2).sum(axis=1, keepdims=True) + 1e-4)
-            gradients = (
-                pull @ output.T + (_RIDGE + _LASSO / norms) * vectors,
-                vectors.T @ pull + (_RIDGE + _LASSO) * output,
-                errors.sum() * sides,
+        output, bias = output.astype(np.float32), np.log(class_sizes + [0.9, 0.1])
+        layer_squares = np.zeros_like(output), np.zeros_like(bias)
+
+        for step, (done, batch) in enumerate(steps, 1):
+            rows = row_of_bucket[batch.buckets].astype(np.intp)
+            vectors, scale, direction = table.take(rows, axis=0), scales[rows], output @ _SIDES
+            margins = batch.bags.means((scale * (vectors @ direction))[batch.places])
+            errors = weights[batch.labels] * (_logistic(margins + bias @ _SIDES) - batch.labels)
+            pull = scale * np.bincount(batch.places, batch.bags.gradient(errors)).astype(np.float32)
+
+            # A penalty is spread over the minibatches that are expected to hold its parameter.
+            part = len(errors) / int(class_sizes.sum())
+            parts = part / (1 - (1 - part) ** vocabulary.texts[rows].astype(np.float32))
+            norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-4)
+            gradient = (parts * (_RIDGE + _LASSO / norms))[:, None] * vectors
+            gradient += np.outer(pull, direction)
+            layer_gradients = (
+                np.outer(pull @ vectors, _SIDES) + part * (_RIDGE + _LASSO) * output,
+                errors.sum() * _SIDES,
             )
-            rate = _LEARNING_RATE * (1 - step / _STEPS) / (1 - 0.9**step)
-            for values, gradient, (mean, square) in zip(parameters, gradients, moments):
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient**2 - square)
-                values -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        return cls(buckets, scale * vectors, output, bias)
+
+            rate = _LEARNING_RATE * (1 - done)
+            visits[rows] += 1
+            square = np.einsum("ij,ij->i", gradient, gradient) / DIMENSIONS
+            squares[rows] += 0.01 * (square - squares[rows])
+            gradient *= _step_sizes(rate, squares[rows], visits[rows])[:, None]
+            table[rows] = vectors - gradient
+            for values, slope, square in zip((output, bias), layer_gradients, layer_squares):
+                square += 0.01 * (slope**2 - square)
+                values -= slope * _step_sizes(rate, square, step)
+        table *= scales[:, None]
+        return cls(vocabulary.buckets, table, output, bias)
+
+
+def _step_sizes(rate: float, squares: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+    return rate / (np.sqrt(squares / (1 - 0.99**steps)) + 1e-8)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+def _logistic(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))

@@ -1,11 +1,16 @@
 """Learning from labelled texts which documents are toxic, and scoring every document.
 
-Tasks turn the labelled texts into bags of subwords. Only the buckets' scores and the sparse shares
-of the chosen ones reach the numpy trainer, so its memory doesn't depend on the texts' lengths.
+Every subword of the training texts gets a vector. Tasks turn the texts into minibatches of bags,
+and the numpy trainer fetches a few at a time, so it never holds a large sample at once.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,60 +18,65 @@ from pyspark.sql import functions as F
 
 from chainloom.execution import Scratch, release_finished_jobs
 from chainloom.functions.sql import named
-from chainloom.llm.arrays import offsets_of
 from chainloom.llm.frames import broadcast_if_small
-from chainloom.llm.subwords import BUCKETS, Bags, Shares, SubwordModel, rows_by_bucket
-from chainloom.llm.tasks import Batches, map_batches, sliced, text_function, valid_text
+from chainloom.llm.subwords import BUCKETS, Bags, Minibatch, SubwordModel, Vocabulary
+from chainloom.llm.tasks import Batches, map_batches, map_groups, sliced, text_function, valid_text
 
 ROWS_PER_CLASS = 8000
-MAX_VECTORS = 2048
 THRESHOLD = 0.3
 
-_NOMINATIONS = 32
 _FULL_EVIDENCE = 15.0
+_LEAST_TRUST = 0.01
+_LEAST_STEPS = 300
+_LEAST_EPOCHS = 2
+_MINIBATCH_BYTES = 2**18
+_MINIBATCHES_AT_ONCE = 32
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    rows_per_class: int = ROWS_PER_CLASS,
-    max_vectors: int = MAX_VECTORS,
+    docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS
 ) -> SubwordModel:
-    """Fit a model to the whole texts of at most `rows_per_class` documents of each class.
+    """Fit a model to all subwords of at most `rows_per_class` distinct texts of each class.
 
-    `labels` has `doc_id` and `toxic`, 0 or 1. The sample is chosen by a hash of the id. Null labels
-    and ids are ignored, an id with both labels is toxic, and of an id's texts the greatest is
-    used. Without toxic examples, every text gets the same low score.
+    `labels` has `doc_id` and `toxic`, 0 or 1. Null labels and ids are ignored, an id with both
+    labels is toxic, and its label holds for each of its texts. Without toxic examples, every text
+    gets a low score.
 
-    Each toxic text nominates the subwords in it that speak most for its class, and the
-    `max_vectors` most nominated get a vector. So a rare language keeps its own subwords, and a
-    crowd of copies can't fill the table with the words of one text.
+    Equal texts count once, with the label of most of their ids, or as toxic in a tie. The sample is
+    then chosen by a hash of the text, so a crowd of copies takes only one place in it.
     """
+    texts = docs.select("doc_id", valid_text(docs["text"]).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
         known = (
             labels.where("toxic IS NOT NULL")
             .groupBy("doc_id")
             .agg(*named(label="max(int(boolean(toxic)))"))
-            .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+            .join(texts.select("doc_id", "text_hash").distinct(), "doc_id")
+            .groupBy("text_hash")
+            .agg(*named(doc_id="min(doc_id)", label="int(avg(label) >= 0.5)"))
         )
         chosen = _at_most_per_class(scratch.keep("known", known), rows_per_class)
         sample = scratch.keep(
             "sample",
-            docs.select("doc_id", valid_text(docs["text"]).alias("text"))
-            .join(broadcast_if_small(scratch.keep("chosen", chosen)), "doc_id")
-            .groupBy("doc_id", "label")
+            texts.join(broadcast_if_small(scratch.keep("chosen", chosen)), ["doc_id", "text_hash"])
+            .groupBy("text_hash", "label")
             .agg(*named(text="max(text)")),
         )
         release_finished_jobs(docs.sparkSession)
-        telling = _telling_subwords(scratch.keep("counts", _texts_per_bucket(sample)))
-        elected = telling.take(_most_nominated(sample, telling["bucket"].to_numpy(), max_vectors))
-        buckets, trust = (column.to_numpy() for column in elected.columns)
-        return SubwordModel.fit(buckets, trust, *_labelled_shares(sample, buckets))
+        vocabulary = _vocabulary(scratch.keep("counts", _texts_per_bucket(sample)))
+        size, *class_sizes = sample.selectExpr(
+            "sum(octet_length(text))", "count_if(label = 0)", "count_if(label = 1)"
+        ).first()
+        count = math.ceil((size or 1) / _MINIBATCH_BYTES)
+        minibatches = scratch.keep("minibatches", _minibatches(sample, count), folder_by="portion")
+        return SubwordModel.fit(vocabulary, np.array(class_sizes), _steps(minibatches, count))
 
 
 def toxicity_score(docs: DataFrame, model: SubwordModel) -> Column:
     """The probability that the whole `text` is toxic; a null text scores as an empty one does."""
-    return text_function(docs.sparkSession, model.scorer, "double")(valid_text(docs["text"]))
+    score = text_function(docs.sparkSession, model.folded().scorer, "double")
+    return score(valid_text(docs["text"]))
 
 
 def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -75,11 +85,11 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOL
 
 
 def _at_most_per_class(known: DataFrame, count: int) -> DataFrame:
-    """Each task keeps the ids whose hash is within their class's rate, so few meet for the cut."""
+    """Each task keeps the hashes that are within their class's rate, so few meet for the cut."""
     sizes = dict(known.groupBy("label").count().collect())
     clean, toxic = (
-        known.where(f"label = {label} AND pmod(xxhash64(doc_id), {sizes.get(label, 1)}) < {count}")
-        .orderBy(F.hash("doc_id"), "doc_id")
+        known.where(f"label = {label} AND pmod(text_hash, {sizes.get(label, 1)}) < {count}")
+        .orderBy(F.hash("text_hash"), "text_hash")
         .limit(count)
         for label in (0, 1)
     )
@@ -101,52 +111,44 @@ def _texts_per_bucket(sample: DataFrame) -> DataFrame:
     return counted.groupBy("bucket").agg(*named(clean="sum(clean)", toxic="sum(toxic)"))
 
 
-def _telling_subwords(counts: DataFrame) -> pa.Table:
-    """Each `bucket` that leans to the toxic texts, with its `trust`, by falling evidence.
+def _vocabulary(counts: DataFrame) -> Vocabulary:
+    """Every bucket, with a trust that rises with its evidence and its share of toxic texts.
 
     The evidence is the log-likelihood ratio against both classes having it at the same rate.
     """
     rate = counts.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0] or 0.5
     toxic, clean = (f"({share}D * (toxic + clean))" for share in (rate, 1 - rate))
-    telling = counts.where(f"toxic > 1 AND toxic > {toxic}").selectExpr(
+    evidence = f"toxic * nvl(ln(toxic / {toxic}), 0) + clean * nvl(ln(clean / {clean}), 0)"
+    trust = f"least(({evidence}) / {_FULL_EVIDENCE}, 1) * toxic / (toxic + clean + 2)"
+    table = counts.selectExpr(
         "bucket",
-        f"float(toxic * ln(toxic / {toxic}) + clean * nvl(ln(clean / {clean}), 0)) AS evidence",
-        f"float(least(evidence / {_FULL_EVIDENCE}, 1) * toxic / (toxic + clean + 2)) AS trust",
+        f"float(greatest({trust}, {_LEAST_TRUST})) AS trust",
+        "int(toxic + clean) AS texts",
     )
-    best_first = [("evidence", "descending"), ("bucket", "ascending")]
-    return telling.toArrow().sort_by(best_first).drop_columns("evidence")
+    return Vocabulary(*(column.to_numpy() for column in table.toArrow().sort_by("bucket").columns))
 
 
-def _most_nominated(sample: DataFrame, ranked: np.ndarray, count: int) -> np.ndarray:
-    """The places in `ranked` of the buckets that most toxic texts have among their best."""
+def _minibatches(sample: DataFrame, count: int) -> DataFrame:
+    """The texts dealt by hash into `count` minibatches, which are fetched by `portion`."""
 
-    def nominate(batches: Batches) -> Batches:
-        places = rows_by_bucket(ranked)
-        for batch in sliced(batches, "text"):
-            found = (places[buckets] for buckets in Bags.of(batch["text"]).sets())
-            best = [np.sort(own[own >= 0])[:_NOMINATIONS] for own in found]
-            yield pa.record_batch({"place": np.concatenate(best)})
+    def prepare(batches: Batches) -> Batches:
+        texts = pa.Table.from_batches(batches).sort_by("text_hash")
+        minibatch = Minibatch.of(texts["text"].combine_chunks(), texts["label"].to_numpy())
+        yield pa.record_batch({"place": [texts["place"][0].as_py()], "parts": [minibatch.stored()]})
 
-    votes = map_batches(sample.where("label = 1"), nominate, "place INT").groupBy("place").count()
-    elected = votes.where("count > 1").orderBy(F.desc("count"), "place").limit(count)
-    return elected.toArrow()["place"].to_numpy()
+    dealt = sample.selectExpr("*", f"pmod(xxhash64(text_hash), {count}) AS place")
+    prepared = map_groups(dealt, "place", prepare, "place BIGINT, parts ARRAY<BINARY>")
+    return prepared.selectExpr("*", f"int(place div {_MINIBATCHES_AT_ONCE}) AS portion")
 
 
-def _labelled_shares(sample: DataFrame, buckets: np.ndarray) -> tuple[Shares, np.ndarray]:
-    def measure(batches: Batches) -> Batches:
-        rows = rows_by_bucket(buckets)
-        for batch in sliced(batches, "text"):
-            found = Bags.of(batch["text"]).shares(rows)
-            lists = {"rows": found.rows.astype(np.int32), "shares": found.shares.astype(np.float32)}
-            result = batch.select(["doc_id", "label"])
-            for name, values in lists.items():
-                result = result.append_column(name, pa.ListArray.from_arrays(found.offsets, values))
-            yield result
-
-    schema = sample.select("doc_id", "label").schema.toDDL()
-    table = map_batches(sample, measure, f"{schema}, rows ARRAY<INT>, shares ARRAY<FLOAT>")
-    table = table.toArrow().sort_by("doc_id")
-    rows, shares = table["rows"].combine_chunks(), table["shares"].combine_chunks()
-    offsets = offsets_of(rows.value_lengths().to_numpy())
-    texts = Shares(offsets, rows.flatten().to_numpy(), shares.flatten().to_numpy())
-    return texts, table["label"].to_numpy()
+def _steps(minibatches: DataFrame, count: int) -> Iterator[tuple[float, Minibatch]]:
+    """Whole passes over the minibatches, each with the share of all steps that came before it."""
+    epochs = max(math.ceil(_LEAST_STEPS / count), _LEAST_EPOCHS)
+
+    @lru_cache(maxsize=1)
+    def fetched(portion: int) -> list[dict]:
+        return minibatches.where(f"portion = {portion}").toArrow().to_pylist()
+
+    for epoch, portion in product(range(epochs), range(math.ceil(count / _MINIBATCHES_AT_ONCE))):
+        for row in sorted(fetched(portion), key=lambda row: row["place"]):
+            yield (epoch + row["place"] / count) / epochs, Minibatch.restored(row["parts"])

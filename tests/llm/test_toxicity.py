@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ def insulting(random, insults):
     return " ".join(f"{prose(random, 15)} {random.choice(insults)}" for _ in range(3))
 
 
+def trained(spark, clean, toxic, **options):
+    labels = [(n, int(n >= len(clean))) for n in range(len(clean) + len(toxic))]
+    docs = documents(spark, list(enumerate(clean + toxic)))
+    return toxicity.train_toxicity(docs, frame(spark, LABELS, labels), **options)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Trained beside null, repeated and contradicting labels, and a crowd of one toxic text."""
@@ -70,6 +77,42 @@ def test_unseen_misspellings_share_the_vectors_of_their_subwords(model):
     assert score(pa.array([prose(random, 50) for _ in range(20)])).max() < 0.3
 
 
+def test_every_insult_is_learned_while_one_long_text_holds_a_third_of_the_rows(spark):
+    random = Random(3)
+    # Random letters, made up for the test, stand for insults.
+    insults = ["".join(random.choices(ascii_lowercase, k=8)) for _ in range(12)]
+    clean = [prose(random, 50) for _ in range(840)]
+    toxic = [insulting(random, [insult]) for insult in insults for _ in range(10)]
+    crowd = [f"{prose(random, 3000)} {insulting(random, insults[:1])}"] * 480
+    score = trained(spark, clean, toxic + crowd).scorer()
+    for insult in insults:
+        assert score(pa.array([insulting(random, [insult]) for _ in range(20)])).min() > 0.3
+    assert (score(pa.array([prose(random, 50) for _ in range(500)])) >= 0.3).mean() < 0.01
+
+
+def test_every_subword_gets_a_vector_when_the_sample_comes_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_MINIBATCHES_AT_ONCE", 64)
+    monkeypatch.setattr(toxicity, "_MINIBATCH_BYTES", 2**11)
+    random = Random(4)
+    clean = [prose(random, 100) for _ in range(300)]
+    toxic = [insulting(random, INSULTS) for _ in range(100)]
+    model = trained(spark, clean, toxic)
+    assert set(model.buckets) == set(Bags.of(pa.array(clean + toxic)).buckets)
+    assert model.vectors.any(axis=1).all()
+    texts = pa.array(clean + toxic)
+    assert model.folded().scorer()(texts) == pytest.approx(model.scorer()(texts))
+
+
+def test_copies_change_neither_the_sample_nor_the_model(spark):
+    random = Random(5)
+    clean = [prose(random, 50) for _ in range(30)]
+    toxic = [insulting(random, INSULTS) for _ in range(30)]
+    plain = trained(spark, clean, toxic, rows_per_class=20)
+    crowded = trained(spark, clean, toxic + toxic[:1] * 300, rows_per_class=20)
+    assert np.array_equal(plain.buckets, crowded.buckets)
+    assert np.array_equal(plain.vectors, crowded.vectors)
+
+
 def test_only_toxic_rows_are_dropped(spark, model):
     clean = odd_documents(2000)
     docs = documents(spark, [*clean, (None, "you scoundrel"), (1999, "blockhead " * 50_000)])
