@@ -31,6 +31,8 @@ _PAIRS_AT_ONCE = 2**20
 _CHECKS_AT_ONCE = 2**12
 _MARGIN_HALVES = 2
 _GAP_COST = 0.05
+# Words whose IDFs add up to less than this are common enough to meet in a passage by chance.
+_TELLING_WEIGHT = 20.0
 
 # Passages of documents, passages of items, and the cosine of each pair.
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -45,6 +47,9 @@ class Matching:
     copy if their common subsequence has `copy_share` of the item passage, each word counting by
     its IDF, and a paraphrase from `paraphrase_share` if the answer is found too.
 
+    A given answer must stand word for word. A stand-in is reworded with the rest of its item, so
+    `paraphrase_share` of it is enough, unless the passages share only a few common words.
+
     The benchmark is searched in blocks of about `block_bytes`, which bounds what tasks are sent.
     """
 
@@ -87,6 +92,7 @@ class _Items:
     vocabulary: pa.Array
     passages: Passages
     answers: list[np.ndarray]
+    stand_ins: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Table) -> _Items:
@@ -99,7 +105,8 @@ class _Items:
             for question, answer in zip(lists[:count], lists[count:])
         ]
         passages = Passages.of(terms[: words.offsets[count]], np.diff(words.offsets)[:count])
-        return cls(block["item_id"].combine_chunks(), words.distinct, passages, answers)
+        stand_ins = np.diff(words.offsets)[count:] == 0
+        return cls(block["item_id"].combine_chunks(), words.distinct, passages, answers, stand_ins)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -163,6 +170,7 @@ def _encode(vocabulary: pa.Array, batches: Batches) -> Batches:
 def _search(items: _Items, space: LatentSpace, matching: Matching, batches: Batches) -> Batches:
     targets = items.passages.sums(space.vectors)
     least_share = min(matching.paraphrase_share, matching.copy_share)
+    answer_share = partial(_answer_share, items, space.idf)
 
     def checked(keys: pa.Array, passages: Passages, pairs: _Pairs) -> pa.RecordBatch:
         own, theirs, cosines = pairs
@@ -173,7 +181,9 @@ def _search(items: _Items, space: LatentSpace, matching: Matching, batches: Batc
         alike = shares >= least_share
         half, item_half = passages.firsts[own[alike]], items.passages.firsts[theirs[alike]]
         text, item = passages.text_of_half[half], items.passages.text_of_half[item_half]
-        answered = np.fromiter(map(partial(_has_answer, passages, items), half, item), bool)
+        answers = np.fromiter(map(partial(answer_share, passages), half, item), float)
+        telling = shares[alike] * space.idf[wanted[alike]].sum(axis=1) >= _TELLING_WEIGHT
+        answered = (answers == 1) | (telling & (answers > 0) & (answers >= least_share))
         found = {
             "key": keys.take(text),
             "item_id": items.ids.take(item),
@@ -233,12 +243,20 @@ def subsequence_shares(
     return best.max(axis=1) / np.maximum(totals, 1e-9)
 
 
-def _has_answer(passages: Passages, items: _Items, half: int, item: int) -> bool:
-    """Whether the answer's words stand in a row, within about the item's length of a passage."""
+def _answer_share(
+    items: _Items, weights: np.ndarray, passages: Passages, half: int, item: int
+) -> float:
+    """How much of the answer stands within about the item's length of a passage.
+
+    That is 1 if its words stand in a row. Only a stand-in counts in part, by its subsequence.
+    """
     text, answer = passages.text_of_half[half], items.answers[item]
     reach = np.ptp(items.passages.half_offsets[item : item + 2]) + _MARGIN_HALVES
     first, end = np.clip([half - reach, half + 2 + reach], *passages.half_offsets[text : text + 2])
     nearby = passages.halves[first:end].ravel()
-    if not 0 < len(answer) <= len(nearby):
-        return False
-    return (sliding_window_view(nearby, len(answer)) == answer).all(axis=1).any()
+    fits = 0 < len(answer) <= len(nearby)
+    if fits and (sliding_window_view(nearby, len(answer)) == answer).all(axis=1).any():
+        return 1.0
+    if not items.stand_ins[item]:
+        return 0.0
+    return subsequence_shares(answer[None], nearby[None], weights)[0]

@@ -12,7 +12,7 @@ import pytest
 from chainloom.llm import decontamination, latent, queries
 from chainloom.llm.arrays import packed
 from chainloom.llm.decontamination import Matching
-from tests.llm.corpus import documents, odd_documents, prose, read_rows
+from tests.llm.corpus import WORDS, documents, odd_documents, prose, read_rows
 from tests.support import frame, ordered, rows_of
 
 ITEMS = "item_id BIGINT, text STRING, answer STRING"
@@ -56,6 +56,19 @@ def test_copies_count_alone_and_paraphrases_only_with_their_answer(spark):
     assert verdicts == dict(copied="copy", edited="copy", half="copy", answered="paraphrase")
 
 
+def test_a_stand_in_answer_may_be_reworded_but_a_given_one_may_not(spark):
+    random = Random(6)
+    words = random.sample(WORDS[400:], 60)
+    reworded = [f"other{n}" if n % 2 else word for n, word in enumerate(words)]
+    passages = [reworded, reworded[:48], random.sample(words, 60)]
+    rows = [(n, planted(random, " ".join(passage))) for n, passage in enumerate(passages)]
+    docs = documents(spark, rows + odd_documents())
+    items = frame(spark, ITEMS, [(7, " ".join(words), " ".join(words[48:]))])
+    found = decontamination.find_contamination(docs, items.drop("answer"))
+    assert rows_of(found, "doc_id", "verdict", "answer_found") == [(0, "paraphrase", True)]
+    assert decontamination.find_contamination(docs, items).isEmpty()
+
+
 def test_recall_holds_when_the_benchmark_has_far_more_passages_than_the_space_dimensions(spark):
     random = Random(2)
     items = [(n, prose(random, random.randrange(12, 70)), None) for n in range(3000)]
