@@ -2,7 +2,8 @@
 
 Every passage of the corpus is compared with the benchmark's passages in a latent semantic space.
 A close pair is then checked word by word, by the longest common subsequence, and if that shows only
-a loose likeness, by whether the item's answer stands nearby.
+a loose likeness, by whether the item's answer stands nearby. A quotation can be too small a part of
+its passage to come close, so unbroken runs of an item's words are looked up by their hashes too.
 """
 
 from __future__ import annotations
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 
 from chainloom.execution import Scratch
 from chainloom.functions.sql import named
-from chainloom.llm.arrays import packed
+from chainloom.llm.arrays import distinct_columns, offsets_of, packed
 from chainloom.llm.frames import document_key, kept, without
 from chainloom.llm.latent import STRIDE, LatentSpace, Passages, stored_passages
 from chainloom.llm.tasks import Batches, map_batches, sliced, valid_text
 from chainloom.llm.words import letters_and_digits, numbered_words, split_at_spaces
 
+# At most STRIDE + 1, so that a run lies within one passage wherever it starts.
+RUN_WORDS = 13
+
+_RUN_FILTER_BITS = 22
 _PAIRS_AT_ONCE = 2**20
 _CHECKS_AT_ONCE = 2**12
 _MARGIN_HALVES = 2
@@ -45,7 +50,8 @@ class Matching:
     A pair is a candidate from `min_cosine` in a space of `rank` dimensions, if the document's
     passage also reaches `min_coverage` of the item passage's length along its direction. It is a
     copy if their common subsequence has `copy_share` of the item passage, each word counting by
-    its IDF, and a paraphrase from `paraphrase_share` if the answer is found too.
+    its IDF, and a paraphrase from `paraphrase_share` if the answer is found too. Passages that
+    share `RUN_WORDS` words in a row are a copy whatever their cosine and share.
 
     A given answer must stand word for word. A stand-in is reworded with the rest of its item, so
     `paraphrase_share` of it is enough, unless the passages share only a few common words.
@@ -109,6 +115,63 @@ class _Items:
         return cls(block["item_id"].combine_chunks(), words.distinct, passages, answers, stand_ins)
 
 
+@dataclass(frozen=True)
+class _Runs:
+    """Each item's distinct runs of `RUN_WORDS` terms, by rising hash, with a passage of each."""
+
+    hashes: np.ndarray
+    terms: np.ndarray
+    passages: np.ndarray
+    known_prefixes: np.ndarray
+
+    @classmethod
+    def of(cls, items: Passages) -> _Runs:
+        terms, hashes = _hashed_runs(items)
+        starts = _within_a_text(items, np.flatnonzero(terms.all(axis=1)))
+        by_item = np.vstack([items.text_of_half[starts // STRIDE], terms[starts].T])
+        starts = starts[np.unique(distinct_columns(by_item)[1], return_index=True)[1]]
+        starts = starts[np.argsort(hashes[starts])]
+        known_prefixes = np.zeros(2**_RUN_FILTER_BITS, bool)
+        known_prefixes[hashes[starts] >> (32 - _RUN_FILTER_BITS)] = True
+        return cls(hashes[starts], terms[starts], _passages_at(items, starts), known_prefixes)
+
+    def shared_with(self, passages: Passages) -> Iterator[np.ndarray]:
+        """The passages of documents and of items that have a run in common, in portions."""
+        terms, hashes = _hashed_runs(passages)
+        likely = self.known_prefixes[hashes >> (32 - _RUN_FILTER_BITS)]
+        starts = _within_a_text(passages, np.flatnonzero(likely))
+        firsts = np.searchsorted(self.hashes, hashes[starts])
+        offsets = offsets_of(np.searchsorted(self.hashes, hashes[starts], "right") - firsts)
+        for first in range(0, offsets[-1], _CHECKS_AT_ONCE):
+            pairs = np.arange(first, min(first + _CHECKS_AT_ONCE, offsets[-1]))
+            hits = np.searchsorted(offsets, pairs, "right") - 1
+            own, theirs = starts[hits], firsts[hits] + pairs - offsets[hits]
+            equal = (terms[own] == self.terms[theirs]).all(axis=1)
+            if equal.any():
+                both = [_passages_at(passages, own[equal]), self.passages[theirs[equal]]]
+                yield distinct_columns(np.stack(both))[0]
+
+
+def _hashed_runs(passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """The run that starts at each place of the padded texts, and its 32-bit hash."""
+    terms = sliding_window_view(passages.halves.ravel().astype(np.uint32), RUN_WORDS)
+    hashes = np.zeros(len(terms), np.uint32)
+    for column in terms.T:
+        hashes ^= column
+        hashes *= np.uint32(0x9E3779B1)
+    return terms, hashes
+
+
+def _within_a_text(passages: Passages, starts: np.ndarray) -> np.ndarray:
+    first, last = (passages.text_of_half[at // STRIDE] for at in (starts, starts + RUN_WORDS - 1))
+    return starts[first == last]
+
+
+def _passages_at(passages: Passages, starts: np.ndarray) -> np.ndarray:
+    """The last passage that begins at or before each place."""
+    return np.searchsorted(passages.firsts, starts // STRIDE, "right") - 1
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     answer = benchmark["answer"] if "answer" in benchmark.columns else F.lit(None)
     texts = docs.select(document_key(docs).alias("key"), valid_text(docs["text"]).alias("text"))
@@ -131,7 +194,7 @@ def _block_matches(texts: DataFrame, block: pa.Table, matching: Matching) -> Dat
     key = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
     schema = (
         f"key {key}, item_id BIGINT, cosine DOUBLE, lcs_share DOUBLE, answer_found BOOLEAN, "
-        "first_word BIGINT"
+        "first_word BIGINT, copied BOOLEAN"
     )
     with Scratch(texts.sparkSession) as scratch:
         pairs = texts.sparkSession.createDataFrame([], schema)
@@ -144,7 +207,7 @@ def _block_matches(texts: DataFrame, block: pa.Table, matching: Matching) -> Dat
             pairs = map_batches(corpus, partial(_search, items, space, matching), schema)
         best = pairs.groupBy("key", "item_id").agg(
             *named(
-                verdict=f"IF(max(lcs_share) >= {matching.copy_share}D, 'copy', 'paraphrase')",
+                verdict="IF(bool_or(copied), 'copy', 'paraphrase')",
                 cosine="round(max(cosine), 4)",
                 lcs_share="round(max(lcs_share), 4)",
                 answer_found="bool_or(answer_found)",
@@ -168,17 +231,18 @@ def _encode(vocabulary: pa.Array, batches: Batches) -> Batches:
 
 
 def _search(items: _Items, space: LatentSpace, matching: Matching, batches: Batches) -> Batches:
-    targets = items.passages.sums(space.vectors)
+    targets, runs = items.passages.sums(space.vectors), _Runs.of(items.passages)
     least_share = min(matching.paraphrase_share, matching.copy_share)
     answer_share = partial(_answer_share, items, space.idf)
 
-    def checked(keys: pa.Array, passages: Passages, pairs: _Pairs) -> pa.RecordBatch:
+    def checked(keys: pa.Array, passages: Passages, pairs: _Pairs, quoted: bool) -> pa.RecordBatch:
         own, theirs, cosines = pairs
         wanted, around = items.passages.terms(theirs), passages.terms(own, _MARGIN_HALVES)
         shares = _shares_in_any_order(wanted, around, space.idf)
-        possible = shares >= least_share
+        possible = quoted | (shares >= least_share)
         shares[possible] = subsequence_shares(wanted[possible], around[possible], space.idf)
-        alike = shares >= least_share
+        alike = quoted | (shares >= least_share)
+        copied = quoted | (shares[alike] >= matching.copy_share)
         half, item_half = passages.firsts[own[alike]], items.passages.firsts[theirs[alike]]
         text, item = passages.text_of_half[half], items.passages.text_of_half[item_half]
         answers = np.fromiter(map(partial(answer_share, passages), half, item), float)
@@ -191,13 +255,23 @@ def _search(items: _Items, space: LatentSpace, matching: Matching, batches: Batc
             "lcs_share": shares[alike],
             "answer_found": answered,
             "first_word": (half - passages.half_offsets[text]) * STRIDE,
+            "copied": copied,
         }
-        return pa.record_batch(found).filter(answered | (shares[alike] >= matching.copy_share))
+        return pa.record_batch(found).filter(answered | copied)
 
     for batch in batches:
         for keys, passages in zip(batch["keys"], stored_passages(batch)):
-            for pairs in _candidates(passages.sums(space.vectors), targets, matching):
-                yield checked(keys.values, passages, pairs)
+            vectors = passages.sums(space.vectors)
+            for pairs in _candidates(vectors, targets, matching):
+                yield checked(keys.values, passages, pairs, quoted=False)
+            for own, theirs in runs.shared_with(passages):
+                pairs = own, theirs, _cosines(vectors[own], targets[theirs])
+                yield checked(keys.values, passages, pairs, quoted=True)
+
+
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+    return np.einsum("ij,ij->i", left, right) / np.maximum(lengths, 1e-12)
 
 
 def _candidates(vectors: np.ndarray, targets: np.ndarray, matching: Matching) -> Iterator[_Pairs]:

@@ -69,6 +69,27 @@ def test_a_stand_in_answer_may_be_reworded_but_a_given_one_may_not(spark):
     assert decontamination.find_contamination(docs, items).isEmpty()
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(min_cosine=2)])
+def test_thirteen_words_in_a_row_are_a_copy_at_every_offset(spark, matching):
+    random = Random(7)
+    words = random.sample(WORDS, 128)
+    first, second = words[:64], words[64:]
+
+    def quoting(excerpt, before=0):
+        return " ".join(["filler"] * before + excerpt + ["filler"] * random.choice([0, 40]))
+
+    quotes = [quoting(first[at : at + 13], before) for at in range(52) for before in range(33)]
+    others = [quoting(first[at : at + 12]) for at in range(36)]
+    others += [quoting(words[60:73]), quoting([*first[:6], "filler", *first[6:13]])]
+    others += [" ".join(["filler"] * 26 + first[:6]), " ".join(first[6:13])]
+    items = [(n, " ".join(item), None) for n, item in enumerate([first, second, first])]
+    found = decontamination.find_contamination(
+        documents(spark, list(enumerate(quotes + others))), frame(spark, ITEMS, items), matching
+    )
+    expected = [(n, item, "copy") for n in range(len(quotes)) for item in (0, 2)]
+    assert rows_of(found, "doc_id", "item_id", "verdict") == ordered(expected)
+
+
 def test_recall_holds_when_the_benchmark_has_far_more_passages_than_the_space_dimensions(spark):
     random = Random(2)
     items = [(n, prose(random, random.randrange(12, 70)), None) for n in range(3000)]
