@@ -10,7 +10,8 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.execution import in_background
-from chainloom.plans.models import MODELS
+from chainloom.operators.joins import lookup, lookup_in_place
+from chainloom.plans.models import MODELS, Join
 from chainloom.storage.lake import FACTS, Lake
 from chainloom.storage.snapshots import SnapshotTable
 
@@ -41,7 +42,8 @@ def build_models(
             views[name] = rows
         return rows
 
-    built = _in_dependency_order(lake.spark, selected, source or lake.landed, materialize)
+    source = source or lake.landed
+    built = _in_dependency_order(lake.spark, selected, source, lookup_in_place, materialize)
     for table in staged:
         table.publish()
     for name, rows in views.items():
@@ -51,13 +53,14 @@ def build_models(
 
 def define_models(lake: Lake) -> dict[str, DataFrame]:
     """Every model as a lazy plan over the landing tables; nothing is computed or stored."""
-    return _in_dependency_order(lake.spark, MODELS, lake.landed, lambda _, rows: rows)
+    return _in_dependency_order(lake.spark, MODELS, lake.landed, lookup, lambda _, rows: rows)
 
 
 def _in_dependency_order(
     spark: SparkSession,
     names: Collection[str],
     source: Source,
+    join: Join,
     finish: Callable[[str, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
     """Define and `finish` the named models and those above them, each once its inputs are done."""
@@ -67,7 +70,7 @@ def _in_dependency_order(
         if name not in MODELS:
             return source(name)
         inputs = [started[needed].result() for needed in MODELS[name].inputs]
-        return finish(name, MODELS[name].define(*inputs))
+        return finish(name, MODELS[name].over(inputs, join))
 
     with in_background(spark) as submit:
         for name in TopologicalSorter(_with_upstream(names)).static_order():

@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainloom.functions.sql import named
+
 # The most that a batch's keys may measure to be broadcast, and a history too small to be worth it.
 BROADCAST_KEY_BYTES = 128 * 2**20
 SMALL_HISTORY_BYTES = 64 * 2**20
+# The most that a keyed table may measure to be sent to the rows that look it up.
+BROADCAST_TABLE_BYTES = 128 * 2**20
 _BYTES_PER_HASHED_ROW = 64
+_FIXED_WIDTH = ("int", "bigint", "date", "timestamp")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,6 +34,56 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def lookup_in_place(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or inner `lookup` of a narrow `table` that spares wide `rows` the shuffle.
+
+    `table` is measured at once, so it should hold only the columns that are needed. It is broadcast
+    if it is within the limit, and joined by `lookup` if not.
+    """
+    numbered = rows.select(*on).dtypes == table.select(*on).dtypes == [(on[0], "bigint")]
+    if numbered and all(kind in _FIXED_WIDTH for _, kind in table.dtypes):
+        return _lookup_in_pages(rows, table, on[0], how)
+    # A hash table holds each key twice: on its own and as a part of its row.
+    fits = _hashed_bytes(table, [*on, *table.columns]) <= BROADCAST_TABLE_BYTES
+    return lookup(rows, F.broadcast(table) if fits else table, on, how)
+
+
+def _lookup_in_pages(rows: DataFrame, table: DataFrame, number: str, how: str) -> DataFrame:
+    """Up to 64 neighbouring numbers share one row of arrays, at about ten bytes for each."""
+    page, slot = f"shiftright({number}, 6)", f"tinyint({number} & 63)"
+    values = table.drop(number).columns
+    by_page = table.where(f"{number} IS NOT NULL").groupBy(*named(_page=page))
+    size, repeats = (
+        by_page.agg(*named(entries="count(*)", slots=f"bit_or(shiftleft(1L, {slot}))"))
+        .selectExpr(
+            f"coalesce(sum(entries * {1 + 8 * len(values)} + {2 * _BYTES_PER_HASHED_ROW}), 0)",
+            "count_if(entries > bit_count(slots))",
+        )
+        .first()
+    )
+    if repeats or size > BROADCAST_TABLE_BYTES:
+        return lookup(rows, table, [number], how)
+
+    entry = ", ".join([f"{slot} AS _slot", *values])
+    pages = by_page.agg(*named(entries=f"collect_list(struct({entry}))"))
+    pages = pages.selectExpr("_page", *(f"entries.{name} AS {name}" for name in ["_slot", *values]))
+    placed = (
+        rows.selectExpr("*", f"{page} AS _page")
+        .join(F.broadcast(pages), "_page", "left")
+        .selectExpr("*", f"int(array_position(_slot, {slot})) - 1 AS _place")
+    )
+    found = (f"get({name}, _place) AS {name}" for name in values)
+    wanted = {"left": "true", "inner": "_place >= 0"}[how]
+    return placed.where(wanted).selectExpr(number, *rows.drop(number).columns, *found)
+
+
+def _hashed_bytes(rows: DataFrame, columns: Sequence[str]) -> int:
+    row_bytes = f"octet_length(concat_ws('', {', '.join(columns)})) + {_BYTES_PER_HASHED_ROW}"
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for a plain scan is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -48,7 +103,6 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataF
     if is_short(stored):
         return stored
     keys = batch.selectExpr(*on)
-    row_bytes = f"octet_length(concat_ws('', {', '.join(on)})) + {_BYTES_PER_HASHED_ROW}"
-    if keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] > BROADCAST_KEY_BYTES:
+    if _hashed_bytes(keys, on) > BROADCAST_KEY_BYTES:
         return stored
     return stored.join(F.broadcast(keys), list(on), "left_semi")

@@ -3,6 +3,7 @@
 A model is a function whose parameters are named after the sources and models that it reads.
 The sources are blocks, transactions, traces, logs and token_metadata, each without repeated keys.
 The source transfer_logs is the logs that open with the Transfer signature.
+A model that looks up blocks or tokens for many rows also takes `join`, the way to do that.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from chainloom.functions.times import block_time, utc_day
 from chainloom.operators.joins import lookup
 
 Definition = Callable[..., DataFrame]
+Join = Callable[..., DataFrame]
 Materialization = Literal["view", "inline", "table"]
 
 ACTIVITY_DATE = f"{utc_day('block_timestamp')} AS activity_date"
@@ -43,7 +45,12 @@ class Model:
 
     @property
     def inputs(self) -> list[str]:
-        return list(inspect.signature(self.define).parameters)
+        return [name for name in inspect.signature(self.define).parameters if name != "join"]
+
+    def over(self, inputs: list[DataFrame], join: Join) -> DataFrame:
+        """The model's rows, given those of its `inputs`."""
+        takes_join = "join" in inspect.signature(self.define).parameters
+        return self.define(*inputs, join=join) if takes_join else self.define(*inputs)
 
 
 MODELS: dict[str, Model] = {}
@@ -150,9 +157,12 @@ def int_transfer_logs(transfer_logs: DataFrame) -> DataFrame:
 
 
 @model("inline")
-def int_token_transfers(int_transfer_logs: DataFrame, stg_token_metadata: DataFrame) -> DataFrame:
+def int_token_transfers(
+    int_transfer_logs: DataFrame, stg_token_metadata: DataFrame, *, join: Join = lookup
+) -> DataFrame:
     """Transfer logs with their token's symbol and decimals."""
-    joined = lookup(int_transfer_logs, stg_token_metadata, ["token_address"])
+    tokens = stg_token_metadata.select("token_address", "symbol", "decimals")
+    joined = join(int_transfer_logs, tokens, ["token_address"])
     return joined.selectExpr(*int_transfer_logs.columns, "symbol", "decimals")
 
 
@@ -163,9 +173,12 @@ def dim_tokens(stg_token_metadata: DataFrame) -> DataFrame:
 
 
 @model("table", "native_transfers", key=("trace_id",))
-def fct_native_transfers(int_native_transfers: DataFrame, stg_blocks: DataFrame) -> DataFrame:
+def fct_native_transfers(
+    int_native_transfers: DataFrame, stg_blocks: DataFrame, *, join: Join = lookup
+) -> DataFrame:
     """Coin-carrying traces with their block time."""
-    return lookup(int_native_transfers, stg_blocks, ["block_number"]).selectExpr(
+    times = stg_blocks.select("block_number", "block_timestamp")
+    return join(int_native_transfers, times, ["block_number"]).selectExpr(
         "trace_id",
         "transaction_hash",
         "block_number",
@@ -178,14 +191,19 @@ def fct_native_transfers(int_native_transfers: DataFrame, stg_blocks: DataFrame)
 
 @model("table", "token_transfers", key=("log_id",))
 def fct_token_transfers(
-    int_transfer_logs: DataFrame, stg_blocks: DataFrame, stg_token_metadata: DataFrame
+    int_transfer_logs: DataFrame,
+    stg_blocks: DataFrame,
+    stg_token_metadata: DataFrame,
+    *,
+    join: Join = lookup,
 ) -> DataFrame:
     """Transfer logs with their block time and token metadata.
 
     The metadata is joined last, so that Spark drops that join for a mart that inlines this model.
     """
-    timed = lookup(int_transfer_logs, stg_blocks, ["block_number"])
-    return int_token_transfers(timed, stg_token_metadata).selectExpr(
+    times = stg_blocks.select("block_number", "block_timestamp")
+    timed = join(int_transfer_logs, times, ["block_number"])
+    return int_token_transfers(timed, stg_token_metadata, join=join).selectExpr(
         "log_id",
         "transaction_hash",
         "block_number",
@@ -200,14 +218,16 @@ def fct_token_transfers(
 
 
 @model("table", "daily_network_activity", key=("activity_date",))
-def mart_daily_network_activity(stg_blocks: DataFrame, stg_transactions: DataFrame) -> DataFrame:
+def mart_daily_network_activity(
+    stg_blocks: DataFrame, stg_transactions: DataFrame, *, join: Join = lookup
+) -> DataFrame:
     """Per day with a block: blocks, transactions, distinct senders and the gas they offered.
 
     Blocks are counted from rows of their own, which leaves a single distinct count to compute.
     """
     days = stg_blocks.selectExpr("block_number", ACTIVITY_DATE)
     return (
-        lookup(stg_transactions, days, ["block_number"], "inner")
+        join(stg_transactions, days, ["block_number"], "inner")
         .unionByName(days, allowMissingColumns=True)
         .groupBy("activity_date")
         .agg(
