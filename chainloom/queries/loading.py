@@ -12,7 +12,8 @@ from chainloom.jobs.warehouse import BY_RUN
 from chainloom.operators.ranges import gaps, split_into_chunks
 from chainloom.plans.cleaning import clean_transactions
 from chainloom.sources.inputs import Inputs
-from chainloom.sources.schemas import BLOCKS, LOGS, RAW_TABLES, TRACES, TRANSACTIONS
+from chainloom.sources.schemas import BLOCKS, LOGS, RAW_TABLES, TRACES, TRANSACTIONS, RawTable
+from chainloom.storage.keys import new_first_copies
 from chainloom.storage.lake import Lake
 
 
@@ -34,8 +35,12 @@ def compact_landing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the first copies in ten loads, merge their files, and list what the tables then hold."""
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
     with Scratch(spark) as scratch:
-        names = [table.name for table in RAW_TABLES]
-        firsts = side_by_side(spark, lambda name: scratch.keep(name, inputs.landed(name)), names)
+
+        def keep_first_copies(table: RawTable) -> DataFrame:
+            with new_first_copies(inputs.raw(table), table.key) as rows:
+                return scratch.keep(table.name, rows)
+
+        firsts = side_by_side(spark, keep_first_copies, RAW_TABLES)
         land_in_loads(lake, dict(zip(RAW_TABLES, firsts)), loads=10)
     return compact_landing(lake)
 

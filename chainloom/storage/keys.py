@@ -1,26 +1,39 @@
-"""Finding the stored rows that share a key with a small batch, without reading the stored keys.
+"""Finding the stored rows that share a key with a batch, without reading the stored keys.
 
 A repeat can come any time later and in any block, so no part of a history can be ruled out. But a
 table can store an 8-byte hash beside each key. A batch scans only that column, and then opens just
 the files in which one of its hashes occurs, which for new data are none.
+
+The hashes also spare a large batch its own shuffle: a row whose hash occurs nowhere else is new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from chainloom.execution import Scratch
 from chainloom.files import read_parquet
-from chainloom.operators.dedup import Key
-from chainloom.operators.joins import is_short, narrowed_to
+from chainloom.operators.dedup import Key, first_copies
+from chainloom.operators.joins import estimated_bytes, is_short, lookup, narrowed_to
+from chainloom.operators.sieve import Sieve
 
 KEY_HASH = "key_hash BIGINT"
+# A batch within either size is quicker to shuffle whole than to sift.
+SMALL_BATCH_BYTES = 8 * 2**20
+SMALL_BATCH_ROWS = 100_000
 
 
 def with_key_hash(rows: DataFrame, key: Key) -> DataFrame:
+    return rows.drop("key_hash").selectExpr("*", f"{_hash_of(key)} AS key_hash")
+
+
+def _hash_of(key: Key) -> str:
     texts = ", ".join(f"string({column})" for column in key.columns)
-    return rows.drop("key_hash").selectExpr("*", f"xxhash64({texts}) AS key_hash")
+    return f"xxhash64({texts})"
 
 
 def sharing_keys(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
@@ -30,6 +43,46 @@ def sharing_keys(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     hashes = with_key_hash(batch.where(key.complete), key).select("key_hash")
     located = stored.selectExpr("key_hash", "input_file_name() AS file")
     hits = narrowed_to(located, hashes, ["key_hash"]).join(hashes, "key_hash", "left_semi")
+    return narrowed_to(_in_files(stored, hits), batch, key.columns)
+
+
+def _in_files(stored: DataFrame, hits: DataFrame) -> DataFrame:
     files = [unquote(row.file) for row in hits.select("file").distinct().collect()]
-    holding = read_parquet(stored.sparkSession, stored.schema.toDDL(), files)
-    return narrowed_to(holding, batch, key.columns)
+    return read_parquet(stored.sparkSession, stored.schema.toDDL(), files)
+
+
+@contextmanager
+def new_first_copies(
+    batch: DataFrame, key: Key, order: str = "id", stored: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """The `first_copies` of a batch whose key isn't `stored`, to be read within the block.
+
+    `stored` is a Parquet scan with `key_hash`. Of a large batch only the hashes are shuffled, and
+    the rows that may share theirs with another row. Those are then compared by their keys.
+    """
+    if estimated_bytes(batch) <= SMALL_BATCH_BYTES or (count := batch.count()) <= SMALL_BATCH_ROWS:
+        taken = None if stored is None else sharing_keys(stored, batch, key)
+        yield _untaken(first_copies(batch, key, order), taken, key)
+        return
+
+    identity = f"IF({key.complete}, {_hash_of(key)}, xxhash64({order})) AS _hash"
+    hashed = batch.where(key.accepted).selectExpr("*", identity)
+    counts, taken = hashed.groupBy("_hash").count(), None
+    with Scratch(batch.sparkSession) as scratch:
+        if stored is None:
+            sieve = Sieve.of(scratch.keep("shared", counts.where("count > 1")), count)
+        else:
+            located = stored.selectExpr("key_hash AS _hash", "input_file_name() AS file")
+            counts = counts.join(Sieve.of(hashed, count).passing(located), "_hash", "left")
+            shared = scratch.keep("shared", counts.where("count > 1 OR file IS NOT NULL"))
+            sieve = Sieve.of(shared, count)
+            holding = _in_files(stored, shared.where("file IS NOT NULL"))
+            taken = sieve.passing(holding.withColumnRenamed("key_hash", "_hash"))
+        firsts = first_copies(sieve.passing(hashed).drop("_hash"), key, order)
+        yield sieve.others(hashed).drop("_hash").unionByName(_untaken(firsts, taken, key))
+
+
+def _untaken(rows: DataFrame, taken: DataFrame | None, key: Key) -> DataFrame:
+    if taken is None:
+        return rows
+    return lookup(rows, taken.selectExpr(*key.columns), key.columns, "left_anti")

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.files import Files, conformed, read_parquet
 from chainloom.functions.sql import digest, named
-from chainloom.operators.dedup import Key, first_copies
+from chainloom.operators.dedup import Key
 from chainloom.operators.joins import estimated_bytes, lookup
 from chainloom.operators.ordering import with_running_total
-from chainloom.storage.keys import KEY_HASH, sharing_keys, with_key_hash
+from chainloom.storage.keys import KEY_HASH, new_first_copies, with_key_hash
 
 COMPACTED_FILE_BYTES = 128 * 2**20
 
@@ -143,16 +143,14 @@ class KeyedTable(LoadTable):
         `finish` may add columns to the new rows. A load that runs again, perhaps with other rows,
         keeps what it has stored and adds the rest; it knows its rows without a key by content.
         """
-        fresh = first_copies(rows, self.key, order)
-        if paths := self.current_paths():
-            stored = read_parquet(self.spark, f"{self.schema}, {KEY_HASH}", paths)
-            taken = sharing_keys(stored, rows, self.key).selectExpr(*self.key.columns)
-            fresh = lookup(fresh, taken, self.key.columns, "left_anti")
-        if self.key.nullable and (earlier := self._parts(load)):
-            keyless = f"NOT {self.key.complete}"
-            beyond = _beyond(rows.where(keyless), self._read(earlier).where(keyless), order)
-            fresh = fresh.where(self.key.complete).unionByName(beyond)
-        self._add(load, finish(fresh))
+        paths = self.current_paths()
+        stored = read_parquet(self.spark, f"{self.schema}, {KEY_HASH}", paths) if paths else None
+        with new_first_copies(rows, self.key, order, stored) as fresh:
+            if self.key.nullable and (earlier := self._parts(load)):
+                keyless = f"NOT {self.key.complete}"
+                beyond = _beyond(rows.where(keyless), self._read(earlier).where(keyless), order)
+                fresh = fresh.where(self.key.complete).unionByName(beyond)
+            self._add(load, finish(fresh))
         return self._read(self._parts(load))
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
