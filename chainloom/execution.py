@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.files import Files
+from chainloom.files import PARQUET_CODEC, Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -91,7 +91,7 @@ class Scratch:
     def keep(self, name: str, rows: DataFrame, folder_by: str | None = None) -> DataFrame:
         """Write `rows` and read them back, then drop the table kept under `name` before."""
         path = f"{self._folder}/{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=folder_by)
+        rows.write.parquet(path, partitionBy=folder_by, compression=PARQUET_CODEC)
         if name in self._tables:
             self._files.remove(self._tables[name])
         self._tables[name] = path

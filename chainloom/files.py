@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Hashes and addresses are hex text, which Spark's default codec can hardly shrink.
+PARQUET_CODEC = "zstd"
+
 
 class MissingInputError(FileNotFoundError):
     """An input that a job can't do without isn't there."""

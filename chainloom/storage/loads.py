@@ -10,7 +10,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.files import Files, conformed, read_parquet
+from chainloom.files import PARQUET_CODEC, Files, conformed, read_parquet
 from chainloom.functions.sql import digest, named
 from chainloom.operators.dedup import Key
 from chainloom.operators.joins import estimated_bytes, lookup
@@ -90,7 +90,8 @@ class LoadTable:
         self._publish(commit)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        self._as_stored(rows).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        path = f"{self.path}/{folder}"
+        self._as_stored(rows).write.parquet(path, mode="overwrite", compression=PARQUET_CODEC)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return conformed(rows, self.schema)

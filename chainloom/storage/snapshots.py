@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.files import Files, MissingInputError, conformed, empty_table
+from chainloom.files import PARQUET_CODEC, Files, MissingInputError, conformed, empty_table
 from chainloom.sources.schemas import TOKEN_METADATA
 
 _VERSION = "_VERSION_"
@@ -71,7 +71,7 @@ class SnapshotTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder, mode="overwrite")
+        rows.write.parquet(folder, mode="overwrite", compression=PARQUET_CODEC)
 
 
 class TokenFile(SnapshotTable):
