@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -50,9 +52,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def release_finished_jobs(spark: SparkSession) -> None:
     """Free the broadcasts and shuffle files of finished jobs, between the steps of a long one.
 
-    Spark frees them only when their handles are collected, which can take half an hour.
+    Spark frees them only when their handles are collected, which can take half an hour. The C
+    library likewise holds on to the memory of freed arrays until it is asked to give it back.
     """
     gc.collect()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
     spark.sparkContext._jvm.System.gc()
 
 
@@ -88,9 +93,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._files.remove(self._folder)
 
+    def folder(self, name: str) -> str:
+        """A new path for files that go when the block ends."""
+        return f"{self._folder}/{name}-{uuid.uuid4().hex}"
+
     def keep(self, name: str, rows: DataFrame, folder_by: str | None = None) -> DataFrame:
         """Write `rows` and read them back, then drop the table kept under `name` before."""
-        path = f"{self._folder}/{name}-{uuid.uuid4().hex}"
+        path = self.folder(name)
         rows.write.parquet(path, partitionBy=folder_by, compression=PARQUET_CODEC)
         if name in self._tables:
             self._files.remove(self._tables[name])

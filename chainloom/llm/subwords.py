@@ -29,6 +29,7 @@ _LASSO = 0.3
 _VECTOR_UNIT = 1000
 # With two classes only the difference of the logits matters, so one column is computed.
 _SIDES = np.array([-1, 1], np.float32)
+_MINIBATCH_PARTS = ("ids", "texts", "words", "labels", "buckets", "places")
 
 
 def subwords_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,12 +121,14 @@ class Minibatch:
         places = _by_bucket(buckets, np.arange(len(buckets), dtype=np.int32))
         return cls(bags, labels, buckets, places[bags.buckets])
 
-    def stored(self) -> list[bytes]:
+    def stored(self) -> dict[str, np.ndarray]:
         words = self.bags.word_ids, self.bags.text_offsets, self.bags.word_offsets
-        return [packed(values) for values in (*words, self.labels, self.buckets, self.places)]
+        parts = zip(_MINIBATCH_PARTS, (*words, self.labels, self.buckets, self.places))
+        return {name: np.frombuffer(packed(values), np.uint8) for name, values in parts}
 
     @classmethod
-    def restored(cls, parts: list[bytes]) -> Minibatch:
+    def restored(cls, stored: dict[str, np.ndarray]) -> Minibatch:
+        parts = (stored[name].tobytes() for name in _MINIBATCH_PARTS)
         ids, texts, words, labels, buckets, places = (unpacked(p).astype(np.intp) for p in parts)
         return cls(Bags(ids, texts, buckets[places], words), labels, buckets, places)
 

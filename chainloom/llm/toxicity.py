@@ -1,7 +1,7 @@
 """Learning from labelled texts which documents are toxic, and scoring every document.
 
 Every subword of the training texts gets a vector. Tasks turn the texts into minibatches of bags,
-and the numpy trainer fetches a few at a time, so it never holds a large sample at once.
+each a file in the shared folder, and the numpy trainer holds only one of them at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chainloom.execution import Scratch, release_finished_jobs
 from chainloom.functions.sql import named
+from chainloom.llm import blobs
 from chainloom.llm.frames import broadcast_if_small
 from chainloom.llm.subwords import BUCKETS, Bags, Minibatch, SubwordModel, Vocabulary
 from chainloom.llm.tasks import Batches, map_batches, map_groups, sliced, text_function, valid_text
@@ -69,8 +70,13 @@ def train_toxicity(
             "sum(octet_length(text))", "count_if(label = 0)", "count_if(label = 1)"
         ).first()
         count = math.ceil((size or 1) / _MINIBATCH_BYTES)
-        minibatches = scratch.keep("minibatches", _minibatches(sample, count), folder_by="portion")
-        return SubwordModel.fit(vocabulary, np.array(class_sizes), _steps(minibatches, count))
+        minibatches = _minibatches(sample, count, scratch.folder("bags"))
+        minibatches = scratch.keep("minibatches", minibatches, folder_by="portion")
+        pa.default_memory_pool().release_unused()
+        release_finished_jobs(docs.sparkSession)
+        model = SubwordModel.fit(vocabulary, np.array(class_sizes), _steps(minibatches, count))
+    release_finished_jobs(docs.sparkSession)
+    return model
 
 
 def toxicity_score(docs: DataFrame, model: SubwordModel) -> Column:
@@ -128,16 +134,17 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(*(column.to_numpy() for column in table.toArrow().sort_by("bucket").columns))
 
 
-def _minibatches(sample: DataFrame, count: int) -> DataFrame:
-    """The texts dealt by hash into `count` minibatches, which are fetched by `portion`."""
+def _minibatches(sample: DataFrame, count: int, folder: str) -> DataFrame:
+    """The texts dealt by hash into `count` files in `folder`, which are listed by `portion`."""
 
     def prepare(batches: Batches) -> Batches:
         texts = pa.Table.from_batches(batches).sort_by("text_hash")
         minibatch = Minibatch.of(texts["text"].combine_chunks(), texts["label"].to_numpy())
-        yield pa.record_batch({"place": [texts["place"][0].as_py()], "parts": [minibatch.stored()]})
+        file = f"{folder}/{blobs.put_arrays(folder, minibatch.stored())}"
+        yield pa.record_batch({"place": [texts["place"][0].as_py()], "file": [file]})
 
     dealt = sample.selectExpr("*", f"pmod(xxhash64(text_hash), {count}) AS place")
-    prepared = map_groups(dealt, "place", prepare, "place BIGINT, parts ARRAY<BINARY>")
+    prepared = map_groups(dealt, "place", prepare, "place BIGINT, file STRING")
     return prepared.selectExpr("*", f"int(place div {_MINIBATCHES_AT_ONCE}) AS portion")
 
 
@@ -146,9 +153,9 @@ def _steps(minibatches: DataFrame, count: int) -> Iterator[tuple[float, Minibatc
     epochs = max(math.ceil(_LEAST_STEPS / count), _LEAST_EPOCHS)
 
     @lru_cache(maxsize=1)
-    def fetched(portion: int) -> list[dict]:
-        return minibatches.where(f"portion = {portion}").toArrow().to_pylist()
+    def listed(portion: int) -> list[tuple[int, str]]:
+        return sorted(minibatches.where(f"portion = {portion}").select("place", "file").collect())
 
     for epoch, portion in product(range(epochs), range(math.ceil(count / _MINIBATCHES_AT_ONCE))):
-        for row in sorted(fetched(portion), key=lambda row: row["place"]):
-            yield (epoch + row["place"] / count) / epochs, Minibatch.restored(row["parts"])
+        for place, file in listed(portion):
+            yield (epoch + place / count) / epochs, Minibatch.restored(blobs.mapped_arrays(file))

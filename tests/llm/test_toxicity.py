@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from random import Random
 from string import ascii_lowercase
@@ -103,6 +104,25 @@ def test_every_subword_gets_a_vector_when_the_sample_comes_in_parts(spark, monke
     assert model.folded().scorer()(texts) == pytest.approx(model.scorer()(texts))
 
 
+def test_the_trainer_holds_one_minibatch_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_MINIBATCH_BYTES", 2**16)
+    random = Random(6)
+    # Random letters, made up for the test, give each minibatch many subwords.
+    texts = ["".join(random.choices(ascii_lowercase + "    ", k=2000)) for _ in range(1000)]
+
+    def first_step(vocabulary, class_sizes, steps):
+        tracemalloc.start()
+        try:
+            _, minibatch = next(steps)
+            return tracemalloc.get_traced_memory()[0], minibatch
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(toxicity.SubwordModel, "fit", first_step)
+    held, minibatch = trained(spark, texts[:500], texts[500:])
+    assert held < 4 * minibatch.places.nbytes
+
+
 def test_copies_change_neither_the_sample_nor_the_model(spark):
     random = Random(5)
     clean = [prose(random, 50) for _ in range(30)]
